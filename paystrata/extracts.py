@@ -13,6 +13,7 @@ from paystrata.layers.bronze import INGESTED_AT
 from paystrata.layers.gold import payments
 from paystrata.layers.silver import refine_swipes, refine_transfers
 from paystrata.schemas import TRANSFER_RECORD, fields_through
+from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.messages import MessageFolder
 
 
@@ -26,6 +27,9 @@ class Extract:
 
     def topic(self) -> MessageFolder:
         """The archived card messages as a stream, read in place."""
+        archive = f"{self.folder}/card_messages.parquet"
+        if not StoragePath(self.spark, archive).exists():
+            raise FileNotFoundError(archive)
         # A stream reads a folder or a glob, and the braces make a glob of a single file too.
         return MessageFolder(f"{self.folder}/{{card_messages.parquet}}")
 
