@@ -13,20 +13,17 @@ from paystrata.sources.scratch import materialize
 
 def amount_outliers(swipes: DataFrame, deviations: int = 10, min_swipes: int = 20) -> DataFrame:
     """Swipes many median deviations above the median of their category and currency."""
-    amounts = swipes.select(
-        "event_id",
-        "amount_usd",
-        F.struct("mcc", "currency").alias("market"),
-        exact("amount_usd").alias("amount"),
-    ).where(F.isnotnull("amount"))
-    excess = F.col("amount") - F.col("median")
+    priced = swipes.where(F.isnotnull(exact("amount_usd")))
+    market = F.struct("mcc", "currency").alias("market")
+    amounts = materialize(priced.select("event_id", "amount_usd", market))
+    excess = exact("amount_usd") - F.col("median")
 
-    # Both medians come from one histogram. Once stored, their size lets Spark pick each join.
-    histogram = Histogram.of(amounts, ["market"], "amount")
+    # Once the medians are stored, their true size lets Spark pick each join.
+    histogram = Histogram.of(amounts, ["market"], "amount_usd")
     medians = histogram.percentiles({"median": 50}, F.sum("occurrences").alias("size"))
-    medians = materialize(medians.where(F.col("size") >= min_swipes))
-    distances = histogram.counts.join(medians, "market").withColumn("distance", F.abs(excess))
-    spreads = Histogram.of(distances, ["market", "median"], "distance", F.col("occurrences"))
+    medians = medians.where(F.col("size") >= min_swipes).withColumn("median", exact("median"))
+    distances = amounts.join(materialize(medians), "market").withColumn("distance", F.abs(excess))
+    spreads = Histogram.of(distances, ["market", "median"], "distance")
     norms = materialize(spreads.percentiles({"deviation": 50}).where(F.col("deviation") > 0))
 
     outliers = amounts.join(norms, "market").where(excess > deviations * F.col("deviation"))

@@ -4,36 +4,42 @@ Sequences of transfers are counted, never listed. Triangles are found among acco
 transfers along each triangle are then combined by running sums.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.fraud.transfers import PAIR, moves_money, timeline
+from paystrata.fraud.transfers import PAIR, has_hubs, moves_money, timeline
 from paystrata.functions.times import DAY, floor_div
 from paystrata.operators.ordered import Order, earlier, later, ordered_scan
-from paystrata.operators.skew import salted_join
-from paystrata.sources.scratch import materialize
+from paystrata.operators.skew import HotKeys, salted_join
+from paystrata.sources.scratch import materialize, materialize_counted
 
 # A trip starts with a transfer from a to b in some period, and may return by way of c.
 _START = ["a", "b", "period"]
 
+_Join = Callable[..., DataFrame]
+
 
 def round_trips(transfers: DataFrame, within: int = DAY) -> DataFrame:
     """Each large transfer with round trips, their numbers, and when the first one ends."""
     moves = timeline(transfers.where(moves_money()), "is_large_txn")
-    moves = materialize(moves.withColumn("period", floor_div("at", within)))
+    moves, count = materialize_counted(moves.withColumn("period", floor_div("at", within)))
+    join = salted_join if has_hubs(moves, count) else partial(salted_join, hot=HotKeys())
     starts = moves.where("is_large_txn").withColumnsRenamed(dict(zip(PAIR, "ab")))
     # A transfer can serve a trip that began in its own period or in the one before.
     periods = F.explode(F.array("period", F.col("period") - 1))
     legs = moves.select(*PAIR, periods, "at")
 
     direct = legs.toDF("b", "a", "period", "at")
-    direct = salted_join(direct, starts.select(*_START).distinct(), _START, "left_semi")
-    returns = direct.withColumns({"direct": F.lit(1), "ends_at": F.col("at")}).unionByName(
-        _indirect_legs(legs, _triangles(starts, legs), within), allowMissingColumns=True
-    )
+    direct = join(direct, starts.select(*_START).distinct(), _START, "left_semi")
+    indirect = _indirect_legs(legs, _triangles(starts, legs, join), within, join)
+    returns = direct.withColumns({"direct": F.lit(1), "ends_at": F.col("at")})
+    returns = returns.unionByName(indirect, allowMissingColumns=True)
     # The trips of a start are those that end in time, less those that left before it.
     counted = ordered_scan(
-        materialize(starts.unionByName(returns, allowMissingColumns=True)),
+        starts.unionByName(returns, allowMissingColumns=True),
         Order(_START, "at"),
         direct_in_time=earlier(F.sum, "direct", by=-within),
         direct_too_soon=earlier(F.sum, "direct", by=0),
@@ -52,7 +58,7 @@ def round_trips(transfers: DataFrame, within: int = DAY) -> DataFrame:
     return trips.where(F.col("direct_trips") + F.col("indirect_trips") > 0)
 
 
-def _triangles(starts: DataFrame, legs: DataFrame) -> DataFrame:
+def _triangles(starts: DataFrame, legs: DataFrame, join: _Join) -> DataFrame:
     """The accounts c that b paid and that paid a, for each start.
 
     The search begins at whichever of the two has fewer partners, so a hub's partners are only
@@ -63,11 +69,11 @@ def _triangles(starts: DataFrame, legs: DataFrame) -> DataFrame:
     pairs = starts.select(*_START).distinct()
     for account, side in (("b", onward), ("a", back)):
         partners = side.groupBy(account, "period").agg(F.count("*").alias(f"{account}_partners"))
-        pairs = salted_join(pairs, partners, [account, "period"])
+        pairs = join(pairs, partners, [account, "period"])
     pairs = materialize(pairs)
 
     def search(chosen: DataFrame, account: str, near: DataFrame, far: DataFrame) -> DataFrame:
-        paths = salted_join(chosen.select(*_START), near, [account, "period"])
+        paths = join(chosen.select(*_START), near, [account, "period"])
         return paths.join(far, far.columns, "left_semi")
 
     from_b = F.col("b_partners") <= F.col("a_partners")
@@ -78,16 +84,16 @@ def _triangles(starts: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
-def _indirect_legs(legs: DataFrame, triangles: DataFrame, within: int) -> DataFrame:
+def _indirect_legs(legs: DataFrame, triangles: DataFrame, within: int, join: _Join) -> DataFrame:
     """The second and third legs of all triangles, with how many ways back each begins or ends."""
 
     def along(sender: str, receiver: str, role: str) -> DataFrame:
         keys = [sender, receiver, "period"]
-        return salted_join(legs.toDF(*keys, "at"), triangles, keys).withColumn(role, F.lit(1))
+        return join(legs.toDF(*keys, "at"), triangles, keys).withColumn(role, F.lit(1))
 
     both = along("b", "c", "second").unionByName(along("c", "a", "third"), allowMissingColumns=True)
     paired = ordered_scan(
-        materialize(both),
+        both,
         Order([*_START, "c"], "at"),
         seconds_before=earlier(F.sum, "second"),
         seconds_long_before=earlier(F.sum, "second", by=within),

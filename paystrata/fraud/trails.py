@@ -5,12 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.fraud.transfers import PAIR, moves_money, timeline
+from paystrata.fraud.transfers import PAIR, has_hubs, moves_money, timeline
 from paystrata.functions.times import DAY, floor_div
 from paystrata.operators.ordered import Order, Scan, earlier, later, ordered_scan, window_scan
-from paystrata.operators.skew import find_hot_keys, narrow_to
-from paystrata.sources.scratch import materialize, scratch_folder
-from paystrata.sources.tables import count_rows
+from paystrata.operators.skew import narrow_to
+from paystrata.sources.scratch import materialize_counted, observed, scratch_folder
 
 _PLACE = ["account", "period"]
 
@@ -23,15 +22,15 @@ def trace_large_transfers(transfers: DataFrame, within: int = DAY) -> DataFrame:
     """
     spark = transfers.sparkSession
     moves = timeline(transfers.where(moves_money()), "is_large_txn")
-    moves = materialize(moves.withColumn("period", floor_div("at", within)))
+    moves, size = materialize_counted(moves.withColumn("period", floor_div("at", within)))
     candidates = moves.where(~F.col("is_large_txn")).withColumn("account", F.col("sender_vpa"))
-    ends = moves.withColumn("account", F.explode(F.array(*PAIR)))
-    scan = ordered_scan if find_hot_keys(ends, _PLACE) else window_scan
+    scan = ordered_scan if has_hubs(moves, size) else window_scan
 
     folder = scratch_folder(spark, "trails")
     found = moves.where("is_large_txn").withColumn("origin", F.col("txn_id"))
     for hops in count():
-        found, counted = count_rows(found.select("txn_id", *PAIR, "at", "period", "origin"))
+        found = found.select("txn_id", *PAIR, "at", "period", "origin")
+        found, counted = observed(found, rows=F.count("*"))
         found.write.parquet(f"{folder}/hops={hops}")
         reached = spark.read.schema(f"{found.schema.toDDL()}, hops int").parquet(folder)
         if not (size := counted.get["rows"]):

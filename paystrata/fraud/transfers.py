@@ -7,6 +7,7 @@ from paystrata.functions.money import exact, is_finite
 from paystrata.functions.risk import LARGE_TRANSFER
 from paystrata.functions.times import DAY, MINUTE, SECOND
 from paystrata.operators.ordered import Order, earlier, later, ordered_scan
+from paystrata.operators.skew import find_hot_keys
 
 PAIR = ["sender_vpa", "receiver_vpa"]
 
@@ -22,6 +23,12 @@ def timeline(transfers: DataFrame, *columns: Column | str) -> DataFrame:
     return known.select("txn_id", *PAIR, F.unix_micros("event_timestamp").alias("at"), *columns)
 
 
+def has_hubs(moves: DataFrame, count: int) -> bool:
+    """Whether, of ``count`` transfers, an account has more in one ``period`` than a task should."""
+    ends = moves.select(F.explode(F.array(*PAIR)).alias("account"), "period")
+    return bool(find_hot_keys(ends, ends.columns, count))
+
+
 def retries(transfers: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
     """Each failed transfer, with the first equal one that went through soon after, if any."""
     success = F.when(~F.col("is_failed"), F.struct("at", "txn_id"))

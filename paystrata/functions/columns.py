@@ -18,11 +18,14 @@ from pyspark.sql.types import (
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL writes it, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of exactly that name, dots and backticks included."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    """The column itself, or the column of exactly that name."""
+    return value if isinstance(value, Column) else F.expr(quoted(value))
 
 
 def is_one_of(value: ColumnOrName, choices: Iterable) -> Column:

@@ -21,6 +21,9 @@ TRANSFER_RAW_COLUMNS = ("_source_file", "timestamp", "amount")
 SWIPE_CODES = ("card_type", "pos_entry_mode")
 SWIPE_RAW_COLUMNS = ("amount", "is_declined", "partition", "offset", "kafka_timestamp")
 
+TRIMMED_ID = "_trimmed_id"
+_PARSED_TIME = "_parsed_time"
+
 
 def has_key(key: str) -> Column:
     """Whether a delivery has a business key; a blank one counts."""
@@ -38,9 +41,17 @@ def is_positive() -> Column:
 
 
 def valid_transfers(bronze: DataFrame, min_amount: float = risk.MIN_TRANSFER) -> DataFrame:
-    """The transfer deliveries that may enter silver, with ``amount`` as a number."""
-    valid = bronze.where(has_key("txn_id") & reaches_minimum(min_amount))
-    return valid.withColumn("amount", as_amount("amount"))
+    """The transfer deliveries that may enter silver, with ``amount`` as a number.
+
+    The trimmed id and the parsed time are added beside the raw values, which still break ties.
+    """
+    return bronze.where(has_key("txn_id") & reaches_minimum(min_amount)).withColumns(
+        {
+            "amount": as_amount("amount"),
+            TRIMMED_ID: clean_key("txn_id"),
+            _PARSED_TIME: parse_event_time("timestamp"),
+        }
+    )
 
 
 def valid_swipes(bronze: DataFrame) -> DataFrame:
@@ -54,31 +65,25 @@ def stamp_silver(rows: DataFrame, now: datetime | None = None) -> DataFrame:
 
 
 def transfer_ties(deliveries: DataFrame) -> list[Column]:
-    """What orders deliveries of a transfer that came together: event time, then raw values."""
-    known = [name for name in TRANSFER_RECORD.names if name in deliveries.columns]
+    """What orders valid deliveries of a transfer that came together: time, then raw values."""
+    known = [_PARSED_TIME, *[name for name in TRANSFER_RECORD.names if name in deliveries.columns]]
     others = [
         column(field.name) if isinstance(field.dataType, AtomicType) else exact_text(field)
         for field in deliveries.schema
-        if field.name not in (*known, INGESTED_AT)
+        if field.name not in (*known, TRIMMED_ID, INGESTED_AT)
     ]
-    return [parse_event_time("timestamp"), *map(column, known), *others]
-
-
-def pick_transfers(deliveries: DataFrame, first_by: Column) -> DataFrame:
-    """One delivery per trimmed ``txn_id``: the first by ``first_by``, then by ``transfer_ties``."""
-    order = [first_by, *[tie.asc_nulls_last() for tie in transfer_ties(deliveries)]]
-    picked = dedupe_by_key(deliveries.withColumn("_key", clean_key("txn_id")), "_key", order)
-    return picked.withColumn("txn_id", F.col("_key")).drop("_key")
+    return [*map(column, known), *others]
 
 
 def clean_transfers(deliveries: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Silver's columns for valid deliveries whose ``txn_id`` is already trimmed."""
+    """Silver's columns for rows of ``valid_transfers``."""
     cleaned = deliveries.withColumns(
         {
+            "txn_id": F.col(TRIMMED_ID),
             **{code: normalize_code(code) for code in TRANSFER_CODES},
             "batch_date": F.col("batch_date").cast("string"),
             "amount_inr": round_amount("amount"),
-            "event_timestamp": parse_event_time("timestamp"),
+            "event_timestamp": F.col(_PARSED_TIME),
         }
     )
     flagged = cleaned.withColumns(
@@ -88,15 +93,16 @@ def clean_transfers(deliveries: DataFrame, now: datetime | None = None) -> DataF
             "txn_hash": txn_hash("txn_id"),
         }
     )
-    return stamp_silver(flagged.drop(*TRANSFER_RAW_COLUMNS), now)
+    return stamp_silver(flagged.drop(*TRANSFER_RAW_COLUMNS, TRIMMED_ID, _PARSED_TIME), now)
 
 
 def refine_transfers(
     bronze: DataFrame, min_amount: float = risk.MIN_TRANSFER, now: datetime | None = None
 ) -> DataFrame:
     """Silver transfers from bronze ones. Unknown columns pass through."""
-    first = pick_transfers(valid_transfers(bronze, min_amount), F.asc(INGESTED_AT))
-    return clean_transfers(first, now)
+    deliveries = valid_transfers(bronze, min_amount)
+    order = [INGESTED_AT, *[tie.asc_nulls_last() for tie in transfer_ties(deliveries)]]
+    return clean_transfers(dedupe_by_key(deliveries, TRIMMED_ID, order), now)
 
 
 def score_swipes(swipes: DataFrame, declined: ColumnOrName, threshold: float) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from paystrata.functions.columns import ColumnOrName, column
 from paystrata.functions.money import is_finite, ratio
 from paystrata.operators.ordered import Order, rows_before, window_scan
+from paystrata.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
 _HASHED_FEATURES = 2**13
+_TRAINING_STEPS = 30
 _CERTAINTY = 1e-9
 _SCORE_STEPS = 10_000
 
@@ -36,21 +38,26 @@ def train(
 ) -> None:
     """Fit a model and store it at ``path``, which must not exist.
 
-    Features are hashed, so there is no vocabulary to gather and no value is unknown. Weights are
-    pulled toward zero by a fixed ``shrinkage``, which therefore fades as the examples grow.
+    Features are hashed, so there is no vocabulary to gather and no value is unknown. Equal
+    examples are counted first, so the optimizer's passes run over patterns, not over payments.
+    Weights are pulled toward zero by a fixed ``shrinkage``, which fades as the examples grow.
     """
-    rows = examples.select(F.col(label).cast("double").alias("label"), *features)
+    names = list(features)
+    rows = examples.select(F.col(label).cast("double").alias("label"), *names)
     # One featureless example of each label keeps the fit defined if the data has only one.
     prior = rows.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
-    rows = rows.unionByName(prior, allowMissingColumns=True)
-    names = list(features)
+    patterns = rows.unionByName(prior, allowMissingColumns=True).groupBy(rows.columns).count()
+    patterns, seen = materialize_measured(patterns, examples=F.sum("count"))
     hasher = FeatureHasher(
         inputCols=names, categoricalCols=names, outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LogisticRegression(
-        regParam=shrinkage / rows.count(), standardization=False, tol=1e-5
+        weightCol="count",
+        regParam=shrinkage / seen["examples"],
+        standardization=False,
+        maxIter=_TRAINING_STEPS,
     )
-    Pipeline(stages=[hasher, regression]).fit(rows).save(path)
+    Pipeline(stages=[hasher, regression]).fit(patterns).save(path)
 
 
 def score(rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -5,10 +5,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.skew import HotKeys, find_hot_keys, hot_key_rows, salted_join
+from paystrata.operators.skew import HotKeys, find_hot_keys, salted_join
 from paystrata.sources.scratch import materialize, materialize_counted, materialize_measured
 
-_STEPS_BETWEEN_SAVES = 8
+_STEPS_BETWEEN_CHECKS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,8 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not size:
             break
         neighbours = edges.toDF("node", "other").union(edges.select("b", "a"))
-        is_small = size < hot_key_rows(edges.sparkSession)
-        hot = HotKeys() if is_small else find_hot_keys(neighbours, ["node"])
+        hot = find_hot_keys(neighbours, ["node"], size)
         labels = materialize(_least_neighbours(neighbours, step))
         merges.append((labels, hot))
         for end in ("a", "b"):
@@ -62,39 +61,49 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    edges = materialize(edges)
-    hot = find_hot_keys(edges, ["source"])
-    sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
-    share = damping * F.col("weight").cast("double") / F.col("sent").cast("double")
-    links = salted_join(edges, sent, ["source"], hot=hot)
-    links = materialize(links.select("source", "target", share.alias("share")))
-
-    def flows(scores: DataFrame) -> DataFrame:
-        # A node that nothing flows to drops out between saves; its score is always 1.
-        known = scores.select(F.col("node").alias("source"), "score")
-        flow = F.col("share") * F.coalesce("score", F.lit(1.0))
-        scored = salted_join(links, known, ["source"], "left", hot)
-        return scored.select(F.col("target").alias("node"), flow.alias("flow"))
-
-    score = (1 + F.coalesce(F.sum("flow"), F.lit(0.0))).alias("score")
-    scores = links.select(F.col("target").alias("node"), F.col("share").alias("flow"))
-    scores = scores.groupBy("node").agg(score)
-    change = float("inf")
+    nodes, links = _numbered(edges)
+    hot = find_hot_keys(links, ["source"])
+    # A node that nothing flows to has no row in the loop; its score is always 1.
+    known_score = F.coalesce("score", F.lit(1.0))
+    next_score = (1 + damping * F.sum(F.col("share") * known_score)).alias("score")
+
+    def step(scores: DataFrame) -> DataFrame:
+        # Scores are the smaller side, and hashing them spares the links a sort in every step.
+        senders = scores.select("id", "score").toDF("source", "score").hint("shuffle_hash")
+        flows = salted_join(links, senders, ["source"], "left", hot)
+        return flows.groupBy("target").agg(next_score).toDF("id", "score")
+
+    scores, change = nodes.select("id", F.lit(1.0).alias("score")), float("inf")
     while change > tolerance:
-        for _ in range(_STEPS_BETWEEN_SAVES - 1):
-            scores = flows(scores).groupBy("node").agg(score)
-        before = scores.select("node", F.col("score").alias("before"))
-        both = flows(scores).unionByName(before, allowMissingColumns=True)
-        scores, measured = materialize_measured(
-            both.groupBy("node").agg(score, F.max("before").alias("before")),
-            change=F.max(F.col("score") - F.col("before")),
-        )
-        change = measured["change"] or 0.0
-
-    sources = links.select(F.col("source").alias("node"))
-    nodes = flows(scores).unionByName(sources, allowMissingColumns=True).groupBy("node")
-    scores, measured = materialize_measured(
-        nodes.agg(score, F.count("flow").alias("in_degree")), total=F.sum("score")
+        for _ in range(_STEPS_BETWEEN_CHECKS - 1):
+            scores = step(scores)
+        before = materialize(scores)
+        compared = step(before).join(before.toDF("id", "before"), "id")
+        scores, seen = materialize_measured(compared, rise=F.max(F.col("score") - F.col("before")))
+        change = seen["rise"] or 0.0
+
+    scored = nodes.join(scores, "id", "left").withColumn("score", known_score)
+    scored, seen = materialize_measured(scored, total=F.sum("score"))
+    rank = F.col("score") / (seen["total"] or 1.0)
+    return scored.select("node", rank.alias("rank"), "in_degree")
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes, each with an ``id``, and the ``share`` of its weight that one id gives another.
+
+    Every step shuffles the links, so they are made of numbers, not of names.
+    """
+    edges, size = materialize_counted(edges)
+    ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
+        edges.select(F.col("target").alias("node")), allowMissingColumns=True
+    )
+    nodes = ends.groupBy("node").agg(
+        F.sum("weight").alias("sent"), F.count_if(F.isnull("weight")).alias("in_degree")
     )
-    rank = F.col("score") / (measured["total"] or 1.0)
-    return scores.select("node", rank.alias("rank"), "in_degree")
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    links = edges
+    for end in ("source", "target"):
+        known = nodes.select("node", "id", "sent").toDF(end, f"{end}_id", f"{end}_sent")
+        links = salted_join(links, known, [end], hot=find_hot_keys(edges, [end], size))
+    links = links.select("source_id", "target_id", F.col("weight") / F.col("source_sent"))
+    return nodes, materialize(links.toDF("source", "target", "share"))

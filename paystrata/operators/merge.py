@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.skew import narrow_to
-from paystrata.sources.scratch import materialize, materialize_counted
-from paystrata.sources.tables import Table, partitions_of
+from paystrata.sources.scratch import materialize_counted, materialize_measured
+from paystrata.sources.tables import Table, partition_list
 
 
 def without_keys(rows: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,21 +56,39 @@ def append_remainder(table: Table, rows: DataFrame, load_time: str) -> int:
     return table.append(table.conform(rows).exceptAll(stored))
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
-    """Insert rows with unique keys, or replace the stored ones, and return their number.
-
-    Only partitions that gain or lose a row are rewritten.
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    resolve: Callable[[Column, Column], Column] = lambda new, old: new,
+) -> int:
+    """Insert rows with a unique key or update the stored ones; return how many were written.
+
+    For a stored key, ``resolve`` gets the new and the old row as structs and gives the row to
+    store, or null to leave it alone. Only partitions that gain or lose a row are rewritten.
     """
     if not table.exists():
         return table.append(rows)
+    day, stored = table.partition_by, table.read()
     rows, count = materialize_counted(rows.to(table.schema()))
-    if count:
-        day = table.partition_by
-        replaced = narrow_to(table.read(), rows, keys, count).join(rows, list(keys), "left_semi")
-        touched = partitions_of(rows.select(day).union(replaced.select(day)), day)
-        kept = table.read(touched).join(rows, list(keys), "left_anti")
-        table.replace_partitions(kept.unionByName(rows), touched)
-    return count
+    pairs = rows.select(key, F.struct("*").alias("new")).join(
+        narrow_to(stored, rows, [key], count).select(key, F.struct("*").alias("old")), key, "left"
+    )
+    new, old = F.col("new"), F.col("old")
+    changes = pairs.select(
+        F.when(old.isNull(), new).otherwise(resolve(new, old)).alias("row"),
+        F.coalesce(old, new)[day].alias("old_day"),
+    )
+    changes, seen = materialize_measured(
+        changes.where(F.isnotnull("row")),
+        count=F.count("*"),
+        days=partition_list("old_day", F.col("row")[day]),
+    )
+    if seen["count"]:
+        changed = changes.select("row.*")
+        kept = stored.where(table.holds(seen["days"])).join(changed, key, "left_anti")
+        table.replace_partitions(kept.unionByName(changed), seen["days"])
+    return seen["count"]
 
 
 def add_counts(
@@ -87,8 +105,8 @@ def add_counts(
     Every column of ``counts`` but the keys is summed, and ``finish`` derives the other columns.
     Rewritten rows carry ``_batch_id``, by which a ``replayed`` batch sees that it is already in.
     """
-    counts = materialize(counts)
-    touched = partitions_of(counts, table.partition_by)
+    counts, seen = materialize_measured(counts, days=partition_list(table.partition_by))
+    touched = seen["days"]
     stored = table.read(touched)
     if replayed and not stored.where(F.col("_batch_id") == batch_id).isEmpty():
         table.finish_rewrite()

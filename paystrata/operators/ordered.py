@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paystrata.functions.columns import ColumnOrName, column
-from paystrata.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
-from paystrata.sources.scratch import materialize
+from paystrata.operators.skew import find_hot_keys, shuffle_partitions
+from paystrata.sources.scratch import materialize, materialize_counted
 
 # ``F.sum``, ``F.min`` or ``F.max``. An empty sum is 0; an empty minimum or maximum is null.
 Combine = Callable[[Column], Column]
@@ -87,17 +87,15 @@ def ordered_scan(rows: DataFrame, order: Order, /, **measures: Measure) -> DataF
 
 
 def split_by_heat(
-    rows: DataFrame,
-    keys: Sequence[str],
-    compute: Callable[[DataFrame, Scan], DataFrame],
-    hot: HotKeys | None = None,
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Scan], DataFrame]
 ) -> DataFrame:
     """Run ``compute`` on the ordinary and on the hot keys, handing each the scan that suits it.
 
     ``compute`` may scan several times, by ``keys`` or by finer groups; the ordinary keys are
-    still shuffled only once.
+    still shuffled only once. The rows are read more than once, so they are stored first.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
+    rows, count = materialize_counted(rows)
+    hot = find_hot_keys(rows, keys, count)
     if not hot:
         return compute(rows.repartition(*keys), window_scan)
     ordinary = compute(rows.where(~hot.match(keys)).repartition(*keys), window_scan)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.ordered import Order, ordered_scan, rows_after, rows_before
-from paystrata.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -20,9 +19,8 @@ class Histogram:
     value: str
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], value: str, weight: Column | int = 1) -> Self:
-        counts = rows.groupBy(*keys, value).agg(F.sum(F.lit(weight)).alias("occurrences"))
-        return cls(materialize(counts), keys, value)
+    def of(cls, rows: DataFrame, keys: Sequence[str], value: str) -> Self:
+        return cls(rows.groupBy(*keys, value).agg(F.count("*").alias("occurrences")), keys, value)
 
     def percentiles(self, percents: Mapping[str, int], *others: Column) -> DataFrame:
         """Per key and for each named percent, the least value that so many rows do not exceed.

@@ -22,10 +22,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of oversized keys. They only choose a plan, so a wrong guess changes no result."""
@@ -39,13 +35,17 @@ class HotKeys:
         return F.xxhash64(*keys).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> HotKeys:
     """Estimate, from a sample, which keys would fill over half an average shuffle partition.
 
-    By that definition there are at most two per partition, whatever the size of the data.
+    By that definition there are at most two per partition, whatever the size of the data. A known
+    ``count`` of the rows, or a bound on it, spares a small input the search.
     """
     spark = rows.sparkSession
-    floor, most = hot_key_rows(spark), 2 * shuffle_partitions(spark)
+    floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if count is not None and count < floor:
+        return HotKeys()
+    most = 2 * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=fraction, seed=0)
     # The rollup adds the size of the whole sample, under a null key.

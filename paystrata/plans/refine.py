@@ -3,46 +3,51 @@
 import logging
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.functions.columns import column, nulls_last
 from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER, was_declined
-from paystrata.functions.text import clean_key
 from paystrata.layers import silver as rules
 from paystrata.layers.bronze import INGESTED_AT, MESSAGE_KEY, first_loads
 from paystrata.layers.dead_letters import repair
 from paystrata.operators.merge import append_known_columns, unstored, upsert, without_keys
 from paystrata.operators.skew import narrow_to
 from paystrata.sources.lake import dead_letter_table, swipes_table, transfers_table
-from paystrata.sources.scratch import materialize, materialize_counted
+from paystrata.sources.scratch import materialize, materialize_counted, materialize_measured
 from paystrata.sources.tables import Table, partitions_of
 
 log = logging.getLogger(__name__)
 
+_FIRST_INGESTED_AT = "first_ingested_at"
+
 
 def _load(
     table: Table,
-    valid: DataFrame,
     key: str,
-    cleaned_key: Column,
+    bronze: DataFrame,
+    offers: DataFrame,
     refine: Callable[[DataFrame], DataFrame],
 ) -> int:
-    """Insert the keys of ``valid`` deliveries that the table lacks, and return their number.
+    """Insert the keys that the table lacks, and return their number.
 
     All of bronze is offered on every run, so that late rows and relaxed filters are picked up,
-    but nearly all of it is stored already. So the keys alone are compared first, and whole rows
-    are then read, and shuffled, only for the days and keys that are new.
+    but nearly all of it is stored already. So the ``offers``, which hold just the key and the
+    ingestion time of each valid delivery, are compared first. Whole rows are then read, and
+    shuffled, only from the first load on that brought a new key.
     """
     if not table.exists():
-        return table.append(refine(valid))
-    day = table.partition_by
-    offered = valid.groupBy(cleaned_key.alias(key)).agg(F.collect_set(F.struct(day)).alias("days"))
-    new, count = materialize_counted(without_keys(offered, table.read(), [key]))
-    if count:
-        candidates = valid.where(table.holds(partitions_of(new.select(F.inline("days")), day)))
-        rows = refine(narrow_to(candidates, new, [cleaned_key], count))
-        append_known_columns(table, rows.join(new.select(key), key))
+        count = table.append(refine(bronze))
+    else:
+        offered = offers.groupBy(key).agg(F.min(F.unix_micros(INGESTED_AT)).alias("since"))
+        new, seen = materialize_measured(
+            without_keys(offered, table.read(), [key]), count=F.count("*"), since=F.min("since")
+        )
+        if count := seen["count"]:
+            recent = bronze.where(F.col(INGESTED_AT) >= F.timestamp_micros(F.lit(seen["since"])))
+            append_known_columns(table, refine(recent).join(new.select(key), key))
     log.info("inserted %d rows into %s", count, table.path)
     return count
 
@@ -51,26 +56,19 @@ def load_transfers(
     bronze: DataFrame, silver: str, min_amount: float = MIN_TRANSFER, now: datetime | None = None
 ) -> int:
     """Refine bronze transfers and insert the new ones into silver; return their number."""
-    return _load(
-        transfers_table(bronze.sparkSession, silver),
-        rules.valid_transfers(bronze, min_amount),
-        "txn_id",
-        clean_key("txn_id"),
-        lambda rows: rules.refine_transfers(rows, min_amount, now),
-    )
+    valid = rules.valid_transfers(bronze, min_amount)
+    offers = valid.select(F.col(rules.TRIMMED_ID).alias("txn_id"), INGESTED_AT)
+    refine = partial(rules.refine_transfers, min_amount=min_amount, now=now)
+    return _load(transfers_table(bronze.sparkSession, silver), "txn_id", bronze, offers, refine)
 
 
 def load_swipes(
     bronze: DataFrame, silver: str, threshold: float = FRAUD_THRESHOLD, now: datetime | None = None
 ) -> int:
     """Refine bronze swipes and insert the new ones into silver; return their number."""
-    return _load(
-        swipes_table(bronze.sparkSession, silver),
-        rules.valid_swipes(bronze),
-        "event_id",
-        F.col("event_id"),
-        lambda rows: rules.refine_swipes(rows, threshold, now),
-    )
+    offers = rules.valid_swipes(bronze).select("event_id", INGESTED_AT)
+    refine = partial(rules.refine_swipes, threshold=threshold, now=now)
+    return _load(swipes_table(bronze.sparkSession, silver), "event_id", bronze, offers, refine)
 
 
 def refine_transfer_table(
@@ -135,30 +133,20 @@ def update_current_transfers(
     and repeating one changes nothing. The rest of ``bronze`` serves to recognize a file that was
     merely loaded again, which must not bring an old status back.
     """
-    table = current_transfers_table(bronze.sparkSession, silver)
-    valid = rules.valid_transfers(bronze, min_amount)
-    files, count = materialize_counted(valid.where(loaded).select("_source_file").distinct())
-    history = narrow_to(valid, files, ["_source_file"], count)
-    news, count = materialize_counted(first_loads(history).where(loaded))
-
-    key = clean_key("txn_id")
-    first = news.groupBy(key.alias("txn_id")).agg(F.min(INGESTED_AT).alias("first_ingested_at"))
-    latest = rules.clean_transfers(rules.pick_transfers(news, F.desc(INGESTED_AT)))
-    latest = latest.join(first, "txn_id")
-    if not table.exists():
-        return table.append(latest)
-    stored = narrow_to(table.read(), news, [key], count)
-    return upsert(table, _improvements(latest.to(table.schema()), stored), ["txn_id"])
+    files, count = materialize_counted(bronze.where(loaded).select("_source_file").distinct())
+    history = narrow_to(bronze, files, ["_source_file"], count)
+    news = rules.valid_transfers(first_loads(history).where(loaded), min_amount)
+    newest_first = nulls_last(-F.unix_micros(INGESTED_AT), *rules.transfer_ties(news))
+    latest = news.groupBy(rules.TRIMMED_ID).agg(
+        F.min_by(F.struct(*map(column, news.columns)), newest_first).alias("row"),
+        F.min(INGESTED_AT).alias(_FIRST_INGESTED_AT),
+    )
+    rows = rules.clean_transfers(latest.select("row.*", _FIRST_INGESTED_AT))
+    return upsert(current_transfers_table(bronze.sparkSession, silver), rows, "txn_id", _improved)
 
 
-def _improvements(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """New rows for the keys that are offered a later delivery, or an earlier first one."""
-    new, old = F.col("new"), F.col("old")
-    pairs = offered.select("txn_id", F.struct("*").alias("new")).join(
-        stored.select("txn_id", F.struct("*").alias("old")), "txn_id", "left"
-    )
-    is_later = old.isNull() | (new[INGESTED_AT] > old[INGESTED_AT])
-    first = F.least(new["first_ingested_at"], old["first_ingested_at"])
-    row = F.when(is_later, new).otherwise(old).withField("first_ingested_at", first)
-    improved = pairs.where(is_later | (first < old["first_ingested_at"]))
-    return improved.select(row.alias("row")).select("row.*")
+def _improved(new: Column, old: Column) -> Column:
+    """The row to store if a key is offered a later delivery or an earlier first one, else null."""
+    first = F.least(new[_FIRST_INGESTED_AT], old[_FIRST_INGESTED_AT])
+    row = F.when(new[INGESTED_AT] > old[INGESTED_AT], new)
+    return row.when(first < old[_FIRST_INGESTED_AT], old).withField(_FIRST_INGESTED_AT, first)

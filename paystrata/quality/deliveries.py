@@ -81,7 +81,7 @@ def conflicts(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
         )
 
     transfers, swipes = silver.valid_transfers(transfers), silver.valid_swipes(swipes)
-    rows = deliveries(transfers, "UPI", clean_key("txn_id"), normalize_code("status")).union(
+    rows = deliveries(transfers, "UPI", F.col(silver.TRIMMED_ID), normalize_code("status")).union(
         deliveries(swipes, "CARD", F.col("event_id"), txn_status("is_declined"))
     )
     payments = rows.groupBy("channel", "business_key").agg(

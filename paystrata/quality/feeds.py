@@ -17,7 +17,6 @@ from paystrata.functions.times import (
     utc_date,
 )
 from paystrata.operators.ordered import Order, following, ordered_scan
-from paystrata.sources.scratch import materialize
 
 REFRESH_INTERVAL = 15 * MINUTE
 
@@ -45,9 +44,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         .where(~(F.col("has_previous") & F.col("has_next")))
         .select("partition", "offset", "time", "has_next")
     )
-    paired = ordered_scan(
-        materialize(edges), Order(["partition"], "offset"), next=following(F.struct(offset, "time"))
-    )
+    order = Order(["partition"], "offset")
+    paired = ordered_scan(edges, order, next=following(F.struct(offset, "time")))
     missing = F.col("next.offset") - offset - 1
     return paired.where(~F.col("has_next") & (missing > 0)).select(
         "partition",

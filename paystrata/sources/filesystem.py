@@ -16,6 +16,7 @@ class StoragePath:
         self._conf = spark._jsc.hadoopConfiguration()
         self._path = self._hadoop("Path")(path)
         self._fs = self._path.getFileSystem(self._conf)
+        self._is_own = False
 
     def _hadoop(self, name: str) -> Any:
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -42,6 +43,7 @@ class StoragePath:
         return self._fs.getFileStatus(self._path).getModificationTime() / 1000
 
     def make_folder(self) -> None:
+        self._is_own |= not self.exists()
         self._fs.mkdirs(self._path)
 
     def claim(self) -> bool:
@@ -52,6 +54,7 @@ class StoragePath:
             if not self.exists():
                 raise
             return False
+        self._is_own = True
         return True
 
     def touch(self) -> None:
@@ -85,10 +88,16 @@ class StoragePath:
             context.rename(draft, self._path, options)
 
     def discard(self) -> None:
-        """Remove a file or folder that the caller has itself made in this run."""
+        """Remove the file or folder that ``claim`` or ``make_folder`` created."""
+        self._require_own()
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def discard_at_exit(self) -> None:
         """Like ``discard``, but only when the application ends."""
+        self._require_own()
         self._fs.deleteOnExit(self._path)
+
+    def _require_own(self) -> None:
+        if not self._is_own:
+            raise PermissionError(f"{self.uri()} was not created by this run")

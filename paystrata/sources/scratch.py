@@ -64,11 +64,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, taking the given aggregates of the rows in the same pass."""
+def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Let the next write of the returned rows take these aggregates, without a pass of its own."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, taking the given aggregates of the rows in the same pass."""
+    rows, observation = observed(rows, **measures)
+    return materialize(rows), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -10,12 +10,13 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType
 
-from paystrata.functions.columns import column, is_one_of
+from paystrata.functions.columns import ColumnOrName, column, is_one_of, quoted
 from paystrata.sources.filesystem import StoragePath
+from paystrata.sources.scratch import observed
 
 # Pairs of an incoming and a stored type where the first can be stored as the second.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double"), ("float", "double")}
@@ -29,21 +30,25 @@ class MissingTable(LookupError):
     """Nothing has been written at the table's path."""
 
 
-def count_rows(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """Let the next action on the returned rows count them, instead of a pass of its own."""
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that Spark knows to be empty when it plans."""
     return spark.range(1).limit(0).drop("id").to(schema.toNullable())
 
 
+def partition_of(value: ColumnOrName) -> Column:
+    """The partition that a value falls in, as text. Empty text shares its folder with null."""
+    return F.nullif(column(value).cast("string"), F.lit(""))
+
+
+def partition_list(*values: ColumnOrName) -> Column:
+    """An aggregate of the partitions that values fall in: one per folder, however many rows."""
+    found = [F.collect_set(F.array(partition_of(value))) for value in values]
+    return F.array_distinct(F.flatten(F.concat(*found)))
+
+
 def partitions_of(rows: DataFrame, partition_by: str) -> list[str | None]:
-    """The partitions that rows fall in, as text: one value per folder, however many rows."""
-    values = rows.select(column(partition_by).cast("string")).distinct()
-    return [value for (value,) in values.collect()]
+    """The ``partition_list`` of some rows."""
+    return rows.agg(partition_list(partition_by)).first()[0]
 
 
 def _fits(incoming: DataType, stored: DataType) -> bool:
@@ -87,7 +92,8 @@ class Table:
         schema = self.schema()
         if schema is None:
             raise MissingTable(self.path)
-        rows = self.spark.read.schema(schema).parquet(self.path).select(*map(column, schema.names))
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        rows = stored.selectExpr(*map(quoted, schema.names))
         if rewrite := self._rewrite_note.read_json():
             untouched = rows.where(~self.holds(rewrite["filled"] + rewrite["emptied"]))
             rows = untouched.unionByName(self._staged_rows(rewrite["folder"]))
@@ -95,7 +101,7 @@ class Table:
 
     def holds(self, partitions: Iterable[str | None]) -> Column:
         """A filter for the rows of these partitions, which Spark applies to whole folders."""
-        return is_one_of(column(self.partition_by).cast("string"), partitions)
+        return is_one_of(partition_of(self.partition_by), partitions)
 
     def files(self) -> DataFrame:
         """Per partition, its ``row_count``, ``file_count`` and ``byte_count``; reads no column."""
@@ -162,16 +168,19 @@ class Table:
         self.finish_rewrite()
         if not partitions:
             return
+        rows, seen = observed(self.conform(rows), filled=partition_list(self.partition_by))
         folder = f"_staged/{uuid.uuid4().hex}"
-        self.conform(rows).write.parquet(f"{self.path}/{folder}")
-        filled = partitions_of(self._staged_rows(folder), self.partition_by)
+        stage = self._file(folder)
+        stage.make_folder()
+        rows.write.mode("append").parquet(f"{self.path}/{folder}")
+        filled = seen.get["filled"]
         if strays := set(filled) - set(partitions):
-            self._file(folder).discard()
+            stage.discard()
             raise ValueError(f"rows fall outside the partitions to replace: {strays}")
         emptied = list(set(partitions) - set(filled))
         self._rewrite_note.write_json({"folder": folder, "filled": filled, "emptied": emptied})
         self.finish_rewrite()
-        self._file(folder).discard()
+        stage.discard()
 
     def finish_rewrite(self) -> None:
         """Publish the staged rows of a ``replace_partitions``, if there are any."""
@@ -200,7 +209,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         layout = [self.partition_by] if self.partition_by else []
         # Rebalancing gathers a small day into one file and splits a huge one over many tasks.
-        rows, counted = count_rows(rows.hint("rebalance", *layout))
+        rows, counted = observed(rows.hint("rebalance", *layout), rows=F.count("*"))
         # Under a shared attempt number, a commit also adopts the files of a killed earlier job.
         options["mapreduce.job.application.attempt.id"] = str(random.SystemRandom().getrandbits(31))
         rows.write.mode(mode).options(**options).partitionBy(layout).parquet(self.path)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.columns import ColumnOrName, column, nulls_last
+from paystrata.functions.columns import nulls_last
 from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER, was_declined
-from paystrata.functions.text import clean_key
 from paystrata.functions.times import HOUR, micros_between
 from paystrata.layers.bronze import ARRIVAL_ORDER, decode_swipes
 from paystrata.layers.silver import (
+    TRIMMED_ID,
     clean_swipes,
     clean_transfers,
     transfer_ties,
@@ -20,7 +20,7 @@ from paystrata.layers.silver import (
 TIMELY = HOUR
 
 
-def first_arrivals(rows: DataFrame, key: ColumnOrName, order: Column) -> DataFrame:
+def first_arrivals(rows: DataFrame, key: str, order: Column) -> DataFrame:
     """In update mode, each key's first row by ``order``, emitted in the batch that brings it.
 
     ``dropDuplicates`` would keep an arbitrary row of that batch. An aggregation is exact and
@@ -29,7 +29,7 @@ def first_arrivals(rows: DataFrame, key: ColumnOrName, order: Column) -> DataFra
     a batch only looks up its own, so its cost does not grow with the history.
     """
     stamped = rows.select(
-        column(key).alias("key"),
+        F.col(key).alias("key"),
         order.alias("order"),
         F.struct(*rows.columns).alias("row"),
         F.current_timestamp().alias("batch_time"),
@@ -64,8 +64,7 @@ def new_transfers(
     lineage = ("_source_file", "_landed_at")
     valid = valid_transfers(records, min_amount)
     order = nulls_last(file_order, *transfer_ties(valid.drop(*lineage)))
-    first = first_arrivals(valid, clean_key("txn_id"), order).drop(*lineage)
-    return clean_transfers(first.withColumn("txn_id", clean_key("txn_id")))
+    return clean_transfers(first_arrivals(valid, TRIMMED_ID, order).drop(*lineage))
 
 
 def is_timely() -> Column:

@@ -30,8 +30,8 @@ def complete_before(fresh: DataFrame) -> int:
     Broker times rise within a partition, and a partition with a backlog has rows in every
     batch, so the partition that is furthest behind sets the clock.
     """
-    latest = fresh.groupBy("partition").agg(F.max("kafka_timestamp").alias("latest"))
-    return latest.agg(F.unix_micros(F.min("latest"))).first()[0] - TIMELY
+    clocks = fresh.groupBy("partition").agg(F.max(F.unix_micros("kafka_timestamp")).alias("time"))
+    return clocks.orderBy("time").first().time - TIMELY
 
 
 @dataclass(frozen=True)

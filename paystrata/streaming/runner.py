@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.operators.merge import unstored
+from paystrata.operators.skew import shuffle_partitions
+from paystrata.session import overriding
 from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.scratch import scratch_scope
 from paystrata.sources.tables import Table
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -54,19 +57,27 @@ def run_batches(
         replayed = last_begun.read_json() == batch_id
         last_begun.write_json(batch_id)
         # A stateful stream switches adaptive execution off, but the batch's own plans need it.
-        settings = rows.sparkSession.conf
-        for_stream = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
-        try:
-            with scratch_scope():
-                write(Batch(rows, batch_id, replayed))
-        finally:
-            settings.set(_ADAPTIVE, for_stream)
+        adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+        with overriding(rows.sparkSession, adaptive), scratch_scope():
+            write(Batch(rows, batch_id, replayed))
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.option("checkpointLocation", checkpoint)
-    if not trigger.drain:
-        return writer.trigger(processingTime=trigger.interval).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    with overriding(spark, _stream_settings(spark)):
+        if not trigger.drain:
+            return writer.trigger(processingTime=trigger.interval).start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     return query
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream starts with, as far as the session has not chosen otherwise."""
+    preferred = {
+        # Some streams remember every key, which would outgrow the heap of the default store.
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # By default, each file of a batch is looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+    }
+    return {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from paystrata.operators.skew import HOT_KEY_ROWS_SETTING
-from tests.support import settings
+from paystrata.session import overriding
 
 
 @pytest.fixture(scope="session")
@@ -40,12 +40,12 @@ def data_root() -> Path:
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_mode(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with overriding(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 
 @pytest.fixture
 def small_hot_keys(spark: SparkSession) -> Iterator[None]:
     """Let keys with a few rows count as hot, so that small inputs take the plans for skew."""
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "20"}):
+    with overriding(spark, {HOT_KEY_ROWS_SETTING: "20"}):
         yield
