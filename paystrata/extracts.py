@@ -3,9 +3,13 @@
 ``upi_transactions`` and ``cc_swipes`` are bronze tables; ``upi_files`` and ``card_messages`` are
 archives of the raw feeds; ``card_disputes``, ``banks`` and ``merchant_categories`` go with them.
 Each package's ``queries`` module runs its jobs over such a folder.
+
+The root of a lake serves as an extract too. Its stored bronze and silver tables are then used, so
+a report on the live lake does not refine anything again.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +18,25 @@ from paystrata.layers.gold import payments
 from paystrata.layers.silver import refine_swipes, refine_transfers
 from paystrata.schemas import TRANSFER_RECORD, fields_through
 from paystrata.sources.filesystem import StoragePath
+from paystrata.sources.lake import Lake, swipes_table, transfers_table
 from paystrata.sources.messages import MessageFolder
 
+_BRONZE_TABLES = {"upi_transactions": transfers_table, "cc_swipes": swipes_table}
+
 
 @dataclass(frozen=True)
 class Extract:
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def _lake(self) -> Lake | None:
+        lake = Lake(self.spark, self.folder)
+        return lake if StoragePath(self.spark, lake.silver).exists() else None
+
     def table(self, name: str) -> DataFrame:
+        if self._lake and name in _BRONZE_TABLES:
+            return _BRONZE_TABLES[name](self.spark, self._lake.bronze).read()
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def topic(self) -> MessageFolder:
@@ -35,15 +49,19 @@ class Extract:
 
     def swipes(self) -> DataFrame:
         """The silver swipes."""
+        if self._lake:
+            return swipes_table(self.spark, self._lake.silver).read()
         return refine_swipes(self.table("cc_swipes"))
 
     def transfers(self, through: str = "batch_date") -> DataFrame:
-        """The silver transfers, with the record's fields up to and including ``through``.
+        """The silver transfers, with at least the record's fields up to and including ``through``.
 
         Deliveries that tie are ordered by all their fields in turn, so Spark cannot prune any.
         But later fields only choose among rows that agree on the earlier ones, which makes it
         safe to leave out those that a job does not use, such as the long ``note``.
         """
+        if self._lake:
+            return transfers_table(self.spark, self._lake.silver).read()
         fields = fields_through(TRANSFER_RECORD, through).names
         return refine_transfers(self.table("upi_transactions").select(*fields, INGESTED_AT))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.money import exact, ratio
 from paystrata.functions.times import DAY, micros_between
 from paystrata.operators.quantiles import Histogram
-from paystrata.operators.skew import salted_join
+from paystrata.operators.skew import join_lookup, salted_join
 from paystrata.reports.disputes import with_fraud_label
 from paystrata.sources.scratch import materialize
 
@@ -18,16 +18,15 @@ def amount_outliers(swipes: DataFrame, deviations: int = 10, min_swipes: int = 2
     amounts = materialize(priced.select("event_id", "amount_usd", market))
     excess = exact("amount_usd") - F.col("median")
 
-    # Once the medians are stored, their true size lets Spark pick each join.
     histogram = Histogram.of(amounts, ["market"], "amount_usd")
     medians = histogram.percentiles({"median": 50}, F.sum("occurrences").alias("size"))
     medians = medians.where(F.col("size") >= min_swipes).withColumn("median", exact("median"))
-    distances = amounts.join(materialize(medians), "market").withColumn("distance", F.abs(excess))
+    distances = join_lookup(amounts, medians, ["market"]).withColumn("distance", F.abs(excess))
     spreads = Histogram.of(distances, ["market", "median"], "distance")
-    norms = materialize(spreads.percentiles({"deviation": 50}).where(F.col("deviation") > 0))
+    norms = spreads.percentiles({"deviation": 50}).where(F.col("deviation") > 0)
 
-    outliers = amounts.join(norms, "market").where(excess > deviations * F.col("deviation"))
-    return outliers.select(
+    judged = join_lookup(amounts, norms, ["market"])
+    return judged.where(excess > deviations * F.col("deviation")).select(
         "event_id",
         "market.*",
         "amount_usd",

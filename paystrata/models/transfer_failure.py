@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.times import HOUR, is_before, period_of, utc_hour
 from paystrata.models import classifier
+from paystrata.operators.skew import join_lookup
 from paystrata.reports.transfers import hourly_counts, is_outage_hour
-from paystrata.sources.scratch import materialize, materialize_measured
+from paystrata.sources.scratch import materialize_measured
 
 _SHRINKAGE = 8.0
 
@@ -38,8 +39,8 @@ def failure_probabilities(transfers: DataFrame, cutoff: str, folder: str) -> Dat
     # and scoring assumes that there is none.
     past = examples.where(is_past).withColumn("hour", period_of("event_timestamp", HOUR))
     outages = hourly_counts(past).where(is_outage_hour())
-    outages = materialize(outages.select("sender_bank", "hour", F.lit(True).alias("in_outage")))
-    past = past.join(outages, ["sender_bank", "hour"], "left")
+    outages = outages.select("sender_bank", "hour", F.lit(True).alias("in_outage"))
+    past = join_lookup(past, outages, ["sender_bank", "hour"], "left")
     future = examples.where(~is_past).withColumn("in_outage", F.lit(None).cast("boolean"))
 
     model = f"{folder}/model"

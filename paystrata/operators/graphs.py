@@ -56,8 +56,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     Rank flows in proportion to the edges' positive ``weight``, and ranks add up to 1. A node
     without outgoing edges spreads its rank evenly. That only scales all ranks alike, so the loop
-    solves ``score = 1 + damping * inflow`` and normalizes once. When a step raises no score by
-    more than ``tolerance``, every rank is provably within that share of its limit.
+    solves ``score = 1 + damping * inflow`` and normalizes once.
+
+    Every rank ends within the share ``tolerance`` of its limit. That share is at most the greatest
+    rise of a score in the last step, and also at most the greatest relative rise times the number
+    of steps. The second bound keeps the loop from growing longer with the biggest hub.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -73,14 +76,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         flows = salted_join(links, senders, ["source"], "left", hot)
         return flows.groupBy("target").agg(next_score).toDF("id", "score")
 
-    scores, change = nodes.select("id", F.lit(1.0).alias("score")), float("inf")
-    while change > tolerance:
+    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    rise = F.col("score") - F.col("before")
+    for steps in count(_STEPS_BETWEEN_CHECKS + 1, _STEPS_BETWEEN_CHECKS):
         for _ in range(_STEPS_BETWEEN_CHECKS - 1):
             scores = step(scores)
         before = materialize(scores)
         compared = step(before).join(before.toDF("id", "before"), "id")
-        scores, seen = materialize_measured(compared, rise=F.max(F.col("score") - F.col("before")))
-        change = seen["rise"] or 0.0
+        scores, seen = materialize_measured(
+            compared, absolute=F.max(rise), relative=F.max(rise / F.col("score"))
+        )
+        if min(seen["absolute"] or 0.0, steps * (seen["relative"] or 0.0)) <= tolerance:
+            break
 
     scored = nodes.join(scores, "id", "left").withColumn("score", known_score)
     scored, seen = materialize_measured(scored, total=F.sum("score"))

@@ -109,7 +109,7 @@ def add_counts(
     touched = seen["days"]
     stored = table.read(touched)
     if replayed and not stored.where(F.col("_batch_id") == batch_id).isEmpty():
-        table.finish_rewrite()
+        table.recover()
         return
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
     before = stored.select(*[F.col(field.name).cast(field.dataType) for field in counts.schema])

@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.columns import ColumnOrName
+from paystrata.sources.scratch import materialize_measured
 
 # A key with fewer rows than this setting is never split.
 HOT_KEY_ROWS_SETTING = "spark.paystrata.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-# At most this many key hashes, of eight bytes each, are ever broadcast.
+# The most that is ever broadcast: so many key hashes of eight bytes, or rows of so many bytes.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
@@ -76,6 +78,20 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table that is probably small to ``rows``, whose keys may be few and huge.
+
+    The lookup is measured first. It is broadcast if it proves small, and salted otherwise.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    lookup, measured = materialize_measured(lookup, size=size)
+    if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def narrow_to(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

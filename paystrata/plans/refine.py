@@ -13,9 +13,15 @@ from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER, was_declined
 from paystrata.layers import silver as rules
 from paystrata.layers.bronze import INGESTED_AT, MESSAGE_KEY, first_loads
 from paystrata.layers.dead_letters import repair
-from paystrata.operators.merge import append_known_columns, unstored, upsert, without_keys
+from paystrata.operators.merge import (
+    append_known_columns,
+    insert_new_rows,
+    unstored,
+    upsert,
+    without_keys,
+)
 from paystrata.operators.skew import narrow_to
-from paystrata.sources.lake import dead_letter_table, swipes_table, transfers_table
+from paystrata.sources.lake import dead_letter_table, open_table, swipes_table, transfers_table
 from paystrata.sources.scratch import materialize, materialize_counted, materialize_measured
 from paystrata.sources.tables import Table, partitions_of
 
@@ -23,14 +29,14 @@ log = logging.getLogger(__name__)
 
 _FIRST_INGESTED_AT = "first_ingested_at"
 
+_Refine = Callable[[DataFrame], DataFrame]
 
-def _load(
-    table: Table,
-    key: str,
-    bronze: DataFrame,
-    offers: DataFrame,
-    refine: Callable[[DataFrame], DataFrame],
-) -> int:
+
+def _ingested_since(bronze: DataFrame, micros: int) -> DataFrame:
+    return bronze.where(F.col(INGESTED_AT) >= F.timestamp_micros(F.lit(micros)))
+
+
+def _load(table: Table, key: str, bronze: DataFrame, offers: DataFrame, refine: _Refine) -> int:
     """Insert the keys that the table lacks, and return their number.
 
     All of bronze is offered on every run, so that late rows and relaxed filters are picked up,
@@ -46,12 +52,29 @@ def _load(
             without_keys(offered, table.read(), [key]), count=F.count("*"), since=F.min("since")
         )
         if count := seen["count"]:
-            recent = bronze.where(F.col(INGESTED_AT) >= F.timestamp_micros(F.lit(seen["since"])))
+            recent = _ingested_since(bronze, seen["since"])
             append_known_columns(table, refine(recent).join(new.select(key), key))
     log.info("inserted %d rows into %s", count, table.path)
     return count
 
 
+def _load_increment(table: Table, key: str, bronze: DataFrame, refine: _Refine) -> int:
+    """``_load`` for just the bronze rows that are new since the last such run.
+
+    The bookmark moves only after the insert. The load that it names is offered once more, because
+    some of its files may have appeared after the last run listed them.
+    """
+    bookmark = table.control_file("refined_through.json")
+    since = bookmark.read_json()
+    recent = bronze if since is None else _ingested_since(bronze, since)
+    latest = recent.agg(F.max(F.unix_micros(INGESTED_AT))).first()[0]
+    count = insert_new_rows(table, refine(recent), [key])
+    if latest is not None:
+        bookmark.write_json(latest)
+    log.info("inserted %d rows into %s", count, table.path)
+    return count
+
+
 def load_transfers(
     bronze: DataFrame, silver: str, min_amount: float = MIN_TRANSFER, now: datetime | None = None
 ) -> int:
@@ -72,17 +95,38 @@ def load_swipes(
 
 
 def refine_transfer_table(
-    spark: SparkSession, bronze: str, silver: str, min_amount: float = MIN_TRANSFER
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    min_amount: float = MIN_TRANSFER,
+    *,
+    incremental: bool = False,
 ) -> int:
-    """``load_transfers`` from the whole bronze table."""
-    return load_transfers(transfers_table(spark, bronze).read(), silver, min_amount)
+    """``load_transfers`` from the whole bronze table or, if ``incremental``, its latest loads.
+
+    After lowering ``min_amount``, or a backfill under an old ingestion time, do one full run.
+    """
+    rows = transfers_table(spark, bronze).read()
+    if not incremental:
+        return load_transfers(rows, silver, min_amount)
+    refine = partial(rules.refine_transfers, min_amount=min_amount)
+    return _load_increment(transfers_table(spark, silver), "txn_id", rows, refine)
 
 
 def refine_swipe_table(
-    spark: SparkSession, bronze: str, silver: str, threshold: float = FRAUD_THRESHOLD
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    threshold: float = FRAUD_THRESHOLD,
+    *,
+    incremental: bool = False,
 ) -> int:
-    """``load_swipes`` from the whole bronze table."""
-    return load_swipes(swipes_table(spark, bronze).read(), silver, threshold)
+    """``load_swipes`` from the whole bronze table or, if ``incremental``, its latest loads."""
+    rows = swipes_table(spark, bronze).read()
+    if not incremental:
+        return load_swipes(rows, silver, threshold)
+    refine = partial(rules.refine_swipes, threshold=threshold)
+    return _load_increment(swipes_table(spark, silver), "event_id", rows, refine)
 
 
 def rescore_swipes(
@@ -121,7 +165,7 @@ def replay_dead_letters(
 
 
 def current_transfers_table(spark: SparkSession, silver: str) -> Table:
-    return Table(spark, f"{silver}/upi_current", "batch_date")
+    return open_table(spark, f"{silver}/upi_current", "batch_date")
 
 
 def update_current_transfers(

@@ -60,8 +60,9 @@ INVARIANTS = (
 class Refresh:
     """Brings a lake up to date with a landing folder and a message source.
 
-    With ``only_new_files``, each transfer file is loaded once, with the feed's known fields,
-    instead of the whole folder on every run.
+    By default every run loads the whole landing folder and offers all of bronze to silver. An
+    ``incremental`` one loads each file once, with the feed's known fields, and refines only the
+    bronze rows that are new, which is the way to run a large lake.
     """
 
     lake: Lake
@@ -69,7 +70,7 @@ class Refresh:
     source: MessageSource
     min_amount: float = MIN_TRANSFER
     threshold: float = FRAUD_THRESHOLD
-    only_new_files: bool = False
+    incremental: bool = False
     retries: int = 2
     retry_delay: timedelta = timedelta(minutes=3)
 
@@ -101,8 +102,9 @@ class Refresh:
     def run_stage(self, stage: str, record: RunRecord) -> None:
         """Do a stage's work. Every stage may be repeated after a failure at any point."""
         spark, lake = self.spark, self.lake
+        layers = lake.bronze, lake.silver
         match stage:
-            case "bronze_upi" if self.only_new_files:
+            case "bronze_upi" if self.incremental:
                 ingest_new_transfer_files(spark, self.landing, lake.bronze, DRAIN)
             case "bronze_upi":
                 now, again = record.started_at, record.attempts(stage) > 1
@@ -110,12 +112,11 @@ class Refresh:
             case "bronze_cards":
                 ingest_swipes(spark, self.source, lake.bronze, DRAIN)
             case "silver_upi":
-                refine_transfer_table(spark, lake.bronze, lake.silver, self.min_amount)
+                refine_transfer_table(spark, *layers, self.min_amount, incremental=self.incremental)
             case "silver_cards":
-                refine_swipe_table(spark, lake.bronze, lake.silver, self.threshold)
+                refine_swipe_table(spark, *layers, self.threshold, incremental=self.incremental)
             case "tests":
-                tables = {name: table.read() for name, table in lake.tables().items()}
-                require_passed(check_tables(tables, INVARIANTS))
+                require_passed(check_lake(lake))
             case _ if GOLD_TABLES[stage] and lake.tables()[stage].exists():
                 update_gold(spark, lake.silver, lake.gold, stage)
             case _:
@@ -147,6 +148,13 @@ class Refresh:
                 return
 
 
+def check_lake(lake: Lake) -> DataFrame:
+    """How the stored silver and gold tables fare under each of the ``INVARIANTS``."""
+    tested = {rule.table for rule in INVARIANTS}
+    tables = {name: table.read() for name, table in lake.tables().items() if name in tested}
+    return check_tables(tables, INVARIANTS)
+
+
 def table_sizes(lake: Lake) -> DataFrame:
     """Per table: its rows, the payments that they stand for, and the days that they cover."""
 

@@ -1,8 +1,12 @@
 """Cardholder disputes, and the swipes that they are about."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystrata.functions.money import ratio
+from paystrata.functions.risk import was_declined
+from paystrata.functions.times import DAY, floor_div, micros_between, utc_date, week_start
+
 
 def fraud_reports(disputes: DataFrame) -> DataFrame:
     """The disputes that claim fraud."""
@@ -23,3 +27,26 @@ def with_dispute_flag(swipes: DataFrame, disputes: DataFrame, name: str) -> Data
 def with_fraud_label(swipes: DataFrame, disputes: DataFrame) -> DataFrame:
     """Add ``is_fraud``: whether the cardholder reported the swipe as fraud."""
     return with_dispute_flag(swipes, fraud_reports(disputes), "is_fraud")
+
+
+def maturity(swipes: DataFrame, disputes: DataFrame) -> DataFrame:
+    """How the dispute rate of each week's approved swipes grows with the days after the swipe.
+
+    Young weeks always look clean; this compares them with older ones at the same age. A dispute
+    dated before its swipe counts on day 0.
+    """
+    approved = swipes.where(~was_declined() & F.isnotnull("event_time"))
+    waited = floor_div(micros_between("event_time", "disputed_at"), DAY)
+    ages = with_first_dispute(approved, disputes, "disputed_at").groupBy(
+        week_start(utc_date("event_time")).alias("swipe_week"),
+        F.when(waited < 0, 0).otherwise(waited).cast("int").alias("days_after"),
+    )
+    week, counted = Window.partitionBy("swipe_week"), F.sum("newly_disputed")
+    curves = ages.agg(F.count("*").alias("newly_disputed")).withColumns(
+        {
+            "disputed_so_far": counted.over(week.orderBy(F.asc_nulls_last("days_after"))),
+            "week_swipes": counted.over(week),
+        }
+    )
+    disputed = curves.where(F.isnotnull("days_after"))
+    return disputed.withColumn("dispute_rate", ratio("disputed_so_far", "week_swipes"))

@@ -15,6 +15,7 @@ from paystrata.operators.ordered import (
     split_by_heat,
 )
 from paystrata.operators.ranking import top_with_totals
+from paystrata.operators.skew import join_lookup
 from paystrata.reports.disputes import with_dispute_flag
 
 _ATTRIBUTES = ["merchant_name", "mcc", "city"]
@@ -24,7 +25,7 @@ def top_merchants(swipes: DataFrame, categories: DataFrame, count: int = 5) -> D
     """The merchants with the most approved spend per day, sector and currency."""
     market = ["event_date", "sector", "currency"]
     approved = swipes.where(~was_declined()).dropna(subset=["merchant_id", "event_date"])
-    in_sectors = approved.join(categories, "mcc", "left").fillna({"sector": "UNKNOWN"})
+    in_sectors = join_lookup(approved, categories, ["mcc"], "left").fillna({"sector": "UNKNOWN"})
     merchants = in_sectors.groupBy(*market, "merchant_id").agg(
         F.count("*").alias("txn_count"), exact_total("amount_usd").alias("spent")
     )

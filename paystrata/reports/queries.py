@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.extracts import Extract
-from paystrata.reports import cards, merchants, payers, sketches, transfers
+from paystrata.reports import cards, disputes, merchants, payers, sketches, transfers
+from paystrata.sources.lake import open_table
 from paystrata.sources.scratch import scratch_folder
-from paystrata.sources.tables import Table
 
 
 def _stored(name: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    table = Table(spark, f"{scratch_folder(spark, 'reports')}/{name}")
+    table = open_table(spark, f"{scratch_folder(spark, 'reports')}/{name}")
     table.overwrite(rows)
     return table.read()
 
@@ -58,6 +58,12 @@ def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored("merchant_history", merchants.history(Extract(spark, data_dir).swipes()))
 
 
+def dispute_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's dispute rate by days after the swipe, to compare weeks at the same age."""
+    extract = Extract(spark, data_dir)
+    return disputes.maturity(extract.swipes(), extract.table("card_disputes"))
+
+
 def card_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved card spend by currency, country and city, with subtotals."""
     return cards.spend_rollup(Extract(spark, data_dir).swipes())

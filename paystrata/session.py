@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A refresh or a micro-batch compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every start of a stream gets a class loader of its own and compiles them again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Plans can show a salt or a database address, so no job serves them on a web page.
+    "spark.ui.enabled": "false",
     # Noting the Python line of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

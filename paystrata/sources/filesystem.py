@@ -12,6 +12,7 @@ class StoragePath:
     """A path, resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.location = path
         self._spark = spark
         self._conf = spark._jsc.hadoopConfiguration()
         self._path = self._hadoop("Path")(path)

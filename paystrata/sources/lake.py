@@ -4,8 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from paystrata.sources.delta import DeltaTable
+from paystrata.sources.parquet import ParquetTable
 from paystrata.sources.tables import Table
 
+FORMAT_SETTING = "spark.paystrata.tableFormat"
+FORMATS = {"parquet": ParquetTable, "delta": DeltaTable}
+
 # The gold tables and their partition columns. A row per day and currency needs no partitions.
 GOLD_TABLES = {
     "gold_upi_daily": "batch_date",
@@ -14,20 +19,28 @@ GOLD_TABLES = {
 }
 
 
+def open_table(spark: SparkSession, path: str, partition_by: str | None = None) -> Table:
+    """The table at a path, in the format that the session is set to. It need not exist yet."""
+    name = spark.conf.get(FORMAT_SETTING, "parquet")
+    if name not in FORMATS:
+        raise ValueError(f"{FORMAT_SETTING} must be one of {', '.join(FORMATS)}, not {name}")
+    return FORMATS[name](spark, path, partition_by)
+
+
 def transfers_table(spark: SparkSession, layer: str) -> Table:
-    return Table(spark, f"{layer}/upi_transactions", "batch_date")
+    return open_table(spark, f"{layer}/upi_transactions", "batch_date")
 
 
 def swipes_table(spark: SparkSession, layer: str) -> Table:
-    return Table(spark, f"{layer}/cc_swipes", "event_date")
+    return open_table(spark, f"{layer}/cc_swipes", "event_date")
 
 
 def dead_letter_table(spark: SparkSession, layer: str) -> Table:
-    return Table(spark, f"{layer}/cc_dead_letters", "arrival_date")
+    return open_table(spark, f"{layer}/cc_dead_letters", "arrival_date")
 
 
 def gold_table(spark: SparkSession, layer: str, name: str) -> Table:
-    return Table(spark, f"{layer}/{name}", GOLD_TABLES[name])
+    return open_table(spark, f"{layer}/{name}", GOLD_TABLES[name])
 
 
 def checkpoint_folder(layer: str, stream: str) -> str:

@@ -1,12 +1,6 @@
-"""Lake tables: folders of Parquet files, partitioned by day, with one writer at a time.
+"""Lake tables: addressed by path, partitioned by day, and written by one job at a time."""
 
-Plain Parquet accepts any append and can lose a day if an overwrite is cut short. Two small
-files beside the data guard against that: the table's schema, and a note of a rewrite under way.
-Any Parquet reader can still read the folder.
-"""
-
-import random
-import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -14,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType
 
-from paystrata.functions.columns import ColumnOrName, column, is_one_of, quoted
+from paystrata.functions.columns import ColumnOrName, column, is_one_of
 from paystrata.sources.filesystem import StoragePath
-from paystrata.sources.scratch import observed
 
 # Pairs of an incoming and a stored type where the first can be stored as the second.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double"), ("float", "double")}
@@ -69,20 +62,50 @@ def _misfits(incoming: StructType, stored: StructType) -> list[str]:
 
 
 @dataclass(frozen=True)
-class Table:
-    """A table addressed by path."""
+class Table(ABC):
+    """What the jobs need from a table, whatever its format. ``lake.open_table`` gives one."""
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
 
+    @abstractmethod
     def schema(self) -> StructType | None:
         """The table's columns, or ``None`` if it does not exist. Unreadable data raises."""
-        if declared := self._file("_schema.json").read_json():
-            return StructType.fromJson(declared)
-        if not StoragePath(self.spark, self.path).holds_data():
-            return None
-        return self.spark.read.option("mergeSchema", True).parquet(self.path).schema
+
+    @abstractmethod
+    def create(self, schema: StructType) -> None:
+        """Start an empty table unless there is one."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> int:
+        """Add rows that fit, creating the table if need be, and return their number."""
+
+    @abstractmethod
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace the whole table, schema included. Meant for tables that can be rebuilt."""
+
+    @abstractmethod
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | None]) -> None:
+        """Make ``rows`` the whole content of the given partitions; other files are not touched.
+
+        The rows may be read from this table. The change is all or nothing.
+        """
+
+    @abstractmethod
+    def _rows(self, schema: StructType) -> DataFrame:
+        """The current rows of an existing table."""
+
+    @abstractmethod
+    def _data_files(self) -> DataFrame:
+        """The current rows as a plain scan, which knows the file of each."""
+
+    @abstractmethod
+    def _declare(self, schema: StructType) -> None:
+        """Record a first or a wider schema without touching any rows."""
+
+    def recover(self) -> None:
+        """Complete a change that a stop left half done, in a format where that can happen."""
 
     def exists(self) -> bool:
         return self.schema() is not None
@@ -92,11 +115,7 @@ class Table:
         schema = self.schema()
         if schema is None:
             raise MissingTable(self.path)
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        rows = stored.selectExpr(*map(quoted, schema.names))
-        if rewrite := self._rewrite_note.read_json():
-            untouched = rows.where(~self.holds(rewrite["filled"] + rewrite["emptied"]))
-            rows = untouched.unionByName(self._staged_rows(rewrite["folder"]))
+        rows = self._rows(schema)
         return rows if partitions is None else rows.where(self.holds(partitions))
 
     def holds(self, partitions: Iterable[str | None]) -> Column:
@@ -105,10 +124,8 @@ class Table:
 
     def files(self) -> DataFrame:
         """Per partition, its ``row_count``, ``file_count`` and ``byte_count``; reads no column."""
-        self.finish_rewrite()
         return (
-            self.spark.read.schema(self.schema())
-            .parquet(self.path)
+            self._data_files()
             .groupBy(self.partition_by, "_metadata.file_path", "_metadata.file_size")
             .count()
             .groupBy(self.partition_by)
@@ -119,16 +136,6 @@ class Table:
             )
         )
 
-    def create(self, schema: StructType) -> None:
-        """Start an empty table unless there is one. Files left by another tool are adopted."""
-        if self._file("_schema.json").exists():
-            return
-        # Folder names carry no type, so Spark's guess for the partition column is not binding.
-        fields = self.schema() or schema
-        self._declare(
-            StructType([schema[f.name] if f.name == self.partition_by else f for f in fields])
-        )
-
     def widen(self, schema: StructType) -> None:
         """``create``, then add missing columns. Stored rows read null for them."""
         self.create(schema)
@@ -143,83 +150,14 @@ class Table:
             raise SchemaMismatch(f"{self.path} has no place for {', '.join(misfits)}")
         return rows.to(schema)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows that fit, creating the table if need be, and return their number."""
-        if self._file("_spark_metadata").exists():
-            raise ValueError(f"{self.path} belongs to a file sink, which would hide these rows")
-        self.finish_rewrite()
-        self.create(rows.schema)
-        return self._write(self.conform(rows), "append")
-
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table, schema included. Meant for tables that can be rebuilt."""
-        written = self._write(rows, "overwrite", partitionOverwriteMode="static")
-        self._declare(rows.schema)
-        return written
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | None]) -> None:
-        """Make ``rows`` the whole content of the given partitions; other files are not touched.
-
-        The rows may be read from this table. They are first staged inside it, and from then on
-        readers see the staged copy until it has been published, by this call or, after a stop,
-        by the next writer. So the change is all or nothing, and no row can be lost.
-        """
-        partitions = list(partitions)
-        self.finish_rewrite()
-        if not partitions:
-            return
-        rows, seen = observed(self.conform(rows), filled=partition_list(self.partition_by))
-        folder = f"_staged/{uuid.uuid4().hex}"
-        stage = self._file(folder)
-        stage.make_folder()
-        rows.write.mode("append").parquet(f"{self.path}/{folder}")
-        filled = seen.get["filled"]
-        if strays := set(filled) - set(partitions):
-            stage.discard()
-            raise ValueError(f"rows fall outside the partitions to replace: {strays}")
-        emptied = list(set(partitions) - set(filled))
-        self._rewrite_note.write_json({"folder": folder, "filled": filled, "emptied": emptied})
-        self.finish_rewrite()
-        stage.discard()
-
-    def finish_rewrite(self) -> None:
-        """Publish the staged rows of a ``replace_partitions``, if there are any."""
-        rewrite = self._rewrite_note.read_json()
-        if not rewrite:
-            return
-        staged = self._staged_rows(rewrite["folder"])
-        self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
-        for partition in rewrite["emptied"]:
-            self._empty_partition(partition)
-        self._rewrite_note.write_json(None)
+    def control_file(self, name: str) -> StoragePath:
+        """A file that lives and dies with the table, and that readers of its data skip."""
+        return StoragePath(self.spark, f"{self.path}/_{name}")
 
     @property
-    def _rewrite_note(self) -> StoragePath:
-        return self._file("_rewrite.json")
-
-    def _file(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/{name}")
+    def _layout(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
 
-    def _declare(self, schema: StructType) -> None:
-        self._file("_schema.json").write_json(schema.toNullable().jsonValue())
-
-    def _staged_rows(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(f"{self.path}/{folder}")
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
-        layout = [self.partition_by] if self.partition_by else []
-        # Rebalancing gathers a small day into one file and splits a huge one over many tasks.
-        rows, counted = observed(rows.hint("rebalance", *layout), rows=F.count("*"))
-        # Under a shared attempt number, a commit also adopts the files of a killed earlier job.
-        options["mapreduce.job.application.attempt.id"] = str(random.SystemRandom().getrandbits(31))
-        rows.write.mode(mode).options(**options).partitionBy(layout).parquet(self.path)
-        return counted.get["rows"]
-
-    def _empty_partition(self, partition: str | None) -> None:
-        stored = self.spark.read.schema(self.schema()).parquet(self.path)
-        self.spark.sql(
-            f"INSERT OVERWRITE {{stored}} PARTITION (`{self.partition_by}` = :day) TABLE {{none}}",
-            args={"day": partition},
-            stored=stored,
-            none=no_rows(self.spark, stored.drop(self.partition_by).schema),
-        )
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Gather a small day into one task, and split a huge one over many."""
+        return rows.hint("rebalance", *self._layout)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from paystrata.functions.risk import FRAUD_THRESHOLD
 from paystrata.functions.times import utc_date
 from paystrata.sources.filesystem import StoragePath
-from paystrata.sources.lake import checkpoint_folder
+from paystrata.sources.lake import checkpoint_folder, open_table
 from paystrata.sources.messages import MessageSource
 from paystrata.sources.scratch import materialize_counted
 from paystrata.sources.tables import Table, no_rows
@@ -58,7 +58,7 @@ class Monitor(ABC):
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, f"{self.root}/{self.name}", "day")
+        return open_table(self.spark, f"{self.root}/{self.name}", "day")
 
     def start(self, source: MessageSource, trigger: Trigger = ON_TIMER) -> StreamingQuery:
         self.table.create(StructType.fromDDL(f"{self.result_columns}, day date"))

@@ -10,7 +10,7 @@ from paystrata.functions.times import utc_date
 from paystrata.layers.gold import UPI_DAILY_GRAIN, finish_upi_daily, upi_daily_counts
 from paystrata.operators.merge import add_counts
 from paystrata.schemas import TRANSFER_RECORD, amount_as_text, fields_through, with_fields
-from paystrata.sources.lake import checkpoint_folder
+from paystrata.sources.lake import checkpoint_folder, open_table
 from paystrata.sources.landing import stream_records
 from paystrata.sources.messages import MessageSource
 from paystrata.sources.scratch import materialize
@@ -22,15 +22,15 @@ _WINDOW_KEYS = ("window_start", "window_end", "country", "window_date")
 
 
 def live_upi_daily_table(spark: SparkSession, gold: str) -> Table:
-    return Table(spark, f"{gold}/live_upi_daily", "batch_date")
+    return open_table(spark, f"{gold}/live_upi_daily", "batch_date")
 
 
 def risk_windows_table(spark: SparkSession, gold: str) -> Table:
-    return Table(spark, f"{gold}/card_risk_windows", "window_date")
+    return open_table(spark, f"{gold}/card_risk_windows", "window_date")
 
 
 def skipped_swipes_table(spark: SparkSession, gold: str) -> Table:
-    return Table(spark, f"{gold}/card_risk_windows_skipped")
+    return open_table(spark, f"{gold}/card_risk_windows_skipped")
 
 
 def _with_batch_id(summary: DataFrame) -> StructType:
