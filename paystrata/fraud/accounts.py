@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.fraud.transfers import PAIR, moves_money
-from paystrata.functions.money import is_finite
+from paystrata.fraud.transfers import PAIR, moves_money, timeline
+from paystrata.functions.money import exact, is_finite, ratio
+from paystrata.functions.risk import LARGE_TRANSFER
+from paystrata.functions.times import utc_date
 from paystrata.operators.graphs import connected_components, page_rank
 from paystrata.operators.skew import salted_join
 from paystrata.sources.scratch import materialize
@@ -42,3 +44,39 @@ def flow_rank(transfers: DataFrame, damping: float = 0.85, tolerance: float = 1e
     moved = transfers.where(moves_money() & is_finite("amount_inr") & (F.col("amount_inr") > 0))
     edges = moved.groupBy(*PAIR).agg(F.sum("amount_inr")).toDF("source", "target", "weight")
     return page_rank(edges, damping, tolerance).toDF("account", "flow_rank", "payer_count")
+
+
+def pass_through_days(
+    transfers: DataFrame, above: int = LARGE_TRANSFER, margin_percent: int = 10
+) -> DataFrame:
+    """Days on which an account took in a large sum and sent about as much on, as a mule does."""
+    moves = timeline(
+        transfers.where(moves_money() & is_finite("amount_inr")),
+        utc_date("event_timestamp").alias("event_date"),
+        exact("amount_inr").alias("amount"),
+    )
+    pairs = moves.groupBy(*PAIR, "event_date").agg(
+        F.sum("amount").alias("amount"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
+    sides = pairs.select("*", F.posexplode(F.array(*PAIR)).alias("side", "account"))
+    sends = F.col("side") == 0
+    days = sides.groupBy("account", "event_date").agg(
+        F.count_if(~sends).alias("payer_count"),
+        F.count_if(sends).alias("payee_count"),
+        F.sum(F.when(~sends, F.col("amount"))).alias("received"),
+        F.sum(F.when(sends, F.col("amount"))).alias("sent"),
+        F.min(F.when(~sends, F.col("first"))).alias("first_in"),
+        F.max(F.when(sends, F.col("last"))).alias("last_out"),
+    )
+    received, sent = F.col("received"), F.col("sent")
+    is_balanced = 100 * F.abs(sent - received) <= margin_percent * received
+    is_in_order = F.col("last_out") > F.col("first_in")
+    return days.where((received > above) & is_balanced & is_in_order).select(
+        "account",
+        "event_date",
+        "payer_count",
+        "payee_count",
+        received.cast("double").alias("received_amount"),
+        sent.cast("double").alias("sent_amount"),
+        ratio(sent, received).alias("forwarded_share"),
+    )

@@ -65,6 +65,11 @@ def large_transfer_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_large_transfers(Extract(spark, data_dir).transfers("receiver_vpa"))
 
 
+def upi_pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that received a large sum and sent nearly the same sum on within the day."""
+    return accounts.pass_through_days(Extract(spark, data_dir).transfers("receiver_vpa"))
+
+
 def account_device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of paying accounts that are linked by shared devices."""
     return accounts.device_rings(Extract(spark, data_dir).transfers("device_id"))

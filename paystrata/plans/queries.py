@@ -23,9 +23,10 @@ from paystrata.layers.bronze import (
     decode_swipes,
 )
 from paystrata.layers.silver import refine_swipes
-from paystrata.plans import compaction, ingest, publish, refine
+from paystrata.plans import compaction, erasure, ingest, publish, refine
 from paystrata.plans.refresh import Refresh, table_sizes
-from paystrata.schemas import TRANSFER_RECORD, amount_as_text
+from paystrata.reports.disputes import fraud_reports
+from paystrata.schemas import PERSONAL_COLUMNS, TRANSFER_RECORD, amount_as_text
 from paystrata.sources.database import Database
 from paystrata.sources.lake import gold_table, swipes_table, transfers_table
 from paystrata.sources.landing import parse_records
@@ -221,6 +222,23 @@ def silver_card_masked(spark: SparkSession, data_dir: str, salt: str = "sample-s
     )
 
 
+def card_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each layer still tells of cardholders once the cards closed for fraud are erased."""
+    lake, extract = Rehearsal(spark), Extract(spark, data_dir)
+    bronze, silver = swipes_table(spark, lake.bronze), swipes_table(spark, lake.silver)
+    bronze.append(extract.table("cc_swipes"))
+    refine.refine_swipe_table(spark, lake.bronze, lake.silver)
+    reported = fraud_reports(extract.table("card_disputes")).select("event_id").distinct()
+    erasure.erase_cards(lake, silver.read().join(reported, "event_id"))
+
+    rows = bronze.read().unionByName(silver.read(), allowMissingColumns=True)
+    return rows.groupBy(F.col("_layer").alias("layer"), "event_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.coalesce(*PERSONAL_COLUMNS).isNull()).alias("anonymous_rows"),
+        F.count_distinct("card_token").alias("card_count"),
+    )
+
+
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each dead letter when it is repaired and offered to silver."""
     lake = Rehearsal(spark)

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from paystrata.functions.money import round_amount
 from paystrata.functions.risk import MIN_TRANSFER, txn_status
 from paystrata.functions.text import clean_key, normalize_code, txn_hash
+from paystrata.functions.times import SECOND, micros_between
 from paystrata.layers import silver
+from paystrata.layers.bronze import INGESTED_AT
 from paystrata.sources.lake import swipes_table, transfers_table
 
+FINAL_STATUSES = ("SUCCESS", "FAILED", "REVERSED")
+
 
 def _rejection(key: str, amount_is_good: Column) -> Column:
     reason = F.when(~silver.has_key(key), "missing_key")
@@ -94,6 +98,28 @@ def conflicts(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
     return payments.where(F.greatest("amount_versions", "outcome_versions") > 1)
 
 
+def pending_settlements(bronze_transfers: DataFrame, silver_transfers: DataFrame) -> DataFrame:
+    """The transfers that silver holds as pending, with the first final status delivered, if any."""
+    status = normalize_code("status")
+    outcome = F.struct(F.col(INGESTED_AT).alias("settled_at"), status.alias("settled_status"))
+    outcomes = (
+        silver.valid_transfers(bronze_transfers)
+        .where(status.isin(*FINAL_STATUSES))
+        .groupBy(F.col(silver.TRIMMED_ID).alias("txn_id"))
+        .agg(F.min(outcome).alias("outcome"))
+    )
+    pending = silver_transfers.where(F.col("status") == "PENDING")
+    return pending.join(outcomes, "txn_id", "left").select(
+        "txn_id",
+        "sender_bank",
+        "amount_inr",
+        F.col(INGESTED_AT).alias("pending_since"),
+        "outcome.settled_status",
+        "outcome.settled_at",
+        (micros_between(INGESTED_AT, "outcome.settled_at") / SECOND).alias("waited_seconds"),
+    )
+
+
 def hash_collisions(transfers: DataFrame) -> DataFrame:
     """The transfer ids whose ``txn_hash`` also belongs to another id. Repeats count once."""
     ids = transfers.select(clean_key("txn_id").alias("txn_id")).distinct()

@@ -14,8 +14,10 @@ from paystrata.functions.times import (
     floor_div,
     micros_between,
     period_of,
+    period_start,
     utc_date,
 )
+from paystrata.layers.bronze import INGESTED_AT
 from paystrata.operators.ordered import Order, following, ordered_scan
 
 REFRESH_INTERVAL = 15 * MINUTE
@@ -101,3 +103,25 @@ def late_arrivals(bronze_swipes: DataFrame) -> DataFrame:
         F.count_distinct("old_day").alias("old_days"),
         (F.max("delay") / SECOND).alias("max_delay_seconds"),
     )
+
+
+def ingest_backlog(bronze_swipes: DataFrame, period: int = REFRESH_INTERVAL) -> DataFrame:
+    """Per topic partition and period: what arrived, what was ingested and what was left waiting.
+
+    A message counts once when it arrives and once when it is stored, so the backlog is a running
+    sum over periods, however many of them a message waited for.
+    """
+    moments = F.posexplode(F.array("kafka_timestamp", INGESTED_AT)).alias("step", "time")
+    wait = micros_between("kafka_timestamp", INGESTED_AT).alias("wait")
+    is_stored = F.col("step") == 1
+    start = period_start(period_of("time", period), period).alias("period_start")
+    steps = bronze_swipes.select("partition", wait, moments)
+    periods = steps.groupBy("partition", start).agg(
+        F.count_if(~is_stored).alias("arrived_count"),
+        F.count_if(is_stored).alias("ingested_count"),
+        F.max(F.when(is_stored, F.col("wait"))).alias("wait"),
+    )
+    so_far = Window.partitionBy("partition").orderBy("period_start")
+    backlog = F.sum(F.col("arrived_count") - F.col("ingested_count")).over(so_far)
+    figures = {"backlog": backlog, "max_wait_seconds": F.col("wait") / SECOND}
+    return periods.withColumns(figures).drop("wait")

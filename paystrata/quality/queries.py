@@ -8,7 +8,7 @@ from paystrata.extracts import Extract
 from paystrata.layers.bronze import INGESTED_AT, MESSAGE_KEY
 from paystrata.layers.gold import upi_daily
 from paystrata.layers.silver import valid_transfers
-from paystrata.quality import deliveries, feeds, files
+from paystrata.quality import deliveries, drift, feeds, files
 from paystrata.quality.checks import (
     AcceptedValues,
     NotNull,
@@ -87,6 +87,12 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.conflicts(extract.table("upi_transactions"), extract.table("cc_swipes"))
 
 
+def upi_pending_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the transfers that silver, where the first write wins, shows as pending."""
+    extract = Extract(spark, data_dir)
+    return deliveries.pending_settlements(extract.table("upi_transactions"), extract.transfers())
+
+
 def txn_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that share their short hash with another transfer."""
     bronze = Extract(spark, data_dir).table("upi_transactions")
@@ -108,6 +114,17 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.late_arrivals(Extract(spark, data_dir).table("cc_swipes"))
 
 
+def card_ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the card ingest was behind each partition of the topic, every 15 minutes."""
+    return feeds.ingest_backlog(Extract(spark, data_dir).table("cc_swipes"))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each day's mix of codes and payment sizes differs from the week before."""
+    extract = Extract(spark, data_dir)
+    return drift.feed_drift(extract.transfers(), extract.swipes())
+
+
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches longer than a refresh interval in which a feed or the ingest stood still."""
     extract = Extract(spark, data_dir)
