@@ -13,10 +13,11 @@ from paystrata.sources.scratch import materialize_measured
 HOT_KEY_ROWS_SETTING = "spark.paystrata.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-# The most that is ever broadcast: so many key hashes of eight bytes, or rows of so many bytes.
-MAX_BROADCAST_KEYS = 1_000_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+# Nothing that was measured to be bigger than this setting is broadcast.
+BROADCAST_BYTES_SETTING = "spark.paystrata.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
+_HASH_BYTES = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
@@ -24,6 +25,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _may_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of oversized keys. They only choose a plan, so a wrong guess changes no result."""
@@ -87,7 +92,7 @@ def join_lookup(
     """
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
     lookup, measured = materialize_measured(lookup, size=size)
-    if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
+    if _may_broadcast(rows.sparkSession, measured["size"] or 0):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
@@ -100,7 +105,7 @@ def narrow_to(
     This spares a following exact join nearly all of a huge table. With too many wanted keys to
     broadcast, ``rows`` is returned as it is and that join does all the work.
     """
-    if count > MAX_BROADCAST_KEYS:
+    if not _may_broadcast(rows.sparkSession, count * _HASH_BYTES):
         return rows
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -25,8 +25,7 @@ class ParquetTable(Table):
     def schema(self) -> StructType | None:
         if declared := self._schema_note.read_json():
             return StructType.fromJson(declared)
-        if self.control_file("delta_log").exists():
-            raise ValueError(f"{self.path} is a Delta table, whose files are not all current")
+        self._refuse_logs("delta_log")
         if not StoragePath(self.spark, self.path).holds_data():
             return None
         return self.spark.read.option("mergeSchema", True).parquet(self.path).schema
@@ -41,13 +40,13 @@ class ParquetTable(Table):
         )
 
     def append(self, rows: DataFrame) -> int:
-        if self.control_file("spark_metadata").exists():
-            raise ValueError(f"{self.path} belongs to a file sink, which would hide these rows")
+        self._refuse_logs("spark_metadata", "delta_log")
         self.recover()
         self.create(rows.schema)
         return self._write(self.conform(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> int:
+        self._refuse_logs("spark_metadata", "delta_log")
         written = self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._declare(rows.schema)
         return written
@@ -107,6 +106,11 @@ class ParquetTable(Table):
     def _rewrite_note(self) -> StoragePath:
         return self.control_file("rewrite.json")
 
+    def _refuse_logs(self, *logs: str) -> None:
+        for log in logs:
+            if self.control_file(log).exists():
+                raise ValueError(f"in {self.path}, _{log} decides which files count")
+
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema()).parquet(folder)
 

@@ -7,21 +7,30 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from paystrata.operators.skew import HOT_KEY_ROWS_SETTING
 from paystrata.session import overriding
+from paystrata.sources.lake import Lake
+from tests.feeds import AwkwardFeeds, write_extract
+from tests.support import AS_IF_HUGE
+
+# The tests run thousands of tiny jobs, which never repay a large heap or the optimizing compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session with none of the recommended settings, in a zone with daylight saving time."""
+    """A session of the caller's own making, in a zone with daylight saving time."""
     home = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"{_JVM_OPTIONS} -Dderby.system.home={home}")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
@@ -33,9 +42,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the extracts ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def extracts(tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
+    """Two sizes of realistic tables, small ones full of odd rows, and ones without any row."""
+    supplied, made = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("extracts")
+    return {
+        "realistic": supplied / "sf0.01",
+        "large": supplied / "sf0.1",
+        "awkward": write_extract(made / "awkward", AwkwardFeeds(seed=1).tables()),
+        "empty": write_extract(made / "empty", {}),
+    }
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def landing(tmp_path: Path) -> Path:
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def topic(tmp_path: Path) -> Path:
+    return tmp_path / "topic"
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -44,8 +74,7 @@ def either_mode(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator
         yield
 
 
-@pytest.fixture
-def small_hot_keys(spark: SparkSession) -> Iterator[None]:
-    """Let keys with a few rows count as hot, so that small inputs take the plans for skew."""
-    with overriding(spark, {HOT_KEY_ROWS_SETTING: "20"}):
+@pytest.fixture(params=[{}, AS_IF_HUGE], ids=["small", "as_if_huge"])
+def either_scale(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
+    with overriding(spark, request.param):
         yield

@@ -134,7 +134,9 @@ def send(topic: Path, messages: Iterable[dict]) -> None:
     """Add a file of messages to a topic folder."""
     topic.mkdir(exist_ok=True)
     name = f"{len(list(topic.iterdir())):04}.parquet"
-    pyarrow.parquet.write_table(_arrow("card_messages", messages), topic / name)
+    # A running stream must not see the file before it is whole.
+    pyarrow.parquet.write_table(_arrow("card_messages", messages), topic / f".{name}")
+    (topic / f".{name}").rename(topic / name)
 
 
 def land(folder: Path, name: str, body: object) -> None:

@@ -1,16 +1,30 @@
-"""Comparing results, whatever their row order and time zone."""
+"""Inspecting and comparing results, whatever their row order and time zone."""
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from paystrata.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from paystrata.specs import expand
 
+# Under these settings small tables take the plans meant for hot keys and sides too big to copy.
+AS_IF_HUGE = {
+    HOT_KEY_ROWS_SETTING: "20",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+class Crash(Exception):
+    """Stands for a process that is killed."""
+
 
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
@@ -29,6 +43,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(table: str) -> set[Path]:
+    """The Parquet files that a reader of the folder sees."""
+    return {file for file in Path(table).rglob("*.parquet") if "/_" not in str(file)[len(table) :]}
+
+
 def run_sql(statement: str, extract: Path) -> list[dict]:
     """Run a statement, which may use ``$name``, in DuckDB over an extract's tables."""
     with duckdb.connect() as connection:
