@@ -2,21 +2,24 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.skew import HotKeys, find_hot_keys, salted_join
+from paystrata.session import overriding
 from paystrata.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _STEPS_BETWEEN_CHECKS = 8
+_LINKS_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give a common ``component`` label to each ``node`` that edges ``a``-``b`` link to another.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the label
-    of its neighbour, or itself, with the least hash, and equally labelled nodes merge. The graph
-    shrinks by a constant factor per step, so even a long chain needs only O(log n) steps.
+    of its neighbour, or itself, with the least hash, and equally labelled nodes merge. Taking that
+    neighbour's label in turn merges still more. The graph shrinks by a constant factor per step,
+    so even a long chain needs only O(log n) steps.
     """
     merges: list[tuple[DataFrame, HotKeys]] = []
     for step in count():
@@ -25,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         neighbours = edges.toDF("node", "other").union(edges.select("b", "a"))
         hot = find_hot_keys(neighbours, ["node"], size)
-        labels = materialize(_least_neighbours(neighbours, step))
+        nearest = _least_neighbours(neighbours, step)
+        jumps = salted_join(nearest, nearest.toDF("via", "label"), ["via"], hot=hot)
+        labels = materialize(jumps.select("node", "label"))
         merges.append((labels, hot))
         for end in ("a", "b"):
             edges = salted_join(edges, labels.toDF(end, f"new_{end}"), [end], hot=hot)
@@ -48,7 +53,7 @@ def _least_neighbours(neighbours: DataFrame, step: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(step), name).alias("hash"), F.col(name).alias("name"))
         for name in ("node", "other")
     )
-    return neighbours.groupBy("node").agg(F.min(F.least(node, other))["name"].alias("label"))
+    return neighbours.groupBy("node").agg(F.min(F.least(node, other))["name"].alias("via"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -64,11 +69,31 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    nodes, links = _numbered(edges)
-    hot = find_hot_keys(links, ["source"])
-    # A node that nothing flows to has no row in the loop; its score is always 1.
-    known_score = F.coalesce("score", F.lit(1.0))
-    next_score = (1 + damping * F.sum(F.col("share") * known_score)).alias("score")
+    spark = edges.sparkSession
+    edges, size = materialize_counted(edges)
+    nodes, links = _numbered(edges, size)
+    hot = find_hot_keys(links, ["source"], size)
+    # All steps are alike and of a known size, so there is nothing to gain by replanning each.
+    tasks = max(spark.sparkContext.defaultParallelism, size // _LINKS_PER_TASK)
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with overriding(spark, fixed):
+        scores = _settled_scores(nodes, links, hot, damping, tolerance)
+
+    scored = nodes.join(scores, "id", "left").withColumn("score", _known_score())
+    scored, seen = materialize_measured(scored, total=F.sum("score"))
+    rank = F.col("score") / (seen["total"] or 1.0)
+    return scored.select("node", rank.alias("rank"), "in_degree")
+
+
+def _known_score() -> Column:
+    """A node that nothing flows to has no row in the loop; its score is always 1."""
+    return F.coalesce("score", F.lit(1.0))
+
+
+def _settled_scores(
+    nodes: DataFrame, links: DataFrame, hot: HotKeys, damping: float, tolerance: float
+) -> DataFrame:
+    next_score = (1 + damping * F.sum(F.col("share") * _known_score())).alias("score")
 
     def step(scores: DataFrame) -> DataFrame:
         # Scores are the smaller side, and hashing them spares the links a sort in every step.
@@ -87,20 +112,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             compared, absolute=F.max(rise), relative=F.max(rise / F.col("score"))
         )
         if min(seen["absolute"] or 0.0, steps * (seen["relative"] or 0.0)) <= tolerance:
-            break
-
-    scored = nodes.join(scores, "id", "left").withColumn("score", known_score)
-    scored, seen = materialize_measured(scored, total=F.sum("score"))
-    rank = F.col("score") / (seen["total"] or 1.0)
-    return scored.select("node", rank.alias("rank"), "in_degree")
+            return scores
 
 
-def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _numbered(edges: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """The nodes, each with an ``id``, and the ``share`` of its weight that one id gives another.
 
     Every step shuffles the links, so they are made of numbers, not of names.
     """
-    edges, size = materialize_counted(edges)
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
         edges.select(F.col("target").alias("node")), allowMissingColumns=True
     )

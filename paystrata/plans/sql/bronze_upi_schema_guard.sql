@@ -7,10 +7,9 @@ WITH faults AS (
                name IN ('txn_id', 'amount', 'status', 'category', 'sender_bank', 'receiver_bank',
                         'timestamp', 'batch_date', 'sender_vpa', 'receiver_vpa', 'device_id',
                         'note') AS is_known,
-               kind = 'null' OR if(name = 'amount', kind IN ('integer', 'fraction'), kind = 'string')
-                   AS fits
+               if(name = 'amount', kind IN ('integer', 'fraction'), kind = 'string') AS fits
         FROM $record_fields
-        WHERE depth = 1
+        WHERE depth = 1 AND kind <> 'null'
     )
     GROUP BY file_name
 )

@@ -126,15 +126,14 @@ def schema_verdicts(files: DataFrame, schema: StructType) -> DataFrame:
     The verdict is ``unreadable``, ``new_column``, ``changed_type`` or ``accepted``, whichever
     applies first. Null and absent fields always fit. Each file is judged where it is read.
     """
-    fitting = [
-        f"{kind} {field.name}" for field in schema for kind in ("null", *_fitting_types(field))
-    ]
+    fitting = [f"{kind} {field.name}" for field in schema for kind in _fitting_types(field)]
 
     def is_misfit(name: Column, kind: Column) -> Column:
-        return ~F.concat_ws(" ", payloads.json_type(kind), name).isin(fitting)
+        return (kind != "null") & ~F.concat_ws(" ", kind, name).isin(fitting)
 
     def misfits(record: Column) -> Column:
-        kinds = F.transform_values(record, lambda _, value: F.schema_of_variant(value))
+        types = F.transform_values(record, lambda _, value: F.schema_of_variant(value))
+        kinds = F.transform_values(types, lambda _, kind: payloads.json_type(kind))
         return F.map_keys(F.map_filter(kinds, is_misfit))
 
     documents = files.where(is_document("file_name"))

@@ -4,8 +4,6 @@ Each function plays the extract's archived feed into a scratch lake, most of the
 restarting the job along the way, and returns what the lake then holds.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
@@ -98,21 +96,12 @@ def stream_gold_upi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.live_upi_daily_table(spark, lake.gold).read().drop("_batch_id")
 
 
-def _play_messages(
-    spark: SparkSession, data_dir: str, drain: Callable[[Rehearsal], object]
-) -> Rehearsal:
+def stream_silver_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver swipes, kept current straight from the messages."""
     lake = Rehearsal(spark)
     for wave in replay.waves(Extract(spark, data_dir).table("card_messages"), "timestamp"):
         lake.publish(wave)
-        drain(lake)
-    return lake
-
-
-def stream_silver_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver swipes, kept current straight from the messages."""
-    lake = _play_messages(
-        spark, data_dir, lambda to: ingest.refine_swipes_live(spark, to.topic, to.silver, DRAIN)
-    )
+        ingest.refine_swipes_live(spark, lake.topic, lake.silver, DRAIN)
     silver = swipes_table(spark, lake.silver).read()
     return silver.select(
         "event_id",
@@ -130,31 +119,38 @@ def stream_silver_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_card_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_risk_windows(
+    spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK
+) -> DataFrame:
     """Hourly card risk figures per country, moving on every 15 minutes."""
-    lake = _play_messages(
-        spark, data_dir, lambda to: summaries.maintain_risk_windows(spark, to.topic, to.gold, DRAIN)
-    )
+    lake = Rehearsal(spark)
+    for arrived in split_at(Extract(spark, data_dir).table("card_messages"), "timestamp", stop_at):
+        lake.publish(arrived)
+        summaries.maintain_risk_windows(spark, lake.topic, lake.gold, DRAIN)
     return summaries.risk_windows_table(spark, lake.gold).read().drop("window_date", "_batch_id")
 
 
-def _monitored(spark: SparkSession, data_dir: str, monitor: type[Monitor]) -> DataFrame:
-    lake = _play_messages(
-        spark, data_dir, lambda to: monitor(spark, to.gold).start(to.topic, DRAIN)
-    )
-    return monitor(spark, lake.gold).results()
+def _monitored(kind: type[Monitor], spark: SparkSession, data_dir: str, stop_at: str) -> DataFrame:
+    lake = Rehearsal(spark)
+    monitor = kind(spark, lake.gold)
+    for arrived in split_at(Extract(spark, data_dir).table("card_messages"), "timestamp", stop_at):
+        lake.publish(arrived)
+        monitor.start(lake.topic, DRAIN)
+    return monitor.results()
 
 
-def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_sessions(spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK) -> DataFrame:
     """Each card's bursts of swipes, those still open at the end included."""
-    return _monitored(spark, data_dir, CardSessions)
+    return _monitored(CardSessions, spark, data_dir, stop_at)
 
 
-def stream_decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decline_streaks(spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK) -> DataFrame:
     """One alert for each card that is declined three times in a row."""
-    return _monitored(spark, data_dir, DeclineStreaks)
+    return _monitored(DeclineStreaks, spark, data_dir, stop_at)
 
 
-def stream_decline_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decline_recoveries(
+    spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK
+) -> DataFrame:
     """Declines with the approvals that followed at the same merchant, or with none."""
-    return _monitored(spark, data_dir, DeclineRecoveries)
+    return _monitored(DeclineRecoveries, spark, data_dir, stop_at)

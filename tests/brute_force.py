@@ -42,8 +42,9 @@ def isotonic_fit(hits: Sequence[int], trials: Sequence[int]) -> list[float]:
 def roc_area(labels: Sequence[bool], scores: Sequence[float]) -> float:
     """The chance that a positive outscores a negative; ties count half."""
     labels, scores = numpy.array(labels), numpy.array(scores)
-    wins = numpy.sign(scores[labels, None] - scores[None, ~labels])
-    return (wins.mean() + 1) / 2
+    negatives = scores[~labels]
+    wins = [numpy.sign(positive - negatives).mean() for positive in scores[labels]]
+    return (numpy.mean(wins) + 1) / 2
 
 
 def log_loss(labels: Sequence[bool], probabilities: Sequence[float]) -> float:

@@ -74,7 +74,8 @@ def test_the_failure_model_never_sees_a_held_out_status(awkward, tmp_path):
     true = scores(awkward.transfers(), "true")
     flipped = F.col("is_failed") == is_before("event_timestamp", HOLD_OUT_FROM)
     assert true and all(0 < probability < 1 for probability in true.values())
-    assert true == pytest.approx(scores(awkward.transfers().withColumn("is_failed", flipped), "not"))
+    misreported = awkward.transfers().withColumn("is_failed", flipped)
+    assert true == pytest.approx(scores(misreported, "flipped"))
 
 
 @pytest.mark.parametrize("data", ["realistic", "awkward"])

@@ -18,11 +18,8 @@ from paystrata.session import overriding
 from tests.brute_force import components_of, page_rank_of
 from tests.support import AS_IF_HUGE, plan_of, tuples
 
-EVENTS = st.lists(
-    st.tuples(st.sampled_from(["a", "a", "b", None]), st.integers(-4, 4), st.none() | st.integers(0, 9)),
-    min_size=10,
-    max_size=80,
-)
+KEYS, VALUES = st.sampled_from(["a", "a", "b", None]), st.none() | st.integers(0, 9)
+EVENTS = st.lists(st.tuples(KEYS, st.integers(-4, 4), VALUES), min_size=10, max_size=80)
 
 
 def scanned_by_hand(rows):
@@ -111,7 +108,7 @@ def test_nothing_is_broadcast_beyond_the_limit(spark, skewed):
     few = spark.range(5).toDF("key")
 
     def plans():
-        return plan_of(join_lookup(skewed, few, ["key"])), plan_of(narrow_to(skewed, few, ["key"], 5))
+        return map(plan_of, [join_lookup(skewed, few, ["key"]), narrow_to(skewed, few, ["key"], 5)])
 
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert all("BroadcastHashJoin" in plan for plan in plans())

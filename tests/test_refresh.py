@@ -30,13 +30,13 @@ def payments(lake):
     return [counts[name] for name in lake.tables()]
 
 
-@pytest.mark.parametrize("incremental, bronze_transfers", [(False, 7), (True, 4)])
-def test_a_second_run_adds_what_arrived(refresh, lake, landing, topic, incremental, bronze_transfers):
+@pytest.mark.parametrize("incremental, landed_rows", [(False, 7), (True, 4)])
+def test_a_second_run_adds_what_arrived(refresh, lake, landing, topic, incremental, landed_rows):
     assert refresh(incremental=incremental).run().is_complete
     land(landing, "b.json", [record("T3")])
     send(topic, [message(3, payload("E2")), message(4, payload("E3"))])
     assert refresh(incremental=incremental).run().is_complete
-    assert payments(lake) == [bronze_transfers, 5, 2, 3, 2, 3, 5]
+    assert payments(lake) == [landed_rows, 5, 2, 3, 2, 3, 5]
 
 
 def test_every_stage_can_fail_after_its_write_and_be_retried(refresh, lake):
