@@ -70,12 +70,6 @@ def _running_totals(rows: DataFrame, scan: Scan) -> DataFrame:
         return (F.isnotnull("merchant_id") & (length.isNull() | (length > DAY))).cast("int")
 
     one, over_a_day = F.lit(1), DAY + 1
-    rows = scan(
-        rows,
-        Order(["card_token", "currency"], "at"),
-        spent=earlier(F.sum, "amount"),
-        spent_day_ago=earlier(F.sum, "amount", by=over_a_day),
-    )
     return scan(
         rows,
         Order(["card_token"], "at"),
@@ -85,6 +79,8 @@ def _running_totals(rows: DataFrame, scan: Scan) -> DataFrame:
         swipes_day_ago=earlier(F.sum, one, by=over_a_day),
         declines=earlier(F.sum, "declined"),
         declines_day_ago=earlier(F.sum, "declined", by=over_a_day),
+        spent=earlier(F.sum, "amount").with_same("currency"),
+        spent_day_ago=earlier(F.sum, "amount", by=over_a_day).with_same("currency"),
         visits_begun=earlier(F.sum, is_pause(F.col("at") - F.col("there_before"))),
         visits_over=earlier(F.sum, is_pause(F.col("there_next") - F.col("at")), by=over_a_day),
     )

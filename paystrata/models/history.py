@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.money import is_finite, ratio
 from paystrata.functions.risk import was_declined
 from paystrata.functions.times import HOUR, SECOND, utc_hour
-from paystrata.operators.ordered import Order, Scan, earlier, split_by_heat
+from paystrata.operators.ordered import Measure, Order, earlier, ordered_scan
 
 # The traits of a swipe in which a cardholder has habits.
 HABITS = ("country", "pos_entry_mode", "time_of_day")
@@ -41,7 +41,7 @@ def card_history(swipes: DataFrame) -> DataFrame:
         F.when(~is_placed, F.col("event_id")).alias("alone"),
         F.coalesce(F.unix_micros("event_time"), F.lit(0)).alias("at"),
     )
-    summed = split_by_heat(rows, ["card_token", "alone"], _running_totals)
+    summed = ordered_scan(rows, Order(["card_token", "alone"], "at"), **_running_totals())
     mean = ratio("amounts", "priced") / _SCALE
     recent = F.col("prior_swipes") - F.col("swipes_hour_ago")
     return summed.withColumns(
@@ -58,26 +58,21 @@ def card_history(swipes: DataFrame) -> DataFrame:
     )
 
 
-def _running_totals(rows: DataFrame, scan: Scan) -> DataFrame:
-    card, one = ["card_token", "alone"], F.lit(1)
-    for habit in HABITS:
-        rows = scan(rows, Order([*card, habit], "at"), **{f"same_{habit}": earlier(F.sum, one)})
-
+def _running_totals() -> dict[str, Measure]:
     def scaled(value: Column) -> Column:
         return F.floor(value * _SCALE + 0.5)
 
-    amount = F.col("log_amount")
+    one, amount = F.lit(1), F.col("log_amount")
     score = scaled(F.least(F.greatest(feed_score(), F.lit(0.0)), F.lit(1.0)))
-    return scan(
-        rows,
-        Order(card, "at"),
-        prior_swipes=earlier(F.sum, one),
-        first_at=earlier(F.min, "at"),
-        last_at=earlier(F.max, "at"),
-        priced=earlier(F.sum, amount.isNotNull().cast("int")),
-        amounts=earlier(F.sum, scaled(amount)),
-        squares=earlier(F.sum, scaled(amount * amount)),
-        scores=earlier(F.sum, score),
-        swipes_hour_ago=earlier(F.sum, one, by=HOUR + 1),
-        scores_hour_ago=earlier(F.sum, score, by=HOUR + 1),
-    )
+    return {
+        **{f"same_{habit}": earlier(F.sum, one).with_same(habit) for habit in HABITS},
+        "prior_swipes": earlier(F.sum, one),
+        "first_at": earlier(F.min, "at"),
+        "last_at": earlier(F.max, "at"),
+        "priced": earlier(F.sum, amount.isNotNull().cast("int")),
+        "amounts": earlier(F.sum, scaled(amount)),
+        "squares": earlier(F.sum, scaled(amount * amount)),
+        "scores": earlier(F.sum, score),
+        "swipes_hour_ago": earlier(F.sum, one, by=HOUR + 1),
+        "scores_hour_ago": earlier(F.sum, score, by=HOUR + 1),
+    }

@@ -16,10 +16,10 @@ _LINKS_PER_TASK = 2_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give a common ``component`` label to each ``node`` that edges ``a``-``b`` link to another.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the label
-    of its neighbour, or itself, with the least hash, and equally labelled nodes merge. Taking that
-    neighbour's label in turn merges still more. The graph shrinks by a constant factor per step,
-    so even a long chain needs only O(log n) steps.
+    This is a randomised contraction, after Bögeholz, Brand and Todor (2020). Each node points to
+    its neighbour with the least hash. Of that neighbour and the one it points to in turn, the
+    lesser is the node's label, and equally labelled nodes merge. A star vanishes in one step, and
+    a chain shrinks by more than half, so it needs only O(log n) of them.
     """
     merges: list[tuple[DataFrame, HotKeys]] = []
     for step in count():
@@ -28,9 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         neighbours = edges.toDF("node", "other").union(edges.select("b", "a"))
         hot = find_hot_keys(neighbours, ["node"], size)
-        nearest = _least_neighbours(neighbours, step)
-        jumps = salted_join(nearest, nearest.toDF("via", "label"), ["via"], hot=hot)
-        labels = materialize(jumps.select("node", "label"))
+        labels = materialize(_labels(neighbours, step, hot))
         merges.append((labels, hot))
         for end in ("a", "b"):
             edges = salted_join(edges, labels.toDF(end, f"new_{end}"), [end], hot=hot)
@@ -48,12 +46,15 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _least_neighbours(neighbours: DataFrame, step: int) -> DataFrame:
-    node, other = (
-        F.struct(F.xxhash64(F.lit(step), name).alias("hash"), F.col(name).alias("name"))
-        for name in ("node", "other")
-    )
-    return neighbours.groupBy("node").agg(F.min(F.least(node, other))["name"].alias("via"))
+def _labels(neighbours: DataFrame, step: int, hot: HotKeys) -> DataFrame:
+    def lot(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), name).alias("hash"), F.col(name).alias("name"))
+
+    # With the filter that the join would infer for one side, both sides share one shuffle.
+    nodes = neighbours.where(F.isnotnull("node")).groupBy("node")
+    pointers = nodes.agg(F.min(lot("other"))["name"].alias("via"))
+    paths = salted_join(pointers, pointers.toDF("via", "end"), ["via"], hot=hot)
+    return paths.select("node", F.least(lot("via"), lot("end"))["name"].alias("label"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

@@ -10,8 +10,8 @@ per row. A sliding sum is the difference of two measures.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, replace
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,6 +44,11 @@ class Measure:
     combine: Combine | None
     looks_back: bool
     gap: int | None = None
+    shared: tuple[str, ...] = ()
+
+    def with_same(self, *columns: str) -> Self:
+        """This measure over only those rows of the key that agree with the row on the columns."""
+        return replace(self, shared=columns)
 
 
 def earlier(combine: Combine, value: ColumnOrName, by: int = 1) -> Measure:
@@ -91,7 +96,7 @@ def split_by_heat(
 ) -> DataFrame:
     """Run ``compute`` on the ordinary and on the hot keys, handing each the scan that suits it.
 
-    ``compute`` may scan several times, by ``keys`` or by finer groups; the ordinary keys are
+    ``compute`` may scan several times, where one measure builds on another; the ordinary keys are
     still shuffled only once. The rows are read more than once, so they are stored first.
     """
     rows, count = materialize_counted(rows)
@@ -107,16 +112,17 @@ def window_scan(rows: DataFrame, order: Order, /, **measures: Measure) -> DataFr
     sequence = [order.position, *order.ties]
 
     def evaluate(measure: Measure) -> Column:
+        keys = [*order.keys, *measure.shared]
         if measure.gap is not None:
-            towards = _towards(order.keys, [order.position], measure.looks_back)
+            towards = _towards(keys, [order.position], measure.looks_back)
             frame = towards.rangeBetween(Window.unboundedPreceding, -measure.gap)
             return _finished(measure, measure.combine(measure.value).over(frame))
-        behind = _rows_passed(order.keys, sequence, measure.looks_back)
+        behind = _rows_passed(keys, sequence, measure.looks_back)
         if measure.combine:
             return _finished(measure, measure.combine(measure.value).over(behind))
         if measure.looks_back:
             return F.last(measure.value, ignorenulls=True).over(behind)
-        return F.lead(measure.value).over(_towards(order.keys, sequence, ascending=True))
+        return F.lead(measure.value).over(_towards(keys, sequence, ascending=True))
 
     return rows.withColumns({name: evaluate(measure) for name, measure in measures.items()})
 
@@ -124,34 +130,21 @@ def window_scan(rows: DataFrame, order: Order, /, **measures: Measure) -> DataFr
 def sliced_scan(rows: DataFrame, order: Order, /, **measures: Measure) -> DataFrame:
     """The scan for keys that do not fit in a task, even if all their rows share one position.
 
-    Range partitioning cuts the sorted marks into slices of equal size. Each slice then gets two
-    more marks, at its edges, that carry the totals of the slices before and after it.
+    Range partitioning cuts the sorted marks into slices of equal size. Each slice then gets more
+    marks, at its edges, that carry the totals of the slices before and after it.
     """
     slices = 4 * shuffle_partitions(rows.sparkSession)
     marks = _marks(rows, order, measures).repartitionByRange(slices, *order.keys, "_sort")
     # Range bounds come from a sample, so the slices are stored before they are read again.
     marks = materialize(marks.withColumn("_slice", F.spark_partition_id()))
-    slice_keys = [*order.keys, "_slice"]
-
-    def running(keys: Sequence[str], sort: Sequence[str], name: str) -> Column:
-        behind = _rows_passed(keys, sort, measures[name].looks_back)
-        return _combiner(measures[name])(F.col(name)).over(behind)
-
-    totals = marks.groupBy(*slice_keys).agg(
-        *[_combiner(measure)(F.col(name)).alias(name) for name, measure in measures.items()]
-    )
-    carried = totals.withColumns({name: running(order.keys, ["_slice"], name) for name in measures})
-    edges = carried.withColumn("_edge", F.explode(F.lit([-1, 1]))).withColumns(
-        {
-            name: F.when(F.col("_edge") == (-1 if measure.looks_back else 1), F.col(name))
-            for name, measure in measures.items()
-        }
-    )
-    scanned = (
-        marks.withColumn("_edge", F.lit(0))
-        .unionByName(edges, allowMissingColumns=True)
-        .withColumns({name: running(slice_keys, ["_edge", "_sort"], name) for name in measures})
-    )
+    framed = marks.withColumn("_edge", F.lit(0))
+    for shared in sorted({measure.shared for measure in measures.values()}):
+        alike = {name: measure for name, measure in measures.items() if measure.shared == shared}
+        edges = _edge_marks(marks, order.keys, shared, alike)
+        framed = framed.unionByName(edges, allowMissingColumns=True)
+    in_slice = [*order.keys, "_slice"]
+    running = _running(measures, in_slice, ["_edge", "_sort"])
+    scanned = framed.repartition(*in_slice).withColumns(running)
     results = [
         _finished(measure, F.col(name) if measure.combine else F.col(name)["value"]).alias(name)
         for name, measure in measures.items()
@@ -159,6 +152,33 @@ def sliced_scan(rows: DataFrame, order: Order, /, **measures: Measure) -> DataFr
     return scanned.where(F.col("_row").isNotNull()).select("_row.*", *results)
 
 
+def _running(
+    measures: dict[str, Measure], keys: Sequence[str], sort: Sequence[str]
+) -> dict[str, Column]:
+    """Each measure's column, combined over the rows on its side of the current one."""
+    return {
+        name: _combiner(measure)(F.col(name)).over(
+            _rows_passed([*keys, *measure.shared], sort, measure.looks_back)
+        )
+        for name, measure in measures.items()
+    }
+
+
+def _edge_marks(
+    marks: DataFrame, keys: Sequence[str], shared: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """For the start (-1) and the end (1) of each slice, the totals of the slices beyond it."""
+    edges = {name: -1 if measure.looks_back else 1 for name, measure in measures.items()}
+    totals = marks.groupBy(*keys, *shared, "_slice").agg(
+        *[_combiner(measure)(F.col(name)).alias(name) for name, measure in measures.items()]
+    )
+    return (
+        totals.withColumns(_running(measures, keys, ["_slice"]))
+        .withColumn("_edge", F.explode(F.lit(sorted(set(edges.values())))))
+        .withColumns({name: F.when(F.col("_edge") == edges[name], F.col(name)) for name in edges})
+    )
+
+
 def _marks(rows: DataFrame, order: Order, measures: dict[str, Measure]) -> DataFrame:
     """Turn every measure into "combine all marks on one side of the row's own mark".
 
@@ -193,6 +213,7 @@ def _marks(rows: DataFrame, order: Order, measures: dict[str, Measure]) -> DataF
 
     return rows.select("*", F.inline(F.array(*spots))).select(
         *order.keys,
+        *sorted({name for measure in measures.values() for name in measure.shared}),
         sort.alias("_sort"),
         F.when(is_at(*own), F.struct(*rows.columns)).alias("_row"),
         *[

@@ -37,6 +37,8 @@ def scanned_by_hand(rows):
             len(after),
             next((v for v in reversed(before) if v is not None), None),
             after[0] if after else None,
+            sum(position < at and v == value for position, _, v in peers),
+            sum(v == value for v in after),
         )
 
 
@@ -53,6 +55,8 @@ def test_scans_agree_with_brute_force(spark, scan, events):
         "rows_after": ordered.rows_after(),
         "previous": ordered.previous("value"),
         "following": ordered.following("value"),
+        "alike_so_far": ordered.earlier(F.sum, F.lit(1)).with_same("value"),
+        "alike_after": ordered.rows_after().with_same("value"),
     }
     given_rows = spark.createDataFrame(rows, "key string, at long, tie int, value int")
     found = scan(given_rows, ordered.Order(["key"], "at", ["tie"]), **measures)
