@@ -9,7 +9,7 @@ from paystrata.functions.text import clean_key, normalize_code, txn_hash
 from paystrata.functions.times import SECOND, micros_between
 from paystrata.layers import silver
 from paystrata.layers.bronze import INGESTED_AT
-from paystrata.sources.lake import swipes_table, transfers_table
+from paystrata.sources.lake import open_table
 
 FINAL_STATUSES = ("SUCCESS", "FAILED", "REVERSED")
 
@@ -33,12 +33,12 @@ def quarantine(
     transfers: DataFrame, swipes: DataFrame, folder: str, min_amount: float = MIN_TRANSFER
 ) -> None:
     """Store the rejected bronze rows, whole and with their ``_reason``, in a table per feed."""
-    spark = transfers.sparkSession
-    for table, rows in (
-        (transfers_table, transfers.withColumn("_reason", transfer_rejection(min_amount))),
-        (swipes_table, swipes.withColumn("_reason", swipe_rejection())),
+    for name, day, bronze, reason in (
+        ("upi_quarantine", "batch_date", transfers, transfer_rejection(min_amount)),
+        ("cc_quarantine", "event_date", swipes, swipe_rejection()),
     ):
-        table(spark, folder).overwrite(rows.where(F.isnotnull("_reason")))
+        rejected = bronze.withColumn("_reason", reason).where(F.isnotnull("_reason"))
+        open_table(bronze.sparkSession, f"{folder}/{name}", day).overwrite(rejected)
 
 
 def reconcile(

@@ -12,7 +12,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from paystrata.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
-from paystrata.specs import expand
 
 # Under these settings small tables take the plans meant for hot keys and sides too big to copy.
 AS_IF_HUGE = {
@@ -56,11 +55,11 @@ def data_files(table: str) -> set[Path]:
 
 
 def run_sql(statement: str, extract: Path) -> list[dict]:
-    """Run a statement, which may use ``$name``, in DuckDB over an extract's tables."""
-    with duckdb.connect() as connection:
+    """Run a statement in DuckDB over an extract's tables."""
+    with duckdb.connect(config={"memory_limit": "2GB"}) as connection:
         for table in extract.glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-        found = connection.execute(expand(statement)).fetchall()
+        found = connection.execute(statement).fetchall()
         names = [column[0] for column in connection.description]
     return [dict(zip(names, map(_plain, row))) for row in found]
 

@@ -7,6 +7,7 @@ from paystrata.fraud.queries import account_device_rings, account_flow_rank
 from paystrata.fraud.round_trips import round_trips
 from paystrata.fraud.trails import trace_large_transfers
 from paystrata.layers.silver import refine_transfers
+from paystrata.specs import spec
 from tests.brute_force import components_of, page_rank_of
 from tests.feeds import frame, minutes, transfer
 from tests.support import run_sql, tuples
@@ -25,10 +26,9 @@ def moves(spark, *legs):
 
 @pytest.mark.parametrize("data", ["realistic", "awkward", "empty"])
 def test_rings_are_the_components_of_accounts_and_devices(spark, extracts, data):
-    usage = "SELECT DISTINCT sender_vpa, device_id FROM $transfers WHERE sender_vpa IS NOT NULL"
     links = [
         [node for node in row.items() if node[1] is not None]
-        for row in run_sql(usage, extracts[data])
+        for row in run_sql(spec("account_devices"), extracts[data])
     ]
     expected = []
     for ring in components_of(links):
@@ -47,12 +47,9 @@ def test_neither_a_missing_device_nor_an_equal_name_links_accounts(spark):
 
 @pytest.mark.parametrize("data", ["realistic", "awkward"])
 def test_flow_rank_is_near_the_fixed_point(spark, extracts, data):
-    flows = """
-        SELECT sender_vpa, receiver_vpa, sum(money) AS sent FROM $transfers
-        WHERE NOT is_failed AND sender_vpa <> receiver_vpa AND money IS NOT NULL GROUP BY ALL"""
     weights = {
         (row["sender_vpa"], row["receiver_vpa"]): row["sent"]
-        for row in run_sql(flows, extracts[data])
+        for row in run_sql(spec("account_flows"), extracts[data])
     }
     found = tuples(account_flow_rank(spark, str(extracts[data])))
     ranks = {account: rank for account, rank, _ in found}

@@ -8,6 +8,7 @@ import pytest
 
 from paystrata.plans import compaction, publish, refine
 from paystrata.plans.erasure import erase_cards
+from paystrata.quality.deliveries import quarantine
 from paystrata.sources.database import Database, ExportMismatch
 from paystrata.sources.lake import dead_letter_table
 from paystrata.sources.messages import MessageFolder
@@ -110,6 +111,16 @@ def test_compaction_drops_reloads_and_nothing_else(tables, deliver_transfers):
     assert data_files(bronze.path) == files
 
 
+def test_a_quarantine_lies_beside_bronze(spark, lake, tables, deliver_swipes, deliver_transfers):
+    deliver_transfers(0, transfer("A"), transfer(None, amount=None), transfer("B", amount=0.5))
+    deliver_swipes(swipe("A", amount=float("nan")), swipe("B", amount=None))
+    quarantine(tables["bronze_upi"].read(), tables["bronze_cards"].read(), lake.bronze)
+    transfers, swipes = (spark.read.parquet(f"{lake.bronze}/{f}_quarantine") for f in ("upi", "cc"))
+    assert tuples(transfers, "txn_id", "_reason") == [(None, "missing_key"), ("B", "bad_amount")]
+    assert tuples(swipes, "event_id", "city", "_reason") == [("B", "Town", "bad_amount")]
+    assert tables["bronze_upi"].read().count() == 3
+
+
 def test_a_second_replay_of_dead_letters_inserts_nothing(spark, lake, topic):
     values = [payload("A"), payload("A", amount="7"), payload("B", amount="7"), b"?"]
     send(topic, [message(*numbered) for numbered in enumerate(values)])

@@ -16,6 +16,7 @@ from paystrata.models.card_fraud import fraud_probabilities
 from paystrata.models.forecast import forecast_volume
 from paystrata.models.queries import HOLD_OUT_FROM
 from paystrata.models.transfer_failure import failure_probabilities
+from paystrata.specs import spec
 from tests.brute_force import isotonic_fit, log_loss, roc_area
 from tests.feeds import frame, minutes, swipe
 from tests.support import assert_same_rows, records, run_sql, tuples
@@ -30,10 +31,7 @@ def test_the_fraud_model_ranks_later_swipes_better_than_the_feed(spark, extracts
     extract = Extract(spark, str(extracts["large"]))
     disputes = extract.table("card_disputes")
     scored = fraud_probabilities(extract.swipes(), disputes, HOLD_OUT_FROM, str(tmp_path))
-    held_out = f"""
-        SELECT event_id, is_fraud FROM $labelled_swipes
-        WHERE txn_status = 'APPROVED' AND event_time >= '{HOLD_OUT_FROM}'"""
-    assert_same_rows(records(scored), run_sql(held_out, extracts["large"]))
+    assert_same_rows(records(scored), run_sql(spec("held_out_swipes"), extracts["large"]))
     area = roc_area(*zip(*tuples(scored, "is_fraud", "fraud_probability")))
     reported = dict(tuples(spark.read.parquet(str(tmp_path / "quality")), "predictor", "roc_area"))
     assert area >= 0.8 and area > reported["feed_score"]
@@ -55,12 +53,7 @@ def test_the_fraud_model_uses_no_later_swipe_or_dispute(awkward, tmp_path):
 
 def test_the_failure_model_beats_the_past_failure_rate(spark, extracts):
     scored = queries.upi_failure_model(spark, str(extracts["large"]))
-    held_out = f"""
-        WITH timed AS (SELECT *, event_timestamp < '{HOLD_OUT_FROM}' AS is_past FROM $transfers)
-        SELECT txn_id, is_failed,
-               (SELECT avg(is_failed::INT) FROM timed WHERE is_past) AS baseline_probability
-        FROM timed WHERE NOT is_past"""
-    assert_same_rows(records(scored), run_sql(held_out, extracts["large"]))
+    assert_same_rows(records(scored), run_sql(spec("held_out_transfers"), extracts["large"]))
     _, failed, learned, baseline = zip(*tuples(scored))
     assert roc_area(failed, learned) >= 0.58
     assert log_loss(failed, learned) <= 0.97 * log_loss(failed, baseline)
@@ -80,27 +73,16 @@ def test_the_failure_model_never_sees_a_held_out_status(awkward, tmp_path):
 
 @pytest.mark.parametrize("data", ["realistic", "awkward"])
 def test_calibration_is_the_isotonic_fit(spark, extracts, data):
-    counts = """
-        SELECT round(fraud_score::VARCHAR::DECIMAL(30, 25) * 1000)::INT AS score_milli,
-               count(*) AS swipe_count, count(*) FILTER (is_fraud) AS fraud_count
-        FROM $labelled_swipes
-        WHERE txn_status = 'APPROVED' AND fraud_score BETWEEN 0 AND 1 GROUP BY ALL"""
     found = queries.fraud_score_calibration(spark, str(extracts[data]))
-    assert_same_rows(records(found), run_sql(counts, extracts[data]))
+    assert_same_rows(records(found), run_sql(spec("fraud_per_score"), extracts[data]))
     _, swipes, frauds, fitted = zip(*tuples(found))
     assert fitted == pytest.approx(isotonic_fit(frauds, swipes))
 
 
 @pytest.mark.parametrize("data", ["large", "realistic", "awkward"])
 def test_segments_are_tight_clusters_of_each_cards_usage(spark, extracts, data):
-    usage = """
-        SELECT card_token, count(*) AS txn_count,
-               count(*) FILTER (pos_entry_mode = 'ECOMMERCE') / txn_count AS online_share,
-               count(*) FILTER (txn_status = 'DECLINED') / txn_count AS decline_share,
-               count(*) FILTER (fraud_tier <> 'LOW') / txn_count AS risky_share
-        FROM $swipes WHERE card_token IS NOT NULL GROUP BY card_token"""
     found = queries.card_segments(spark, str(extracts[data]))
-    assert_same_rows(records(found), run_sql(usage, extracts[data]))
+    assert_same_rows(records(found), run_sql(spec("card_usage"), extracts[data]))
     cards = numpy.array([(math.log(count), *rest) for _, count, *rest in tuples(found)])
     points, segments = cards[:, :4] / cards[:, :4].std(axis=0), cards[:, 4].astype(int)
     assert set(segments) == {0, 1, 2, 3}
@@ -112,18 +94,8 @@ def test_segments_are_tight_clusters_of_each_cards_usage(spark, extracts, data):
 
 @pytest.mark.parametrize("data", ["large", "realistic"])
 def test_the_forecast_beats_repeating_last_week(spark, extracts, data):
-    week = f"""
-        WITH hours AS (
-            SELECT sender_bank, date_trunc('hour', event_timestamp) AS started, count(*) AS n
-            FROM $transfers WHERE sender_bank IS NOT NULL GROUP BY ALL
-        )
-        SELECT sender_bank, TIMESTAMP '{HOLD_OUT_FROM}' + to_hours(ahead) AS hour_start,
-               sum(if(started = hour_start, n, 0))::BIGINT AS actual_count,
-               sum(if(started + INTERVAL 7 DAY = hour_start, n, 0))::BIGINT AS last_week_count
-        FROM (SELECT *, unnest(range(168)) AS ahead FROM hours)
-        GROUP BY sender_bank, ahead HAVING min(started) < '{HOLD_OUT_FROM}'"""
     found = queries.bank_volume_forecast(spark, str(extracts[data]))
-    assert_same_rows(records(found), run_sql(week, extracts[data]))
+    assert_same_rows(records(found), run_sql(spec("held_out_hours"), extracts[data]))
     actual, last_week, forecast = numpy.array([row[2:] for row in tuples(found)]).T
     assert ((forecast - actual) ** 2).mean() <= 0.9 * ((last_week - actual) ** 2).mean()
 
@@ -139,8 +111,7 @@ def test_the_forecast_uses_nothing_from_the_cut_off_on(awkward):
 
 
 def test_reported_fraud_tends_to_be_anomalous(spark, extracts):
-    labels = "SELECT event_id, is_fraud FROM $labelled_swipes ORDER BY event_id"
-    expected = run_sql(labels, extracts["large"])
+    expected = run_sql(spec("swipe_labels"), extracts["large"])
     found = queries.card_anomaly_scores(spark, str(extracts["large"]))
     ids, scores = zip(*tuples(found, "event_id", "anomaly_score"))
     assert list(ids) == [row["event_id"] for row in expected]

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from paystrata.reports import queries
+from paystrata.specs import spec
 from tests.brute_force import grouped
 from tests.support import run_sql, tuples
 
@@ -12,8 +13,8 @@ pytestmark = pytest.mark.parametrize("data", ["large", "awkward", "empty"])
 
 
 def test_active_payers(spark, extracts, data):
-    payments = "FROM $payments WHERE payer IS NOT NULL AND event_time IS NOT NULL"
-    days = grouped(run_sql(payments, extracts[data]), ["channel", "event_date"], "payer")
+    payments = run_sql(spec("daily_payers"), extracts[data])
+    days = grouped(payments, ["channel", "event_date"], "payer")
     found = tuples(queries.approx_active_payers(spark, str(extracts[data])))
     assert [row[:2] for row in found] == sorted(days)
     for channel, day, count, *estimates in found:
@@ -24,7 +25,7 @@ def test_active_payers(spark, extracts, data):
 
 
 def test_amount_quantiles(spark, extracts, data):
-    payments = run_sql("FROM $payments WHERE money IS NOT NULL", extracts[data])
+    payments = run_sql(spec("daily_amounts"), extracts[data])
     groups = grouped(payments, ["event_date", "channel", "currency"], "money")
     found = tuples(queries.approx_amount_quantiles(spark, str(extracts[data])))
     assert len(found) == len(groups)
@@ -39,8 +40,7 @@ def test_amount_quantiles(spark, extracts, data):
 
 
 def test_heavy_payees(spark, extracts, data):
-    paid = "SELECT batch_date, receiver_vpa FROM $transfers WHERE receiver_vpa IS NOT NULL"
-    days = grouped(run_sql(paid, extracts[data]), ["batch_date"], "receiver_vpa")
+    days = grouped(run_sql(spec("daily_payees"), extracts[data]), ["batch_date"], "receiver_vpa")
     found = tuples(queries.approx_heavy_payees(spark, str(extracts[data])))
     for day, payee, estimate, count in found:
         payees = days[(day,)]
