@@ -1,6 +1,5 @@
 """The commands. Each only turns its options into a call of the library."""
 
-import os
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import date, timedelta
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 from paystrata.catalog import QUERIES
 from paystrata.cli.options import (
     BRONZE,
+    DATABASE,
     GOLD,
     INCREMENTAL,
     LAKE,
@@ -21,6 +21,7 @@ from paystrata.cli.options import (
     THRESHOLD,
     TRIGGER,
     Option,
+    database_of,
     option,
     secret,
     source_of,
@@ -32,7 +33,6 @@ from paystrata.plans.refresh import Refresh, check_lake, table_sizes
 from paystrata.plans.runs import exclusive
 from paystrata.quality.checks import require_passed
 from paystrata.schemas import SWIPE_PAYLOAD
-from paystrata.sources.database import Database
 from paystrata.sources.lake import GOLD_TABLES, Lake, swipes_table
 from paystrata.sources.landing import read_files
 from paystrata.sources.scratch import materialize
@@ -70,11 +70,12 @@ def _show(rows: DataFrame) -> None:
     MIN_AMOUNT,
     THRESHOLD,
     INCREMENTAL,
+    DATABASE,
     option("--retries", "further attempts per stage", type=int, default=Refresh.retries),
     option("--retry-delay", "seconds to wait", type=float, default=Refresh.retry_delay.seconds),
 )
 def refresh(spark: SparkSession, given: Namespace) -> None:
-    """Bring both feeds through bronze, silver and gold, and test the result."""
+    """Bring both feeds through bronze, silver and gold, test them, and export if asked."""
     lake = Lake(spark, given.lake)
     Refresh(
         lake,
@@ -83,6 +84,7 @@ def refresh(spark: SparkSession, given: Namespace) -> None:
         min_amount=given.min_amount,
         threshold=given.threshold,
         incremental=given.incremental,
+        database=database_of(given),
         retries=given.retries,
         retry_delay=timedelta(seconds=given.retry_delay),
     ).run()
@@ -162,12 +164,12 @@ def check(spark: SparkSession, given: Namespace) -> None:
     require_passed(report)
 
 
-@command(GOLD, option("--url", "JDBC address of the database", "PAYSTRATA_DATABASE_URL"))
+@command(GOLD, DATABASE)
 def export(spark: SparkSession, given: Namespace) -> None:
-    """Publish gold to a database, as $PAYSTRATA_DATABASE_USER with $PAYSTRATA_DATABASE_PASSWORD."""
-    variables = {"user": "PAYSTRATA_DATABASE_USER", "password": "PAYSTRATA_DATABASE_PASSWORD"}
-    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-    publish.export_gold(spark, given.gold, Database(given.url, login))
+    """Publish the gold tables to a relational database and verify what arrived."""
+    if (database := database_of(given)) is None:
+        raise SystemExit("give --url")
+    publish.export_gold(spark, given.gold, database)
 
 
 @command(SILVER, option("--output", "folder for the masked table"))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from typing import Any
 
 from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER
+from paystrata.sources.database import Database
 from paystrata.sources.messages import DEFAULT_TOPIC, KafkaTopic, MessageFolder, MessageSource
 from paystrata.streaming.runner import ON_TIMER, Trigger
 
@@ -57,6 +58,7 @@ THRESHOLD = option(
     "--threshold", "score to flag", "FRAUD_SCORE_THRESHOLD", type=float, default=FRAUD_THRESHOLD
 )
 INCREMENTAL = switch("--incremental", "take only what is new since the last such run")
+DATABASE = option("--url", "JDBC address to export gold to", "PAYSTRATA_DATABASE_URL", default=None)
 
 SOURCE = (
     option("--kafka", "bootstrap servers", "KAFKA_BOOTSTRAP_SERVERS", default=None),
@@ -81,3 +83,10 @@ def source_of(given: Namespace) -> MessageSource:
 def trigger_of(given: Namespace) -> Trigger:
     """The trigger that the ``TRIGGER`` options name."""
     return Trigger(given.interval, given.drain)
+
+
+def database_of(given: Namespace) -> Database | None:
+    """The database that the ``DATABASE`` option names, with its login from the environment."""
+    variables = {"user": "PAYSTRATA_DATABASE_USER", "password": "PAYSTRATA_DATABASE_PASSWORD"}
+    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+    return Database(given.url, login) if given.url else None

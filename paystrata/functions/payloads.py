@@ -16,7 +16,8 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": UNPAR
 _ANY_OBJECT = MapType(StringType(), VariantType())
 
 
-def _text(value: ColumnOrName) -> Column:
+def utf8_text(value: ColumnOrName) -> Column:
+    """Bytes as text; null unless they are valid UTF-8."""
     return F.try_validate_utf8(column(value).cast("string"))
 
 
@@ -32,13 +33,13 @@ def parse_payload(value: ColumnOrName, schema: StructType) -> Column:
     Unknown fields are ignored and a wrongly typed field is null alone. Bytes that are no such
     object give null in every field.
     """
-    return F.from_json(_text(value), schema, JSON_OPTIONS)
+    return F.from_json(utf8_text(value), schema, JSON_OPTIONS)
 
 
 def parse_payload_checked(value: ColumnOrName, schema: StructType) -> Column:
     """``parse_payload`` with one more field, ``UNPARSED``, that is null only if all went well."""
     # Blank or undecodable bytes would give a null struct, so they are swapped for bad JSON.
-    text = F.coalesce(F.when(~is_blank(value), _text(value)), F.lit("?"))
+    text = F.coalesce(F.when(~is_blank(value), utf8_text(value)), F.lit("?"))
     return F.from_json(text, with_fields(schema, **{UNPARSED: StringType()}), JSON_OPTIONS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.money import exact_total, ratio, total
 from paystrata.functions.risk import was_declined
 from paystrata.functions.times import utc_date
+from paystrata.layers.bronze import INGESTED_AT
 
 TRANSFER_CURRENCY = "INR"
 
@@ -24,6 +25,7 @@ def payments(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
         F.lit(TRANSFER_CURRENCY).alias("currency"),
         F.col("amount_inr").alias("amount"),
         F.col("is_failed").alias("unsuccessful"),
+        INGESTED_AT,
     ).unionByName(
         swipes.select(
             F.lit("CARD").alias("channel"),
@@ -33,6 +35,7 @@ def payments(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
             "currency",
             F.col("amount_usd").alias("amount"),
             was_declined().alias("unsuccessful"),
+            INGESTED_AT,
         )
     )
 

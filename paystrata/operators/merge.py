@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.skew import narrow_to
-from paystrata.sources.scratch import materialize_counted, materialize_measured
+from paystrata.sources.scratch import materialize_counted, materialize_measured, scratch_scope
 from paystrata.sources.tables import Table, partition_list
 
 
@@ -38,6 +38,7 @@ def unstored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return without_keys(rows, narrow_to(table.read().select(*keys), rows, keys, count), keys)
 
 
+@scratch_scope()
 def insert_new_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     """Create the table or add the keys it lacks, and return their number. The first write wins."""
     return append_known_columns(table, unstored(table, rows, keys))
@@ -56,6 +57,7 @@ def append_remainder(table: Table, rows: DataFrame, load_time: str) -> int:
     return table.append(table.conform(rows).exceptAll(stored))
 
 
+@scratch_scope()
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -91,6 +93,7 @@ def upsert(
     return seen["count"]
 
 
+@scratch_scope()
 def add_counts(
     table: Table,
     counts: DataFrame,

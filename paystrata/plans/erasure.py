@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from paystrata.operators.skew import join_lookup
 from paystrata.schemas import PERSONAL_COLUMNS
 from paystrata.sources.lake import Lake, dead_letter_table, swipes_table
-from paystrata.sources.scratch import materialize
+from paystrata.sources.scratch import materialize, scratch_scope
 from paystrata.sources.tables import Table, partitions_of
 
 # Dead letters are often no valid JSON, so their token is found by its look.
 _TOKEN_IN_TEXT = r'"card_token"\s*:\s*"([^"]+)"'
 
 
+@scratch_scope()
 def erase_cards(lake: Lake, cards: DataFrame) -> dict[str, list[str | None]]:
     """Blank the personal columns of each ``card_token`` in bronze, silver and the dead letters.
 

@@ -35,6 +35,8 @@ from paystrata.sources.scratch import materialize
 from paystrata.streaming.ingest import ingest_swipes, ingest_swipes_with_dead_letters
 from paystrata.streaming.runner import DRAIN
 
+_SHORT_WAIT = timedelta(seconds=1)
+
 
 def bronze_upi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after one load of the landing folder, shown with the feed's known fields."""
@@ -326,5 +328,20 @@ def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every table after one refresh of an empty lake."""
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     lake.land(extract.table("upi_files"))
-    Refresh(lake, lake.landing, extract.topic(), retry_delay=timedelta(seconds=1)).run()
+    Refresh(lake, lake.landing, extract.topic(), retry_delay=_SHORT_WAIT).run()
+    return table_sizes(lake)
+
+
+def lake_refresh_incremental(
+    spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK
+) -> DataFrame:
+    """The size of every table after two refreshes that each take only what is new."""
+    lake, extract = Rehearsal(spark), Extract(spark, data_dir)
+    files = split_at(extract.table("upi_files"), "landed_at", stop_at)
+    messages = split_at(extract.table("card_messages"), "timestamp", stop_at)
+    refresh = Refresh(lake, lake.landing, lake.topic, incremental=True, retry_delay=_SHORT_WAIT)
+    for landed, sent in zip(files, messages):
+        lake.land(landed)
+        lake.publish(sent)
+        refresh.run()
     return table_sizes(lake)

@@ -22,7 +22,12 @@ from paystrata.operators.merge import (
 )
 from paystrata.operators.skew import narrow_to
 from paystrata.sources.lake import dead_letter_table, open_table, swipes_table, transfers_table
-from paystrata.sources.scratch import materialize, materialize_counted, materialize_measured
+from paystrata.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    scratch_scope,
+)
 from paystrata.sources.tables import Table, partitions_of
 
 log = logging.getLogger(__name__)
@@ -36,6 +41,7 @@ def _ingested_since(bronze: DataFrame, micros: int) -> DataFrame:
     return bronze.where(F.col(INGESTED_AT) >= F.timestamp_micros(F.lit(micros)))
 
 
+@scratch_scope()
 def _load(table: Table, key: str, bronze: DataFrame, offers: DataFrame, refine: _Refine) -> int:
     """Insert the keys that the table lacks, and return their number.
 
@@ -168,6 +174,7 @@ def current_transfers_table(spark: SparkSession, silver: str) -> Table:
     return open_table(spark, f"{silver}/upi_current", "batch_date")
 
 
+@scratch_scope()
 def update_current_transfers(
     bronze: DataFrame, silver: str, loaded: Column, min_amount: float = MIN_TRANSFER
 ) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER
 from paystrata.layers.gold import CARD_RISK_GRAIN, CHANNEL_GRAIN, UPI_DAILY_GRAIN
 from paystrata.plans.ingest import ingest_transfers
-from paystrata.plans.publish import rebuild_gold, update_gold
+from paystrata.plans.publish import export_gold, rebuild_gold, update_gold
 from paystrata.plans.refine import refine_swipe_table, refine_transfer_table
 from paystrata.plans.runs import RunRecord, exclusive
 from paystrata.quality.checks import (
@@ -26,6 +26,7 @@ from paystrata.quality.checks import (
     check_tables,
     require_passed,
 )
+from paystrata.sources.database import Database
 from paystrata.sources.lake import GOLD_TABLES, Lake
 from paystrata.sources.messages import MessageSource
 from paystrata.sources.tables import Table
@@ -40,6 +41,7 @@ STEPS = {
     "silver": ("silver_upi", "silver_cards"),
     "gold": tuple(GOLD_TABLES),
     "tests": ("tests",),
+    "export": ("export",),
 }
 
 INVARIANTS = (
@@ -62,7 +64,8 @@ class Refresh:
 
     By default every run loads the whole landing folder and offers all of bronze to silver. An
     ``incremental`` one loads each file once, with the feed's known fields, and refines only the
-    bronze rows that are new, which is the way to run a large lake.
+    bronze rows that are new, which is the way to run a large lake. With a ``database``, gold is
+    published there once it has passed the tests.
     """
 
     lake: Lake
@@ -71,6 +74,7 @@ class Refresh:
     min_amount: float = MIN_TRANSFER
     threshold: float = FRAUD_THRESHOLD
     incremental: bool = False
+    database: Database | None = None
     retries: int = 2
     retry_delay: timedelta = timedelta(minutes=3)
 
@@ -78,7 +82,7 @@ class Refresh:
     def spark(self) -> SparkSession:
         return self.lake.spark
 
-    def run(self, until: str = "tests") -> RunRecord:
+    def run(self, until: str = "export") -> RunRecord:
         """Run the steps up to ``until``. An unfinished run is resumed, not started over."""
         if until not in STEPS:
             raise ValueError(f"until must be one of {', '.join(STEPS)}")
@@ -94,7 +98,7 @@ class Refresh:
                 # Resuming would only repeat the tests, and new payments would never be loaded.
                 record.end("tests failed")
                 raise
-            if record.has_succeeded("tests"):
+            if record.has_succeeded("export"):
                 record.end("complete")
                 log.info("refresh of %s is complete", self.lake.root)
             return record
@@ -117,6 +121,9 @@ class Refresh:
                 refine_swipe_table(spark, *layers, self.threshold, incremental=self.incremental)
             case "tests":
                 require_passed(check_lake(lake))
+            case "export":
+                if self.database:
+                    export_gold(spark, lake.gold, self.database)
             case _ if GOLD_TABLES[stage] and lake.tables()[stage].exists():
                 update_gold(spark, lake.silver, lake.gold, stage)
             case _:

@@ -1,11 +1,14 @@
-"""The health of the feeds: lost messages, late ones, and times when nothing came."""
+"""The health of the feeds: lost messages and fields, late payments, and times when nothing came."""
 
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from paystrata.functions.money import ratio
+from paystrata.functions.payloads import json_type, parse_fields, utf8_text
 from paystrata.functions.times import (
     DAY,
     HOUR,
@@ -19,6 +22,7 @@ from paystrata.functions.times import (
 )
 from paystrata.layers.bronze import INGESTED_AT
 from paystrata.operators.ordered import Order, following, ordered_scan
+from paystrata.schemas import SWIPE_PAYLOAD
 
 REFRESH_INTERVAL = 15 * MINUTE
 
@@ -125,3 +129,34 @@ def ingest_backlog(bronze_swipes: DataFrame, period: int = REFRESH_INTERVAL) ->
     backlog = F.sum(F.col("arrived_count") - F.col("ingested_count")).over(so_far)
     figures = {"backlog": backlog, "max_wait_seconds": F.col("wait") / SECOND}
     return periods.withColumns(figures).drop("wait")
+
+
+def day_completeness(payments: DataFrame) -> DataFrame:
+    """How much of each day's final count of ``gold.payments`` was in the lake so many days later.
+
+    It tells how long a day's gold figures keep changing, and so when they can be called final.
+    """
+    late = F.greatest(F.datediff(utc_date(INGESTED_AT), "event_date"), F.lit(0)).alias("days_late")
+    dated = payments.where(F.isnotnull("event_date"))
+    additions = dated.groupBy("channel", "event_date", late).agg(F.count("*").alias("added_count"))
+    day, added = Window.partitionBy("channel", "event_date"), F.sum("added_count")
+    return additions.withColumns(
+        {"known_count": added.over(day.orderBy("days_late")), "final_count": added.over(day)}
+    ).withColumn("completeness", ratio("known_count", "final_count"))
+
+
+def payload_fields(messages: DataFrame, schema: StructType = SWIPE_PAYLOAD) -> DataFrame:
+    """Every top-level field and JSON type in the messages, and whether ``schema`` takes it in.
+
+    The ingest drops other fields for good, so this shows when it is time to widen the schema.
+    """
+    entries = messages.select("timestamp", F.explode(parse_fields(utf8_text("value"))))
+    return entries.groupBy(
+        F.col("key").alias("field"),
+        json_type(F.schema_of_variant("value")).alias("json_type"),
+        F.col("key").isin(schema.names).alias("is_ingested"),
+    ).agg(
+        F.count("*").alias("message_count"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )

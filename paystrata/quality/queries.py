@@ -73,6 +73,11 @@ def upi_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.discover_fields(Extract(spark, data_dir).table("upi_files"))
 
 
+def card_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type in the card messages, including those that the ingest drops."""
+    return feeds.payload_fields(Extract(spark, data_dir).table("card_messages"))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every bronze row, after the rejected ones have been quarantined."""
     extract = Extract(spark, data_dir)
@@ -114,6 +119,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.late_arrivals(Extract(spark, data_dir).table("cc_swipes"))
 
 
+def gold_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's count of payments filled up over the days after it."""
+    return feeds.day_completeness(Extract(spark, data_dir).payments())
+
+
 def card_ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the card ingest was behind each partition of the topic, every 15 minutes."""
     return feeds.ingest_backlog(Extract(spark, data_dir).table("cc_swipes"))

@@ -45,7 +45,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made inside the block when it ends, as a stream must per batch."""
+    """Free the scratch folders made inside a block or function, which must hand on no DataFrame."""
     made: list[StoragePath] = []
     token = _made_in_scope.set(made)
     try:

@@ -1,5 +1,6 @@
 """Starting a stream whose micro-batches are written to lake tables."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.scratch import scratch_scope
 from paystrata.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,7 +42,9 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append rows with unique keys once. Only a replay pays for a look at the table."""
-        return table.append(unstored(table, rows, keys) if self.replayed else rows)
+        count = table.append(unstored(table, rows, keys) if self.replayed else rows)
+        log.info("batch %d added %d rows to %s", self.id, count, table.path)
+        return count
 
 
 def run_batches(

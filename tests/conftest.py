@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the extracts that they run on."""
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from paystrata.session import overriding
+from paystrata.sources.database import Database
 from paystrata.sources.lake import Lake
 from tests.feeds import AwkwardFeeds, write_extract
 from tests.support import AS_IF_HUGE
@@ -28,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", f"{_JVM_OPTIONS} -Dderby.system.home={home}")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -68,6 +71,12 @@ def topic(tmp_path: Path) -> Path:
     return tmp_path / "topic"
 
 
+@pytest.fixture
+def database() -> Database:
+    """A database inside Spark's own process."""
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_mode(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
     with overriding(spark, {"spark.sql.ansi.enabled": request.param}):

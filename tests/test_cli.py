@@ -1,14 +1,12 @@
 """The command line, used as an operator would use it."""
 
 import shlex
-import uuid
 from unittest.mock import patch
 
 import pytest
 
 from paystrata.cli import build_parser, main
 from paystrata.cli.options import source_of, trigger_of
-from paystrata.sources.database import Database
 from paystrata.sources.messages import KafkaTopic
 from paystrata.streaming.runner import Trigger
 from tests.feeds import land, message, payload, record, send
@@ -48,8 +46,7 @@ def test_folders_have_no_default(monkeypatch):
         build_parser().parse_args(["refine-swipes", "--silver", "s"])
 
 
-def test_the_jobs_one_by_one_up_to_the_database(spark, lake, run, capsys):
-    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+def test_the_jobs_one_by_one_up_to_the_database(spark, lake, run, database, capsys):
     run("refine-transfers", status=1)
     assert "MissingTable" in capsys.readouterr().err
     run("ingest-transfers")
@@ -62,8 +59,8 @@ def test_the_jobs_one_by_one_up_to_the_database(spark, lake, run, capsys):
     run("replay-dead-letters --lake {lake}")
     run("check --lake {lake}", status=1)
     run("build-gold")
-    run(f"export --url {url}")
-    exported = Database(url).read(spark, "gold_channel_daily")
+    run(f"export --url {database.url}")
+    exported = database.read(spark, "gold_channel_daily")
     assert tuples(exported, "channel", "total_amount") == [("CARD", 14.5), ("UPI", 10.0)]
     assert tuples(lake.tables()["silver_cards"].read(), "wallet") == [(None,), ("w",)]
 

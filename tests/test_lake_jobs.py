@@ -1,6 +1,5 @@
 """The jobs that maintain stored silver and gold tables, over several runs."""
 
-import uuid
 from datetime import date
 from unittest.mock import patch
 
@@ -45,11 +44,6 @@ def deliver_transfers(spark, lake, tables):
     return deliver
 
 
-@pytest.fixture
-def database():
-    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
-
-
 @pytest.mark.parametrize("incremental", [False, True])
 def test_silver_only_gains_keys(deliver_transfers, tables, incremental):
     loads = [

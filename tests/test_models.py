@@ -27,11 +27,12 @@ def awkward(spark, extracts):
     return Extract(spark, str(extracts["awkward"]))
 
 
-def test_the_fraud_model_ranks_later_swipes_better_than_the_feed(spark, extracts, tmp_path):
-    extract = Extract(spark, str(extracts["large"]))
+@pytest.mark.parametrize("data", ["large", "realistic"])
+def test_the_fraud_model_ranks_later_swipes_better_than_the_feed(spark, extracts, tmp_path, data):
+    extract = Extract(spark, str(extracts[data]))
     disputes = extract.table("card_disputes")
     scored = fraud_probabilities(extract.swipes(), disputes, HOLD_OUT_FROM, str(tmp_path))
-    assert_same_rows(records(scored), run_sql(spec("held_out_swipes"), extracts["large"]))
+    assert_same_rows(records(scored), run_sql(spec("held_out_swipes"), extracts[data]))
     area = roc_area(*zip(*tuples(scored, "is_fraud", "fraud_probability")))
     reported = dict(tuples(spark.read.parquet(str(tmp_path / "quality")), "predictor", "roc_area"))
     assert area >= 0.8 and area > reported["feed_score"]
@@ -59,6 +60,11 @@ def test_the_failure_model_beats_the_past_failure_rate(spark, extracts):
     assert log_loss(failed, learned) <= 0.97 * log_loss(failed, baseline)
 
 
+def test_the_failure_model_learns_from_few_transfers_too(spark, extracts):
+    scored = queries.upi_failure_model(spark, str(extracts["realistic"]))
+    assert roc_area(*zip(*tuples(scored, "is_failed", "failure_probability"))) >= 0.58
+
+
 def test_the_failure_model_never_sees_a_held_out_status(awkward, tmp_path):
     def scores(transfers, name):
         scored = failure_probabilities(transfers, HOLD_OUT_FROM, str(tmp_path / name))

@@ -39,7 +39,7 @@ def test_a_second_run_adds_what_arrived(refresh, lake, landing, topic, increment
     assert payments(lake) == [landed_rows, 5, 2, 3, 2, 3, 5]
 
 
-def test_every_stage_can_fail_after_its_write_and_be_retried(refresh, lake):
+def test_every_stage_can_fail_after_its_write_and_be_retried(spark, refresh, lake, database):
     run_stage = Refresh.run_stage
 
     def fail_once(self, stage, run):
@@ -48,9 +48,10 @@ def test_every_stage_can_fail_after_its_write_and_be_retried(refresh, lake):
             raise Crash
 
     with patch.object(Refresh, "run_stage", fail_once):
-        run = refresh().run()
+        run = refresh(database=database).run()
     assert run.is_complete and {run.attempts(stage) for stage in STAGES} == {2}
     assert payments(lake) == [3, 3, 1, 2, 1, 2, 3]
+    assert tuples(database.read(spark, "gold_channel_daily"), "txn_count") == [(1,), (2,)]
 
 
 def test_a_stage_that_keeps_failing_holds_back_the_rest_until_a_resume(spark, refresh, lake):
@@ -59,10 +60,10 @@ def test_a_stage_that_keeps_failing_holds_back_the_rest_until_a_resume(spark, re
         refresh().run()
     stopped = RunRecord(spark, lake.root)
     assert not stopped.is_complete
-    assert [stopped.attempts(stage) for stage in STAGES] == [1, 1, 1, 3, 0, 0, 0, 0]
+    assert [stopped.attempts(stage) for stage in STAGES] == [1, 1, 1, 3, 0, 0, 0, 0, 0]
 
     resumed = refresh().run()
-    assert [resumed.attempts(stage) for stage in STAGES] == [1, 1, 1, 4, 1, 1, 1, 1]
+    assert [resumed.attempts(stage) for stage in STAGES] == [1, 1, 1, 4, 1, 1, 1, 1, 1]
     assert payments(lake) == [3, 3, 1, 2, 1, 2, 3]
 
 
@@ -72,7 +73,8 @@ def test_a_failed_table_test_fails_the_run(spark, refresh, lake):
     silver.append(silver.read())
     with pytest.raises(ChecksFailed, match="silver_upi.txn_id unique: 2 rows"):
         refresh().run()
-    assert not RunRecord(spark, lake.root).is_complete
+    failed = RunRecord(spark, lake.root)
+    assert not failed.is_complete and not failed.attempts("export")
 
 
 def test_only_one_run_holds_a_lake(spark, refresh, lake):
