@@ -44,8 +44,22 @@ def insert_new_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     return append_known_columns(table, unstored(table, rows, keys))
 
 
+@scratch_scope()
+def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
+    """Finish an append of rows with unique keys that was cut short; return how many it still added.
+
+    Any that were stored lie in their own partitions, so no other part of the table is read.
+    """
+    if not (table.partition_by and table.exists()):
+        return insert_new_rows(table, rows, keys)
+    days = partition_list(table.partition_by)
+    rows, seen = materialize_measured(rows, count=F.count("*"), days=days)
+    stored = narrow_to(table.read(seen["days"]).select(*keys), rows, keys, seen["count"])
+    return table.append(without_keys(rows, stored, keys))
+
+
 def append_remainder(table: Table, rows: DataFrame, load_time: str) -> int:
-    """Finish an append of keyless rows that was cut short, and return how many it still added.
+    """``append_missing`` for rows without a key.
 
     All rows of a load share a value of the column ``load_time``, which a repeat must reuse.
     Equal rows are legitimate, so stored rows are subtracted copy by copy.

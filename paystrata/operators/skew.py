@@ -45,14 +45,15 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> HotKeys:
     """Estimate, from a sample, which keys would fill over half an average shuffle partition.
 
-    By that definition there are at most two per partition, whatever the size of the data. A known
-    ``count`` of the rows, or a bound on it, spares a small input the search.
+    By that definition there are at most two per partition, whatever the size of the data. A rough
+    ``count`` of the rows spares a small input the search, and keeps the sample of a huge one small.
     """
     spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     if count is not None and count < floor:
         return HotKeys()
     most = 2 * shuffle_partitions(spark)
+    floor = max(floor, (count or 0) // most)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=fraction, seed=0)
     # The rollup adds the size of the whole sample, under a null key.

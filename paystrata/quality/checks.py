@@ -131,13 +131,9 @@ class AddsUp(Rule):
         return F.abs(own - other)
 
 
-def _tally(rule: int, value: Column, rows: int, own: Column | int, other: int) -> Column:
-    counts = {"rows": rows, "own": own, "other": other}
-    return F.struct(
-        F.lit(rule).alias("number"),
-        value.cast("string").alias("value"),
-        *[F.lit(count).cast("long").alias(name) for name, count in counts.items()],
-    )
+def _tally(rule: Column | int, value: Column, rows: int, own: Column | int, other: int) -> Column:
+    parts = F.struct(*map(F.lit, (rule, value, rows, own, other)))
+    return parts.cast("struct<number: int, value: string, rows: long, own: long, other: long>")
 
 
 def check_tables(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
@@ -151,10 +147,10 @@ def check_tables(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Data
         for name, value in rule.counterparts(tables).items():
             tallies[name].append(_tally(number, value, rows=0, own=0, other=1))
 
-    # An empty tally per rule keeps the rules of empty tables in the report.
-    blanks = [_tally(number, F.lit(None), rows=0, own=0, other=0) for number in range(len(rules))]
     parts = [tables[name].select(F.inline(F.array(*each))) for name, each in tallies.items()]
-    parts.append(parts[0].sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*blanks))))
+    # An empty tally per rule keeps the rules of empty tables in the report.
+    blank = _tally(F.col("id"), F.lit(None), rows=0, own=0, other=0)
+    parts.append(parts[0].sparkSession.range(0, len(rules), 1, 1).select(F.inline(F.array(blank))))
     values = reduce(DataFrame.union, parts).groupBy("number", "value")
     counts = values.agg(*[F.sum(name).alias(name) for name in ("rows", "own", "other")])
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from paystrata.functions.risk import FRAUD_THRESHOLD
-from paystrata.layers.bronze import INGESTED_AT, MESSAGE_KEY, bronze_transfers, decode_swipes
+from paystrata.layers.bronze import ARRIVAL_ORDER, INGESTED_AT, bronze_transfers, decode_swipes
 from paystrata.layers.dead_letters import split_dead_letters, triage
 from paystrata.layers.silver import refine_swipes
 from paystrata.operators.merge import append_remainder, insert_new_rows
@@ -38,7 +38,7 @@ def ingest_swipes(
     table.widen(rows.schema)
 
     def write(batch: Batch) -> None:
-        batch.append(table, batch.rows, MESSAGE_KEY)
+        batch.append(table, batch.rows, ARRIVAL_ORDER)
 
     return run_batches(rows, write, checkpoint_folder(bronze, "cc_stream"), trigger)
 
@@ -63,7 +63,7 @@ def ingest_swipes_with_dead_letters(
         decoded = batch.rows.persist()
         try:
             for table, part in zip(tables, split_dead_letters(decoded)):
-                batch.append(table, part, MESSAGE_KEY)
+                batch.append(table, part, ARRIVAL_ORDER)
         finally:
             decoded.unpersist()
 

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from paystrata.operators.merge import unstored
+from paystrata.operators.merge import append_missing
 from paystrata.operators.skew import shuffle_partitions
-from paystrata.session import overriding
+from paystrata.session import overriding, preferring
 from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.scratch import scratch_scope
 from paystrata.sources.tables import Table
@@ -42,7 +42,7 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append rows with unique keys once. Only a replay pays for a look at the table."""
-        count = table.append(unstored(table, rows, keys) if self.replayed else rows)
+        count = append_missing(table, rows, keys) if self.replayed else table.append(rows)
         log.info("batch %d added %d rows to %s", self.id, count, table.path)
         return count
 
@@ -68,7 +68,7 @@ def run_batches(
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.option("checkpointLocation", checkpoint)
-    with overriding(spark, _stream_settings(spark)):
+    with preferring(spark, _stream_settings(spark)):
         if not trigger.drain:
             return writer.trigger(processingTime=trigger.interval).start()
         query = writer.trigger(availableNow=True).start()
@@ -77,12 +77,10 @@ def run_batches(
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """What a stream starts with, as far as the session has not chosen otherwise."""
-    preferred = {
+    return {
         # Some streams remember every key, which would outgrow the heap of the default store.
         "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # By default, each file of a batch is looked up by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
     }
-    return {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
