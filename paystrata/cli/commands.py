@@ -11,6 +11,7 @@ from paystrata.catalog import QUERIES
 from paystrata.cli.options import (
     BRONZE,
     DATABASE,
+    DEAD_LETTERS,
     GOLD,
     INCREMENTAL,
     LAKE,
@@ -25,7 +26,6 @@ from paystrata.cli.options import (
     option,
     secret,
     source_of,
-    switch,
     trigger_of,
 )
 from paystrata.plans import compaction, erasure, ingest, publish, refine
@@ -70,6 +70,7 @@ def _show(rows: DataFrame) -> None:
     MIN_AMOUNT,
     THRESHOLD,
     INCREMENTAL,
+    DEAD_LETTERS,
     DATABASE,
     option("--retries", "further attempts per stage", type=int, default=Refresh.retries),
     option("--retry-delay", "seconds to wait", type=float, default=Refresh.retry_delay.seconds),
@@ -84,6 +85,7 @@ def refresh(spark: SparkSession, given: Namespace) -> None:
         min_amount=given.min_amount,
         threshold=given.threshold,
         incremental=given.incremental,
+        dead_letters=given.dead_letters,
         database=database_of(given),
         retries=given.retries,
         retry_delay=timedelta(seconds=given.retry_delay),
@@ -122,7 +124,7 @@ def ingest_new_transfers(spark: SparkSession, given: Namespace) -> None:
     *SOURCE,
     BRONZE,
     *TRIGGER,
-    switch("--dead-letters", "keep unusable messages, with their bytes, in a table of their own"),
+    DEAD_LETTERS,
     option("--more-fields", "further payload fields, as in 'wallet_provider string'", default=None),
 )
 def ingest_swipes(spark: SparkSession, given: Namespace) -> None:

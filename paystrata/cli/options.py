@@ -58,6 +58,7 @@ THRESHOLD = option(
     "--threshold", "score to flag", "FRAUD_SCORE_THRESHOLD", type=float, default=FRAUD_THRESHOLD
 )
 INCREMENTAL = switch("--incremental", "take only what is new since the last such run")
+DEAD_LETTERS = switch("--dead-letters", "keep unusable messages, bytes and all, in their own table")
 DATABASE = option("--url", "JDBC address to export gold to", "PAYSTRATA_DATABASE_URL", default=None)
 
 SOURCE = (

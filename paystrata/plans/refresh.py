@@ -30,7 +30,11 @@ from paystrata.sources.database import Database
 from paystrata.sources.lake import GOLD_TABLES, Lake
 from paystrata.sources.messages import MessageSource
 from paystrata.sources.tables import Table
-from paystrata.streaming.ingest import ingest_new_transfer_files, ingest_swipes
+from paystrata.streaming.ingest import (
+    ingest_new_transfer_files,
+    ingest_swipes,
+    ingest_swipes_with_dead_letters,
+)
 from paystrata.streaming.runner import DRAIN
 
 log = logging.getLogger(__name__)
@@ -64,8 +68,8 @@ class Refresh:
 
     By default every run loads the whole landing folder and offers all of bronze to silver. An
     ``incremental`` one loads each file once, with the feed's known fields, and refines only the
-    bronze rows that are new, which is the way to run a large lake. With a ``database``, gold is
-    published there once it has passed the tests.
+    bronze rows that are new, which is the way to run a large lake. With ``dead_letters``, unusable
+    messages are set aside. With a ``database``, gold is published once it has passed the tests.
     """
 
     lake: Lake
@@ -74,6 +78,7 @@ class Refresh:
     min_amount: float = MIN_TRANSFER
     threshold: float = FRAUD_THRESHOLD
     incremental: bool = False
+    dead_letters: bool = False
     database: Database | None = None
     retries: int = 2
     retry_delay: timedelta = timedelta(minutes=3)
@@ -113,6 +118,8 @@ class Refresh:
             case "bronze_upi":
                 now, again = record.started_at, record.attempts(stage) > 1
                 ingest_transfers(spark, self.landing, lake.bronze, now=now, resume=again)
+            case "bronze_cards" if self.dead_letters:
+                ingest_swipes_with_dead_letters(spark, self.source, lake.bronze, DRAIN)
             case "bronze_cards":
                 ingest_swipes(spark, self.source, lake.bronze, DRAIN)
             case "silver_upi":

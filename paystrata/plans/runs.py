@@ -30,8 +30,9 @@ def exclusive(
         lock = StoragePath(spark, f"{lake}/_runs/lock-{number}")
         if lock.claim():
             break
-        if time.time() - lock.modified_at() < lease.total_seconds():
-            raise LakeBusy(lake)
+        left = lock.modified_at() + lease.total_seconds() - time.time()
+        if left > 0:
+            raise LakeBusy(f"another run holds {lake}; if it was killed, wait {left:.0f} seconds")
     released = threading.Event()
 
     def renew() -> None:

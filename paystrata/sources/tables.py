@@ -114,7 +114,7 @@ class Table(ABC):
         """The current rows, of all partitions or the given ones."""
         schema = self.schema()
         if schema is None:
-            raise MissingTable(self.path)
+            raise MissingTable(f"there is no table at {self.path}")
         rows = self._rows(schema)
         return rows if partitions is None else rows.where(self.holds(partitions))
 

@@ -10,6 +10,7 @@ import pytest
 from paystrata.plans.refresh import STEPS, Refresh, table_sizes
 from paystrata.plans.runs import LakeBusy, RunRecord, exclusive
 from paystrata.quality.checks import ChecksFailed
+from paystrata.sources.lake import dead_letter_table
 from paystrata.sources.messages import MessageFolder
 from tests.feeds import land, message, payload, record, send
 from tests.support import Crash, tuples
@@ -39,6 +40,12 @@ def test_a_second_run_adds_what_arrived(refresh, lake, landing, topic, increment
     assert payments(lake) == [landed_rows, 5, 2, 3, 2, 3, 5]
 
 
+def test_dead_letters_can_be_kept_out_of_bronze(spark, refresh, lake):
+    refresh(dead_letters=True).run(until="bronze")
+    assert lake.tables()["bronze_cards"].read().count() == 2
+    assert tuples(dead_letter_table(spark, lake.bronze).read(), "reason") == [("empty",)]
+
+
 def test_every_stage_can_fail_after_its_write_and_be_retried(spark, refresh, lake, database):
     run_stage = Refresh.run_stage
 
