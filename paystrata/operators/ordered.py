@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paystrata.functions.columns import ColumnOrName, column
-from paystrata.operators.skew import find_hot_keys, shuffle_partitions
+from paystrata.operators.skew import find_hot_keys, scatter, shuffle_partitions
 from paystrata.sources.scratch import materialize, materialize_counted
 
 # ``F.sum``, ``F.min`` or ``F.max``. An empty sum is 0; an empty minimum or maximum is null.
@@ -202,7 +202,7 @@ def _marks(rows: DataFrame, order: Order, measures: dict[str, Measure]) -> DataF
     sort = F.struct(
         (F.col(order.position) + F.col("_shift")).alias("_position"),
         "_side",
-        *order.ties or [F.xxhash64(*rows.columns).alias("_spread")],
+        *order.ties or [scatter(rows).alias("_spread")],
     )
 
     def contribution(measure: Measure) -> Column:

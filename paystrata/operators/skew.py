@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.functions.columns import ColumnOrName
+from paystrata.functions.columns import ColumnOrName, column
 from paystrata.sources.scratch import materialize_measured
 
 # A key with fewer rows than this setting is never split.
@@ -63,6 +63,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None
     return HotKeys(tuple(key for key, size in sizes.items() if size * most >= sampled))
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A number that spreads rows evenly, even exact copies that several tasks hold.
+
+    Unlike a random number it is the same when a task runs again, so no row is lost or doubled.
+    """
+    return F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -72,14 +80,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over all tasks.
 
-    Only the ``lookup`` rows of hot keys are copied. The salt is a hash of the row, so a task
-    that runs again sends each row where it went before.
+    Only the ``lookup`` rows of hot keys are copied.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = F.when(hot.match(keys), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    spread = rows.withColumn("_salt", F.pmod(scatter(rows), salts).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -41,11 +41,10 @@ def erase_cards(lake: Lake, cards: DataFrame) -> dict[str, list[str | None]]:
 def _blank(
     table: Table, token: Column, personal: Sequence[str], listed: DataFrame
 ) -> list[str | None]:
-    rows = table.read().withColumn("_token", token)
-    marked = join_lookup(rows, listed.withColumn("_listed", F.lit(True)), ["_token"], "left")
-    days = partitions_of(marked.where("_listed"), table.partition_by)
-    blanked = marked.where(table.holds(days)).withColumns(
-        {name: F.when(F.isnull("_listed"), F.col(name)) for name in personal}
-    )
-    table.replace_partitions(blanked.drop("_token", "_listed"), days)
+    day, rows = table.partition_by, table.read().withColumn("_token", token)
+    days = partitions_of(join_lookup(rows.select("_token", day), listed, ["_token"]), day)
+    flags = listed.withColumn("_listed", F.lit(True))
+    marked = join_lookup(rows.where(table.holds(days)), flags, ["_token"], "left")
+    blanks = {name: F.when(F.isnull("_listed"), F.col(name)) for name in personal}
+    table.replace_partitions(marked.withColumns(blanks).drop("_token", "_listed"), days)
     return days

@@ -9,6 +9,7 @@ from paystrata.functions.text import clean_key, normalize_code, txn_hash
 from paystrata.functions.times import SECOND, micros_between
 from paystrata.layers import silver
 from paystrata.layers.bronze import INGESTED_AT
+from paystrata.operators.skew import join_lookup
 from paystrata.sources.lake import open_table
 
 FINAL_STATUSES = ("SUCCESS", "FAILED", "REVERSED")
@@ -73,7 +74,10 @@ def reconcile(
 
 
 def conflicts(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
-    """Payments whose valid bronze deliveries disagree on the amount or the outcome."""
+    """Payments whose valid bronze deliveries disagree on the amount or the outcome.
+
+    The least and greatest values reveal a disagreement, so versions are counted only for those few.
+    """
 
     def deliveries(rows: DataFrame, channel: str, key: Column, outcome: Column) -> DataFrame:
         return rows.select(
@@ -88,14 +92,17 @@ def conflicts(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
     rows = deliveries(transfers, "UPI", F.col(silver.TRIMMED_ID), normalize_code("status")).union(
         deliveries(swipes, "CARD", F.col("event_id"), txn_status("is_declined"))
     )
-    payments = rows.groupBy("channel", "business_key").agg(
+    payment = ["channel", "business_key"]
+    differs = (F.min("amount") != F.max("amount")) | (F.min("outcome") != F.max("outcome"))
+    affected = rows.groupBy(payment).agg(differs.alias("differs")).where("differs").select(payment)
+    conflicting = join_lookup(rows, affected, payment)
+    return conflicting.groupBy(payment).agg(
         F.count("*").alias("deliveries"),
         F.count_distinct("amount").alias("amount_versions"),
         F.count_distinct("outcome").alias("outcome_versions"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
     )
-    return payments.where(F.greatest("amount_versions", "outcome_versions") > 1)
 
 
 def pending_settlements(bronze_transfers: DataFrame, silver_transfers: DataFrame) -> DataFrame:

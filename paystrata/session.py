@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Landed files are tiny, and by default a task would take no more than 32 of them.
+    "spark.sql.files.openCostInBytes": "1m",
     # A refresh or a micro-batch compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every start of a stream gets a class loader of its own and compiles them again.

@@ -98,6 +98,14 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, skewed):
         assert largest_task_share(joined) < 0.2
 
 
+def test_exact_copies_are_joined_by_many_tasks(spark):
+    copies = spark.range(0, 30_000, 1, 64).select(F.floor(F.col("id") / 30_000).alias("key"))
+    with overriding(spark, AS_IF_HUGE):
+        joined = salted_join(copies, spark.range(9).toDF("key"), ["key"])
+        assert joined.count() == 30_000
+        assert largest_task_share(joined) < 0.4
+
+
 @pytest.mark.usefixtures("either_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_joins_for_skew_equal_the_plain_join(spark, how):

@@ -24,6 +24,7 @@ SIZE_AWARE = (
     "large_transfer_tracing",
     "latency_percentiles",
     "merchant_history",
+    "redelivery_conflicts",
     "silver_upi_status_upsert",
     "stream_decline_streaks",
     "top_merchants",
