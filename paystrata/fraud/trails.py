@@ -23,7 +23,7 @@ def trace_large_transfers(transfers: DataFrame, within: int = DAY) -> DataFrame:
     spark = transfers.sparkSession
     moves = timeline(transfers.where(moves_money()), "is_large_txn")
     moves, size = materialize_counted(moves.withColumn("period", floor_div("at", within)))
-    candidates = moves.where(~F.col("is_large_txn")).withColumn("account", F.col("sender_vpa"))
+    candidates = moves.where(~F.col("is_large_txn"))
     scan = ordered_scan if has_hubs(moves, size) else window_scan
 
     folder = scratch_folder(spark, "trails")
@@ -36,8 +36,12 @@ def trace_large_transfers(transfers: DataFrame, within: int = DAY) -> DataFrame:
         if not (size := counted.get["rows"]):
             break
         offers = _offers(reached.where(F.col("hops") == hops), within)
-        nearby = narrow_to(candidates, offers, _PLACE, 2 * size)
-        found = _followers(nearby, offers, scan).join(reached, "txn_id", "left_anti")
+        # Of the candidates and of the visited, only those near the frontier are shuffled.
+        nearby, visited = (
+            narrow_to(rows.withColumn("account", F.col("sender_vpa")), offers, _PLACE, 2 * size)
+            for rows in (candidates, reached.where(F.col("hops") > 0))
+        )
+        found = _followers(nearby.join(visited, "txn_id", "left_anti"), offers, scan)
     return reached.select(
         "txn_id",
         *PAIR,

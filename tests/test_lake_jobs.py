@@ -1,4 +1,4 @@
-"""The jobs that maintain stored silver and gold tables, over several runs."""
+"""The jobs that maintain stored tables, over several runs. All tokens and damage are made up."""
 
 from datetime import date
 from unittest.mock import patch

@@ -28,6 +28,7 @@ def swiped(offset, event_id, arrived, happened=None, **fields):
     return message(offset, value, minutes(arrived, APRIL))
 
 
+# Made-up messages, two of them broken on purpose.
 EARLY = [
     swiped(0, "lone", 0, card_token="tok_2", is_declined=True),
     swiped(1, "first decline", 200, is_declined=True),
