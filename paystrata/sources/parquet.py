@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystrata.functions.columns import quoted
+from paystrata.session import preferring
 from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.scratch import observed
 from paystrata.sources.tables import Table, no_rows, partition_list
 
+# A small load with late rows is mostly spent creating a file per day, so let tasks share that.
+_SHARE_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 
 class ParquetTable(Table):
     """The default format. Parquet files left by another tool are adopted as they are."""
@@ -121,7 +125,8 @@ class ParquetTable(Table):
         rows, counted = observed(self._in_even_files(rows), rows=F.count("*"))
         # Under a shared attempt number, a commit also adopts the files of a killed earlier job.
         options["mapreduce.job.application.attempt.id"] = str(random.SystemRandom().getrandbits(31))
-        rows.write.mode(mode).options(**options).partitionBy(self._layout).parquet(self.path)
+        with preferring(rows.sparkSession, _SHARE_SMALL_WRITES if self.partition_by else {}):
+            rows.write.mode(mode).options(**options).partitionBy(self._layout).parquet(self.path)
         return counted.get["rows"]
 
     def _empty_partition(self, partition: str | None) -> None:
