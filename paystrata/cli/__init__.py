@@ -1,10 +1,13 @@
 """The ``paystrata`` command line: one command per job, for a shell or any scheduler to call."""
 
 import argparse
+import inspect
 import logging
 import sys
+import textwrap
 from collections.abc import Sequence
 
+from paystrata.catalog import QUERIES
 from paystrata.cli.commands import COMMANDS
 from paystrata.cli.options import name_and_value
 from paystrata.plans.runs import LakeBusy
@@ -34,12 +37,21 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for add_option in options:
             add_option(command)
+    choices.add_parser("list", help="Describe every query.")
     return parser
 
 
+def _describe_queries() -> None:
+    for name, query in sorted(QUERIES.items()):
+        print(name, textwrap.indent(inspect.getdoc(query), "    "), "", sep="\n")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     given = build_parser().parse_args(arguments)
+    if given.command == "list":
+        _describe_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("paystrata").setLevel(logging.INFO)
     spark = build_session(f"paystrata {given.command}", given.master, dict(given.conf))

@@ -28,12 +28,15 @@ from paystrata.cli.options import (
     source_of,
     trigger_of,
 )
+from paystrata.functions.times import is_before
+from paystrata.layers.bronze import INGESTED_AT
 from paystrata.plans import compaction, erasure, ingest, publish, refine
 from paystrata.plans.refresh import Refresh, check_lake, table_sizes
 from paystrata.plans.runs import exclusive
+from paystrata.quality import deliveries
 from paystrata.quality.checks import require_passed
 from paystrata.schemas import SWIPE_PAYLOAD
-from paystrata.sources.lake import GOLD_TABLES, Lake, swipes_table
+from paystrata.sources.lake import GOLD_TABLES, Lake, swipes_table, transfers_table
 from paystrata.sources.landing import read_files
 from paystrata.sources.scratch import materialize
 from paystrata.streaming import ingest as live
@@ -151,6 +154,27 @@ def refine_swipes(spark: SparkSession, given: Namespace) -> None:
     )
 
 
+@command(
+    BRONZE,
+    SILVER,
+    MIN_AMOUNT,
+    option("--since", "apply the loads ingested from this UTC time on", default="1970-01-01"),
+)
+def update_current(spark: SparkSession, given: Namespace) -> None:
+    """Keep the table of each transfer's latest delivery. Applying a load again is harmless."""
+    loaded = ~is_before(INGESTED_AT, given.since)
+    refine.update_current_transfers(
+        transfers_table(spark, given.bronze).read(), given.silver, loaded, given.min_amount
+    )
+
+
+@command(BRONZE, MIN_AMOUNT, option("--output", "folder for the two quarantine tables"))
+def quarantine(spark: SparkSession, given: Namespace) -> None:
+    """Copy the bronze rows that silver rejects, with the reason, for someone to look at."""
+    transfers, swipes = transfers_table(spark, given.bronze), swipes_table(spark, given.bronze)
+    deliveries.quarantine(transfers.read(), swipes.read(), given.output, given.min_amount)
+
+
 @command(SILVER, GOLD)
 def build_gold(spark: SparkSession, given: Namespace) -> None:
     """Rebuild the daily summaries from all of silver."""
@@ -253,7 +277,7 @@ def monitor(spark: SparkSession, given: Namespace) -> None:
 
 
 @command(
-    option("name", f"one of: {', '.join(sorted(QUERIES))}", choices=QUERIES, metavar="NAME"),
+    option("name", "a query, as 'paystrata list' names them", choices=QUERIES, metavar="NAME"),
     option("data", "an extract, or the root of a lake"),
     option("--output", "new folder for the whole result, as Parquet", default=None),
 )

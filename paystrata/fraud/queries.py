@@ -9,72 +9,124 @@ from paystrata.fraud.trails import trace_large_transfers
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How busy each swipe's card was just before it."""
+    """How busy each swipe's card was just before it.
+
+    One row per swipe with a card and a time: the card's swipes in the last 10 minutes, and its
+    swipes, declines, merchants and spend in the last 24 hours. Fraud rules are written on these.
+    """
     return cards.velocity(Extract(spark, data_dir).swipes())
 
 
 def card_country_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards physically used in two countries within an hour."""
+    """Cards physically used in two countries within an hour.
+
+    One row per card-present swipe that directly follows one abroad, which suggests a cloned card.
+    """
     return cards.country_hops(Extract(spark, data_dir).swipes())
 
 
 def card_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely double charges, which have different ids and so survive deduplication."""
+    """Likely double charges, which have different ids and so survive deduplication.
+
+    One row per approved swipe that repeats the card, merchant and amount of one at most two minutes
+    before it.
+    """
     return cards.double_charges(Extract(spark, data_dir).swipes())
 
 
 def card_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Swipes far above what is usual for their merchant category and currency."""
+    """Swipes far above what is usual for their merchant category and currency.
+
+    That is more than ten median deviations above the median, in a group of at least 20 swipes.
+    Medians are used because the outliers themselves would distort a mean.
+    """
     return merchants.amount_outliers(Extract(spark, data_dir).swipes())
 
 
 def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants that are likely sources of leaked cards."""
+    """Merchants that are likely sources of leaked cards.
+
+    At least two cards were used there in the week before their first reported fraud. Their share of
+    all the merchant's cards tells a leak from mere popularity.
+    """
     extract = Extract(spark, data_dir)
     return merchants.compromised_merchants(extract.swipes(), extract.table("card_disputes"))
 
 
 def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall of each fraud threshold, measured against disputes."""
+    """Precision and recall of each fraud threshold, measured against disputes.
+
+    One row per threshold from 5 to 95 percent, over approved swipes, to choose what to flag.
+    """
     extract = Extract(spark, data_dir)
     return review.threshold_sweep(extract.swipes(), extract.table("card_disputes"))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty swipes per day and risk tier to inspect by hand, with their weights."""
+    """Twenty swipes per day and risk tier to inspect by hand, with their weights.
+
+    The draw goes by a hash of the id, so it can be repeated, and the weights add up to all swipes.
+    """
     return review.review_sample(Extract(spark, data_dir).swipes())
 
 
 def upi_retry_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed transfers, and the retries that recovered them."""
+    """Failed transfers, and the retries that recovered them.
+
+    A retry has the same accounts and amount and goes through within 30 minutes. A failure without
+    one is a lost payment.
+    """
     return transfers.retries(Extract(spark, data_dir).transfers("receiver_vpa"))
 
 
 def upi_split_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments split into several transfers so that none is marked as large."""
+    """Payments split into several transfers so that none is marked as large.
+
+    One row per transfer that ends 24 hours in which at least three small ones between the same
+    accounts came to more than the limit.
+    """
     return transfers.split_transfers(Extract(spark, data_dir).transfers("receiver_vpa"))
 
 
 def upi_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Large transfers whose money may return to the sender within a day."""
+    """Large transfers whose money may return to the sender within a day.
+
+    The way back is direct or through one more account, each step later than the one before. Such
+    circles inflate turnover or hide a source.
+    """
     return round_trips(Extract(spark, data_dir).transfers("receiver_vpa"))
 
 
 def large_transfer_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers through which the money of large ones may have moved on."""
+    """The transfers through which the money of large ones may have moved on.
+
+    A trail goes on whenever the receiver sends anything within 24 hours. One row per transfer on a
+    trail, with its distance from the nearest large one.
+    """
     return trace_large_transfers(Extract(spark, data_dir).transfers("receiver_vpa"))
 
 
 def upi_pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that received a large sum and sent nearly the same sum on within the day."""
+    """Accounts that received a large sum and sent nearly the same sum on within the day.
+
+    One row per account and day. Accounts that only hand money on are often rented out for that.
+    """
     return accounts.pass_through_days(Extract(spark, data_dir).transfers("receiver_vpa"))
 
 
 def account_device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of paying accounts that are linked by shared devices."""
+    """Rings of paying accounts that are linked by shared devices.
+
+    One row per account, with its ring's size and devices. Many accounts on few phones point to one
+    owner.
+    """
     return accounts.device_rings(Extract(spark, data_dir).transfers("device_id"))
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly money flows toward each account through the whole network."""
+    """How strongly money flows toward each account through the whole network.
+
+    It is the PageRank of the transfers that did not fail, weighted by amount, to within 0.1
+    percent.
+    """
     return accounts.flow_rank(Extract(spark, data_dir).transfers("receiver_vpa"))

@@ -16,35 +16,58 @@ HOLD_OUT_FROM = "2024-03-25"
 
 
 def card_fraud_model(spark: SparkSession, data_dir: str, cutoff: str = HOLD_OUT_FROM) -> DataFrame:
-    """The learned fraud probability and the true label of each held-out approved swipe."""
+    """The learned fraud probability and the true label of each held-out approved swipe.
+
+    The model sees only the swipes and disputes before ``cutoff``, and scores a swipe by its own
+    fields and its card's past.
+    """
     extract, folder = Extract(spark, data_dir), scratch_folder(spark, "model")
     return fraud_probabilities(extract.swipes(), extract.table("card_disputes"), cutoff, folder)
 
 
 def upi_failure_model(spark: SparkSession, data_dir: str, cutoff: str = HOLD_OUT_FROM) -> DataFrame:
-    """The learned failure probability and the outcome of each held-out transfer."""
+    """The learned failure probability and the outcome of each held-out transfer.
+
+    The model learns from banks, category, amount and hour before ``cutoff``. The past failure rate
+    is given beside it as the figure to beat.
+    """
     transfers = Extract(spark, data_dir).transfers()
     return failure_probabilities(transfers, cutoff, scratch_folder(spark, "model"))
 
 
 def fraud_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observed probability of fraud at each value of the feed's score."""
+    """The observed probability of fraud at each value of the feed's score.
+
+    One row per thousandth of the score. The fit never falls as the score rises, so it can replace
+    the score in any rule.
+    """
     extract = Extract(spark, data_dir)
     return calibrate(extract.swipes(), extract.table("card_disputes"))
 
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards in four segments by how they are used."""
+    """Cards in four segments by how they are used.
+
+    One row per card, clustered by its number of swipes and its online, declined and risky shares.
+    """
     return segments.card_segments(Extract(spark, data_dir).swipes())
 
 
 def bank_volume_forecast(
     spark: SparkSession, data_dir: str, cutoff: str = HOLD_OUT_FROM
 ) -> DataFrame:
-    """Each bank's forecast and actual transfers for every hour of the held-out week."""
+    """Each bank's forecast and actual transfers for every hour of the held-out week.
+
+    For capacity planning. The same hour of the week before is given beside it as the figure to
+    beat.
+    """
     return forecast_volume(Extract(spark, data_dir).transfers(), cutoff)
 
 
 def card_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each swipe is for its card."""
+    """How unusual each swipe is for its card.
+
+    One row per swipe, with a score and its main cause. It needs no labels, so it can surface fraud
+    that nobody has reported.
+    """
     return anomaly_scores(Extract(spark, data_dir).swipes())

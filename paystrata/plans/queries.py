@@ -39,7 +39,11 @@ _SHORT_WAIT = timedelta(seconds=1)
 
 
 def bronze_upi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after one load of the landing folder, shown with the feed's known fields."""
+    """Bronze after one load of the landing folder, shown with the feed's known fields.
+
+    One row per record, with nothing filtered or cleaned, and one row of nulls per unreadable file.
+    The stored table also has every other field that the files hold.
+    """
     lake = Rehearsal(spark)
     lake.land(Extract(spark, data_dir).table("upi_files"))
     ingest.ingest_transfers(spark, lake.landing, lake.bronze)
@@ -50,7 +54,11 @@ def bronze_upi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_upi_rerun(spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK) -> DataFrame:
-    """Rows per day after each of two loads of a growing folder: only bronze gathers copies."""
+    """Rows per day after each of two loads of a growing folder: only bronze gathers copies.
+
+    The first load sees the files that landed before ``stop_at`` and the second all of them, so
+    early files are in bronze twice.
+    """
     lake = Rehearsal(spark)
     for arrived in split_at(Extract(spark, data_dir).table("upi_files"), "landed_at", stop_at):
         lake.land(arrived)
@@ -73,14 +81,22 @@ def bronze_upi_rerun(spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK)
 
 
 def bronze_upi_schema_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each new file, whether it fitted the existing bronze table and what it added."""
+    """For each new file, whether it fitted the existing bronze table and what it added.
+
+    A file that is unreadable, brings an unknown field or retypes a known one is refused whole, and
+    the fields at fault are named, so that its sender can be told.
+    """
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     transfers_table(spark, lake.bronze).append(extract.table("upi_transactions"))
     return ingest.ingest_fitting_files(extract.table("upi_files"), lake.bronze)
 
 
 def bronze_upi_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each day of the bronze transfers loses when reloaded rows are compacted away."""
+    """What each day of the bronze transfers loses when reloaded rows are compacted away.
+
+    One row per batch date. Only rows that a later run loaded again from the same file are removed,
+    so silver would come out the same.
+    """
     table = transfers_table(spark, Rehearsal(spark).bronze)
     table.append(Extract(spark, data_dir).table("upi_transactions"))
     removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
@@ -89,7 +105,11 @@ def bronze_upi_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_card_compaction(spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK) -> DataFrame:
-    """Rows and files per day when the card stream is stopped, compacted and resumed."""
+    """Rows and files per day when the card stream is stopped, compacted and resumed.
+
+    Every micro-batch leaves a small file in each day that it touches. Rows and distinct messages
+    stay equal, which shows that nothing was stored twice.
+    """
     lake = Rehearsal(spark)
     table = swipes_table(spark, lake.bronze)
     early, late = split_at(Extract(spark, data_dir).table("card_messages"), "timestamp", stop_at)
@@ -113,21 +133,33 @@ def bronze_card_compaction(spark: SparkSession, data_dir: str, stop_at: str = MI
 
 
 def silver_upi_refine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver transfers after a first load from bronze."""
+    """The silver transfers after a first load from bronze.
+
+    One row per trimmed id, from its first delivery of at least the minimum amount, with tidy codes,
+    a rounded amount, a parsed time and flags for failed and large transfers.
+    """
     lake = Rehearsal(spark)
     refine.load_transfers(Extract(spark, data_dir).table("upi_transactions"), lake.silver)
     return transfers_table(spark, lake.silver).read()
 
 
 def silver_card_refine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver swipes after a first load from bronze."""
+    """The silver swipes after a first load from bronze.
+
+    One row per event id, from its first delivery with a positive amount, with tidy codes, a rounded
+    amount, a fraud flag, a risk tier and the issuer's answer.
+    """
     lake = Rehearsal(spark)
     refine.load_swipes(Extract(spark, data_dir).table("cc_swipes"), lake.silver)
     return swipes_table(spark, lake.silver).read()
 
 
 def silver_upi_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver transfers after a load from bronze and two merges of the same new files."""
+    """The silver transfers after a load from bronze and two merges of the same new files.
+
+    A stored transfer keeps its row whatever a resend says, so ``loaded_in_run`` is 1 or 2 and never
+    3.
+    """
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     records = parse_records(extract.table("upi_files"), amount_as_text(TRANSFER_RECORD))
     landed = materialize(bronze_transfers(records, TRANSFER_RECORD))
@@ -149,7 +181,10 @@ def silver_upi_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_card_merge(spark: SparkSession, data_dir: str, new_threshold: float = 0.6) -> DataFrame:
-    """The silver swipes after new messages are merged in, twice, under another threshold."""
+    """The silver swipes after new messages are merged in, twice, under another threshold.
+
+    The new threshold applies to new swipes only. ``loaded_in_run`` tells which run inserted each.
+    """
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     history = extract.table("cc_swipes")
     refine.load_swipes(history, lake.silver)
@@ -174,7 +209,11 @@ def silver_card_merge(spark: SparkSession, data_dir: str, new_threshold: float =
 def silver_upi_status_upsert(
     spark: SparkSession, data_dir: str, stop_at: str = "2024-03-18"
 ) -> DataFrame:
-    """Each transfer's latest state after an early load, a late one and the early one again."""
+    """Each transfer's latest state after an early load, a late one and the early one again.
+
+    Here the last delivery wins, so a pending transfer shows how it ended. Neither the replay nor a
+    reloaded file brings an older state back.
+    """
     lake, bronze = Rehearsal(spark), Extract(spark, data_dir).table("upi_transactions")
     early = is_before(INGESTED_AT, stop_at)
     for loaded in (early, ~early, early):
@@ -191,7 +230,10 @@ def silver_card_rescore(
     last_day: date = date(2024, 3, 17),
     threshold: float = 0.6,
 ) -> DataFrame:
-    """The silver swipes after some days are rescored, and whether that changed each."""
+    """The silver swipes after some days are rescored, and whether that changed each.
+
+    Only the files of the days from ``first_day`` to ``last_day`` are rewritten.
+    """
     lake = Rehearsal(spark)
     table = swipes_table(spark, lake.silver)
     refine.load_swipes(Extract(spark, data_dir).table("cc_swipes"), lake.silver)
@@ -204,7 +246,10 @@ def silver_card_rescore(
 
 
 def silver_card_masked(spark: SparkSession, data_dir: str, salt: str = "sample-salt") -> DataFrame:
-    """The analysts' copy of the silver swipes."""
+    """The analysts' copy of the silver swipes.
+
+    It has no name, token or last digits. A salted hash, ``card_key``, still links a card's swipes.
+    """
     swipes = Extract(spark, data_dir).swipes()
     masked = publish.publish_masked_swipes(swipes, Rehearsal(spark).root, salt).read()
     return masked.select(
@@ -225,7 +270,10 @@ def silver_card_masked(spark: SparkSession, data_dir: str, salt: str = "sample-s
 
 
 def card_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each layer still tells of cardholders once the cards closed for fraud are erased."""
+    """What each layer still tells of cardholders once the cards closed for fraud are erased.
+
+    One row per layer and day, with its swipes, those that name nobody, and the cards still known.
+    """
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     bronze, silver = swipes_table(spark, lake.bronze), swipes_table(spark, lake.silver)
     bronze.append(extract.table("cc_swipes"))
@@ -242,7 +290,11 @@ def card_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of each dead letter when it is repaired and offered to silver."""
+    """What becomes of each dead letter when it is repaired and offered to silver.
+
+    The outcome is ``unrepairable``, ``invalid``, ``duplicate`` or ``inserted``; the last comes with
+    the new silver row's id, amount and status.
+    """
     lake = Rehearsal(spark)
     ingest_swipes_with_dead_letters(spark, Extract(spark, data_dir).topic(), lake.bronze, DRAIN)
     refine.refine_swipe_table(spark, lake.bronze, lake.silver)
@@ -250,7 +302,10 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_spend_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged card spend per day and risk tier, from raw messages in one plan with no storage."""
+    """Flagged card spend per day and risk tier, from raw messages in one plan with no storage.
+
+    It gives the figures that the stored layers would, per currency, for a quick look at a topic.
+    """
     messages = Extract(spark, data_dir).table("card_messages")
     return gold.flagged_spend(refine_swipes(decode_swipes(messages)))
 
@@ -263,24 +318,36 @@ def _stored(name: str, summary: DataFrame) -> DataFrame:
 
 
 def gold_upi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily transfer volume, failures and large transfers per sending bank and category."""
+    """Daily transfer volume, failures and large transfers per sending bank and category.
+
+    The day is the batch date. The total includes failed transfers.
+    """
     return _stored("gold_upi_daily", gold.upi_daily(Extract(spark, data_dir).transfers()))
 
 
 def gold_card_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily card volume, declines and flagged spend per card type, risk tier and currency."""
+    """Daily card volume, declines and flagged spend per card type, risk tier and currency.
+
+    The day is that of the swipe. A declined swipe is always flagged, whatever its tier.
+    """
     return _stored("gold_card_risk_daily", gold.card_risk_daily(Extract(spark, data_dir).swipes()))
 
 
 def gold_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both payment channels side by side per event day and currency."""
+    """Both payment channels side by side per event day and currency.
+
+    Failed transfers and declined swipes count as unsuccessful, and are part of the total.
+    """
     extract = Extract(spark, data_dir)
     summary = gold.channel_daily(extract.transfers("sender_vpa"), extract.swipes())
     return _stored("gold_channel_daily", summary)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily card risk table after new messages, and which of its days had to be redone."""
+    """The daily card risk table after new messages, and which of its days had to be redone.
+
+    A day is redone if it gained a swipe, however old the day is. The result equals a full rebuild.
+    """
     lake, extract, name = Rehearsal(spark), Extract(spark, data_dir), "gold_card_risk_daily"
     refine.load_swipes(extract.table("cc_swipes"), lake.silver)
     publish.rebuild_gold(spark, lake.silver, lake.gold, name)
@@ -325,7 +392,10 @@ def gold_database_export(
 
 
 def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of every table after one refresh of an empty lake."""
+    """The size of every table after one refresh of an empty lake.
+
+    The payments that the gold tables stand for add up to the rows of silver, or the run fails.
+    """
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     lake.land(extract.table("upi_files"))
     Refresh(lake, lake.landing, extract.topic(), retry_delay=_SHORT_WAIT).run()
@@ -335,7 +405,10 @@ def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_refresh_incremental(
     spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK
 ) -> DataFrame:
-    """The size of every table after two refreshes that each take only what is new."""
+    """The size of every table after two refreshes that each take only what is new.
+
+    Bronze then holds each file and each message once.
+    """
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     files = split_at(extract.table("upi_files"), "landed_at", stop_at)
     messages = split_at(extract.table("card_messages"), "timestamp", stop_at)

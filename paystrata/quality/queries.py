@@ -40,7 +40,10 @@ EXPECTATIONS = (
 def table_checks(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = EXPECTATIONS
 ) -> DataFrame:
-    """The number of rows that fail each rule."""
+    """The number of rows that fail each rule.
+
+    One row per rule, passed or not. Null fails only a rule that forbids it.
+    """
     extract = Extract(spark, data_dir)
     transfers = extract.transfers()
     tables = {
@@ -55,7 +58,11 @@ def table_checks(
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column of both bronze tables."""
+    """A profile of every column of both bronze tables.
+
+    Nulls and exact distinct values and, for text, blanks, padding and the greatest length: what to
+    know before writing a cleaning rule.
+    """
     transfers, swipes = (
         profile_columns(name, Extract(spark, data_dir).table(name))
         for name in ("upi_transactions", "cc_swipes")
@@ -64,22 +71,37 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upi_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape of every landed file, and the records loaded from it or skipped."""
+    """The shape of every landed file, and the records loaded from it or skipped.
+
+    The ingest reads only a file's first JSON document and says nothing of the rest. This finds the
+    senders whose records are lost that way.
+    """
     return files.audit_files(Extract(spark, data_dir).table("upi_files"))
 
 
 def upi_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field and JSON type in the transfer feed, and when it was first and last seen."""
+    """Every field and JSON type in the transfer feed, and when it was first and last seen.
+
+    Fields of nested objects are listed as ``parent.child``. The feed declares no schema, so this is
+    how a change in it is noticed.
+    """
     return files.discover_fields(Extract(spark, data_dir).table("upi_files"))
 
 
 def card_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field and JSON type in the card messages, including those that the ingest drops."""
+    """Every field and JSON type in the card messages, including those that the ingest drops.
+
+    One row per top-level field and type, with its messages and when it was first and last seen.
+    """
     return feeds.payload_fields(Extract(spark, data_dir).table("card_messages"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account of every bronze row, after the rejected ones have been quarantined."""
+    """An account of every bronze row, after the rejected ones have been quarantined.
+
+    Per channel and day, the rows without a key, with a bad amount, repeated and kept add up to
+    bronze.
+    """
     extract = Extract(spark, data_dir)
     transfers, swipes = extract.table("upi_transactions"), extract.table("cc_swipes")
     deliveries.quarantine(transfers, swipes, scratch_folder(spark, "quarantine"))
@@ -87,19 +109,28 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments that were delivered with different amounts or outcomes."""
+    """Payments that were delivered with different amounts or outcomes.
+
+    One row per such payment. Silver shows only the first version, which may be the wrong one.
+    """
     extract = Extract(spark, data_dir)
     return deliveries.conflicts(extract.table("upi_transactions"), extract.table("cc_swipes"))
 
 
 def upi_pending_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of the transfers that silver, where the first write wins, shows as pending."""
+    """What became of the transfers that silver, where the first write wins, shows as pending.
+
+    One row per such transfer, with the first final status delivered and the wait for it, or nulls.
+    """
     extract = Extract(spark, data_dir)
     return deliveries.pending_settlements(extract.table("upi_transactions"), extract.transfers())
 
 
 def txn_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers that share their short hash with another transfer."""
+    """Transfers that share their short hash with another transfer.
+
+    The hash has 31 bits, so any join on it mixes up these transfers.
+    """
     bronze = Extract(spark, data_dir).table("upi_transactions")
     return deliveries.hash_collisions(valid_transfers(bronze))
 
@@ -110,33 +141,52 @@ def _topic_history(extract: Extract) -> DataFrame:
 
 
 def card_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges of card messages that are neither in bronze nor waiting in the topic."""
+    """Ranges of card messages that are neither in bronze nor waiting in the topic.
+
+    One row per run of missing offsets in a partition. The ingest skips such runs without failing.
+    """
     return feeds.offset_gaps(_topic_history(Extract(spark, data_dir)))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late swipes arrive, and how many land in days that are already past."""
+    """How late swipes arrive, and how many land in days that are already past.
+
+    One row per arrival day and band of delay, over all bronze rows.
+    """
     return feeds.late_arrivals(Extract(spark, data_dir).table("cc_swipes"))
 
 
 def gold_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's count of payments filled up over the days after it."""
+    """How each day's count of payments filled up over the days after it.
+
+    One row per channel, event day and number of days after which some of its payments were
+    ingested.
+    """
     return feeds.day_completeness(Extract(spark, data_dir).payments())
 
 
 def card_ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the card ingest was behind each partition of the topic, every 15 minutes."""
+    """How far the card ingest was behind each partition of the topic, every 15 minutes.
+
+    Periods in which nothing arrived and nothing was ingested have no row.
+    """
     return feeds.ingest_backlog(Extract(spark, data_dir).table("cc_swipes"))
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each day's mix of codes and payment sizes differs from the week before."""
+    """How much each day's mix of codes and payment sizes differs from the week before.
+
+    One row per channel, field and day. A stability index above 0.25 is worth a look.
+    """
     extract = Extract(spark, data_dir)
     return drift.feed_drift(extract.transfers(), extract.swipes())
 
 
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches longer than a refresh interval in which a feed or the ingest stood still."""
+    """Stretches longer than a refresh interval in which a feed or the ingest stood still.
+
+    One row per pause in the card topic, the card ingest or the landing folder.
+    """
     extract = Extract(spark, data_dir)
     documents = extract.table("upi_files").where(is_document("file_name"))
     return feeds.silences(

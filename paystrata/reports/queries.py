@@ -16,80 +16,130 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
 
 
 def bank_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and failure rate between each pair of banks."""
+    """Volume and failure rate between each pair of banks.
+
+    One row per sending and receiving bank, with its share of all that the sender sent. A bank that
+    the lookup table lacks has no name.
+    """
     extract = Extract(spark, data_dir)
     return transfers.corridors(extract.transfers(), extract.table("banks"))
 
 
 def bank_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and running net flow of money into each bank."""
+    """Daily and running net flow of money into each bank.
+
+    Transfers that failed or stayed within one bank are left out, so each day's flows add up to
+    zero.
+    """
     return transfers.net_positions(Extract(spark, data_dir).transfers())
 
 
 def bank_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of hours in which most transfers from a bank failed."""
+    """Stretches of hours in which most transfers from a bank failed.
+
+    An hour is bad if at least three transfers and at least half of all failed. One row per unbroken
+    run of a bank's bad hours.
+    """
     return transfers.outage_episodes(Extract(spark, data_dir).transfers())
 
 
 def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily transfer spend per category, with its share, week's total and weekly change."""
+    """Daily transfer spend per category, with its share, week's total and weekly change.
+
+    Failed transfers are left out. Weeks go by the calendar, so a day without spend counts as zero.
+    """
     return transfers.category_trend(Extract(spark, data_dir).transfers())
 
 
 def payer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly cohorts of accounts and cards, and how many of each keep paying."""
+    """Weekly cohorts of accounts and cards, and how many of each keep paying.
+
+    A payer's cohort is the week, from Monday, of its first successful payment.
+    """
     return payers.retention(Extract(spark, data_dir).payments())
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five merchants with the most approved spend per day, sector and currency."""
+    """The five merchants with the most approved spend per day, sector and currency.
+
+    Each comes with its share of that market. A category that the lookup table lacks is ``UNKNOWN``.
+    """
     extract = Extract(spark, data_dir)
     return merchants.top_merchants(extract.swipes(), extract.table("merchant_categories"))
 
 
 def merchant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's reach, declines, high-risk swipes and disputes."""
+    """Each merchant's reach, declines, high-risk swipes and disputes.
+
+    One row per merchant, under its latest name. A swipe disputed twice counts once.
+    """
     extract = Extract(spark, data_dir)
     return merchants.scorecard(extract.swipes(), extract.table("card_disputes"))
 
 
 def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored merchant dimension, with a validity period per version."""
+    """The stored merchant dimension, with a validity period per version.
+
+    A new version starts whenever a swipe shows another name, category or city than the one before,
+    so that a report can use the values of its time.
+    """
     return _stored("merchant_history", merchants.history(Extract(spark, data_dir).swipes()))
 
 
 def dispute_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's dispute rate by days after the swipe, to compare weeks at the same age."""
+    """Each week's dispute rate by days after the swipe, to compare weeks at the same age.
+
+    One row per week and age at which some of its approved swipes were first disputed.
+    """
     extract = Extract(spark, data_dir)
     return disputes.maturity(extract.swipes(), extract.table("card_disputes"))
 
 
 def card_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approved card spend by currency, country and city, with subtotals."""
+    """Approved card spend by currency, country and city, with subtotals.
+
+    ``level`` tells a subtotal from an unknown place. Distinct cards are exact at every level.
+    """
     return cards.spend_rollup(Extract(spark, data_dir).swipes())
 
 
 def decline_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why swipes are declined, per card type and entry mode."""
+    """Why swipes are declined, per card type and entry mode.
+
+    One row per response code that came with a decline, with its share of those declines and swipes.
+    """
     return cards.decline_reasons(Extract(spark, data_dir).swipes())
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily percentiles of the card network's latency per country."""
+    """Exact daily percentiles of the card network's latency per country.
+
+    Each is a latency that was observed. Missing and negative ones are left out.
+    """
     return cards.latency_percentiles(Extract(spark, data_dir).swipes())
 
 
 def approx_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and seven-day distinct payers, estimated from stored daily sketches."""
+    """Daily and seven-day distinct payers, estimated from stored daily sketches.
+
+    The standard error is under one percent, and any span of days can be answered without reading a
+    payment again.
+    """
     daily = sketches.payer_sketches(Extract(spark, data_dir).payments())
     return sketches.active_payers(_stored("payer_sketches", daily))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail payment sizes per day, channel and currency."""
+    """Estimated median and tail payment sizes per day, channel and currency.
+
+    An estimate is off by at most a thousandth of the group's payments in rank.
+    """
     return sketches.amount_quantiles(Extract(spark, data_dir).payments())
 
 
 def approx_heavy_payees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payees that receive a large share of a day's transfers."""
+    """The payees that receive a large share of a day's transfers.
+
+    Any payee with 2 percent is listed, and none with under 1 percent.
+    """
     return sketches.heavy_payees(Extract(spark, data_dir).transfers("receiver_vpa"))

@@ -21,7 +21,10 @@ from paystrata.streaming.sessions import CardSessions
 
 
 def bronze_card_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after draining the topic: one row per message."""
+    """Bronze after draining the topic: one row per message.
+
+    Late, repeated and broken messages are all kept. What cannot be decoded is null.
+    """
     lake = Rehearsal(spark)
     ingest.ingest_swipes(spark, Extract(spark, data_dir).topic(), lake.bronze, DRAIN)
     return swipes_table(spark, lake.bronze).read()
@@ -30,7 +33,10 @@ def bronze_card_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_card_stream_restart(
     spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK
 ) -> DataFrame:
-    """Bronze after three runs on one checkpoint, of which the second finds nothing new."""
+    """Bronze after three runs on one checkpoint, of which the second finds nothing new.
+
+    Each message is stored once, and ``ingested_in_run`` tells by which run.
+    """
     lake = Rehearsal(spark)
     early, late = split_at(Extract(spark, data_dir).table("card_messages"), "timestamp", stop_at)
     for arrived in (early, None, late):
@@ -46,7 +52,10 @@ def bronze_card_stream_restart(
 def bronze_card_schema_widening(
     spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK
 ) -> DataFrame:
-    """Bronze after a restart that adds ``wallet_provider``, which older rows read as null."""
+    """Bronze after a restart that adds ``wallet_provider``, which older rows read as null.
+
+    No stored file is rewritten, and the checkpoint stays the same.
+    """
     lake = Rehearsal(spark)
     runs = split_at(Extract(spark, data_dir).table("card_messages"), "timestamp", stop_at)
     schemas = SWIPE_PAYLOAD, with_fields(SWIPE_PAYLOAD, wallet_provider=StringType())
@@ -58,7 +67,10 @@ def bronze_card_schema_widening(
 
 
 def card_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the ingest set aside, with their bytes and the reason."""
+    """The messages that the ingest set aside, with their bytes and the reason.
+
+    The reason is ``empty``, ``malformed`` or ``missing_key``. All other messages are in bronze.
+    """
     lake = Rehearsal(spark)
     topic = Extract(spark, data_dir).topic()
     ingest.ingest_swipes_with_dead_letters(spark, topic, lake.bronze, DRAIN)
@@ -66,7 +78,11 @@ def card_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_upi_new_files(spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK) -> DataFrame:
-    """Bronze after three runs over a growing folder, each loading only the files new to it."""
+    """Bronze after three runs over a growing folder, each loading only the files new to it.
+
+    Records that the files themselves repeat all stay. ``ingested_in_run`` tells which run took
+    each.
+    """
     lake = Rehearsal(spark)
     early, late = split_at(Extract(spark, data_dir).table("upi_files"), "landed_at", stop_at)
     for arrived in (early, None, late):
@@ -87,7 +103,11 @@ def bronze_upi_new_files(spark: SparkSession, data_dir: str, stop_at: str = MIDW
 
 
 def stream_gold_upi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily transfer summary, built up as the files land."""
+    """The daily transfer summary, built up as the files land.
+
+    A transfer counts once, as the first file with a valid record of it has it, however late that
+    is.
+    """
     lake = Rehearsal(spark)
     order = replay.landing_order("_source_file")
     for wave in replay.waves(Extract(spark, data_dir).table("upi_files"), "landed_at"):
@@ -97,7 +117,10 @@ def stream_gold_upi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver swipes, kept current straight from the messages."""
+    """The silver swipes, kept current straight from the messages.
+
+    One row per event id, as the batch job would give, but without waiting for a refresh.
+    """
     lake = Rehearsal(spark)
     for wave in replay.waves(Extract(spark, data_dir).table("card_messages"), "timestamp"):
         lake.publish(wave)
@@ -122,7 +145,11 @@ def stream_silver_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_risk_windows(
     spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK
 ) -> DataFrame:
-    """Hourly card risk figures per country, moving on every 15 minutes."""
+    """Hourly card risk figures per country, moving on every 15 minutes.
+
+    Only first deliveries dated within an hour of their arrival count, each in four windows. Windows
+    that are still open are included.
+    """
     lake = Rehearsal(spark)
     for arrived in split_at(Extract(spark, data_dir).table("card_messages"), "timestamp", stop_at):
         lake.publish(arrived)
@@ -140,17 +167,28 @@ def _monitored(kind: type[Monitor], spark: SparkSession, data_dir: str, stop_at:
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK) -> DataFrame:
-    """Each card's bursts of swipes, those still open at the end included."""
+    """Each card's bursts of swipes, those still open at the end included.
+
+    A pause of over 30 minutes between timely swipes ends a burst.
+    """
     return _monitored(CardSessions, spark, data_dir, stop_at)
 
 
 def stream_decline_streaks(spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK) -> DataFrame:
-    """One alert for each card that is declined three times in a row."""
+    """One alert for each card that is declined three times in a row.
+
+    Such a streak suggests that someone is trying out a stolen card. Swipes count in order of
+    arrival, and a card can alert again only after an approval.
+    """
     return _monitored(DeclineStreaks, spark, data_dir, stop_at)
 
 
 def stream_decline_recoveries(
     spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK
 ) -> DataFrame:
-    """Declines with the approvals that followed at the same merchant, or with none."""
+    """Declines with the approvals that followed at the same merchant, or with none.
+
+    One row per timely decline and approval at most ten minutes after it. A decline without any is a
+    lost sale.
+    """
     return _monitored(DeclineRecoveries, spark, data_dir, stop_at)

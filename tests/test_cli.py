@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
+from paystrata.catalog import QUERIES
 from paystrata.cli import build_parser, main
 from paystrata.cli.options import source_of, trigger_of
 from paystrata.sources.messages import KafkaTopic
@@ -46,6 +47,12 @@ def test_folders_have_no_default(monkeypatch):
         build_parser().parse_args(["refine-swipes", "--silver", "s"])
 
 
+def test_every_query_is_listed_with_its_description(capsys):
+    assert main(["list"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line for line in lines if line and not line.startswith(" ")] == sorted(QUERIES)
+
+
 def test_the_jobs_one_by_one_up_to_the_database(spark, lake, run, database, capsys):
     run("refine-transfers", status=1)
     assert "MissingTable" in capsys.readouterr().err
@@ -54,6 +61,8 @@ def test_the_jobs_one_by_one_up_to_the_database(spark, lake, run, database, caps
     run("ingest-swipes --messages {topic} --drain --dead-letters --more-fields 'wallet string'")
     run("refine-transfers --min-amount 5")
     run("refine-swipes --incremental")
+    run("update-current --since 2024-01-01")
+    run("quarantine --min-amount 5 --output {lake}")
     run("build-gold")
     run("check --lake {lake}")
     run("replay-dead-letters --lake {lake}")
@@ -63,6 +72,8 @@ def test_the_jobs_one_by_one_up_to_the_database(spark, lake, run, database, caps
     exported = database.read(spark, "gold_channel_daily")
     assert tuples(exported, "channel", "total_amount") == [("CARD", 14.5), ("UPI", 10.0)]
     assert tuples(lake.tables()["silver_cards"].read(), "wallet") == [(None,), ("w",)]
+    assert tuples(spark.read.parquet(f"{lake.silver}/upi_current"), "txn_id") == [("T1",), ("T2",)]
+    assert tuples(spark.read.parquet(f"{lake.root}/upi_quarantine"), "txn_id") == [("T2",)] * 2
 
 
 def test_a_refreshed_lake_can_be_maintained_and_queried(spark, lake, run, tmp_path, monkeypatch):
