@@ -44,6 +44,12 @@ def record_fields(bronze: StructType) -> StructType:
     return StructType([field for field in bronze if field.name not in LINEAGE_COLUMNS])
 
 
+def with_stored_fields(payload: StructType, bronze: StructType | None) -> StructType:
+    """A payload schema, plus the fields that earlier runs have added to the bronze swipes."""
+    taken = (*payload.names, *ARRIVAL_ORDER, *LINEAGE_COLUMNS, "event_date")
+    return StructType([*payload, *[field for field in bronze or () if field.name not in taken]])
+
+
 def flatten_envelope(messages: DataFrame, payload: Column, *kept: Column | str) -> DataFrame:
     """The fields of ``payload`` as columns, then the message's broker time and position."""
     # Through a generator the JSON is parsed once. Through a projection, Spark would copy the

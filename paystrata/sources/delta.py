@@ -1,11 +1,13 @@
 """Tables in the Delta Lake format, for sessions that have its jars and its SQL extension."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from paystrata.functions.columns import quoted
+from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.tables import Table, no_rows
 
 
@@ -64,5 +66,6 @@ class DeltaTable(Table):
         return int(commit["operationMetrics"].get("numOutputRows", 0))
 
     def _last_commit(self) -> dict:
-        history = self.spark.sql(f"DESCRIBE HISTORY delta.{quoted(self.path)} LIMIT 1")
+        absolute = unquote(StoragePath(self.spark, self.path).uri())
+        history = self.spark.sql(f"DESCRIBE HISTORY delta.{quoted(absolute)} LIMIT 1")
         return history.first().asDict()

@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from paystrata.functions.risk import FRAUD_THRESHOLD
-from paystrata.layers.bronze import ARRIVAL_ORDER, INGESTED_AT, bronze_transfers, decode_swipes
+from paystrata.layers.bronze import (
+    ARRIVAL_ORDER,
+    INGESTED_AT,
+    bronze_transfers,
+    decode_swipes,
+    with_stored_fields,
+)
 from paystrata.layers.dead_letters import split_dead_letters, triage
 from paystrata.layers.silver import refine_swipes
 from paystrata.operators.merge import append_remainder, insert_new_rows
@@ -32,9 +38,12 @@ def ingest_swipes(
     trigger: Trigger = ON_TIMER,
     schema: StructType = SWIPE_PAYLOAD,
 ) -> StreamingQuery:
-    """Append every card message to bronze. A restart with a wider ``schema`` widens the table."""
-    rows = decode_swipes(source.stream(spark), schema)
+    """Append every card message to bronze.
+
+    A restart with a wider ``schema`` widens the table, and all later runs keep filling it.
+    """
     table = swipes_table(spark, bronze)
+    rows = decode_swipes(source.stream(spark), with_stored_fields(schema, table.schema()))
     table.widen(rows.schema)
 
     def write(batch: Batch) -> None:
@@ -54,8 +63,8 @@ def ingest_swipes_with_dead_letters(
 
     The two share a checkpoint, so a lake can change from one to the other between runs.
     """
-    rows = triage(source.stream(spark), schema)
     tables = swipes_table(spark, bronze), dead_letter_table(spark, bronze)
+    rows = triage(source.stream(spark), with_stored_fields(schema, tables[0].schema()))
     for table, part in zip(tables, split_dead_letters(rows)):
         table.widen(part.schema)
 

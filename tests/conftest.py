@@ -15,7 +15,19 @@ from tests.feeds import AwkwardFeeds, write_extract
 from tests.support import AS_IF_HUGE
 
 # The tests run thousands of tiny jobs, which never repay a large heap or the optimizing compiler.
+# Hadoop also starts a process for every local file, so checksum files are left out.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
+_FOR_TINY_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
@@ -28,12 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"{_JVM_OPTIONS} -Dderby.system.home={home}")
-        .config("spark.buffer.pageSize", "1m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=_FOR_TINY_JOBS)
         .config("spark.stage.maxConsecutiveAttempts", "100")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))

@@ -7,7 +7,9 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StringType
 
+from paystrata.schemas import SWIPE_PAYLOAD, with_fields
 from paystrata.sources.lake import dead_letter_table, swipes_table, transfers_table
 from paystrata.sources.messages import MessageFolder
 from paystrata.sources.parquet import ParquetTable
@@ -132,6 +134,15 @@ def test_monitors_remember_across_restarts(spark, lake, play, undisturbed, kind,
     assert monitor.table.read().count() == settled
 
 
+def test_a_field_that_was_added_once_keeps_being_filled(spark, lake, topic):
+    wider = with_fields(SWIPE_PAYLOAD, wallet=StringType())
+    for offset, schema in enumerate([SWIPE_PAYLOAD, wider, SWIPE_PAYLOAD]):
+        send(topic, [swiped(offset, "E", 0, wallet="w")])
+        ingest.ingest_swipes(spark, MessageFolder(str(topic)), lake.bronze, DRAIN, schema)
+    bronze = swipes_table(spark, lake.bronze).read()
+    assert tuples(bronze, "offset", "wallet") == [(0, None), (1, "w"), (2, "w")]
+
+
 def test_a_file_is_loaded_once_with_its_repeated_records(spark, lake, landing, crash_and_restart):
     land(landing, "a.json", [record("T1"), record("T1")])
     crash_and_restart(

@@ -1,9 +1,10 @@
 """Lake tables guard their schema and survive a stop in the middle of a change."""
 
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter, Row
 from pyspark.sql import functions as F
 
 from paystrata.operators.merge import add_counts, append_remainder, insert_new_rows, upsert
@@ -160,6 +161,36 @@ def test_the_session_chooses_the_table_format(spark, tmp_path):
         open_table(spark, str(tmp_path))
 
 
+def test_a_delta_table_asks_its_connector_for_one_transaction_per_change(spark, tmp_path, rows):
+    """The connector is not installed, so a stand-in notes what it is asked to do."""
+    table, asked = DeltaTable(spark, str(tmp_path), "day"), []
+
+    def save(_, path, table_format, mode, layout, **options):
+        Path(path, "_delta_log").mkdir(exist_ok=True)
+        assert (table_format, layout) == ("delta", ["day"])
+        asked.append((mode, options))
+
+    def history(_):
+        commit = Row(version=len(asked), operationMetrics={"numOutputRows": "1"})
+        return Mock(first=lambda: commit)
+
+    with (
+        patch.object(DataFrameWriter, "save", save),
+        patch.object(DataFrameReader, "load", return_value=rows(A)),
+        patch.object(spark, "sql", history),
+    ):
+        assert table.append(rows(A)) == 1
+        table.replace_partitions(table.read(), ["2024-03-01"])
+        table.replace_partitions(rows(), [])
+        table.overwrite(rows(B))
+    assert asked == [
+        ("append", {"mergeSchema": "true"}),
+        ("append", {}),
+        ("overwrite", {"replaceWhere": "`day` = '2024-03-01'"}),
+        ("overwrite", {"overwriteSchema": "true", "partitionOverwriteMode": "static"}),
+    ]
+
+
 def test_a_partition_filter_survives_odd_values(rows):
     odd = ("D", "it's \\", 1)
     assert tuples(rows(A, B, C, odd).where(partition_filter("day", [None, odd[1]]))) == [C, odd]
