@@ -3,16 +3,18 @@
 import os
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from paystrata.catalog import QUERIES
 from paystrata.session import overriding
 from paystrata.sources.database import Database
 from paystrata.sources.lake import Lake
 from tests.feeds import AwkwardFeeds, write_extract
-from tests.support import AS_IF_HUGE
+from tests.support import AS_IF_HUGE, records
 
 # The tests run thousands of tiny jobs, which never repay a large heap or the optimizing compiler.
 # Hadoop also starts a process for every local file, so checksum files are left out.
@@ -64,6 +66,33 @@ def extracts(tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
     }
 
 
+@pytest.fixture(scope="module")
+def started_queries(
+    spark: SparkSession, extracts: dict[str, Path], request: pytest.FixtureRequest
+) -> Iterator[dict[tuple, Future]]:
+    """The queries of a module's selected tests, run side by side, as each leaves cores idle."""
+
+    def compute(query: str, data: str, scale: str) -> list[dict]:
+        session = spark.newSession()
+        with overriding(session, AS_IF_HUGE if scale == "as_if_huge" else {}):
+            return records(QUERIES[query](session, str(extracts[data])))
+
+    cases = [
+        tuple(test.callspec.params[name] for name in ("query", "data", "scale"))
+        for test in request.session.items
+        if test.parent is request.node and "result" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries: dict[tuple, Future], query: str, data: str, scale: str) -> list[dict]:
+    """The rows of the query that a test names with ``support.running``."""
+    return started_queries[query, data, scale].result()
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -9,6 +10,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from paystrata.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
@@ -25,6 +27,13 @@ class Crash(Exception):
     """Stands for a process that is killed."""
 
 
+def running(queries: str | Sequence[str], *extracts: str, scale: str = "small"):
+    """Repeat a test for each query and extract, and hand it the query's rows as ``result``."""
+    names = [queries] if isinstance(queries, str) else queries
+    cases = [(query, data, scale) for data in extracts for query in names]
+    return pytest.mark.parametrize("query, data, scale", cases)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -36,9 +45,11 @@ def records(rows: DataFrame) -> list[dict]:
     return [{k: _plain(v) for k, v in row.items()} for row in rows.toArrow().to_pylist()]
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame | list[dict], *columns: str) -> list[tuple]:
     """The given columns, or all, sorted with nulls first."""
-    found = [tuple(row.values()) for row in records(rows.select(*columns or ["*"]))]
+    if isinstance(rows, DataFrame):
+        return tuples(records(rows.select(*columns or ["*"])))
+    found = [tuple(row[name] for name in columns or row) for row in rows]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 

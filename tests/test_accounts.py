@@ -3,14 +3,15 @@
 import pytest
 
 from paystrata.fraud.accounts import device_rings
-from paystrata.fraud.queries import account_device_rings, account_flow_rank
 from paystrata.fraud.round_trips import round_trips
 from paystrata.fraud.trails import trace_large_transfers
 from paystrata.layers.silver import refine_transfers
 from paystrata.specs import spec
 from tests.brute_force import components_of, page_rank_of
 from tests.feeds import frame, minutes, transfer
-from tests.support import run_sql, tuples
+from tests.support import run_sql, running, tuples
+
+pytestmark = pytest.mark.slow
 
 DAY = 24 * 60
 
@@ -24,8 +25,8 @@ def moves(spark, *legs):
     return refine_transfers(frame(spark, "upi_transactions", rows))
 
 
-@pytest.mark.parametrize("data", ["realistic", "awkward", "empty"])
-def test_rings_are_the_components_of_accounts_and_devices(spark, extracts, data):
+@running("account_device_rings", "realistic", "awkward", "empty")
+def test_rings_are_the_components_of_accounts_and_devices(result, extracts, data):
     links = [
         [node for node in row.items() if node[1] is not None]
         for row in run_sql(spec("account_devices"), extracts[data])
@@ -35,7 +36,7 @@ def test_rings_are_the_components_of_accounts_and_devices(spark, extracts, data)
         accounts = [name for kind, name in ring if kind == "sender_vpa"]
         size = len(accounts)
         expected += [(account, min(accounts), size, len(ring) - size) for account in accounts]
-    assert tuples(account_device_rings(spark, str(extracts[data]))) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
 def test_neither_a_missing_device_nor_an_equal_name_links_accounts(spark):
@@ -45,21 +46,22 @@ def test_neither_a_missing_device_nor_an_equal_name_links_accounts(spark):
     assert tuples(rings) == [("a", "a", 1, 0), ("b", "b", 1, 0), ("c", "c", 2, 2), ("d", "c", 2, 2)]
 
 
-@pytest.mark.parametrize("data", ["realistic", "awkward"])
-def test_flow_rank_is_near_the_fixed_point(spark, extracts, data):
+@running("account_flow_rank", "realistic", "awkward")
+def test_flow_rank_is_near_the_fixed_point(result, extracts, data):
     weights = {
         (row["sender_vpa"], row["receiver_vpa"]): row["sent"]
         for row in run_sql(spec("account_flows"), extracts[data])
     }
-    found = tuples(account_flow_rank(spark, str(extracts[data])))
+    found = tuples(result)
     ranks = {account: rank for account, rank, _ in found}
     assert ranks == pytest.approx(page_rank_of(weights), rel=1e-3)
     payees = [payee for _, payee in weights]
     assert all(payers == payees.count(account) for account, _, payers in found)
 
 
-def test_no_transfers_give_no_ranks(spark, extracts):
-    assert account_flow_rank(spark, str(extracts["empty"])).isEmpty()
+@running("account_flow_rank", "empty")
+def test_no_transfers_give_no_ranks(result):
+    assert result == []
 
 
 def test_a_trail_goes_strictly_forward_by_at_most_a_day_per_hop(spark):

@@ -13,6 +13,8 @@ from paystrata.streaming.runner import Trigger
 from tests.feeds import land, message, payload, record, send
 from tests.support import tuples
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def run(spark, lake, landing, topic, monkeypatch):

@@ -10,6 +10,8 @@ from paystrata.session import overriding
 from paystrata.specs import spec
 from tests.support import AS_IF_HUGE, assert_same_rows, records, run_sql
 
+pytestmark = pytest.mark.slow
+
 
 @contextmanager
 def losing_shuffle_output(spark, every_seconds=0.7):

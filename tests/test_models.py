@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from paystrata.extracts import Extract
 from paystrata.functions.times import is_before
 from paystrata.layers.silver import refine_swipes
-from paystrata.models import queries
 from paystrata.models.anomalies import anomaly_scores
 from paystrata.models.card_fraud import fraud_probabilities
 from paystrata.models.forecast import forecast_volume
 from paystrata.models.queries import HOLD_OUT_FROM
 from paystrata.models.transfer_failure import failure_probabilities
+from paystrata.session import overriding
 from paystrata.specs import spec
 from tests.brute_force import isotonic_fit, log_loss, roc_area
 from tests.feeds import frame, minutes, swipe
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.support import AS_IF_HUGE, assert_same_rows, records, run_sql, running, tuples
+
+pytestmark = pytest.mark.slow
 
 
 @pytest.fixture
@@ -52,19 +54,14 @@ def test_the_fraud_model_uses_no_later_swipe_or_dispute(awkward, tmp_path):
     assert early and early == pytest.approx({key: full[key] for key in early})
 
 
-def test_the_failure_model_beats_the_past_failure_rate(spark, extracts):
-    scored = queries.upi_failure_model(spark, str(extracts["large"]))
-    assert_same_rows(records(scored), run_sql(spec("held_out_transfers"), extracts["large"]))
-    _, failed, learned, baseline = zip(*tuples(scored))
+@running("upi_failure_model", "large", "realistic")
+def test_the_failure_model_beats_the_past_failure_rate(result, extracts, data):
+    assert_same_rows(result, run_sql(spec("held_out_transfers"), extracts[data]))
+    _, failed, learned, baseline = zip(*tuples(result))
     assert roc_area(failed, learned) >= 0.58
     assert log_loss(failed, learned) <= 0.97 * log_loss(failed, baseline)
 
 
-def test_the_failure_model_learns_from_few_transfers_too(spark, extracts):
-    scored = queries.upi_failure_model(spark, str(extracts["realistic"]))
-    assert roc_area(*zip(*tuples(scored, "is_failed", "failure_probability"))) >= 0.58
-
-
 def test_the_failure_model_never_sees_a_held_out_status(awkward, tmp_path):
     def scores(transfers, name):
         scored = failure_probabilities(transfers, HOLD_OUT_FROM, str(tmp_path / name))
@@ -77,19 +74,17 @@ def test_the_failure_model_never_sees_a_held_out_status(awkward, tmp_path):
     assert true == pytest.approx(scores(misreported, "flipped"))
 
 
-@pytest.mark.parametrize("data", ["realistic", "awkward"])
-def test_calibration_is_the_isotonic_fit(spark, extracts, data):
-    found = queries.fraud_score_calibration(spark, str(extracts[data]))
-    assert_same_rows(records(found), run_sql(spec("fraud_per_score"), extracts[data]))
-    _, swipes, frauds, fitted = zip(*tuples(found))
+@running("fraud_score_calibration", "realistic", "awkward")
+def test_calibration_is_the_isotonic_fit(result, extracts, data):
+    assert_same_rows(result, run_sql(spec("fraud_per_score"), extracts[data]))
+    _, swipes, frauds, fitted = zip(*tuples(result))
     assert fitted == pytest.approx(isotonic_fit(frauds, swipes))
 
 
-@pytest.mark.parametrize("data", ["large", "realistic", "awkward"])
-def test_segments_are_tight_clusters_of_each_cards_usage(spark, extracts, data):
-    found = queries.card_segments(spark, str(extracts[data]))
-    assert_same_rows(records(found), run_sql(spec("card_usage"), extracts[data]))
-    cards = numpy.array([(math.log(count), *rest) for _, count, *rest in tuples(found)])
+@running("card_segments", "large", "realistic", "awkward")
+def test_segments_are_tight_clusters_of_each_cards_usage(result, extracts, data):
+    assert_same_rows(result, run_sql(spec("card_usage"), extracts[data]))
+    cards = numpy.array([(math.log(count), *rest) for _, count, *rest in tuples(result)])
     points, segments = cards[:, :4] / cards[:, :4].std(axis=0), cards[:, 4].astype(int)
     assert set(segments) == {0, 1, 2, 3}
     means = numpy.array([points[segments == segment].mean(axis=0) for segment in range(4)])
@@ -98,11 +93,10 @@ def test_segments_are_tight_clusters_of_each_cards_usage(spark, extracts, data):
     assert ((points - means[segments]) ** 2).sum() <= 0.7 * points.var(axis=0).sum() * len(points)
 
 
-@pytest.mark.parametrize("data", ["large", "realistic"])
-def test_the_forecast_beats_repeating_last_week(spark, extracts, data):
-    found = queries.bank_volume_forecast(spark, str(extracts[data]))
-    assert_same_rows(records(found), run_sql(spec("held_out_hours"), extracts[data]))
-    actual, last_week, forecast = numpy.array([row[2:] for row in tuples(found)]).T
+@running("bank_volume_forecast", "large", "realistic")
+def test_the_forecast_beats_repeating_last_week(result, extracts, data):
+    assert_same_rows(result, run_sql(spec("held_out_hours"), extracts[data]))
+    actual, last_week, forecast = numpy.array([row[2:] for row in tuples(result)]).T
     assert ((forecast - actual) ** 2).mean() <= 0.9 * ((last_week - actual) ** 2).mean()
 
 
@@ -116,10 +110,10 @@ def test_the_forecast_uses_nothing_from_the_cut_off_on(awkward):
     assert full == forecast(awkward.transfers().where(is_before("event_timestamp", HOLD_OUT_FROM)))
 
 
-def test_reported_fraud_tends_to_be_anomalous(spark, extracts):
-    expected = run_sql(spec("swipe_labels"), extracts["large"])
-    found = queries.card_anomaly_scores(spark, str(extracts["large"]))
-    ids, scores = zip(*tuples(found, "event_id", "anomaly_score"))
+@running("card_anomaly_scores", "large")
+def test_reported_fraud_tends_to_be_anomalous(result, extracts, data):
+    expected = run_sql(spec("swipe_labels"), extracts[data])
+    ids, scores = zip(*tuples(result, "event_id", "anomaly_score"))
     assert list(ids) == [row["event_id"] for row in expected]
     assert roc_area([row["is_fraud"] for row in expected], scores) >= 0.7
 
@@ -139,16 +133,22 @@ def test_an_anomaly_is_a_break_with_the_cards_own_past(spark):
     assert ranked[:4] == [(0, name, None) for name in ("ancient", "cardless", "day 0", "undated")]
 
 
-@pytest.mark.parametrize(
-    "query",
+def test_a_hot_card_has_the_same_history_as_any_other(spark, awkward):
+    plain = records(anomaly_scores(awkward.swipes()))
+    with overriding(spark, AS_IF_HUGE):
+        assert_same_rows(records(anomaly_scores(awkward.swipes())), plain)
+
+
+@running(
     [
-        queries.card_fraud_model,
-        queries.upi_failure_model,
-        queries.fraud_score_calibration,
-        queries.card_segments,
-        queries.bank_volume_forecast,
-        queries.card_anomaly_scores,
+        "card_fraud_model",
+        "upi_failure_model",
+        "fraud_score_calibration",
+        "card_segments",
+        "bank_volume_forecast",
+        "card_anomaly_scores",
     ],
+    "empty",
 )
-def test_empty_tables_give_an_empty_result(spark, extracts, query):
-    assert records(query(spark, str(extracts["empty"]))) == []
+def test_empty_tables_give_an_empty_result(result):
+    assert result == []

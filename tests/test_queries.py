@@ -1,14 +1,12 @@
 """Every query that has a plain SQL statement returns the rows of that statement."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from paystrata.catalog import QUERIES
-from paystrata.session import overriding
 from paystrata.specs import has_spec, spec
-from tests.support import AS_IF_HUGE, assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, run_sql, running
+
+pytestmark = pytest.mark.slow
 
 STATED = [name for name in QUERIES if has_spec(name)]
 
@@ -33,29 +31,12 @@ SIZE_AWARE = (
     "upi_split_transfers",
 )
 
-CASES = [
-    *[(name, data, "small") for data in ("realistic", "awkward", "empty") for name in STATED],
-    *[(name, "awkward", "as_if_huge") for name in SIZE_AWARE],
-]
-
-
-@pytest.fixture(scope="module")
-def results(spark, extracts, request) -> Iterator[dict[tuple, Future]]:
-    """The selected cases, computed side by side, since each leaves most cores idle."""
-
-    def compute(name: str, data: str, scale: str) -> list[dict]:
-        session = spark.newSession()
-        with overriding(session, AS_IF_HUGE if scale == "as_if_huge" else {}):
-            return records(QUERIES[name](session, str(extracts[data])))
 
-    tests = [test for test in request.session.items if test.parent is request.node]
-    cases = [test.callspec.params["case"] for test in tests]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compute, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+@running(STATED, "realistic", "awkward", "empty")
+def test_a_query_returns_the_rows_of_its_statement(result, extracts, query, data):
+    assert_same_rows(result, run_sql(spec(query), extracts[data]))
 
 
-@pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query_returns_the_rows_of_its_statement(case, results, extracts):
-    name, data, _ = case
-    assert_same_rows(results[case].result(), run_sql(spec(name), extracts[data]))
+@running(SIZE_AWARE, "awkward", scale="as_if_huge")
+def test_so_does_its_plan_for_huge_tables(result, extracts, query, data):
+    assert_same_rows(result, run_sql(spec(query), extracts[data]))

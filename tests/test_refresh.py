@@ -15,6 +15,8 @@ from paystrata.sources.messages import MessageFolder
 from tests.feeds import land, message, payload, record, send
 from tests.support import Crash, tuples
 
+pytestmark = pytest.mark.slow
+
 STAGES = [stage for stages in STEPS.values() for stage in stages]
 
 

@@ -4,18 +4,18 @@ from datetime import timedelta
 
 import pytest
 
-from paystrata.reports import queries
 from paystrata.specs import spec
 from tests.brute_force import grouped
-from tests.support import run_sql, tuples
+from tests.support import run_sql, running, tuples
 
-pytestmark = pytest.mark.parametrize("data", ["large", "awkward", "empty"])
+EXTRACTS = "large", "awkward", "empty"
 
 
-def test_active_payers(spark, extracts, data):
+@running("approx_active_payers", *EXTRACTS)
+def test_active_payers(result, extracts, data):
     payments = run_sql(spec("daily_payers"), extracts[data])
     days = grouped(payments, ["channel", "event_date"], "payer")
-    found = tuples(queries.approx_active_payers(spark, str(extracts[data])))
+    found = tuples(result)
     assert [row[:2] for row in found] == sorted(days)
     for channel, day, count, *estimates in found:
         assert count == days[channel, day].total()
@@ -24,10 +24,11 @@ def test_active_payers(spark, extracts, data):
             assert estimate == pytest.approx(len(set().union(*spanned)), rel=0.05, abs=2)
 
 
-def test_amount_quantiles(spark, extracts, data):
+@running("approx_amount_quantiles", *EXTRACTS)
+def test_amount_quantiles(result, extracts, data):
     payments = run_sql(spec("daily_amounts"), extracts[data])
     groups = grouped(payments, ["event_date", "channel", "currency"], "money")
-    found = tuples(queries.approx_amount_quantiles(spark, str(extracts[data])))
+    found = tuples(result)
     assert len(found) == len(groups)
     for row in found:
         amounts, count, estimates = groups[row[:3]], row[3], row[4:]
@@ -39,9 +40,10 @@ def test_amount_quantiles(spark, extracts, data):
             assert below - slack <= share * count <= below + amounts[estimate] + slack
 
 
-def test_heavy_payees(spark, extracts, data):
+@running("approx_heavy_payees", *EXTRACTS)
+def test_heavy_payees(result, extracts, data):
     days = grouped(run_sql(spec("daily_payees"), extracts[data]), ["batch_date"], "receiver_vpa")
-    found = tuples(queries.approx_heavy_payees(spark, str(extracts[data])))
+    found = tuples(result)
     for day, payee, estimate, count in found:
         payees = days[(day,)]
         assert count == payees.total() and payees[payee] >= 0.01 * count

@@ -22,6 +22,8 @@ from paystrata.streaming.sessions import CardSessions
 from tests.feeds import APRIL, land, message, minutes, payload, record, send, write_extract
 from tests.support import Crash, assert_same_rows, records, run_sql, tuples
 
+pytestmark = pytest.mark.slow
+
 
 def swiped(offset, event_id, arrived, happened=None, **fields):
     """A message, with its two times in minutes."""
