@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is a randomised contraction, after Bögeholz, Brand and Todor (2020). Each node points to
     its neighbour with the least hash. Of that neighbour and the one it points to in turn, the
     lesser is the node's label, and equally labelled nodes merge. A star vanishes in one step, and
-    a chain shrinks by more than half, so it needs only O(log n) of them.
+    a chain shrinks by more than half, so even a long one needs only O(log n) steps.
     """
     merges: list[tuple[DataFrame, HotKeys]] = []
     for step in count():
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         neighbours = edges.toDF("node", "other").union(edges.select("b", "a"))
         hot = find_hot_keys(neighbours, ["node"], size)
         labels = materialize(_labels(neighbours, step, hot))
-        merges.append((labels, hot))
+        merges.append((labels, find_hot_keys(labels, ["label"], size)))
         for end in ("a", "b"):
             edges = salted_join(edges, labels.toDF(end, f"new_{end}"), [end], hot=hot)
         edges = edges.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))

@@ -1,7 +1,9 @@
 """Finding the keys that are too big for one task, and joining without a straggler."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 _HASH_BYTES = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_PIECES_PER_TASK = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,15 +34,28 @@ def _may_broadcast(spark: SparkSession, size: int) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of oversized keys. They only choose a plan, so a wrong guess changes no result."""
+    """The hashes of oversized keys, each with its share of the rows.
 
-    hashes: tuple[int, ...] = ()
+    They only choose a plan, so a wrong guess changes no result.
+    """
+
+    shares: Mapping[int, float] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     def match(self, keys: Sequence[str]) -> Column:
-        return F.xxhash64(*keys).isin(*self.hashes)
+        return F.xxhash64(*keys).isin(*self.shares)
+
+    def pieces(self, keys: Sequence[str], tasks: int) -> Column:
+        """Into how many pieces to cut a row's key, so that each is a small part of a task."""
+        by_pieces = defaultdict(list)
+        for key, share in self.shares.items():
+            needed = max(share * tasks * _PIECES_PER_TASK, 1)
+            by_pieces[2 ** math.ceil(math.log2(needed))].append(key)
+        hashed = F.xxhash64(*keys)
+        choices = [F.when(hashed.isin(hashes), count) for count, hashes in by_pieces.items()]
+        return F.coalesce(*choices, F.lit(1))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> HotKeys:
@@ -60,7 +76,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None
     counts = sample.rollup("key").count().where(F.col("count") >= floor * fraction)
     sizes = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
     sampled = sizes.pop(None, 0)
-    return HotKeys(tuple(key for key, size in sizes.items() if size * most >= sampled))
+    return HotKeys({key: size / sampled for key, size in sizes.items() if size * most >= sampled})
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -78,14 +94,14 @@ def salted_join(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over all tasks.
+    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
 
-    Only the ``lookup`` rows of hot keys are copied.
+    Only the ``lookup`` rows of hot keys are copied, and no more often than the key's size needs.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(hot.match(keys), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = hot.pieces(keys, shuffle_partitions(rows.sparkSession))
     spread = rows.withColumn("_salt", F.pmod(scatter(rows), salts).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from paystrata.operators import ordered
 from paystrata.operators.graphs import connected_components, page_rank
 from paystrata.operators.quantiles import Histogram
 from paystrata.operators.ranking import top_with_totals
-from paystrata.operators.skew import find_hot_keys, join_lookup, narrow_to, salted_join
+from paystrata.operators.skew import HotKeys, find_hot_keys, join_lookup, narrow_to, salted_join
 from paystrata.session import overriding
 from tests.brute_force import components_of, page_rank_of
 from tests.support import AS_IF_HUGE, plan_of, tuples
@@ -82,6 +82,13 @@ def test_only_oversized_keys_are_hot(skewed):
     assert not find_hot_keys(skewed, ["id"])
 
 
+def test_a_key_is_cut_into_no_more_pieces_than_its_size_needs(spark):
+    numbers = spark.range(3)
+    huge, big, _ = [hashed for _, hashed in tuples(numbers, "id", F.xxhash64("id"))]
+    pieces = HotKeys({huge: 1 / 3, big: 1 / 20_000}).pieces(["id"], tasks=10_000)
+    assert tuples(numbers, "id", pieces) == [(0, 32_768), (1, 4), (2, 1)]
+
+
 def test_a_hot_key_is_scanned_by_many_tasks_even_at_one_position(skewed):
     at_once = skewed.withColumn("at", F.lit(0))
     order = ordered.Order(["key"], "at", ["id"])
