@@ -9,17 +9,21 @@ Every measure starts at one end of the key's rows, so both plans cost one sort a
 per row. A sliding sum is the difference of two measures.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paystrata.functions.columns import ColumnOrName, column
-from paystrata.operators.skew import find_hot_keys, scatter, shuffle_partitions
+from paystrata.operators.skew import find_hot_keys, hot_key_rows, scatter, shuffle_partitions
 from paystrata.sources.scratch import materialize, materialize_counted
 
+_SLICES_PER_TASK = 4
+
 # ``F.sum``, ``F.min`` or ``F.max``. An empty sum is 0; an empty minimum or maximum is null.
 Combine = Callable[[Column], Column]
 
@@ -104,7 +108,10 @@ def split_by_heat(
     if not hot:
         return compute(rows.repartition(*keys), window_scan)
     ordinary = compute(rows.where(~hot.match(keys)).repartition(*keys), window_scan)
-    return ordinary.unionByName(compute(rows.where(hot.match(keys)), sliced_scan))
+    spark, hot_rows = rows.sparkSession, count * sum(hot.shares.values())
+    tasks = min(math.ceil(hot_rows / hot_key_rows(spark)), shuffle_partitions(spark))
+    in_slices = partial(sliced_scan, tasks * _SLICES_PER_TASK)
+    return ordinary.unionByName(compute(rows.where(hot.match(keys)), in_slices))
 
 
 def window_scan(rows: DataFrame, order: Order, /, **measures: Measure) -> DataFrame:
@@ -127,13 +134,12 @@ def window_scan(rows: DataFrame, order: Order, /, **measures: Measure) -> DataFr
     return rows.withColumns({name: evaluate(measure) for name, measure in measures.items()})
 
 
-def sliced_scan(rows: DataFrame, order: Order, /, **measures: Measure) -> DataFrame:
+def sliced_scan(slices: int, rows: DataFrame, order: Order, /, **measures: Measure) -> DataFrame:
     """The scan for keys that do not fit in a task, even if all their rows share one position.
 
     Range partitioning cuts the sorted marks into slices of equal size. Each slice then gets more
     marks, at its edges, that carry the totals of the slices before and after it.
     """
-    slices = 4 * shuffle_partitions(rows.sparkSession)
     marks = _marks(rows, order, measures).repartitionByRange(slices, *order.keys, "_sort")
     # Range bounds come from a sample, so the slices are stored before they are read again.
     marks = materialize(marks.withColumn("_slice", F.spark_partition_id()))

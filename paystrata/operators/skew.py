@@ -28,6 +28,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _may_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
@@ -65,7 +69,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], count: int | None = None
     ``count`` of the rows spares a small input the search, and keeps the sample of a huge one small.
     """
     spark = rows.sparkSession
-    floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    floor = hot_key_rows(spark)
     if count is not None and count < floor:
         return HotKeys()
     most = 2 * shuffle_partitions(spark)

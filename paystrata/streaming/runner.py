@@ -77,10 +77,15 @@ def run_batches(
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    return {
+    context = spark.sparkContext
+    settings = {
         # Some streams remember every key, which would outgrow the heap of the default store.
         "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # By default, each file of a batch is looked up by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
     }
+    if context.master.startswith("local"):
+        # State is never coalesced, so by default one machine would commit 200 stores per batch.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return settings

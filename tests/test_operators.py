@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 
 import numpy
 import pytest
@@ -42,7 +43,9 @@ def scanned_by_hand(rows):
         )
 
 
-@pytest.mark.parametrize("scan", [ordered.window_scan, ordered.sliced_scan])
+@pytest.mark.parametrize(
+    "scan", [ordered.window_scan, partial(ordered.sliced_scan, 32)], ids=["window", "sliced"]
+)
 @settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(events=EVENTS)
 def test_scans_agree_with_brute_force(spark, scan, events):

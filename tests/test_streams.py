@@ -165,6 +165,13 @@ def test_the_live_summary_counts_each_transfer_once(spark, lake, landing, crash_
     assert tuples(summary, "txn_count", "total_amount", "failure_rate") == [(2, 11.1, 0.5)]
 
 
+def test_a_stream_leaves_the_settings_of_the_session_as_they_were(spark, lake, topic):
+    before = spark.conf.getAll
+    send(topic, EARLY)
+    ingest.ingest_swipes(spark, MessageFolder(str(topic)), lake.bronze, DRAIN)
+    assert spark.conf.getAll == before
+
+
 def test_on_a_timer_the_ingest_keeps_running(spark, lake, topic):
     send(topic, EARLY)
     source, timer = MessageFolder(str(topic)), Trigger("200 milliseconds")
