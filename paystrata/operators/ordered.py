@@ -22,7 +22,9 @@ from paystrata.functions.columns import ColumnOrName, column
 from paystrata.operators.skew import find_hot_keys, hot_key_rows, scatter, shuffle_partitions
 from paystrata.sources.scratch import materialize, materialize_counted
 
+# Slices reach tasks by their hash, which is even only if there are plenty of them.
 _SLICES_PER_TASK = 4
+_MIN_SLICES = 32
 
 # ``F.sum``, ``F.min`` or ``F.max``. An empty sum is 0; an empty minimum or maximum is null.
 Combine = Callable[[Column], Column]
@@ -110,7 +112,7 @@ def split_by_heat(
     ordinary = compute(rows.where(~hot.match(keys)).repartition(*keys), window_scan)
     spark, hot_rows = rows.sparkSession, count * sum(hot.shares.values())
     tasks = min(math.ceil(hot_rows / hot_key_rows(spark)), shuffle_partitions(spark))
-    in_slices = partial(sliced_scan, tasks * _SLICES_PER_TASK)
+    in_slices = partial(sliced_scan, max(tasks * _SLICES_PER_TASK, _MIN_SLICES))
     return ordinary.unionByName(compute(rows.where(hot.match(keys)), in_slices))
 
 
