@@ -43,6 +43,11 @@ class StoragePath:
         """Seconds since 1970 at which the file was last written or touched."""
         return self._fs.getFileStatus(self._path).getModificationTime() / 1000
 
+    def file_size(self) -> int | None:
+        """The bytes of the file, or ``None`` if the path is a folder."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else None
+
     def make_folder(self) -> None:
         self._is_own |= not self.exists()
         self._fs.mkdirs(self._path)
@@ -73,11 +78,14 @@ class StoragePath:
             stream.close()
 
     def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Replace the file in one step, so that no reader finds half of it."""
         draft = self._hadoop("Path")(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         # Local disks rename over an existing file; HDFS does so only when asked.

@@ -32,15 +32,25 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty shared folder that lasts until the application or the scope ends."""
+def _new_folder(spark: SparkSession, purpose: str) -> StoragePath:
     path = f"{_shared_folder(spark).rstrip('/')}/paystrata-{purpose}-{uuid.uuid4().hex}"
     folder = StoragePath(spark, path)
     folder.make_folder()
     folder.discard_at_exit()
+    return folder
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty shared folder that lasts until the application ends."""
+    return _new_folder(spark, purpose).location
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty shared folder that lasts until the application or the scope ends."""
+    folder = _new_folder(spark, purpose)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    return path
+    return folder.location
 
 
 @contextmanager
@@ -56,11 +66,11 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a scan of the stored result."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
