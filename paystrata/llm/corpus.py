@@ -1,7 +1,10 @@
 """A corpus: a folder with the Parquet tables ``documents``, ``benchmark`` and ``labels``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paystrata.functions.columns import column
+from paystrata.llm.expressions import whole_text
 from paystrata.sources.filesystem import StoragePath
 
 _SMALL_FILE_BYTES = range(2**20, 64 * 2**20)
@@ -17,3 +20,22 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     if (StoragePath(spark, f"{folder}/documents.parquet").file_size() or 0) in _SMALL_FILE_BYTES:
         return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
     return docs
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just a long ``doc_id`` and a ``text`` that is never null."""
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def as_document(names: list[str]) -> Column:
+    """Columns as one struct ``document``, in which no name can clash with an operator's own."""
+    return F.struct(*map(column, names)).alias("document")
+
+
+def replace_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The same rows and columns with a new ``text``; where it differs, ``n_chars`` follows it."""
+    old, new = F.col("document"), F.col("new")
+    length = F.when(new.eqNullSafe(old["text"]), old["n_chars"]).otherwise(F.length(new))
+    changed = {"text": new, "n_chars": length}
+    rows = docs.select(as_document(docs.columns), text.alias("new"))
+    return rows.select(*[changed.get(name, old[name]).alias(name) for name in docs.columns])

@@ -30,9 +30,9 @@ def constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """The text column, with null read as the empty text."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:

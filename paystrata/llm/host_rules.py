@@ -5,13 +5,12 @@ two say little, so each host's failure rate is shrunk towards that of hosts in g
 prior that is fitted to the corpus. Everything here is a DataFrame expression.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.columns import column
+from paystrata.llm.corpus import as_document
 from paystrata.llm.expressions import whole_text
 from paystrata.llm.statistics import text_statistics
 from paystrata.operators.skew import join_lookup
@@ -82,11 +81,11 @@ def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
     return hosts.withColumns({"host_failure_rate": rate, "host_blocked": rate > max_failure_rate})
 
 
-def _judged(docs: DataFrame, carried: Sequence[str], rules: Rules) -> DataFrame:
+def _judged(docs: DataFrame, carried: list[str], rules: Rules) -> DataFrame:
     """The verdicts, with the carried columns out of their way in the struct ``document``."""
     measured = materialize(
         docs.select(
-            F.struct(*map(column, carried)).alias("document"),
+            as_document(carried),
             text_statistics(whole_text()).alias("counts"),
             domain(F.col("source")).alias("host"),
         )

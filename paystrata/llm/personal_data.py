@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.llm.corpus import replace_text
 from paystrata.llm.expressions import find_all, record, whole_text
 from paystrata.llm.spans import first_per_key, mask_spans, match_spans
 
@@ -154,8 +155,8 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
 def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The same rows and columns, with each span of ``text`` replaced by a mark like ``[EMAIL]``.
 
-    A text without personal data, a null one included, stays as it is.
+    ``n_chars`` follows the text. A row without personal data, or without a text, stays as it is.
     """
     text = F.col("text").cast("string")
     spans = personal_spans(whole_text(), min_score=min_score)
-    return docs.withColumn("text", mask_spans(text, spans))
+    return replace_text(docs, mask_spans(text, spans))

@@ -6,13 +6,24 @@ Long results are given as checksums, so that two runs can be compared without ke
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.llm.corpus import read_documents
+from paystrata.llm.corpus import read_documents, read_table
+from paystrata.llm.decontamination import find_contamination
 from paystrata.llm.expressions import sha256_of_list
 from paystrata.llm.host_rules import judge_documents
 from paystrata.llm.licences import find_licences
+from paystrata.llm.near_duplicates import find_near_duplicates
+from paystrata.llm.packing import pack_documents
 from paystrata.llm.personal_data import find_personal_data
+from paystrata.llm.repeated_passages import remove_repeated_passages
+from paystrata.llm.rule_ensemble import fit_rule_ensemble, score_documents
 from paystrata.llm.secrets import BASE_KINDS, find_secrets
-from paystrata.llm.spans import span_names
+from paystrata.llm.sketches import Similarity
+from paystrata.llm.spans import covered_length, span_names
+from paystrata.llm.token_files import read_token_files, write_token_files
+from paystrata.llm.tokenization import BYTE_TOKENIZER, WORD_TOKENIZER, Encoding, tokenizer_file
+from paystrata.sources.scratch import scratch_folder
+
+GOOD_QUALITY_SCORE = 0.7
 
 
 def _span_report(found: DataFrame, base: Column, kinds: tuple[str, ...]) -> DataFrame:
@@ -82,3 +93,63 @@ def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(read_documents(spark, folder))
     base = F.filter("spans", lambda span: span.base)
     return _span_report(found, base, ("email", "ip", "card", "phone"))
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as binary token files, and report each document as it is read back."""
+    target = scratch_folder(spark, "tokens")
+    encoding = Encoding.from_file(tokenizer_file(BYTE_TOKENIZER))
+    write_token_files(read_documents(spark, folder), target, encoding)
+    stored = read_token_files(spark, target)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 on shingles of three words."""
+    similarity = Similarity(shingle_words=3, percent=85)
+    return find_near_duplicates(read_documents(spark, folder), similarity)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    encoding = Encoding.from_file(tokenizer_file(WORD_TOKENIZER))
+    return pack_documents(read_documents(spark, folder), encoding).drop("ids")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document quote the benchmark, which items, and the longest quote."""
+    found = find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    items = F.sort_array(F.array_distinct(F.array_compact("hits.item_id")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        covered_length(F.col("hits")).alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        sha256_of_list(items).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+        F.col("longest.start").cast("long").alias("longest_start"),
+        (F.col("longest.end") - F.col("longest.start")).cast("long").alias("longest_words"),
+        F.col("longest.item_id").alias("longest_item"),
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when strings of 50 bytes that an earlier one has are cut out."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by rules learnt from the labels, a quarter of which are held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    docs = read_documents(spark, folder)
+    model = fit_rule_ensemble(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )

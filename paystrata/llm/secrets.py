@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.assignments import lex_assignments
+from paystrata.llm.corpus import replace_text
 from paystrata.llm.expressions import bind, record, whole_text
 from paystrata.llm.spans import first_per_key, mask_spans, match_spans
 from paystrata.llm.workers import batch_function
@@ -127,4 +128,4 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 def mask_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The same rows and columns, with each span of ``text`` replaced by a mark of its kind."""
     masked = mask_spans(F.col("text").cast("string"), _secret_spans(docs, min_score))
-    return docs.withColumn("text", masked)
+    return replace_text(docs, masked)

@@ -1,5 +1,7 @@
 """Counts that describe how much a text looks like prose."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,14 @@ from paystrata.llm.expressions import SPACED_WORD, bind, find_all, record
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
+_MARKS = {
+    "symbols": SYMBOL,
+    "exclamations": "[!?]",
+    "pauses": "[.,;:]",
+    "numbers": "[0-9]+",
+    "shouts": "[A-Z]{2,}",
+}
+
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts over a whole text, all 0 for an empty one.
@@ -29,9 +39,42 @@ def text_statistics(text: Column) -> Column:
         }
         return record(**{name: count.cast("long") for name, count in found.items()})
 
+    return _of_words_and_lines(text, counts)
+
+
+def text_features(text: Column) -> Column:
+    """A struct of measures for a classifier, which name no language and are 0 for an empty text."""
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return part / F.greatest(whole, F.lit(1))
+
+    def repeated(items: Column) -> Column:
+        return bind(items, lambda a: ratio(F.size(a) - F.size(F.array_distinct(a)), F.size(a)))
+
+    def measures(words: Column, lines: Column) -> Column:
+        def per_word(pattern: str) -> Column:
+            return ratio(F.regexp_count(text, F.lit(pattern)), F.size(words))
+
+        pairs = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
+        sentences = F.filter(lines, lambda line: F.right(line, F.lit(1)).isin(".", "?", '"'))
+        return record(
+            log_words=F.log1p(F.size(words)),
+            word_length=ratio(F.length(F.concat_ws("", words)), F.size(words)),
+            line_length=ratio(F.size(words), F.size(lines)),
+            repeated_words=repeated(words),
+            repeated_pairs=repeated(pairs),
+            repeated_lines=repeated(lines),
+            finished_lines=ratio(F.size(sentences), F.size(lines)),
+            **{name: per_word(pattern) for name, pattern in _MARKS.items()},
+        )
+
+    return _of_words_and_lines(text, measures)
+
+
+def _of_words_and_lines(text: Column, body: Callable[[Column, Column], Column]) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
     parts = record(words=find_all(text, SPACED_WORD), lines=lines)
-    return bind(parts, lambda parts: counts(parts.words, parts.lines))
+    return bind(parts, lambda parts: body(parts.words, parts.lines))
 
 
 def _repeated_words(words: Column) -> Column:

@@ -2,20 +2,22 @@
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.scratch import lasting_folder
 
+Batches = Iterator[pa.RecordBatch]
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -55,3 +57,43 @@ def batch_function(
         return function(values)
 
     return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()
+
+
+def per_group(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply any callable to the rows of each key, which must be of bounded size."""
+    ship_package(rows.sparkSession)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return function(group)
+
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
+def per_group_in_batches(
+    rows: DataFrame, key: str, function: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """Like ``per_group``, for a callable that takes a key's rows a batch at a time."""
+    ship_package(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        return function(batches)
+
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
+def per_cogroup(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like ``per_group``, for the rows that two tables have under each key."""
+    ship_package(left.sparkSession)
+
+    def apply(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
+        return function(left_group, right_group)
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(apply, schema)
