@@ -53,7 +53,7 @@ TEMPLATES = (
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         ("apache.org/licenses/LICENSE-2.0",),
     ),
-    Template("mit", "under the MIT License", ("MIT License",)),
+    Template("mit", "MIT License"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
