@@ -5,8 +5,8 @@ same window must meet. Documents are dealt into chunks of bounded size, and then
 
 1. each chunk lists the anchors of its windows (see ``fragments``), and learns which of them occur
    more than once in the corpus. A window whose anchor is unique is unique itself;
-2. the other windows go, as fragments, to the block that their anchor names. Of equal fragments a
-   chunk sends only the earliest, and the windows of a hot anchor are spread by their whole content;
+2. the other windows go, as fragments, to the block that their anchor names. Equal fragments are
+   combined on both sides of that shuffle, and a hot anchor's windows are spread by their content;
 3. each block sorts its suffixes with a difference cover, one bucket at a time. Suffixes with the
    same window are then neighbours, and all but those of the earliest document are reported back;
 4. each chunk cuts the reported windows out of its documents.
@@ -209,16 +209,14 @@ class _Steps:
 
     def sort_block(self, batches: Batches) -> Batches:
         """For each chunk, the spans of its windows that an earlier document in this block has."""
-        held, allowance = [], 4 * self.sizes.block_bytes
+        held = []
         for rows in batches:
+            # A fragment that very many chunks have must not fill the block with its copies.
+            firsts, copies = split_off_copies(pa.concat_tables([*held, self._unpack(rows)]))
+            held = [firsts]
             yield rows.select(["chunk", "settled"]).rename_columns(["chunk", "spans"])
-            held.append(self._unpack(rows))
-            # A window that very many chunks have must not fill the block with its copies.
-            if sum(part["text"].nbytes for part in held) > allowance:
-                firsts, copies = split_off_copies(pa.concat_tables(held))
-                yield self._report(copies["place"].to_numpy(), copies["windows"].to_numpy())
-                held, allowance = [firsts], max(allowance, 2 * firsts["text"].nbytes)
-        yield self._report(self._later_windows(pa.concat_tables(held)), 1)
+            yield self._report(copies["place"].to_numpy(), copies["windows"].to_numpy())
+        yield self._report(self._later_windows(*held), 1)
 
     def _later_windows(self, fragments: pa.Table) -> np.ndarray:
         text, bounds = from_binary(fragments["text"])
