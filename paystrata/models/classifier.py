@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.columns import ColumnOrName, column
 from paystrata.functions.money import is_finite, ratio
+from paystrata.models.fitting import RUNAWAY_STEPS, require_converged
 from paystrata.operators.ordered import Order, rows_before, window_scan
 from paystrata.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
 _HASHED_FEATURES = 2**13
-_TRAINING_STEPS = 30
+_TOLERANCE = 1e-6
 _CERTAINTY = 1e-9
 _SCORE_STEPS = 10_000
 
@@ -41,6 +42,7 @@ def train(
     Features are hashed, so there is no vocabulary to gather and no value is unknown. Equal
     examples are counted first, so the optimizer's passes run over patterns, not over payments.
     Weights are pulled toward zero by a fixed ``shrinkage``, which fades as the examples grow.
+    The fit runs until the loss no longer falls.
     """
     names = list(features)
     rows = examples.select(F.col(label).cast("double").alias("label"), *names)
@@ -55,9 +57,12 @@ def train(
         weightCol="count",
         regParam=shrinkage / seen["examples"],
         standardization=False,
-        maxIter=_TRAINING_STEPS,
+        tol=_TOLERANCE,
+        maxIter=RUNAWAY_STEPS,
     )
-    Pipeline(stages=[hasher, regression]).fit(patterns).save(path)
+    model = Pipeline(stages=[hasher, regression]).fit(patterns)
+    require_converged("the logistic model", model.stages[-1].summary.totalIterations)
+    model.save(path)
 
 
 def score(rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -4,48 +4,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.money import ratio
-from paystrata.functions.times import HOUR, SECOND, period_start, utc_time
+from paystrata.functions.times import HOUR, SECOND, floor_div, period_start, utc_time
 from paystrata.reports.transfers import hourly_counts
-from paystrata.sources.scratch import materialize_measured
+from paystrata.sources.scratch import materialize, materialize_measured
 
 _WEEK = 7 * 24
+_WEIGHT = "decimal(17,16)"
 
 # A bank's own past in an hour of the week outweighs the common pattern from this many transfers.
 _CREDIBLE_COUNT = 200.0
 
 
-def forecast_volume(transfers: DataFrame, cutoff: str, weeks: int = 3) -> DataFrame:
-    """The week from ``cutoff``: forecast from the ``weeks`` before it, with the actual counts.
+def _with_weights(hours: DataFrame, half_life: float) -> DataFrame:
+    """Add, before the cut-off, a transfer's ``weight`` and its share in the ``weeks`` seen.
 
-    Most banks see too few transfers in an hour to have a pattern of their own. So each bank's
-    weekly level is spread by the weekday and the daily rhythm of all banks together, and then
-    drawn toward its own past as far as that is credible (a Gamma-Poisson estimate).
+    A week weighs less the older it is. It also weighs by its volume, so that stray transfers from
+    before the feed began do not pass for weeks of little business.
+    """
+    past = hours.where(F.col("week") < 0).groupBy("week")
+    weeks = past.agg(F.sum("txn_count").alias("volume"), F.min("ahead").alias("first"))
+    weeks, seen = materialize_measured(weeks, most=F.max("volume"), first=F.min("first"))
+    weight = F.col("volume") / (seen["most"] or 1) * F.pow(0.5, (-1 - F.col("week")) / half_life)
+    covered = F.least(F.col("week") + 1 - min(seen["first"] or 0, -_WEEK) / _WEEK, F.lit(1.0))
+    # Decimal weights keep the sums independent of the order of the rows.
+    weights = weeks.select(
+        "week",
+        weight.cast(_WEIGHT).alias("weight"),
+        (weight * covered / F.col("volume")).cast(_WEIGHT).alias("weeks"),
+    )
+    return hours.join(weights, "week", "left")
+
+
+def forecast_volume(transfers: DataFrame, cutoff: str, half_life: float = 8.0) -> DataFrame:
+    """The week from ``cutoff``: forecast from every hour before it, with the actual counts.
+
+    The weight of the past halves every ``half_life`` weeks. Most banks see too few transfers in
+    an hour to have a pattern of their own. So each bank's weekly level is spread by the weekday
+    and the daily rhythm of all banks together, and then drawn toward its own past as far as that
+    is credible (a Gamma-Poisson estimate).
     """
     start = int(utc_time(cutoff).timestamp()) * SECOND // HOUR
     ahead, slot = F.col("hour") - start, F.col("slot")
-    is_recent = ahead.between(-weeks * _WEEK, -1)
 
     def transfers_in(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("txn_count"))), F.lit(0))
 
+    def weighted(condition: Column | bool = True, by: str = "weight") -> Column:
+        counted = F.when(F.lit(condition), F.col("txn_count") * F.col(by))
+        return F.coalesce(F.sum(counted).cast("double"), F.lit(0.0))
+
     weekday, hour_of_day = F.floor(slot / 24), slot % 24
+    places = {"ahead": ahead, "week": floor_div(ahead, _WEEK), "slot": F.pmod(ahead, F.lit(_WEEK))}
     hours, pooled = materialize_measured(
-        hourly_counts(transfers).withColumn("slot", F.pmod(ahead, F.lit(_WEEK))),
-        by_weekday=F.array(*[transfers_in(is_recent & (weekday == n)) for n in range(7)]),
-        by_hour=F.array(*[transfers_in(is_recent & (hour_of_day == n)) for n in range(24)]),
-        reach=F.max(F.when(is_recent, -ahead)),
+        _with_weights(materialize(hourly_counts(transfers).withColumns(places)), half_life),
+        by_weekday=F.array(*[weighted(weekday == n) for n in range(7)]),
+        by_hour=F.array(*[weighted(hour_of_day == n) for n in range(24)]),
+        weeks=weighted(by="weeks"),
     )
-    everything = max(sum(pooled["by_hour"]), 1)
-    weeks_seen = max((pooled["reach"] or 0) / _WEEK, 1.0)
+    everything, weeks_seen = sum(pooled["by_hour"]) or 1.0, pooled["weeks"] or 1.0
 
-    def share(counts: list[int], place: Column) -> Column:
+    def share(counts: list[float], place: Column) -> Column:
         return F.lit([count / everything for count in counts])[place.cast("int")]
 
-    banks = hours.where(ahead < 0).groupBy("sender_bank").agg(transfers_in(is_recent).alias("sent"))
+    banks = hours.where(ahead < 0).groupBy("sender_bank").agg(weighted().alias("sent"))
     cells = hours.groupBy("sender_bank", "slot").agg(
         transfers_in(ahead.between(0, _WEEK - 1)).alias("actual_count"),
         transfers_in(ahead.between(-_WEEK, -1)).alias("last_week_count"),
-        transfers_in(is_recent).alias("observed"),
+        weighted().alias("observed"),
     )
     grid = banks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1).cast("long"))))
     expected = F.col("sent") * share(pooled["by_weekday"], weekday)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.risk import was_declined
+from paystrata.models.fitting import RUNAWAY_STEPS, require_converged
 from paystrata.sources.scratch import materialize_measured
 
 
@@ -34,5 +35,7 @@ def card_segments(swipes: DataFrame, segments: int = 4, seed: int = 7) -> DataFr
     # Distances do not depend on the origin, so scaling the axes is enough to standardize them.
     point = F.array(*[axis / (spread[name] or 1.0) for name, axis in axes.items()])
     points = cards.withColumn("features", array_to_vector(point))
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-    return clustering.fit(points).transform(points).drop("features")
+    clustering = KMeans(k=segments, seed=seed, maxIter=RUNAWAY_STEPS, tol=0.01)
+    model = clustering.setPredictionCol("segment").fit(points)
+    require_converged("k-means", model.summary.numIter)
+    return model.transform(points).drop("features")
