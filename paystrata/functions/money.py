@@ -7,10 +7,15 @@ from paystrata.functions.columns import ColumnOrName, column
 
 MONEY = "decimal(38,2)"
 
+# A cast alone would also take "40d", "0x1p4" and "NaN".
+_DECIMAL_TEXT = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+
 
 def as_amount(value: ColumnOrName) -> Column:
-    """A number, or text that reads as one, as a double; anything else is null."""
-    return column(value).try_cast("double")
+    """A number, or text that is one in decimal notation, as a double; anything else is null."""
+    value = column(value)
+    is_number = (F.typeof(value) != "string") | value.cast("string").rlike(_DECIMAL_TEXT)
+    return F.when(is_number, value.try_cast("double"))
 
 
 def round_amount(value: ColumnOrName) -> Column:

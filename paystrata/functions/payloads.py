@@ -13,6 +13,9 @@ UNPARSED = "_corrupt_record"
 # which would hide wrongly typed fields from a test of that column.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": UNPARSED}
 
+# Otherwise the texts "NaN" and "Infinity" would pass as numbers.
+_MESSAGE_OPTIONS = {**JSON_OPTIONS, "allowNonNumericNumbers": "false"}
+
 _ANY_OBJECT = MapType(StringType(), VariantType())
 
 
@@ -27,20 +30,25 @@ def is_blank(value: ColumnOrName) -> Column:
     return value.isNull() | (F.btrim(value.cast("string"), F.lit(" \t\n\r\f\v")) == "")
 
 
+def single_json_text(value: ColumnOrName) -> Column:
+    """Bytes as text; null unless they are valid UTF-8 and exactly one JSON value."""
+    return F.when(is_single_value(utf8_text(value)), utf8_text(value))
+
+
 def parse_payload(value: ColumnOrName, schema: StructType) -> Column:
     """Decode the bytes of a UTF-8 JSON object.
 
     Unknown fields are ignored and a wrongly typed field is null alone. Bytes that are no such
-    object give null in every field.
+    object, or go on after it, give null in every field.
     """
-    return F.from_json(utf8_text(value), schema, JSON_OPTIONS)
+    return F.from_json(single_json_text(value), schema, _MESSAGE_OPTIONS)
 
 
 def parse_payload_checked(value: ColumnOrName, schema: StructType) -> Column:
     """``parse_payload`` with one more field, ``UNPARSED``, that is null only if all went well."""
-    # Blank or undecodable bytes would give a null struct, so they are swapped for bad JSON.
-    text = F.coalesce(F.when(~is_blank(value), utf8_text(value)), F.lit("?"))
-    return F.from_json(text, with_fields(schema, **{UNPARSED: StringType()}), JSON_OPTIONS)
+    # Bytes that are no JSON value would give a null struct, so they are swapped for bad JSON.
+    text = F.coalesce(single_json_text(value), F.lit("?"))
+    return F.from_json(text, with_fields(schema, **{UNPARSED: StringType()}), _MESSAGE_OPTIONS)
 
 
 def _all_objects(text: ColumnOrName, parsed: Column) -> Column:
@@ -67,6 +75,31 @@ def parse_fields(text: ColumnOrName) -> Column:
     return F.from_json(text, _ANY_OBJECT, JSON_OPTIONS)
 
 
+def parse_document_texts(text: ColumnOrName) -> Column:
+    """``parse_document`` with each record as JSON text, whose numbers keep their notation."""
+    many = F.from_json(text, ArrayType(StringType()), JSON_OPTIONS)
+    records = F.when(starts_object(text), F.array(text)).otherwise(many)
+    return F.when(F.isnotnull(parse_document_fields(text)) & ~is_blank(text), records)
+
+
+def typed_fields(text: ColumnOrName) -> Column:
+    """Each field of a JSON object: its ``name``, ``json_type`` and, if an object, ``nested``."""
+    texts = F.from_json(text, MapType(StringType(), StringType()), JSON_OPTIONS)
+
+    def described(field: Column, inner: Column) -> Column:
+        kind = F.schema_of_variant(field["value"]).alias("kind")
+        return F.struct(field["key"].alias("name"), kind, inner.alias("text"))
+
+    return F.transform(
+        F.zip_with(F.map_entries(parse_fields(text)), F.map_values(texts), described),
+        lambda field: F.struct(
+            field["name"].alias("name"),
+            json_type(field.kind).alias("json_type"),
+            F.when(field.kind.startswith("OBJECT"), field.text).alias("nested"),
+        ),
+    )
+
+
 def parse_document_fields(text: ColumnOrName) -> Column:
     """``parse_document`` without a schema: each record is a map as from ``parse_fields``."""
     many = F.from_json(text, ArrayType(_ANY_OBJECT), JSON_OPTIONS)

@@ -7,9 +7,10 @@ WITH faults AS (
                name IN ('txn_id', 'amount', 'status', 'category', 'sender_bank', 'receiver_bank',
                         'timestamp', 'batch_date', 'sender_vpa', 'receiver_vpa', 'device_id',
                         'note') AS is_known,
-               if(name = 'amount', kind IN ('integer', 'fraction'), kind = 'string') AS fits
+               if(name = 'amount', kind IN ('integer', 'fraction'), kind = 'string')
+                   OR kind = 'null' AS fits
         FROM $record_fields
-        WHERE depth = 1 AND kind <> 'null'
+        WHERE depth = 1
     )
     GROUP BY file_name
 )

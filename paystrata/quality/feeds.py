@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystrata.functions.money import ratio
-from paystrata.functions.payloads import json_type, parse_fields, utf8_text
+from paystrata.functions.payloads import single_json_text
 from paystrata.functions.times import (
     DAY,
     HOUR,
@@ -22,6 +22,7 @@ from paystrata.functions.times import (
 )
 from paystrata.layers.bronze import INGESTED_AT
 from paystrata.operators.ordered import Order, following, ordered_scan
+from paystrata.quality.fields import tally_fields
 from paystrata.schemas import SWIPE_PAYLOAD
 
 REFRESH_INTERVAL = 15 * MINUTE
@@ -113,22 +114,31 @@ def ingest_backlog(bronze_swipes: DataFrame, period: int = REFRESH_INTERVAL) ->
     """Per topic partition and period: what arrived, what was ingested and what was left waiting.
 
     A message counts once when it arrives and once when it is stored, so the backlog is a running
-    sum over periods, however many of them a message waited for.
+    sum over periods, however many of them a message waited for. A period in which nothing moved
+    has a row if messages were waiting.
     """
     moments = F.posexplode(F.array("kafka_timestamp", INGESTED_AT)).alias("step", "time")
     wait = micros_between("kafka_timestamp", INGESTED_AT).alias("wait")
     is_stored = F.col("step") == 1
-    start = period_start(period_of("time", period), period).alias("period_start")
     steps = bronze_swipes.select("partition", wait, moments)
-    periods = steps.groupBy("partition", start).agg(
+    periods = steps.groupBy("partition", period_of("time", period).alias("number")).agg(
         F.count_if(~is_stored).alias("arrived_count"),
         F.count_if(is_stored).alias("ingested_count"),
         F.max(F.when(is_stored, F.col("wait"))).alias("wait"),
     )
-    so_far = Window.partitionBy("partition").orderBy("period_start")
+    number, so_far = F.col("number"), Window.partitionBy("partition").orderBy("number")
     backlog = F.sum(F.col("arrived_count") - F.col("ingested_count")).over(so_far)
-    figures = {"backlog": backlog, "max_wait_seconds": F.col("wait") / SECOND}
-    return periods.withColumns(figures).drop("wait")
+    lasts_through = F.coalesce(F.when(backlog > 0, F.lead(number).over(so_far) - 1), number)
+    standing = periods.withColumns({"backlog": backlog, "through": lasts_through})
+    moved = F.col("shown") == number
+    return standing.withColumn("shown", F.explode(F.sequence(number, "through"))).select(
+        "partition",
+        period_start("shown", period).alias("period_start"),
+        F.when(moved, F.col("arrived_count")).otherwise(0).alias("arrived_count"),
+        F.when(moved, F.col("ingested_count")).otherwise(0).alias("ingested_count"),
+        "backlog",
+        F.when(moved, F.col("wait") / SECOND).alias("max_wait_seconds"),
+    )
 
 
 def day_completeness(payments: DataFrame) -> DataFrame:
@@ -146,17 +156,15 @@ def day_completeness(payments: DataFrame) -> DataFrame:
 
 
 def payload_fields(messages: DataFrame, schema: StructType = SWIPE_PAYLOAD) -> DataFrame:
-    """Every top-level field and JSON type in the messages, and whether ``schema`` takes it in.
+    """Every field path and JSON type in the messages, and whether ``schema`` takes it in.
 
     The ingest drops other fields for good, so this shows when it is time to widen the schema.
     """
-    entries = messages.select("timestamp", F.explode(parse_fields(utf8_text("value"))))
-    return entries.groupBy(
-        F.col("key").alias("field"),
-        json_type(F.schema_of_variant("value")).alias("json_type"),
-        F.col("key").isin(schema.names).alias("is_ingested"),
-    ).agg(
-        F.count("*").alias("message_count"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
-    )
+    measures = {"message_count": F.sum, "first_seen": F.min, "last_seen": F.max}
+    objects = messages.select(single_json_text("value"), F.lit(1), "timestamp", "timestamp")
+    tallies = tally_fields(objects.toDF("text", *measures), [], measures)
+    return tallies.groupBy(
+        F.col("field_path").alias("field"),
+        "json_type",
+        F.col("field_path").isin(schema.names).alias("is_ingested"),
+    ).agg(*[combine(name).alias(name) for name, combine in measures.items()])

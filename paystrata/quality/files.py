@@ -1,7 +1,5 @@
 """Audits of transfer files, given as rows of ``file_name``, ``landed_at`` and ``body``."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -14,9 +12,9 @@ from pyspark.sql.types import (
 )
 
 from paystrata.functions import payloads
+from paystrata.quality.fields import tally_fields
 from paystrata.schemas import TRANSFER_RECORD, fields_through
 from paystrata.sources.landing import is_document
-from paystrata.sources.scratch import materialize_measured
 
 
 def _record_count(text: Column) -> Column:
@@ -57,30 +55,15 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def discover_fields(files: DataFrame) -> DataFrame:
-    """Every field path and JSON type in the records, with where and when it occurs.
-
-    The files are read once. Each pass reduces one level of nesting to counts per file and hands
-    only the objects that it met on to the next. Arrays are not entered.
-    """
+    """Every field path and JSON type in the records, with where and when it occurs."""
     objects = files.where(is_document("file_name")).select(
         "file_name",
         "landed_at",
-        F.lit("").alias("prefix"),
         F.lit(1).alias("records"),
-        F.explode(payloads.parse_document_fields("body")).alias("fields"),
+        F.explode(payloads.parse_document_texts("body")).alias("text"),
     )
-    inner = {
-        "prefix": F.concat("field_path", F.lit(".")),
-        "fields": payloads.parse_fields("nested"),
-    }
-    levels = []
-    while True:
-        level, found = materialize_measured(_count_fields(objects), nested=F.count("nested"))
-        levels.append(level)
-        if not found["nested"]:
-            break
-        objects = level.where(F.isnotnull("nested")).withColumns(inner)
-    fields = reduce(DataFrame.union, levels).groupBy("field_path", "json_type")
+    tallies = tally_fields(objects, ["file_name", "landed_at"], {"records": F.sum})
+    fields = tallies.groupBy("field_path", "json_type")
     return fields.agg(
         F.sum("records").alias("record_count"),
         F.count_distinct("file_name").alias("file_count"),
@@ -89,18 +72,6 @@ def discover_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def _count_fields(objects: DataFrame) -> DataFrame:
-    entries = objects.select("file_name", "landed_at", "prefix", "records", F.explode("fields"))
-    typed = entries.withColumn("kind", F.schema_of_variant("value"))
-    return typed.groupBy(
-        "file_name",
-        "landed_at",
-        F.concat("prefix", "key").alias("field_path"),
-        payloads.json_type("kind").alias("json_type"),
-        F.when(F.col("kind").startswith("OBJECT"), F.to_json("value")).alias("nested"),
-    ).agg(F.sum("records").alias("records"))
-
-
 def _fitting_types(field: StructField) -> list[str]:
     match field.dataType:
         case IntegralType():
@@ -124,12 +95,13 @@ def schema_verdicts(files: DataFrame, schema: StructType) -> DataFrame:
     """Per document: its ``verdict`` under ``schema``, the ``fields`` at fault, its ``records``.
 
     The verdict is ``unreadable``, ``new_column``, ``changed_type`` or ``accepted``, whichever
-    applies first. Null and absent fields always fit. Each file is judged where it is read.
+    applies first. A known field may be null or absent; an unknown one is new even if it is null.
+    Each file is judged where it is read.
     """
-    fitting = [f"{kind} {field.name}" for field in schema for kind in _fitting_types(field)]
+    fitting = [f"{kind} {one.name}" for one in schema for kind in ("null", *_fitting_types(one))]
 
     def is_misfit(name: Column, kind: Column) -> Column:
-        return (kind != "null") & ~F.concat_ws(" ", kind, name).isin(fitting)
+        return ~F.concat_ws(" ", kind, name).isin(fitting)
 
     def misfits(record: Column) -> Column:
         types = F.transform_values(record, lambda _, value: F.schema_of_variant(value))

@@ -91,7 +91,7 @@ def upi_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and JSON type in the card messages, including those that the ingest drops.
 
-    One row per top-level field and type, with its messages and when it was first and last seen.
+    One row per field path and type, with its messages and when it was first and last seen.
     """
     return feeds.payload_fields(Extract(spark, data_dir).table("card_messages"))
 
@@ -168,7 +168,7 @@ def gold_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the card ingest was behind each partition of the topic, every 15 minutes.
 
-    Periods in which nothing arrived and nothing was ingested have no row.
+    Only periods in which nothing arrived, was ingested or was waiting have no row.
     """
     return feeds.ingest_backlog(Extract(spark, data_dir).table("cc_swipes"))
 

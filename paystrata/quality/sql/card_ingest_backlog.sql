@@ -1,8 +1,10 @@
 WITH periods AS (
-    SELECT DISTINCT "partition",
-           time_bucket(INTERVAL 15 MINUTE, unnest([kafka_timestamp, _ingestion_timestamp]))
-               AS period_start
+    SELECT "partition", unnest(generate_series(
+               time_bucket(INTERVAL 15 MINUTE, min(least(kafka_timestamp, _ingestion_timestamp))),
+               max(greatest(kafka_timestamp, _ingestion_timestamp)),
+               INTERVAL 15 MINUTE)) AS period_start
     FROM $stored_swipes
+    GROUP BY "partition"
 ), bounded AS (
     SELECT *, period_start + INTERVAL 15 MINUTE AS period_end FROM periods
 )
@@ -19,3 +21,4 @@ SELECT "partition", period_start,
 FROM bounded
 JOIN $stored_swipes USING ("partition")
 GROUP BY "partition", period_start
+HAVING arrived_count > 0 OR ingested_count > 0 OR backlog > 0

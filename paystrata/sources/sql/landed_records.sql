@@ -1,6 +1,7 @@
 -- One row per record in the landing folder, and one row of nulls per unreadable file.
 SELECT record ->> 'txn_id' AS txn_id,
-       try_cast(record ->> 'amount' AS DOUBLE) AS amount,
+       CASE WHEN regexp_full_match(record ->> 'amount', '[\s\d.eE+-]+')
+            THEN try_cast(record ->> 'amount' AS DOUBLE) END AS amount,
        record ->> 'status' AS status,
        record ->> 'category' AS category,
        record ->> 'sender_bank' AS sender_bank,
