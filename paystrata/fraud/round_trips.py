@@ -1,23 +1,26 @@
 """Large transfers whose money may come back to the sender, directly or through a third account.
 
 Sequences of transfers are counted, never listed. Triangles are found among accounts, and the
-transfers along each triangle are then combined by running sums.
+transfers along each triangle are then combined by running sums. A busy link that lies on many
+triangles is not copied to each: they look up what they need in its one running count.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.fraud.transfers import PAIR, has_hubs, moves_money, timeline
 from paystrata.functions.times import DAY, floor_div
 from paystrata.operators.ordered import Order, earlier, later, ordered_scan
 from paystrata.operators.skew import HotKeys, salted_join
-from paystrata.sources.scratch import materialize, materialize_counted
+from paystrata.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # A trip starts with a transfer from a to b in some period, and may return by way of c.
 _START = ["a", "b", "period"]
+_TRIANGLE = [*_START, "c"]
+_LINKS = {"second": ["b", "c", "period"], "third": ["c", "a", "period"]}
 
 _Join = Callable[..., DataFrame]
 
@@ -34,7 +37,7 @@ def round_trips(transfers: DataFrame, within: int = DAY) -> DataFrame:
 
     direct = legs.toDF("b", "a", "period", "at")
     direct = join(direct, starts.select(*_START).distinct(), _START, "left_semi")
-    indirect = _indirect_legs(legs, _triangles(starts, legs, join), within, join)
+    indirect = _indirect_legs(starts, legs, within, join)
     returns = direct.withColumns({"direct": F.lit(1), "ends_at": F.col("at")})
     returns = returns.unionByName(indirect, allowMissingColumns=True)
     # The trips of a start are those that end in time, less those that left before it.
@@ -59,47 +62,101 @@ def round_trips(transfers: DataFrame, within: int = DAY) -> DataFrame:
 
 
 def _triangles(starts: DataFrame, legs: DataFrame, join: _Join) -> DataFrame:
-    """The accounts c that b paid and that paid a, for each start.
+    """The accounts c that b paid and that paid a, for each start, and the transfers on each side.
 
     The search begins at whichever of the two has fewer partners, so a hub's partners are only
     ever listed for an even bigger hub.
     """
-    links = materialize(legs.drop("at").distinct())
-    onward, back = links.toDF("b", "c", "period"), links.toDF("c", "a", "period")
-    pairs = starts.select(*_START).distinct()
+    links = materialize(legs.groupBy(legs.columns[:-1]).count())
+    onward, back = (links.toDF(*link, f"{role}s") for role, link in _LINKS.items())
+    pairs = starts.groupBy(*_START).agg(F.count("*").alias("starts"))
     for account, side in (("b", onward), ("a", back)):
         partners = side.groupBy(account, "period").agg(F.count("*").alias(f"{account}_partners"))
         pairs = join(pairs, partners, [account, "period"])
     pairs = materialize(pairs)
 
     def search(chosen: DataFrame, account: str, near: DataFrame, far: DataFrame) -> DataFrame:
-        paths = join(chosen.select(*_START), near, [account, "period"])
-        return paths.join(far, far.columns, "left_semi")
+        paths = join(chosen.select(*_START, "starts"), near, [account, "period"])
+        return paths.join(far, far.columns[:-1])
 
     from_b = F.col("b_partners") <= F.col("a_partners")
-    return materialize(
-        search(pairs.where(from_b), "b", onward, back).unionByName(
-            search(pairs.where(~from_b), "a", back, onward)
-        )
+    return search(pairs.where(from_b), "b", onward, back).unionByName(
+        search(pairs.where(~from_b), "a", back, onward)
     )
 
 
-def _indirect_legs(legs: DataFrame, triangles: DataFrame, within: int, join: _Join) -> DataFrame:
-    """The second and third legs of all triangles, with how many ways back each begins or ends."""
+def _is_busy(role: str) -> Column:
+    """Whether a leg has far more transfers than the rest of its triangle."""
+    return 4 * F.col(f"{role}s") > 3 * (F.col("starts") + F.col("seconds") + F.col("thirds"))
+
 
-    def along(sender: str, receiver: str, role: str) -> DataFrame:
-        keys = [sender, receiver, "period"]
-        return join(legs.toDF(*keys, "at"), triangles, keys).withColumn(role, F.lit(1))
+def _bundles(transfers: DataFrame, questions: DataFrame) -> DataFrame:
+    """A busy link's transfers between each two questions of a triangle, as one weighted transfer.
 
-    both = along("b", "c", "second").unionByName(along("c", "a", "third"), allowMissingColumns=True)
+    A question is a time that the triangle compares the link's transfers with. Those between two
+    questions all compare alike, so the first of them can stand for all.
+    """
+    link = ["role", "sender", "receiver", "period"]
+    asked = transfers.join(questions.select(*link).distinct(), link[1:]).withColumn("one", F.lit(1))
+    answers = ordered_scan(
+        asked.unionByName(questions, allowMissingColumns=True),
+        Order(link, "at"),
+        remaining=later(F.sum, "one"),
+        next_at=later(F.min, F.col("one") * F.col("at")),
+    )
+    answers = answers.where(F.isnull("one") & (F.col("remaining") > 0))
+    firsts = answers.select(*_TRIANGLE, "role", F.col("next_at").alias("at"), "remaining")
+    beyond = later(F.max, "remaining")
+    counted = ordered_scan(firsts.distinct(), Order(_TRIANGLE, "at"), beyond=beyond)
+    weight = F.col("remaining") - F.coalesce("beyond", F.lit(0))
+    weights = [F.when(F.col("role") == role, weight).alias(role) for role in _LINKS]
+    return counted.select(*_TRIANGLE, "at", *weights)
+
+
+def _weighted_legs(starts: DataFrame, legs: DataFrame, within: int, join: _Join) -> DataFrame:
+    """Per triangle and time ``at``, how many transfers its ``second`` or ``third`` leg has."""
+    triangles, seen = materialize_measured(
+        _triangles(starts, legs, join), busy=F.count_if(_is_busy("second") | _is_busy("third"))
+    )
+
+    def copied(role: str) -> DataFrame:
+        along = join(legs.toDF(*_LINKS[role], "at"), triangles.where(~_is_busy(role)), _LINKS[role])
+        return along.withColumn(role, F.lit(1))
+
+    quiet = copied("second").unionByName(copied("third"), allowMissingColumns=True)
+    if not seen["busy"]:
+        return quiet.select(*_TRIANGLE, "at", *_LINKS)
+
+    def ask(rows: DataFrame, role: str, shift: int) -> DataFrame:
+        sender, receiver, _ = _LINKS[role]
+        question = F.lit(role), sender, receiver, F.col("at") + shift
+        asked = rows.where(_is_busy(role)).select(*_TRIANGLE, *question)
+        return asked.toDF(*_TRIANGLE, "role", "sender", "receiver", "at")
+
+    # A second leg must follow the start and precede the third, which must not be too late.
+    quiet, busy = materialize(quiet), triangles.where(_is_busy("second") | _is_busy("third"))
+    begun = join(starts.select(*_START, "at"), busy, _START)
+    questions = [
+        ask(begun, "second", 0),
+        ask(quiet, "second", -1),
+        ask(quiet, "third", 0),
+        ask(begun, "third", within),
+    ]
+    transfers = legs.toDF("sender", "receiver", "period", "at")
+    bundles = _bundles(transfers, reduce(DataFrame.union, questions))
+    return quiet.select(bundles.columns).union(bundles)
+
+
+def _indirect_legs(starts: DataFrame, legs: DataFrame, within: int, join: _Join) -> DataFrame:
+    """The second and third legs of all triangles, with how many ways back each begins or ends."""
     paired = ordered_scan(
-        both,
-        Order([*_START, "c"], "at"),
+        _weighted_legs(starts, legs, within, join),
+        Order(_TRIANGLE, "at"),
         seconds_before=earlier(F.sum, "second"),
         seconds_long_before=earlier(F.sum, "second", by=within),
         thirds_after=later(F.sum, "third"),
         thirds_long_after=later(F.sum, "third", by=within),
-        next_third=later(F.min, F.col("third") * F.col("at")),
+        next_third=later(F.min, F.when(F.isnotnull("third"), F.col("at"))),
     )
     second, third = F.col("second"), F.col("third")
     return paired.select(
@@ -107,5 +164,5 @@ def _indirect_legs(legs: DataFrame, triangles: DataFrame, within: int, join: _Jo
         "at",
         (second * (F.col("thirds_after") - F.col("thirds_long_after"))).alias("trips_leaving"),
         (third * (F.col("seconds_before") - F.col("seconds_long_before"))).alias("trips_ending"),
-        (second * F.col("next_third")).alias("ends_at"),
+        F.when(F.isnotnull(second), F.col("next_third")).alias("ends_at"),
     )

@@ -9,7 +9,7 @@ from paystrata.fraud.transfers import PAIR, has_hubs, moves_money, timeline
 from paystrata.functions.times import DAY, floor_div
 from paystrata.operators.ordered import Order, Scan, earlier, later, ordered_scan, window_scan
 from paystrata.operators.skew import narrow_to
-from paystrata.sources.scratch import materialize_counted, observed, scratch_folder
+from paystrata.sources.scratch import materialize_by, materialize_counted, observed, scratch_folder
 
 _PLACE = ["account", "period"]
 
@@ -23,23 +23,25 @@ def trace_large_transfers(transfers: DataFrame, within: int = DAY) -> DataFrame:
     spark = transfers.sparkSession
     moves = timeline(transfers.where(moves_money()), "is_large_txn")
     moves, size = materialize_counted(moves.withColumn("period", floor_div("at", within)))
-    candidates = moves.where(~F.col("is_large_txn"))
     scan = ordered_scan if has_hubs(moves, size) else window_scan
+    candidates = materialize_by(moves.where(~F.col("is_large_txn")), "period")
 
     folder = scratch_folder(spark, "trails")
     found = moves.where("is_large_txn").withColumn("origin", F.col("txn_id"))
     for hops in count():
         found = found.select("txn_id", *PAIR, "at", "period", "origin")
-        found, counted = observed(found, rows=F.count("*"))
+        found, counted = observed(found, rows=F.count("*"), periods=F.collect_set("period"))
         found.write.parquet(f"{folder}/hops={hops}")
         reached = spark.read.schema(f"{found.schema.toDDL()}, hops int").parquet(folder)
         if not (size := counted.get["rows"]):
             break
         offers = _offers(reached.where(F.col("hops") == hops), within)
-        # Of the candidates and of the visited, only those near the frontier are shuffled.
+        # Only the periods that the frontier reaches are read, and only its accounts shuffled.
+        periods = counted.get["periods"]
+        in_reach = F.col("period").isin({*periods, *[period + 1 for period in periods]})
         nearby, visited = (
             narrow_to(rows.withColumn("account", F.col("sender_vpa")), offers, _PLACE, 2 * size)
-            for rows in (candidates, reached.where(F.col("hops") > 0))
+            for rows in (candidates.where(in_reach), reached.where(in_reach & (F.col("hops") > 0)))
         )
         found = _followers(nearby.join(visited, "txn_id", "left_anti"), offers, scan)
     return reached.select(

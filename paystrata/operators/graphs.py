@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.skew import HotKeys, find_hot_keys, salted_join
-from paystrata.session import overriding
-from paystrata.sources.scratch import materialize, materialize_counted, materialize_measured
+from paystrata.session import side_session
+from paystrata.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    reread,
+)
 
 _STEPS_BETWEEN_CHECKS = 8
 _LINKS_PER_TASK = 2_000_000
@@ -77,8 +82,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     # All steps are alike and of a known size, so there is nothing to gain by replanning each.
     tasks = max(spark.sparkContext.defaultParallelism, size // _LINKS_PER_TASK)
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with overriding(spark, fixed):
-        scores = _settled_scores(nodes, links, hot, damping, tolerance)
+    looping = side_session(spark, fixed)
+    stored = reread(nodes, looping), reread(links, looping)
+    scores = reread(_settled_scores(*stored, hot, damping, tolerance), spark)
 
     scored = nodes.join(scores, "id", "left").withColumn("score", _known_score())
     scored, seen = materialize_measured(scored, total=F.sum("score"))

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Landed files are tiny, and by default a task would take no more than 32 of them.
     "spark.sql.files.openCostInBytes": "1m",
+    # A small load with late rows is mostly spent creating a file per day, so let tasks share that.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A refresh or a micro-batch compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every start of a stream gets a class loader of its own and compiles them again.
@@ -37,6 +39,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which the caller's other work never sees."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block, and put the session's own back after it."""

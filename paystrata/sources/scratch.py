@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,20 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, partition: str) -> DataFrame:
+    """``materialize`` in a folder per value of a numeric column, which a filter on it can skip."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'rows')}/rows"
+    rows.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def reread(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """A result of ``materialize`` in another session."""
+    folder = unquote(stored.inputFiles()[0].rpartition("/")[0])
+    return spark.read.schema(stored.schema).parquet(folder)
+
+
 def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """Let the next write of the returned rows take these aggregates, without a pass of its own."""
     observation = Observation()

@@ -1,28 +1,37 @@
 """The network jobs on accounts, against brute force."""
 
+import random
+import re
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paystrata.fraud.accounts import device_rings
 from paystrata.fraud.round_trips import round_trips
 from paystrata.fraud.trails import trace_large_transfers
 from paystrata.layers.silver import refine_transfers
+from paystrata.operators.skew import narrow_to
 from paystrata.specs import spec
 from tests.brute_force import components_of, page_rank_of
-from tests.feeds import frame, minutes, transfer
-from tests.support import run_sql, running, tuples
+from tests.feeds import frame, minutes, transfer, write_extract
+from tests.support import assert_same_rows, plan_of, records, run_sql, running, tuples
 
 pytestmark = pytest.mark.slow
 
 DAY = 24 * 60
 
 
-def moves(spark, *legs):
-    """Silver transfers from an id, two one-letter accounts, a minute and an amount each."""
-    rows = [
+def bronze_moves(*legs):
+    """Transfers from an id, two one-letter accounts, a minute and an amount each."""
+    return [
         transfer(name, sender_vpa=a, receiver_vpa=b, timestamp=minutes(at).isoformat(), amount=paid)
         for name, (a, b), at, paid in legs
     ]
-    return refine_transfers(frame(spark, "upi_transactions", rows))
+
+
+def moves(spark, *legs):
+    return refine_transfers(frame(spark, "upi_transactions", bronze_moves(*legs)))
 
 
 @running("account_device_rings", "realistic", "awkward", "empty")
@@ -86,3 +95,40 @@ def test_trips_are_counted_without_being_listed(spark):
     late = [("late", "ca", DAY + 1, 5.0), ("at once", "ba", 0, 5.0)]
     trips = round_trips(moves(spark, ("start", "ab", 0, 20_000.0), *onward, *back, *late))
     assert tuples(trips, "txn_id", "direct_trips", "indirect_trips") == [("start", 0, 4_000_000)]
+
+
+@pytest.mark.parametrize("busy, quiet", [("bc", "c{}"), ("ca", "{}c")], ids=["second", "third"])
+def test_a_busy_link_is_not_copied_to_each_of_its_triangles(spark, either_scale, busy, quiet):
+    others = [chr(0x100 + n) for n in range(300)]
+    start, quiet_at = ("{}b", 1001) if busy == "bc" else ("a{}", 0.5)
+    legs = [(f"busy {n}", busy, 1 + n, 5.0) for n in range(1000)]
+    legs += [(f"start {name}", start.format(name), 0, 20_000.0) for name in others]
+    legs += [(f"quiet {name}", quiet.format(name), quiet_at, 5.0) for name in others]
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measured(writer, path, **options):
+        write(writer, path, **options)
+        sizes.append(spark.read.parquet(path).count())
+
+    with patch.object(DataFrameWriter, "parquet", measured):
+        trips = tuples(round_trips(moves(spark, *legs)), "indirect_trips")
+    assert trips == [(1000,)] * 300 and max(sizes) <= 4 * len(legs)
+
+
+def test_bundles_of_a_busy_link_count_like_its_transfers(spark, tmp_path):
+    lots = random.Random(0)
+    links = ["bc"] * 40 + ["ab", "ca", "db", "cd"]
+    legs = [(str(n), lots.choice(links), 120 * lots.randrange(40), 20_000.0) for n in range(900)]
+    legs = [(name, link, at, 5.0 if link == "bc" else paid) for name, link, at, paid in legs]
+    extract = write_extract(tmp_path, {"upi_transactions": bronze_moves(*legs)})
+    expected = run_sql(spec("upi_round_trips"), extract)
+    assert len(expected) > 20
+    assert_same_rows(records(round_trips(moves(spark, *legs))), expected)
+
+
+def test_each_hop_reads_only_the_periods_that_it_can_reach(spark):
+    transfers = moves(spark, ("origin", "ab", 0, 20_000.0), ("much later", "bc", 9 * DAY, 5.0))
+    with patch("paystrata.fraud.trails.narrow_to", wraps=narrow_to) as narrowed:
+        trace_large_transfers(transfers)
+    candidates = narrowed.call_args_list[0].args[0]
+    assert re.search(r"PartitionFilters: \[period.* IN", plan_of(candidates))
