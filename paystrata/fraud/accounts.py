@@ -8,6 +8,7 @@ from paystrata.functions.money import exact, is_finite, ratio
 from paystrata.functions.risk import LARGE_TRANSFER
 from paystrata.functions.times import utc_date
 from paystrata.operators.graphs import connected_components, page_rank
+from paystrata.operators.ordered import Order, earlier, ordered_scan
 from paystrata.operators.skew import salted_join
 from paystrata.sources.scratch import materialize
 
@@ -49,34 +50,48 @@ def flow_rank(transfers: DataFrame, damping: float = 0.85, tolerance: float = 1e
 def pass_through_days(
     transfers: DataFrame, above: int = LARGE_TRANSFER, margin_percent: int = 10
 ) -> DataFrame:
-    """Days on which an account took in a large sum and sent about as much on, as a mule does."""
+    """Days on which an account took in a large sum and sent about as much on, as a mule does.
+
+    Money is forwarded only as far as strictly earlier receipts of that day cover it. What is not
+    covered is the deepest that the day's running balance falls below zero.
+    """
     moves = timeline(
         transfers.where(moves_money() & is_finite("amount_inr")),
         utc_date("event_timestamp").alias("event_date"),
         exact("amount_inr").alias("amount"),
     )
-    pairs = moves.groupBy(*PAIR, "event_date").agg(
-        F.sum("amount").alias("amount"), F.min("at").alias("first"), F.max("at").alias("last")
+    sends, amount = F.col("side") == 0, F.col("amount")
+    sides = moves.select("*", F.posexplode(F.array(*PAIR)).alias("side", "account")).select(
+        "account",
+        "event_date",
+        "at",
+        F.when(~sends, F.col("sender_vpa")).alias("payer"),
+        F.when(sends, F.col("receiver_vpa")).alias("payee"),
+        F.when(~sends, amount).alias("inflow"),
+        F.when(sends, amount).alias("outflow"),
+    )
+    balances = ordered_scan(
+        sides,
+        Order(["account", "event_date"], "at"),
+        taken_in=earlier(F.sum, "inflow"),
+        given_out=earlier(F.sum, "outflow", by=0),
     )
-    sides = pairs.select("*", F.posexplode(F.array(*PAIR)).alias("side", "account"))
-    sends = F.col("side") == 0
-    days = sides.groupBy("account", "event_date").agg(
-        F.count_if(~sends).alias("payer_count"),
-        F.count_if(sends).alias("payee_count"),
-        F.sum(F.when(~sends, F.col("amount"))).alias("received"),
-        F.sum(F.when(sends, F.col("amount"))).alias("sent"),
-        F.min(F.when(~sends, F.col("first"))).alias("first_in"),
-        F.max(F.when(sends, F.col("last"))).alias("last_out"),
+    days = balances.groupBy("account", "event_date").agg(
+        F.count_distinct("payer").alias("payer_count"),
+        F.count_distinct("payee").alias("payee_count"),
+        F.sum("inflow").alias("received"),
+        F.sum("outflow").alias("sent"),
+        F.max(F.greatest(F.col("given_out") - F.col("taken_in"), F.lit(0))).alias("uncovered"),
     )
     received, sent = F.col("received"), F.col("sent")
-    is_balanced = 100 * F.abs(sent - received) <= margin_percent * received
-    is_in_order = F.col("last_out") > F.col("first_in")
-    return days.where((received > above) & is_balanced & is_in_order).select(
+    forwarded, margin = sent - F.col("uncovered"), margin_percent * received
+    is_balanced = (100 * (received - forwarded) <= margin) & (100 * (sent - received) <= margin)
+    return days.where((received > above) & is_balanced).select(
         "account",
         "event_date",
         "payer_count",
         "payee_count",
         received.cast("double").alias("received_amount"),
         sent.cast("double").alias("sent_amount"),
-        ratio(sent, received).alias("forwarded_share"),
+        ratio(forwarded, received).alias("forwarded_share"),
     )

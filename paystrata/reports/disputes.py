@@ -1,11 +1,13 @@
 """Cardholder disputes, and the swipes that they are about."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.money import ratio
 from paystrata.functions.risk import was_declined
 from paystrata.functions.times import DAY, floor_div, micros_between, utc_date, week_start
+from paystrata.layers.bronze import INGESTED_AT
+from paystrata.sources.scratch import materialize
 
 
 def fraud_reports(disputes: DataFrame) -> DataFrame:
@@ -32,8 +34,10 @@ def with_fraud_label(swipes: DataFrame, disputes: DataFrame) -> DataFrame:
 def maturity(swipes: DataFrame, disputes: DataFrame) -> DataFrame:
     """How the dispute rate of each week's approved swipes grows with the days after the swipe.
 
-    Young weeks always look clean; this compares them with older ones at the same age. A dispute
-    dated before its swipe counts on day 0.
+    Young weeks always look clean; this compares them with older ones at the same age. A week has
+    a row for every age that its first swipe had reached when the last swipe was ingested or the
+    last dispute opened, and ``is_final`` once all its swipes are older. A dispute dated before
+    its swipe counts on day 0.
     """
     approved = swipes.where(~was_declined() & F.isnotnull("event_time"))
     waited = floor_div(micros_between("event_time", "disputed_at"), DAY)
@@ -41,12 +45,29 @@ def maturity(swipes: DataFrame, disputes: DataFrame) -> DataFrame:
         week_start(utc_date("event_time")).alias("swipe_week"),
         F.when(waited < 0, 0).otherwise(waited).cast("int").alias("days_after"),
     )
-    week, counted = Window.partitionBy("swipe_week"), F.sum("newly_disputed")
-    curves = ages.agg(F.count("*").alias("newly_disputed")).withColumns(
-        {
-            "disputed_so_far": counted.over(week.orderBy(F.asc_nulls_last("days_after"))),
-            "week_swipes": counted.over(week),
-        }
+    span = F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    ages = ages.agg(F.count("*").alias("swipes"), *span, F.max(INGESTED_AT).alias("seen_at"))
+    ages = materialize(ages)
+    moments = ages.select("seen_at").union(disputes.select("opened_at"))
+    now = F.lit(moments.agg(F.max(F.unix_micros("seen_at"))).first()[0]).cast("long")
+
+    def age(swiped_at: Column) -> Column:
+        return F.greatest(floor_div(now - F.unix_micros(swiped_at), DAY), F.lit(0)).cast("int")
+
+    weeks = ages.groupBy("swipe_week").agg(
+        F.sum("swipes").alias("week_swipes"),
+        age(F.min("first")).alias("oldest"),
+        age(F.max("last")).alias("youngest"),
+    )
+    grid = weeks.withColumn("days_after", F.explode(F.sequence(F.lit(0), "oldest")))
+    new = F.coalesce("swipes", F.lit(0))
+    so_far = F.sum(new).over(Window.partitionBy("swipe_week").orderBy("days_after"))
+    return grid.join(ages, ["swipe_week", "days_after"], "left").select(
+        "swipe_week",
+        "days_after",
+        new.alias("newly_disputed"),
+        so_far.alias("disputed_so_far"),
+        "week_swipes",
+        ratio(so_far, "week_swipes").alias("dispute_rate"),
+        (F.col("days_after") < F.col("youngest")).alias("is_final"),
     )
-    disputed = curves.where(F.isnotnull("days_after"))
-    return disputed.withColumn("dispute_rate", ratio("disputed_so_far", "week_swipes"))

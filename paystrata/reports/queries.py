@@ -89,7 +89,7 @@ def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispute_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's dispute rate by days after the swipe, to compare weeks at the same age.
 
-    One row per week and age at which some of its approved swipes were first disputed.
+    One row per week of approved swipes and age that it has reached, with or without disputes.
     """
     extract = Extract(spark, data_dir)
     return disputes.maturity(extract.swipes(), extract.table("card_disputes"))
