@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from paystrata.catalog import QUERIES
 from paystrata.cli.commands import COMMANDS
 from paystrata.cli.options import name_and_value
-from paystrata.plans.runs import LakeBusy
 from paystrata.quality.checks import ChecksFailed
 from paystrata.session import build_session
 from paystrata.sources.database import ExportMismatch
+from paystrata.sources.locks import LakeBusy
 from paystrata.sources.tables import MissingTable, SchemaMismatch
 
 # Outcomes that an operator must hear of, but that are no defect and need no stack trace.

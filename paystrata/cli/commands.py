@@ -3,6 +3,7 @@
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import date, timedelta
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,7 @@ from paystrata.cli.options import (
     BRONZE,
     DATABASE,
     DEAD_LETTERS,
+    FOLLOW,
     GOLD,
     INCREMENTAL,
     LAKE,
@@ -21,6 +23,7 @@ from paystrata.cli.options import (
     SOURCE,
     THRESHOLD,
     TRIGGER,
+    WIDEN,
     Option,
     database_of,
     option,
@@ -28,20 +31,23 @@ from paystrata.cli.options import (
     source_of,
     trigger_of,
 )
+from paystrata.fraud.cases import publish_cases
 from paystrata.functions.times import is_before
 from paystrata.layers.bronze import INGESTED_AT
-from paystrata.plans import compaction, erasure, ingest, publish, refine
+from paystrata.plans import compaction, erasure, ingest, publish, refine, retention, rollback, star
 from paystrata.plans.refresh import Refresh, check_lake, table_sizes
-from paystrata.plans.runs import exclusive
 from paystrata.quality import deliveries
 from paystrata.quality.checks import require_passed
 from paystrata.schemas import SWIPE_PAYLOAD
+from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.lake import GOLD_TABLES, Lake, swipes_table, transfers_table
 from paystrata.sources.landing import read_files
+from paystrata.sources.locks import exclusive
 from paystrata.sources.scratch import materialize
 from paystrata.streaming import ingest as live
 from paystrata.streaming import summaries
 from paystrata.streaming.declines import DeclineRecoveries, DeclineStreaks
+from paystrata.streaming.screening import Screening
 from paystrata.streaming.sessions import CardSessions
 
 Run = Callable[[SparkSession, Namespace], None]
@@ -50,6 +56,7 @@ COMMANDS: dict[str, tuple[Run, tuple[Option, ...]]] = {}
 
 _MONITORS = {monitor.name: monitor for monitor in (CardSessions, DeclineStreaks, DeclineRecoveries)}
 _ROWS_SHOWN = 50
+_DISPUTES = option("--disputes", "folder of Parquet files of disputes")
 
 
 def command(*options: Option) -> Callable[[Run], Run]:
@@ -73,6 +80,7 @@ def _show(rows: DataFrame) -> None:
     MIN_AMOUNT,
     THRESHOLD,
     INCREMENTAL,
+    WIDEN,
     DEAD_LETTERS,
     DATABASE,
     option("--retries", "further attempts per stage", type=int, default=Refresh.retries),
@@ -88,6 +96,7 @@ def refresh(spark: SparkSession, given: Namespace) -> None:
         min_amount=given.min_amount,
         threshold=given.threshold,
         incremental=given.incremental,
+        widen=given.widen,
         dead_letters=given.dead_letters,
         database=database_of(given),
         retries=given.retries,
@@ -116,11 +125,11 @@ def ingest_transfers(spark: SparkSession, given: Namespace) -> None:
         ingest.ingest_transfers(spark, given.landing, given.bronze, widen=widen)
 
 
-@command(LANDING, BRONZE, *TRIGGER)
+@command(LANDING, BRONZE, WIDEN, *TRIGGER)
 def ingest_new_transfers(spark: SparkSession, given: Namespace) -> None:
     """Append each file to bronze once, as it lands."""
-    query = live.ingest_new_transfer_files(spark, given.landing, given.bronze, trigger_of(given))
-    query.awaitTermination()
+    folders, trigger = (given.landing, given.bronze), trigger_of(given)
+    live.ingest_new_transfer_files(spark, *folders, trigger, widen=given.widen).awaitTermination()
 
 
 @command(
@@ -225,8 +234,8 @@ def rescore(spark: SparkSession, given: Namespace) -> None:
     """Apply a fraud threshold to days that are already stored, in silver and in gold."""
     lake, span = Lake(spark, given.lake), (given.first_day, given.last_day)
     with exclusive(spark, lake.root):
-        days = refine.rescore_swipes(spark, lake.silver, *span, given.threshold)
-        publish.update_gold(spark, lake.silver, lake.gold, "gold_card_risk_daily", also=days)
+        refine.rescore_swipes(spark, lake.silver, *span, given.threshold)
+        publish.update_gold(spark, lake.silver, lake.gold, "gold_card_risk_daily")
 
 
 @command(LAKE, THRESHOLD)
@@ -238,12 +247,51 @@ def replay_dead_letters(spark: SparkSession, given: Namespace) -> None:
     _show(outcomes.groupBy("reason", "outcome").count())
 
 
-@command(LAKE, option("--cards", "text file or folder with one card token per line"))
+@command(
+    LAKE,
+    option("--cards", "text file or folder with one card token per line"),
+    option("--also", "a folder with a quarantine or an archive", action="append", default=[]),
+)
 def erase_cards(spark: SparkSession, given: Namespace) -> None:
     """Blank the personal data of some cards. Stop the lake's streams first."""
     cards = spark.read.text(given.cards).toDF("card_token")
     with exclusive(spark, given.lake):
-        erasure.erase_cards(Lake(spark, given.lake), cards)
+        erasure.erase_cards(Lake(spark, given.lake), cards, given.also)
+
+
+@command(
+    LAKE,
+    MIN_AMOUNT,
+    option("--archive", "folder for the archive tables"),
+    option("--before", "UTC time of ingestion before which a row has expired"),
+)
+def archive(spark: SparkSession, given: Namespace) -> None:
+    """Move expired bronze rows that silver no longer needs. Stop the lake's streams first."""
+    lake = Lake(spark, given.lake)
+    with exclusive(spark, lake.root):
+        _show(retention.archive_expired(lake, given.archive, given.before, given.min_amount))
+
+
+@command(LAKE, MIN_AMOUNT, option("--files", "text file with one URI of a loaded file per line"))
+def withdraw(spark: SparkSession, given: Namespace) -> None:
+    """Take transfer files out of all three layers. Remove them from the landing folder first."""
+    lake, files = Lake(spark, given.lake), spark.read.text(given.files).toDF("_source_file")
+    with exclusive(spark, lake.root):
+        _show(rollback.withdraw_files(lake, files, given.min_amount).groupBy("outcome").count())
+
+
+@command(SILVER, GOLD, option("--categories", "Parquet table of each mcc's sector"))
+def build_star(spark: SparkSession, given: Namespace) -> None:
+    """Publish swipe facts with their dimensions; cards are keyed by the salt in $PAYSTRATA_SALT."""
+    swipes, salt = swipes_table(spark, given.silver).read(), secret("PAYSTRATA_SALT")
+    star.publish_star(swipes, spark.read.parquet(given.categories), given.gold, salt)
+
+
+@command(SILVER, GOLD, _DISPUTES)
+def build_cases(spark: SparkSession, given: Namespace) -> None:
+    """Turn the alerts of the card fraud rules into a daily queue of cases, with their evidence."""
+    swipes = swipes_table(spark, given.silver).read()
+    publish_cases(swipes, spark.read.parquet(given.disputes), given.gold)
 
 
 @command(*SOURCE, SILVER, THRESHOLD, *TRIGGER)
@@ -261,19 +309,46 @@ def live_upi_daily(spark: SparkSession, given: Namespace) -> None:
     summaries.maintain_upi_daily(spark, *folders, trigger, given.min_amount).awaitTermination()
 
 
-@command(*SOURCE, GOLD, THRESHOLD, *TRIGGER)
+def _await_streams(spark: SparkSession) -> None:
+    """A job of several streams ends, and fails, as soon as one of them does."""
+    for stream in cycle(spark.streams.active):
+        if stream.awaitTermination(1):
+            return
+
+
+@command(*SOURCE, FOLLOW, GOLD, THRESHOLD, *TRIGGER)
 def live_risk_windows(spark: SparkSession, given: Namespace) -> None:
     """Keep hourly card risk figures per country current."""
-    source, trigger = source_of(given), trigger_of(given)
-    query = summaries.maintain_risk_windows(spark, source, given.gold, trigger, given.threshold)
-    query.awaitTermination()
+    source = None if given.follow else source_of(given)
+    summaries.maintain_risk_windows(spark, source, given.gold, trigger_of(given), given.threshold)
+    _await_streams(spark)
 
 
-@command(option("name", "what to watch for", choices=_MONITORS), *SOURCE, GOLD, THRESHOLD, *TRIGGER)
+@command(
+    option("name", "what to watch for", choices=_MONITORS),
+    *SOURCE,
+    FOLLOW,
+    GOLD,
+    THRESHOLD,
+    *TRIGGER,
+)
 def monitor(spark: SparkSession, given: Namespace) -> None:
     """Watch the card stream for sessions, streaks of declines or recovered declines."""
     watcher = _MONITORS[given.name](spark, given.gold, given.threshold)
-    watcher.start(source_of(given), trigger_of(given)).awaitTermination()
+    watcher.start(None if given.follow else source_of(given), trigger_of(given))
+    _await_streams(spark)
+
+
+@command(BRONZE, GOLD, _DISPUTES, option("--cutoff", "UTC time at which screening began"), *TRIGGER)
+def screen(spark: SparkSession, given: Namespace) -> None:
+    """Score swipes as they reach bronze. The first run trains on what came before the cut-off."""
+    screening = Screening(spark, given.gold, given.cutoff)
+    bronze, disputes = swipes_table(spark, given.bronze), spark.read.parquet(given.disputes)
+    if not StoragePath(spark, screening.model).exists():
+        screening.train(bronze.read(), disputes)
+    arriving = spark.readStream.schema(disputes.schema).parquet(given.disputes)
+    screening.start(bronze.stream(), arriving, trigger_of(given))
+    _await_streams(spark)
 
 
 @command(

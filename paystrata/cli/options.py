@@ -58,6 +58,8 @@ THRESHOLD = option(
     "--threshold", "score to flag", "FRAUD_SCORE_THRESHOLD", type=float, default=FRAUD_THRESHOLD
 )
 INCREMENTAL = switch("--incremental", "take only what is new since the last such run")
+WIDEN = switch("--widen", "let bronze take new fields of the transfer files")
+FOLLOW = switch("--follow", "read the first deliveries that another live card job finds")
 DEAD_LETTERS = switch("--dead-letters", "keep unusable messages, bytes and all, in their own table")
 DATABASE = option("--url", "JDBC address to export gold to", "PAYSTRATA_DATABASE_URL", default=None)
 
@@ -65,6 +67,16 @@ SOURCE = (
     option("--kafka", "bootstrap servers", "KAFKA_BOOTSTRAP_SERVERS", default=None),
     option("--topic", "topic of card swipes", "CC_SWIPE_TOPIC", default=DEFAULT_TOPIC),
     option("--messages", "folder of Parquet messages, read instead of Kafka", default=None),
+    option("--max-messages", "most messages in one batch", type=int, default=None),
+    option("--messages-per-file", "most that a file of --messages holds", type=int, default=None),
+    option(
+        "--kafka-option",
+        "a further option of Spark's Kafka source",
+        type=name_and_value,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+    ),
 )
 TRIGGER = (
     option("--interval", "time per batch", "STREAMING_TRIGGER_INTERVAL", default=ON_TIMER.interval),
@@ -73,12 +85,16 @@ TRIGGER = (
 
 
 def source_of(given: Namespace) -> MessageSource:
-    """The message source that the ``SOURCE`` options name."""
+    """The message source that the ``SOURCE`` options name, with a login from the environment."""
     if given.messages:
-        return MessageFolder(given.messages)
-    if given.kafka:
-        return KafkaTopic(given.kafka, given.topic)
-    raise SystemExit("give --kafka or --messages")
+        source = MessageFolder(given.messages, messages_per_file=given.messages_per_file)
+    elif given.kafka:
+        jaas = os.environ.get("PAYSTRATA_KAFKA_JAAS_CONFIG")
+        login = {"kafka.sasl.jaas.config": jaas} if jaas else {}
+        source = KafkaTopic(given.kafka, given.topic, login | dict(given.kafka_option))
+    else:
+        raise SystemExit("give --kafka or --messages")
+    return source.limited(given.max_messages) if given.max_messages else source
 
 
 def trigger_of(given: Namespace) -> Trigger:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.extracts import Extract
-from paystrata.fraud import accounts, cards, merchants, review, transfers
+from paystrata.fraud import accounts, cards, cases, merchants, review, transfers
 from paystrata.fraud.round_trips import round_trips
 from paystrata.fraud.trails import trace_large_transfers
+from paystrata.sources.scratch import scratch_folder
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +131,13 @@ def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     percent.
     """
     return accounts.flow_rank(Extract(spark, data_dir).transfers("receiver_vpa"))
+
+
+def card_fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily queue of cases that the amount, country, score and velocity rules give.
+
+    One row per card and run of alerted swipes within a day of the first, with the rules that they
+    tripped and whether one was reported as fraud. The swipes behind each case are stored beside it.
+    """
+    extract, folder = Extract(spark, data_dir), scratch_folder(spark, "cases")
+    return cases.publish_cases(extract.swipes(), extract.table("card_disputes"), folder).read()

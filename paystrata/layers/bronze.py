@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from paystrata.functions.columns import column, fingerprint
+from paystrata.functions.money import as_amount
 from paystrata.functions.payloads import parse_payload
 from paystrata.functions.times import parse_event_time, utc_date
 from paystrata.schemas import SWIPE_PAYLOAD
@@ -19,12 +20,12 @@ MESSAGE_KEY = ["partition", "offset"]
 ARRIVAL_ORDER = ["kafka_timestamp", *MESSAGE_KEY]
 
 
-def run_time(now: datetime | None) -> Column:
+def run_time(now: datetime | Column | None) -> Column:
     """The audit time of a run: ``now``, or else the start of the query or micro-batch."""
     return F.current_timestamp() if now is None else F.lit(now)
 
 
-def stamp_bronze(rows: DataFrame, feed: str, now: datetime | None = None) -> DataFrame:
+def stamp_bronze(rows: DataFrame, feed: str, now: datetime | Column | None = None) -> DataFrame:
     """Add when and through which feed the rows entered the lake."""
     return rows.withColumns(
         {INGESTED_AT: run_time(now), "_layer": F.lit("bronze"), "_pipeline": F.lit(feed)}
@@ -32,11 +33,12 @@ def stamp_bronze(rows: DataFrame, feed: str, now: datetime | None = None) -> Dat
 
 
 def bronze_transfers(
-    records: DataFrame, schema: StructType, now: datetime | None = None
+    records: DataFrame, schema: StructType, now: datetime | Column | None = None
 ) -> DataFrame:
     """Bronze rows for the records of transfer files, with the amount typed as in ``schema``."""
-    typed = records.withColumn("amount", F.col("amount").try_cast(schema["amount"].dataType))
-    return stamp_bronze(typed, "upi_batch", now)
+    if (kind := schema["amount"].dataType) != StringType():
+        records = records.withColumn("amount", as_amount("amount").try_cast(kind))
+    return stamp_bronze(records, "upi_batch", now)
 
 
 def record_fields(bronze: StructType) -> StructType:

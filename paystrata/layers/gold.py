@@ -15,8 +15,8 @@ CARD_RISK_GRAIN = ("event_date", "card_type", "fraud_tier", "currency")
 CHANNEL_GRAIN = ("event_date", "channel", "currency")
 
 
-def payments(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
-    """Both silver feeds in one shape, dated by the day of the event."""
+def transfer_payments(transfers: DataFrame, *kept: str) -> DataFrame:
+    """Silver transfers in the shape of ``payments``."""
     return transfers.select(
         F.lit("UPI").alias("channel"),
         F.col("event_timestamp").alias("event_time"),
@@ -26,20 +26,29 @@ def payments(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
         F.col("amount_inr").alias("amount"),
         F.col("is_failed").alias("unsuccessful"),
         INGESTED_AT,
-    ).unionByName(
-        swipes.select(
-            F.lit("CARD").alias("channel"),
-            "event_time",
-            "event_date",
-            F.col("card_token").alias("payer"),
-            "currency",
-            F.col("amount_usd").alias("amount"),
-            was_declined().alias("unsuccessful"),
-            INGESTED_AT,
-        )
+        *kept,
+    )
+
+
+def swipe_payments(swipes: DataFrame) -> DataFrame:
+    """Silver swipes in the shape of ``payments``."""
+    return swipes.select(
+        F.lit("CARD").alias("channel"),
+        "event_time",
+        "event_date",
+        F.col("card_token").alias("payer"),
+        "currency",
+        F.col("amount_usd").alias("amount"),
+        was_declined().alias("unsuccessful"),
+        INGESTED_AT,
     )
 
 
+def payments(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
+    """Both silver feeds in one shape, dated by the day of the event."""
+    return transfer_payments(transfers).unionByName(swipe_payments(swipes))
+
+
 def upi_daily_counts(transfers: DataFrame) -> DataFrame:
     """The figures of ``upi_daily`` that can be added up across batches."""
     return transfers.groupBy(*UPI_DAILY_GRAIN).agg(
@@ -88,11 +97,24 @@ def flagged_spend(swipes: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("txn_count"), *_flagged_spend())
 
 
-def channel_daily(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
-    """Both channels side by side per event day and currency."""
-    groups = payments(transfers, swipes).groupBy(*CHANNEL_GRAIN)
-    return groups.agg(
+def channel_counts(paid: DataFrame, *finer: str) -> DataFrame:
+    """The figures of ``channel_daily`` for some ``payments``, in a form that can be added up."""
+    return paid.groupBy(*CHANNEL_GRAIN, *finer).agg(
         F.count("*").alias("txn_count"),
         F.count_if("unsuccessful").alias("unsuccessful_count"),
-        total("amount").alias("total_amount"),
+        exact_total("amount").alias("total_amount"),
+    )
+
+
+def finish_channel_daily(counts: DataFrame) -> DataFrame:
+    """``channel_daily`` from ``channel_counts``."""
+    return counts.groupBy(*CHANNEL_GRAIN).agg(
+        F.sum("txn_count").alias("txn_count"),
+        F.sum("unsuccessful_count").alias("unsuccessful_count"),
+        total("total_amount").alias("total_amount"),
     )
+
+
+def channel_daily(transfers: DataFrame, swipes: DataFrame) -> DataFrame:
+    """Both channels side by side per event day and currency."""
+    return finish_channel_daily(channel_counts(payments(transfers, swipes)))

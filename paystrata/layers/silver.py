@@ -126,12 +126,19 @@ def clean_swipes(deliveries: DataFrame, threshold: float = risk.FRAUD_THRESHOLD)
     return scored.withColumn("txn_status", risk.txn_status("is_declined"))
 
 
+def finish_swipes(
+    firsts: DataFrame, threshold: float = risk.FRAUD_THRESHOLD, now: datetime | None = None
+) -> DataFrame:
+    """Silver's rows for first valid deliveries."""
+    return stamp_silver(clean_swipes(firsts, threshold).drop(*SWIPE_RAW_COLUMNS), now)
+
+
 def refine_swipes(
     bronze: DataFrame, threshold: float = risk.FRAUD_THRESHOLD, now: datetime | None = None
 ) -> DataFrame:
     """Silver swipes from bronze ones. Unknown columns pass through."""
-    first = dedupe_by_key(valid_swipes(bronze), "event_id", ARRIVAL_ORDER)
-    return stamp_silver(clean_swipes(first, threshold).drop(*SWIPE_RAW_COLUMNS), now)
+    firsts = dedupe_by_key(valid_swipes(bronze), "event_id", ARRIVAL_ORDER)
+    return finish_swipes(firsts, threshold, now)
 
 
 def mask_swipes(swipes: DataFrame, salt: str) -> DataFrame:

@@ -21,10 +21,10 @@ def without_keys(rows: DataFrame, taken: DataFrame, keys: Sequence[str]) -> Data
     return marked.where(F.isnull("_taken")).drop("_taken")
 
 
-def append_known_columns(table: Table, rows: DataFrame) -> int:
-    """Append rows, leaving out the columns and nested fields that an existing table lacks."""
+def insert_known_columns(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
+    """Insert rows with new keys, without the columns and nested fields that the table lacks."""
     schema = table.schema()
-    return table.append(rows if schema is None else rows.to(schema))
+    return table.insert(rows if schema is None else rows.to(schema), keys)
 
 
 def unstored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +41,8 @@ def unstored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 @scratch_scope()
 def insert_new_rows(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     """Create the table or add the keys it lacks, and return their number. The first write wins."""
-    return append_known_columns(table, unstored(table, rows, keys))
+    with table.sole_writer():
+        return insert_known_columns(table, unstored(table, rows, keys), keys)
 
 
 @scratch_scope()

@@ -5,21 +5,17 @@ from pyspark.sql import functions as F
 
 from paystrata.layers.bronze import INGESTED_AT, delivery_fingerprint
 from paystrata.sources.scratch import materialize
-from paystrata.sources.tables import Table, partitions_of
+from paystrata.sources.tables import SMALL_FILE_BYTES, Table, partitions_of
 
-# Well below the size of the files that a rewrite gives, so no day is rewritten over and over.
-SMALL_FILE_BYTES = 8 * 2**20
 
-
-def _fragmented(files: DataFrame, small_file_bytes: int) -> DataFrame:
-    count = F.col("file_count")
-    return files.where((count > 1) & (F.col("byte_count") < count * small_file_bytes))
+def _fragmented(files: DataFrame) -> DataFrame:
+    return files.where(F.col("small_files") > 1)
 
 
 def _report(table: Table, before: DataFrame) -> DataFrame:
     def counts(files: DataFrame, when: str) -> DataFrame:
         named = {"row_count": f"rows_{when}", "file_count": f"files_{when}"}
-        return files.drop("byte_count").withColumnsRenamed(named)
+        return files.drop("small_files").withColumnsRenamed(named)
 
     after = counts(table.files(), "after")
     both = counts(before, "before").unionByName(after, allowMissingColumns=True)
@@ -28,9 +24,9 @@ def _report(table: Table, before: DataFrame) -> DataFrame:
 
 
 def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Rewrite the days made of small files. Returns each day's rows and files before and after."""
-    before = materialize(table.files())
-    days = partitions_of(_fragmented(before, small_file_bytes), table.partition_by)
+    """Rewrite days with several small files; tell each day's rows and files before and after."""
+    before = materialize(table.files(small_file_bytes))
+    days = partitions_of(_fragmented(before), table.partition_by)
     table.replace_partitions(table.read(days), days)
     return _report(table, before)
 
@@ -41,14 +37,14 @@ def compact_reloads(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> D
     Equal rows of one run, and records sent again in another file, are deliveries and stay.
     """
     day = table.partition_by
-    before = materialize(table.files())
+    before = materialize(table.files(small_file_bytes))
     rows = table.read()
     rows = rows.withColumn("_delivery", delivery_fingerprint(rows))
     # However often a delivery is repeated, it has at most one row per run from here on.
     loads = rows.select("_delivery", INGESTED_AT, day).distinct()
     is_reload = F.col(INGESTED_AT) > F.min(INGESTED_AT).over(Window.partitionBy("_delivery"))
     reloads = materialize(loads.withColumn("is_reload", is_reload).where("is_reload"))
-    untidy = _fragmented(before, small_file_bytes).select(day).union(reloads.select(day))
+    untidy = _fragmented(before).select(day).union(reloads.select(day))
     days = partitions_of(untidy, day)
     kept = rows.where(table.holds(days)).join(reloads, ["_delivery", INGESTED_AT], "left_anti")
     table.replace_partitions(kept.drop("_delivery"), days)

@@ -2,49 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from paystrata.operators.skew import join_lookup
-from paystrata.schemas import PERSONAL_COLUMNS
-from paystrata.sources.lake import Lake, dead_letter_table, swipes_table
+from paystrata.sources.erased import ErasedCards
+from paystrata.sources.lake import Lake, dead_letter_table, open_table
 from paystrata.sources.scratch import materialize, scratch_scope
 from paystrata.sources.tables import Table, partitions_of
 
-# Dead letters are often no valid JSON, so their token is found by its look.
-_TOKEN_IN_TEXT = r'"card_token"\s*:\s*"([^"]+)"'
-
 
 @scratch_scope()
-def erase_cards(lake: Lake, cards: DataFrame) -> dict[str, list[str | None]]:
-    """Blank the personal columns of each ``card_token`` in bronze, silver and the dead letters.
-
-    Only the days that hold such a card are rewritten; they are returned per table path. The
-    topic, the live monitors and copies made from these tables have retention rules of their own.
+def erase_cards(
+    lake: Lake, cards: DataFrame, also: Sequence[str] = ()
+) -> dict[str, list[str | None]]:
+    """Blank the personal data of each ``card_token``, now and in every later delivery.
+
+    That covers bronze, silver and the dead letters, and a quarantine or an archive in the lake's
+    root, in bronze or in the folders of ``also``. Only the days that hold such a card are
+    rewritten; they are returned per table path. The topic, the live monitors and other copies have
+    retention rules of their own.
     """
-    spark, token = lake.spark, F.col("card_token")
-    listed = materialize(cards.select(token.alias("_token")).dropna().distinct())
-    in_text = F.regexp_extract_all(F.col("raw_value").cast("string"), F.lit(_TOKEN_IN_TEXT))
+    spark, cards = lake.spark, materialize(cards.select("card_token"))
+    for layer in (lake.bronze, lake.silver):
+        ErasedCards(spark, layer).add(cards)
     # Bronze goes first, so that no refresh after a stop can copy a card back into silver.
-    targets = (
-        (dead_letter_table(spark, lake.bronze), F.get(in_text, 0), ["raw_value"]),
-        (swipes_table(spark, lake.bronze), token, PERSONAL_COLUMNS),
-        (swipes_table(spark, lake.silver), token, PERSONAL_COLUMNS),
-    )
-    return {
-        table.path: _blank(table, holder, personal, listed)
-        for table, holder, personal in targets
-        if table.exists()
-    }
-
-
-def _blank(
-    table: Table, token: Column, personal: Sequence[str], listed: DataFrame
-) -> list[str | None]:
-    day, rows = table.partition_by, table.read().withColumn("_token", token)
-    days = partitions_of(join_lookup(rows.select("_token", day), listed, ["_token"]), day)
-    flags = listed.withColumn("_listed", F.lit(True))
-    marked = join_lookup(rows.where(table.holds(days)), flags, ["_token"], "left")
-    blanks = {name: F.when(F.isnull("_listed"), F.col(name)) for name in personal}
-    table.replace_partitions(marked.withColumns(blanks).drop("_token", "_listed"), days)
+    tables = [
+        dead_letter_table(spark, lake.bronze),
+        *[
+            open_table(spark, f"{folder}/{name}", "event_date")
+            for folder in dict.fromkeys([lake.bronze, lake.silver, lake.root, *also])
+            for name in ("cc_swipes", "cc_quarantine")
+        ],
+    ]
+    erased = ErasedCards(spark, lake.bronze)
+    return {table.path: _blank(table, erased) for table in tables if table.exists()}
+
+
+def _blank(table: Table, erased: ErasedCards) -> list[str | None]:
+    days = partitions_of(erased.mark(table.read()).where("_erased"), table.partition_by)
+    table.replace_partitions(erased.blank(table.read(days)), days)
     return days

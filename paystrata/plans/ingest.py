@@ -10,26 +10,15 @@ from pyspark.sql.types import StructType
 from paystrata.layers.bronze import INGESTED_AT, bronze_transfers, record_fields
 from paystrata.operators.merge import append_remainder
 from paystrata.quality.files import schema_verdicts
-from paystrata.schemas import TRANSFER_RECORD, amount_as_text
+from paystrata.schemas import amount_as_text
+from paystrata.sources.discovery import discovered_records
 from paystrata.sources.lake import transfers_table
-from paystrata.sources.landing import infer_schema, parse_records, read_records
+from paystrata.sources.landing import parse_records, read_documents, read_records
 from paystrata.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def _discovered_schema(spark: SparkSession, landing: str, stored: StructType | None) -> StructType:
-    """The feed's known fields, followed by whatever else the files hold.
-
-    Known fields do not take their types from the files, or the first batch would decide by
-    chance whether later ones may hold an amount with cents.
-    """
-    # A field that is always null has no type, and fits whatever the table has.
-    found = infer_schema(spark, landing, null_fields=stored is None)
-    extra = [field for field in found if field.name not in TRANSFER_RECORD.names]
-    return StructType([*amount_as_text(TRANSFER_RECORD), *extra])
-
-
 def ingest_transfers(
     spark: SparkSession,
     landing: str,
@@ -49,9 +38,11 @@ def ingest_transfers(
     """
     table = transfers_table(spark, bronze)
     stored = table.schema()
-    schema = schema or _discovered_schema(spark, landing, stored)
-    records = read_records(spark, landing, amount_as_text(schema))
-    rows = bronze_transfers(records, stored or schema, now)
+    if schema is None:
+        records = discovered_records(read_documents(spark, landing), stored)
+    else:
+        records = read_records(spark, landing, amount_as_text(schema))
+    rows = bronze_transfers(records, stored or schema or records.schema, now)
     if widen:
         table.widen(rows.schema)
     loaded = append_remainder(table, rows, INGESTED_AT) if resume else table.append(rows)

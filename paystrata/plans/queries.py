@@ -5,15 +5,17 @@ lake then holds.
 """
 
 import uuid
-from datetime import date, timedelta
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.extracts import Extract
 from paystrata.functions.money import as_amount
-from paystrata.functions.times import is_before
+from paystrata.functions.times import is_before, micros_between
 from paystrata.layers import gold
 from paystrata.layers.bronze import (
     INGESTED_AT,
@@ -23,7 +25,8 @@ from paystrata.layers.bronze import (
     decode_swipes,
 )
 from paystrata.layers.silver import refine_swipes
-from paystrata.plans import compaction, erasure, ingest, publish, refine
+from paystrata.operators.skew import join_lookup
+from paystrata.plans import compaction, erasure, ingest, publish, refine, retention, rollback, star
 from paystrata.plans.refresh import Refresh, table_sizes
 from paystrata.reports.disputes import fraud_reports
 from paystrata.schemas import PERSONAL_COLUMNS, TRANSFER_RECORD, amount_as_text
@@ -36,6 +39,7 @@ from paystrata.streaming.ingest import ingest_swipes, ingest_swipes_with_dead_le
 from paystrata.streaming.runner import DRAIN
 
 _SHORT_WAIT = timedelta(seconds=1)
+_SAMPLE_SALT = "sample-salt"
 
 
 def bronze_upi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +249,7 @@ def silver_card_rescore(
     return compared.select("event_id", "event_date", "fraud_score", *verdict, changed)
 
 
-def silver_card_masked(spark: SparkSession, data_dir: str, salt: str = "sample-salt") -> DataFrame:
+def silver_card_masked(spark: SparkSession, data_dir: str, salt: str = _SAMPLE_SALT) -> DataFrame:
     """The analysts' copy of the silver swipes.
 
     It has no name, token or last digits. A salted hash, ``card_key``, still links a card's swipes.
@@ -407,14 +411,131 @@ def lake_refresh_incremental(
 ) -> DataFrame:
     """The size of every table after two refreshes that each take only what is new.
 
-    Bronze then holds each file and each message once.
+    Bronze then holds each file, with all its fields, and each message once.
     """
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     files = split_at(extract.table("upi_files"), "landed_at", stop_at)
     messages = split_at(extract.table("card_messages"), "timestamp", stop_at)
-    refresh = Refresh(lake, lake.landing, lake.topic, incremental=True, retry_delay=_SHORT_WAIT)
+    refresh = Refresh(
+        lake, lake.landing, lake.topic, incremental=True, widen=True, retry_delay=_SHORT_WAIT
+    )
     for landed, sent in zip(files, messages):
         lake.land(landed)
         lake.publish(sent)
         refresh.run()
     return table_sizes(lake)
+
+
+def _silver_payments(lake: Rehearsal) -> DataFrame:
+    def feed(channel: str, table: str, key: str, amount: str) -> DataFrame:
+        stored = lake.tables()[table]
+        day = F.col(stored.partition_by).cast("string")
+        rows = stored.read().select(F.lit(channel), key, day, amount, "_silver_timestamp")
+        return rows.toDF("channel", "business_key", "day", "amount", "loaded_at")
+
+    transfers = feed("UPI", "silver_upi", "txn_id", "amount_inr")
+    return transfers.union(feed("CARD", "silver_cards", "event_id", "amount_usd"))
+
+
+def silver_overlapping_loads(
+    spark: SparkSession, data_dir: str, first_until: str = "2024-03-11", until: str = "2024-03-25"
+) -> DataFrame:
+    """Both silver tables after one load, and then two that start at the same time.
+
+    The first load sees what arrived before ``first_until``, the second what arrived before
+    ``until``, and the third everything. Each key is stored once; ``loaded_by`` tells who did it.
+    """
+    lake, extract = Rehearsal(spark), Extract(spark, data_dir)
+    transfers, swipes = extract.table("upi_transactions"), extract.table("cc_swipes")
+    began = datetime.now(UTC)
+
+    def load(number: int, before: str | None) -> None:
+        def seen(rows: DataFrame, arrived_at: str) -> DataFrame:
+            return rows.where(is_before(arrived_at, before)) if before else rows
+
+        now = began + timedelta(microseconds=number)
+        refine.load_transfers(seen(transfers, INGESTED_AT), lake.silver, now=now)
+        refine.load_swipes(seen(swipes, "kafka_timestamp"), lake.silver, now=now)
+
+    load(1, first_until)
+    overlapping = (2, until), (3, None)
+    with ThreadPoolExecutor(2) as pool:
+        both = [pool.submit(inheritable_thread_target(spark)(load), *run) for run in overlapping]
+    for started in both:
+        started.result()
+    number = micros_between(F.lit(began), "loaded_at").cast("int")
+    return _silver_payments(lake).withColumn("loaded_by", number).drop("loaded_at")
+
+
+def bronze_retention(
+    spark: SparkSession, data_dir: str, loaded_until: str = "2024-03-15", cutoff: str = "2024-03-18"
+) -> DataFrame:
+    """What each bronze day loses to the archive, and what silver ends with all the same.
+
+    Silver has only what was ingested before ``loaded_until``, so of the rows ingested before
+    ``cutoff`` those that it still needs are held back. It is then loaded from what is left.
+    """
+    lake, extract = Rehearsal(spark), Extract(spark, data_dir)
+    loads = {"bronze_upi": refine.load_transfers, "bronze_cards": refine.load_swipes}
+    for (name, load), source in zip(loads.items(), ("upi_transactions", "cc_swipes")):
+        lake.tables()[name].append(extract.table(source))
+        load(extract.table(source).where(is_before(INGESTED_AT, loaded_until)), lake.silver)
+    report = retention.archive_expired(lake, f"{lake.root}/archive", cutoff)
+    for name, load in loads.items():
+        load(lake.tables()[name].read(), lake.silver)
+
+    silver = _silver_payments(lake).select("channel", "day", F.lit(1).alias("silver_rows"))
+    both = report.unionByName(silver, allowMissingColumns=True)
+    totals = [F.sum(name).alias(name) for name in both.columns[2:]]
+    return both.groupBy("channel", "day").agg(*totals).fillna(0)
+
+
+def upi_load_rollback(
+    spark: SparkSession, data_dir: str, bad_from: str = "2024-03-12", bad_until: str = "2024-03-15"
+) -> DataFrame:
+    """What becomes of each transfer when the files first loaded on some bad days are withdrawn.
+
+    It is ``kept``, ``replaced`` by another delivery or ``removed``. Its values before and after
+    come with what gold then counts for its old group.
+    """
+    lake, bronze = Rehearsal(spark), Extract(spark, data_dir).table("upi_transactions")
+    lake.tables()["bronze_upi"].append(bronze)
+    refine.load_transfers(bronze, lake.silver)
+    publish.rebuild_gold(spark, lake.silver, lake.gold, "gold_upi_daily")
+    files = bronze.groupBy("_source_file").agg(F.min(INGESTED_AT).alias("first"))
+    bad = files.where(~is_before("first", bad_from) & is_before("first", bad_until))
+    outcomes = rollback.withdraw_files(lake, bad)
+
+    shown = ("batch_date", "status", "amount_inr")
+    values = [F.col(age)[name].alias(f"{age}_{name}") for age in ("old", "new") for name in shown]
+    old_group = F.struct(*[F.col("old")[name].alias(name) for name in gold.UPI_DAILY_GRAIN])
+    summary = lake.tables()["gold_upi_daily"].read()
+    counts = summary.select(F.struct(*gold.UPI_DAILY_GRAIN).alias("group"), "txn_count")
+    counted = join_lookup(outcomes.withColumn("group", old_group), counts, ["group"], "left")
+    in_gold = F.coalesce("txn_count", F.lit(0)).alias("gold_txn_count")
+    return counted.select("txn_id", "outcome", *values, in_gold)
+
+
+def gold_card_star(spark: SparkSession, data_dir: str, salt: str = _SAMPLE_SALT) -> DataFrame:
+    """The stored swipe facts, joined to their card and to their merchant as it was at the time.
+
+    One row per swipe. Cards are known by a salted hash, and no table names a person.
+    """
+    lake, extract = Rehearsal(spark), Extract(spark, data_dir)
+    star.publish_star(extract.swipes(), extract.table("merchant_categories"), lake.gold, salt)
+    return star.read_star(spark, lake.gold).select(
+        "event_id",
+        "event_date",
+        "card_key",
+        "card_first_seen",
+        "merchant_id",
+        "merchant_key",
+        F.col("version").alias("merchant_version"),
+        "merchant_name",
+        "city",
+        "sector",
+        "currency",
+        "amount_usd",
+        "txn_status",
+        "fraud_tier",
+    )

@@ -14,7 +14,7 @@ from paystrata.layers import silver as rules
 from paystrata.layers.bronze import INGESTED_AT, MESSAGE_KEY, first_loads
 from paystrata.layers.dead_letters import repair
 from paystrata.operators.merge import (
-    append_known_columns,
+    insert_known_columns,
     insert_new_rows,
     unstored,
     upsert,
@@ -48,35 +48,27 @@ def _load(table: Table, key: str, bronze: DataFrame, offers: DataFrame, refine:
     All of bronze is offered on every run, so that late rows and relaxed filters are picked up,
     but nearly all of it is stored already. So the ``offers``, which hold just the key and the
     ingestion time of each valid delivery, are compared first. Whole rows are then read, and
-    shuffled, only from the first load on that brought a new key.
+    shuffled, only from the first load on that brought a new key. Loads that overlap take turns.
     """
-    if not table.exists():
-        count = table.append(refine(bronze))
-    else:
-        offered = offers.groupBy(key).agg(F.min(F.unix_micros(INGESTED_AT)).alias("since"))
-        new, seen = materialize_measured(
-            without_keys(offered, table.read(), [key]), count=F.count("*"), since=F.min("since")
-        )
-        if count := seen["count"]:
-            recent = _ingested_since(bronze, seen["since"])
-            append_known_columns(table, refine(recent).join(new.select(key), key))
+    with table.sole_writer():
+        if not table.exists():
+            count = table.append(refine(bronze))
+        else:
+            offered = offers.groupBy(key).agg(F.min(F.unix_micros(INGESTED_AT)).alias("since"))
+            new, seen = materialize_measured(
+                without_keys(offered, table.read(), [key]), count=F.count("*"), since=F.min("since")
+            )
+            if count := seen["count"]:
+                recent = _ingested_since(bronze, seen["since"])
+                insert_known_columns(table, refine(recent).join(new.select(key), key), [key])
     log.info("inserted %d rows into %s", count, table.path)
     return count
 
 
-def _load_increment(table: Table, key: str, bronze: DataFrame, refine: _Refine) -> int:
-    """``_load`` for just the bronze rows that are new since the last such run.
-
-    The bookmark moves only after the insert. The load that it names is offered once more, because
-    some of its files may have appeared after the last run listed them.
-    """
-    bookmark = table.control_file("refined_through.json")
-    since = bookmark.read_json()
-    recent = bronze if since is None else _ingested_since(bronze, since)
-    latest = recent.agg(F.max(F.unix_micros(INGESTED_AT))).first()[0]
-    count = insert_new_rows(table, refine(recent), [key])
-    if latest is not None:
-        bookmark.write_json(latest)
+def _load_increment(table: Table, key: str, bronze: Table, refine: _Refine) -> int:
+    """``_load`` for just the bronze rows that are new since the last such run."""
+    with bronze.new_rows(table.control_file("bronze_bookmark.json"), INGESTED_AT) as recent:
+        count = insert_new_rows(table, refine(recent), [key])
     log.info("inserted %d rows into %s", count, table.path)
     return count
 
@@ -112,11 +104,11 @@ def refine_transfer_table(
 
     After lowering ``min_amount``, or a backfill under an old ingestion time, do one full run.
     """
-    rows = transfers_table(spark, bronze).read()
+    source = transfers_table(spark, bronze)
     if not incremental:
-        return load_transfers(rows, silver, min_amount)
+        return load_transfers(source.read(), silver, min_amount)
     refine = partial(rules.refine_transfers, min_amount=min_amount)
-    return _load_increment(transfers_table(spark, silver), "txn_id", rows, refine)
+    return _load_increment(transfers_table(spark, silver), "txn_id", source, refine)
 
 
 def refine_swipe_table(
@@ -128,11 +120,11 @@ def refine_swipe_table(
     incremental: bool = False,
 ) -> int:
     """``load_swipes`` from the whole bronze table or, if ``incremental``, its latest loads."""
-    rows = swipes_table(spark, bronze).read()
+    source = swipes_table(spark, bronze)
     if not incremental:
-        return load_swipes(rows, silver, threshold)
+        return load_swipes(source.read(), silver, threshold)
     refine = partial(rules.refine_swipes, threshold=threshold)
-    return _load_increment(swipes_table(spark, silver), "event_id", rows, refine)
+    return _load_increment(swipes_table(spark, silver), "event_id", source, refine)
 
 
 def rescore_swipes(
@@ -152,8 +144,9 @@ def replay_dead_letters(
     """Insert the dead letters that can be repaired into silver, and tell what became of each."""
     letters, table = dead_letter_table(spark, bronze).read(), swipes_table(spark, silver)
     repaired = materialize(repair(letters).withColumn("_message", F.struct(*MESSAGE_KEY)))
-    new = materialize(unstored(table, rules.refine_swipes(repaired, threshold), ["event_id"]))
-    append_known_columns(table, new.drop("_message"))
+    with table.sole_writer():
+        new = materialize(unstored(table, rules.refine_swipes(repaired, threshold), ["event_id"]))
+        insert_known_columns(table, new.drop("_message"), ["event_id"])
 
     is_valid = (rules.has_key("event_id") & rules.is_positive()).eqNullSafe(True)
     shown = ("event_id", "amount_usd", "txn_status")

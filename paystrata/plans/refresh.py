@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,14 +14,16 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER
 from paystrata.layers.gold import CARD_RISK_GRAIN, CHANNEL_GRAIN, UPI_DAILY_GRAIN
+from paystrata.operators.skew import narrow_to
 from paystrata.plans.ingest import ingest_transfers
 from paystrata.plans.publish import export_gold, rebuild_gold, update_gold
 from paystrata.plans.refine import refine_swipe_table, refine_transfer_table
-from paystrata.plans.runs import RunRecord, exclusive
+from paystrata.plans.runs import RunRecord
 from paystrata.quality.checks import (
     AddsUp,
     ChecksFailed,
     NotNull,
+    Rule,
     Unique,
     UniqueTogether,
     check_tables,
@@ -28,7 +31,9 @@ from paystrata.quality.checks import (
 )
 from paystrata.sources.database import Database
 from paystrata.sources.lake import GOLD_TABLES, Lake
+from paystrata.sources.locks import exclusive
 from paystrata.sources.messages import MessageSource
+from paystrata.sources.scratch import materialize_counted, scratch_scope
 from paystrata.sources.tables import Table
 from paystrata.streaming.ingest import (
     ingest_new_transfer_files,
@@ -48,11 +53,10 @@ STEPS = {
     "export": ("export",),
 }
 
-INVARIANTS = (
-    NotNull("silver_upi", "txn_id"),
-    Unique("silver_upi", "txn_id"),
-    NotNull("silver_cards", "event_id"),
-    Unique("silver_cards", "event_id"),
+SILVER_KEYS = {"silver_upi": "txn_id", "silver_cards": "event_id"}
+
+KEY_RULES = tuple(kind(*keyed) for keyed in SILVER_KEYS.items() for kind in (NotNull, Unique))
+GOLD_RULES = (
     UniqueTogether("gold_upi_daily", ", ".join(UPI_DAILY_GRAIN)),
     UniqueTogether("gold_card_risk_daily", ", ".join(CARD_RISK_GRAIN)),
     UniqueTogether("gold_channel_daily", ", ".join(CHANNEL_GRAIN)),
@@ -67,8 +71,9 @@ class Refresh:
     """Brings a lake up to date with a landing folder and a message source.
 
     By default every run loads the whole landing folder and offers all of bronze to silver. An
-    ``incremental`` one loads each file once, with the feed's known fields, and refines only the
-    bronze rows that are new, which is the way to run a large lake. With ``dead_letters``, unusable
+    ``incremental`` one loads each file once, refines only the bronze rows that are new and tests
+    only their keys, which is the way to run a large lake. Both keep every field of the files, and
+    refuse a load with a new one unless the table may ``widen``. With ``dead_letters``, unusable
     messages are set aside. With a ``database``, gold is published once it has passed the tests.
     """
 
@@ -78,6 +83,7 @@ class Refresh:
     min_amount: float = MIN_TRANSFER
     threshold: float = FRAUD_THRESHOLD
     incremental: bool = False
+    widen: bool = False
     dead_letters: bool = False
     database: Database | None = None
     retries: int = 2
@@ -114,10 +120,12 @@ class Refresh:
         layers = lake.bronze, lake.silver
         match stage:
             case "bronze_upi" if self.incremental:
-                ingest_new_transfer_files(spark, self.landing, lake.bronze, DRAIN)
+                ingest_new_transfer_files(spark, self.landing, lake.bronze, DRAIN, widen=self.widen)
             case "bronze_upi":
                 now, again = record.started_at, record.attempts(stage) > 1
-                ingest_transfers(spark, self.landing, lake.bronze, now=now, resume=again)
+                ingest_transfers(
+                    spark, self.landing, lake.bronze, widen=self.widen, now=now, resume=again
+                )
             case "bronze_cards" if self.dead_letters:
                 ingest_swipes_with_dead_letters(spark, self.source, lake.bronze, DRAIN)
             case "bronze_cards":
@@ -126,12 +134,14 @@ class Refresh:
                 refine_transfer_table(spark, *layers, self.min_amount, incremental=self.incremental)
             case "silver_cards":
                 refine_swipe_table(spark, *layers, self.threshold, incremental=self.incremental)
+            case "tests" if self.incremental:
+                require_increment_passed(lake)
             case "tests":
                 require_passed(check_lake(lake))
             case "export":
                 if self.database:
                     export_gold(spark, lake.gold, self.database)
-            case _ if GOLD_TABLES[stage] and lake.tables()[stage].exists():
+            case _ if self.incremental or lake.tables()[stage].exists():
                 update_gold(spark, lake.silver, lake.gold, stage)
             case _:
                 rebuild_gold(spark, lake.silver, lake.gold, stage)
@@ -162,11 +172,25 @@ class Refresh:
                 return
 
 
-def check_lake(lake: Lake) -> DataFrame:
-    """How the stored silver and gold tables fare under each of the ``INVARIANTS``."""
-    tested = {rule.table for rule in INVARIANTS}
-    tables = {name: table.read() for name, table in lake.tables().items() if name in tested}
-    return check_tables(tables, INVARIANTS)
+def check_lake(lake: Lake, rules: Sequence[Rule] = (*KEY_RULES, *GOLD_RULES)) -> DataFrame:
+    """How the stored silver and gold tables fare under each rule."""
+    tested = (*SILVER_KEYS, *GOLD_TABLES)
+    return check_tables({name: lake.tables()[name].read() for name in tested}, rules)
+
+
+@scratch_scope()
+def require_increment_passed(lake: Lake) -> None:
+    """Test gold, and against the whole of each silver table the keys added since it last passed.
+
+    Old keys are then scanned but not shuffled, and old rows are counted from the files' footers.
+    """
+    for name, key in SILVER_KEYS.items():
+        table, rules = lake.tables()[name], [rule for rule in KEY_RULES if rule.table == name]
+        with table.new_rows(table.control_file("tested_through.json"), "_silver_timestamp") as new:
+            keys, count = materialize_counted(new.select(key))
+            alike = narrow_to(table.read().select(key), keys, [key], count)
+            require_passed(check_tables({name: alike}, rules))
+    require_passed(check_lake(lake, GOLD_RULES))
 
 
 def table_sizes(lake: Lake) -> DataFrame:
@@ -178,7 +202,7 @@ def table_sizes(lake: Lake) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.coalesce(payments, F.lit(0)).alias("payment_count"),
-            F.count_distinct(table.partition_by or "event_date").alias("day_count"),
+            F.count_distinct(table.partition_by).alias("day_count"),
         )
 
     return reduce(DataFrame.union, [size(name, table) for name, table in lake.tables().items()])

@@ -1,54 +1,13 @@
-"""What a refresh keeps beside the lake: a lock, and a record of its stages."""
+"""The record of a refresh's stages, which lies beside the lake."""
 
 import threading
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
-from itertools import count
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from paystrata.sources.filesystem import StoragePath
 
 
-class LakeBusy(RuntimeError):
-    """Another run holds the lake."""
-
-
-@contextmanager
-def exclusive(
-    spark: SparkSession, lake: str, lease: timedelta = timedelta(minutes=5)
-) -> Iterator[None]:
-    """Hold the lake's lock, or raise ``LakeBusy``.
-
-    The holder keeps touching its lock file. A file left untouched for a whole ``lease`` belongs
-    to a run that was killed; it is passed over for the next number, never taken away, so two
-    runs that find it at once still contend for one file.
-    """
-    for number in count():
-        lock = StoragePath(spark, f"{lake}/_runs/lock-{number}")
-        if lock.claim():
-            break
-        left = lock.modified_at() + lease.total_seconds() - time.time()
-        if left > 0:
-            raise LakeBusy(f"another run holds {lake}; if it was killed, wait {left:.0f} seconds")
-    released = threading.Event()
-
-    def renew() -> None:
-        while not released.wait(lease.total_seconds() / 5):
-            lock.touch()
-
-    heartbeat = threading.Thread(target=renew, daemon=True)
-    heartbeat.start()
-    try:
-        yield
-    finally:
-        released.set()
-        heartbeat.join()
-        lock.discard()
-
-
 class RunRecord:
     """The attempts and outcomes of the stages of a lake's latest run, saved at every change."""
 

@@ -1,6 +1,7 @@
 """Tables in the Delta Lake format, for sessions that have its jars and its SQL extension."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from paystrata.functions.columns import quoted
 from paystrata.sources.filesystem import StoragePath
-from paystrata.sources.tables import Table, no_rows
+from paystrata.sources.tables import Table, no_rows, partitions_of
 
 
 def partition_filter(name: str, partitions: Iterable[str | None]) -> str:
@@ -33,17 +34,46 @@ class DeltaTable(Table):
         if not self.exists():
             self._declare(schema)
 
-    def append(self, rows: DataFrame) -> int:
-        self.create(rows.schema)
-        return self._write(self.conform(rows), "append")
+    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> int:
+        once = {"txnAppId": batch[0], "txnVersion": str(batch[1])} if batch else {}
+        return self._add(rows, lambda stored: self._write(stored, "append", **once))
+
+    def insert(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """An insert-only merge, which is safe even beside a writer that does not take turns."""
+        same_key = " AND ".join(f"stored.{quoted(key)} <=> offered.{quoted(key)}" for key in keys)
+        statement = (
+            f"MERGE INTO {self._name} AS stored USING {{rows}} AS offered ON {same_key} "
+            "WHEN NOT MATCHED THEN INSERT *"
+        )
+
+        def merge(stored: DataFrame) -> int:
+            run = partial(stored.sparkSession.sql, statement, rows=stored)
+            return self._commit(run, "numTargetRowsInserted")
+
+        return self._add(rows, merge)
 
     def overwrite(self, rows: DataFrame) -> int:
         whole = {"overwriteSchema": "true", "partitionOverwriteMode": "static"}
-        return self._write(rows, "overwrite", **whole)
+        with self.changes.recording(everything=True):
+            return self._write(self._escaped(rows), "overwrite", **whole)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | None]) -> None:
-        if condition := partition_filter(self.partition_by, partitions):
-            self._write(self.conform(rows), "overwrite", replaceWhere=condition)
+        partitions = list(partitions)
+        if condition := partition_filter(self.partition_by, map(self._folder_name, partitions)):
+            with self.changes.recording() as changed:
+                self._write(self._escaped(self.conform(rows)), "overwrite", replaceWhere=condition)
+                changed += partitions
+
+    def _add(self, rows: DataFrame, write: Callable[[DataFrame], int]) -> int:
+        self.create(rows.schema)
+        rows = self.conform(rows)
+        with self.changes.recording() as changed:
+            changed += partitions_of(rows, self.partition_by) if self.partition_by else []
+            return write(self._escaped(rows))
+
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.format("delta").option("ignoreChanges", True)
+        return self._unescaped(reader.load(self.path))
 
     def _rows(self, schema: StructType) -> DataFrame:
         # Pinned to a version, so that a job which scans the table twice sees the same rows.
@@ -57,15 +87,19 @@ class DeltaTable(Table):
         self._write(no_rows(self.spark, schema), "append", mergeSchema="true")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+        writer = self._in_even_files(rows).write
+        return self._commit(lambda: writer.save(self.path, "delta", mode, self._layout, **options))
+
+    def _commit(self, change: Callable[[], object], metric: str = "numOutputRows") -> int:
         before = self._last_commit()["version"] if self.exists() else None
-        self._in_even_files(rows).write.save(self.path, "delta", mode, self._layout, **options)
+        change()
         commit = self._last_commit()
-        # A write without rows may leave no commit.
-        if commit["version"] == before:
-            return 0
-        return int(commit["operationMetrics"].get("numOutputRows", 0))
+        # A change without rows may leave no commit.
+        return 0 if commit["version"] == before else int(commit["operationMetrics"].get(metric, 0))
+
+    @property
+    def _name(self) -> str:
+        return f"delta.{quoted(unquote(StoragePath(self.spark, self.path).uri()))}"
 
     def _last_commit(self) -> dict:
-        absolute = unquote(StoragePath(self.spark, self.path).uri())
-        history = self.spark.sql(f"DESCRIBE HISTORY delta.{quoted(absolute)} LIMIT 1")
-        return history.first().asDict()
+        return self.spark.sql(f"DESCRIBE HISTORY {self._name} LIMIT 1").first().asDict()

@@ -39,9 +39,19 @@ class StoragePath:
                 return True
         return False
 
-    def modified_at(self) -> float:
-        """Seconds since 1970 at which the file was last written or touched."""
-        return self._fs.getFileStatus(self._path).getModificationTime() / 1000
+    def modified_at(self) -> float | None:
+        """Seconds since 1970 at which the file was last written or touched; ``None`` if gone."""
+        try:
+            return self._fs.getFileStatus(self._path).getModificationTime() / 1000
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+                raise
+            return None
+
+    def date_files(self, millis: int) -> None:
+        """Set the modification time, in milliseconds since 1970, of the files in the folder."""
+        for entry in self._fs.listStatus(self._path):
+            self._fs.setTimes(entry.getPath(), millis, -1)
 
     def file_size(self) -> int | None:
         """The bytes of the file, or ``None`` if the path is a folder."""
@@ -54,15 +64,32 @@ class StoragePath:
 
     def claim(self) -> bool:
         """Create the file unless it exists, and say whether this call did."""
+        # On a local disk, Hadoop would look and create in two steps.
+        is_local = self._fs.getUri().getScheme() == "file"
+        created = self._create_locally() if is_local else self._create()
+        self._is_own |= created
+        return created
+
+    def _create_locally(self) -> bool:
+        file = self._spark._jvm.java.io.File(self._fs.makeQualified(self._path).toUri())
+        file.getParentFile().mkdirs()
+        return file.createNewFile()
+
+    def _create(self) -> bool:
         try:
             self._fs.create(self._path, False).close()
         except Py4JJavaError:
             if not self.exists():
                 raise
             return False
-        self._is_own = True
         return True
 
+    def move_to(self, target: "StoragePath") -> None:
+        """Give the folder that ``make_folder`` created a new name, in one step."""
+        self._require_own()
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.uri()} to {target.uri()}")
+
     def touch(self) -> None:
         """Write the file anew, empty."""
         self._fs.create(self._path, True).close()

@@ -11,11 +11,11 @@ from paystrata.sources.tables import Table
 FORMAT_SETTING = "spark.paystrata.tableFormat"
 FORMATS = {"parquet": ParquetTable, "delta": DeltaTable}
 
-# The gold tables and their partition columns. A row per day and currency needs no partitions.
+# The gold tables and their partition columns.
 GOLD_TABLES = {
     "gold_upi_daily": "batch_date",
     "gold_card_risk_daily": "event_date",
-    "gold_channel_daily": None,
+    "gold_channel_daily": "event_date",
 }
 
 

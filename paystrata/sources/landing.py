@@ -5,8 +5,9 @@ objects on separate lines only the first is read. An empty file gives no row, an
 gives one row of nulls, which keeps the file visible in bronze.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from paystrata.functions.payloads import JSON_OPTIONS, UNPARSED, parse_document
@@ -14,6 +15,7 @@ from paystrata.functions.text import file_name_of
 
 SUFFIX = ".json"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _DOCUMENTS = {
     **JSON_OPTIONS,
     "multiLine": "true",
@@ -37,14 +39,39 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
-def infer_schema(spark: SparkSession, folder: str, *, null_fields: bool = True) -> StructType:
-    """The fields found in the folder's documents; with ``null_fields``, also those never filled.
+def _documents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").schema(_BINARY_FILE)
+    body = F.col("content").cast("string").alias("body")
+    return with_source_file(files.load(folder)).select(body, "_source_file")
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``body`` and ``_source_file`` of every document."""
+    return _documents(spark.read, folder)
+
+
+def stream_documents(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """``read_documents`` as a stream, which gives each document once, as it lands."""
+    return _documents(_each_file_once(spark, files_per_batch), folder)
+
+
+def _each_file_once(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default a file that is moved in with a week-old modification time would be skipped.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def infer_schema(documents: DataFrame, *, null_fields: bool = True) -> StructType:
+    """The fields found in the documents; with ``null_fields``, also those that are never filled.
 
     The inference runs over the files' texts. Given paths, Spark would look up every multi-line
     file again, one after the other, before starting any task.
     """
-    bodies = read_files(spark, folder, f"*{SUFFIX}").select("body")
-    texts = getattr(bodies._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    spark = documents.sparkSession
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    texts = getattr(documents.select("body")._jdf, "as")(as_text)
     reader = spark.read.options(**JSON_OPTIONS, dropFieldIfAllNull=not null_fields)
     found = DataFrame(reader._jreader.json(texts), spark).schema
     return StructType([field for field in found if field.name != UNPARSED])
@@ -58,7 +85,7 @@ def with_source_file(scan: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """The records of all documents, with their source file. A schema saves a pass."""
     if schema is None:
-        schema = infer_schema(spark, folder)
+        schema = infer_schema(read_documents(spark, folder))
     return with_source_file(spark.read.schema(schema).options(**_DOCUMENTS).json(folder))
 
 
@@ -66,16 +93,18 @@ def stream_records(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The records of each document once, as it lands, with ``_source_file`` and ``_landed_at``."""
-    # By default a file that is moved in with a week-old modification time would be skipped.
-    reader = spark.readStream.schema(schema).options(**_DOCUMENTS, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = _each_file_once(spark, files_per_batch).schema(schema).options(**_DOCUMENTS)
     records = with_source_file(reader.json(folder))
     return records.withColumn("_landed_at", F.col("_metadata.file_modification_time"))
 
 
+def records_in(body: str, schema: StructType) -> Column:
+    """The records of a document as an array; unreadable text has one, of nulls."""
+    return F.coalesce(parse_document(body, schema), F.array(F.lit(None).cast(schema)))
+
+
 def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
     """``read_records`` for files that are already rows, as ``read_files`` gives them."""
-    records = F.coalesce(parse_document("body", schema), F.array(F.lit(None).cast(schema)))
+    source = F.col("file_name").alias("_source_file")
     documents = files.where(is_document("file_name"))
-    return documents.select(F.inline(records), F.col("file_name").alias("_source_file"))
+    return documents.select(F.inline(records_in("body", schema)), source)

@@ -1,7 +1,7 @@
 """Sources of card swipe messages. Each streams rows shaped like ``schemas.MESSAGE_ENVELOPE``."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ class MessageSource(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a streaming DataFrame."""
 
+    def limited(self, messages: int) -> "MessageSource":
+        """This source with at most so many messages in a batch, also while draining."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -26,7 +29,7 @@ class KafkaTopic:
 
     servers: str
     topic: str = DEFAULT_TOPIC
-    overrides: Mapping[str, str] = field(default_factory=dict)
+    overrides: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self) -> dict[str, str]:
         return {
@@ -42,16 +45,28 @@ class KafkaTopic:
         spread = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
         return spark.readStream.format("kafka").options(**spread | self.options()).load()
 
+    def limited(self, messages: int) -> "KafkaTopic":
+        return replace(self, overrides={**self.overrides, "maxOffsetsPerTrigger": str(messages)})
+
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """A folder or glob of Parquet files of messages, such as a topic's archive."""
+    """A folder or glob of Parquet files of messages, such as a topic's archive.
+
+    Files are taken whole, oldest first. ``messages_per_file`` is the most that one holds.
+    """
 
     path: str
     files_per_batch: int | None = None
+    messages_per_file: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_ENVELOPE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
+
+    def limited(self, messages: int) -> "MessageFolder":
+        if not 0 < (self.messages_per_file or 0) <= messages:
+            raise ValueError(f"files must be known to hold no more than {messages} messages")
+        return replace(self, files_per_batch=messages // self.messages_per_file)

@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystrata.functions.columns import quoted
-from paystrata.session import preferring
 from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.scratch import observed
 from paystrata.sources.tables import Table, no_rows, partition_list
 
-# A small load with late rows is mostly spent creating a file per day, so let tasks share that.
-_SHARE_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
-
 
 class ParquetTable(Table):
     """The default format. Parquet files left by another tool are adopted as they are."""
@@ -43,17 +39,22 @@ class ParquetTable(Table):
             StructType([schema[f.name] if f.name == self.partition_by else f for f in fields])
         )
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> int:
         self._refuse_logs("spark_metadata", "delta_log")
         self.recover()
         self.create(rows.schema)
-        return self._write(self.conform(rows), "append")
+        rows = self.conform(rows)
+        with self.changes.recording() as changed:
+            written = self._write(self._escaped(rows), "append")
+            changed += written["days"]
+        return written["rows"]
 
     def overwrite(self, rows: DataFrame) -> int:
         self._refuse_logs("spark_metadata", "delta_log")
-        written = self._write(rows, "overwrite", partitionOverwriteMode="static")
-        self._declare(rows.schema)
-        return written
+        with self.changes.recording(everything=True):
+            written = self._write(self._escaped(rows), "overwrite", partitionOverwriteMode="static")
+            self._declare(rows.schema)
+        return written["rows"]
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | None]) -> None:
         """Stage the rows inside the table, then publish them.
@@ -68,14 +69,17 @@ class ParquetTable(Table):
         folder = f"staged/{uuid.uuid4().hex}"
         stage = self.control_file(folder)
         stage.make_folder()
-        rows.write.mode("append").parquet(stage.location)
+        self._escaped(rows).write.mode("append").parquet(stage.location)
         filled = seen.get["filled"]
         if strays := set(filled) - set(partitions):
             stage.discard()
             raise ValueError(f"rows fall outside the partitions to replace: {strays}")
-        emptied = list(set(partitions) - set(filled))
-        self._rewrite_note.write_json({"folder": folder, "filled": filled, "emptied": emptied})
-        self.recover()
+        emptied = list(map(self._folder_name, set(partitions) - set(filled)))
+        filled = list(map(self._folder_name, filled))
+        with self.changes.recording() as changed:
+            self._rewrite_note.write_json({"folder": folder, "filled": filled, "emptied": emptied})
+            self.recover()
+            changed += partitions
         stage.discard()
 
     def recover(self) -> None:
@@ -87,6 +91,9 @@ class ParquetTable(Table):
             self._empty_partition(partition)
         self._rewrite_note.write_json(None)
 
+    def stream(self) -> DataFrame:
+        return self._unescaped(self.spark.readStream.schema(self.schema()).parquet(self.path))
+
     def _rows(self, schema: StructType) -> DataFrame:
         stored = self.spark.read.schema(schema).parquet(self.path)
         rows = stored.selectExpr(*map(quoted, schema.names))
@@ -121,13 +128,14 @@ class ParquetTable(Table):
     def _staged_rows(self, rewrite: dict) -> DataFrame:
         return self._scan(self.control_file(rewrite["folder"]).location)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
-        rows, counted = observed(self._in_even_files(rows), rows=F.count("*"))
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> dict:
+        """Store escaped rows, and tell how many ``rows`` they are and in which ``days``."""
+        days = partition_list(self._day(rows)) if self.partition_by else F.array()
+        rows, seen = observed(self._in_even_files(rows), rows=F.count("*"), days=days)
         # Under a shared attempt number, a commit also adopts the files of a killed earlier job.
         options["mapreduce.job.application.attempt.id"] = str(random.SystemRandom().getrandbits(31))
-        with preferring(rows.sparkSession, _SHARE_SMALL_WRITES if self.partition_by else {}):
-            rows.write.mode(mode).options(**options).partitionBy(self._layout).parquet(self.path)
-        return counted.get["rows"]
+        rows.write.mode(mode).options(**options).partitionBy(self._layout).parquet(self.path)
+        return seen.get
 
     def _empty_partition(self, partition: str | None) -> None:
         stored = self._scan(self.path)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.columns import ColumnOrName
 from paystrata.functions.text import file_name_of
-from paystrata.functions.times import is_before
+from paystrata.functions.times import floor_div, is_before
+from paystrata.operators.ordered import Order, ordered_scan, rows_before
 from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.lake import Lake
 from paystrata.sources.messages import MessageFolder
-from paystrata.sources.scratch import scratch_folder
+from paystrata.sources.scratch import observed, scratch_folder
 
 # Where a rehearsal stops a job, unless it is given another time.
 MIDWEEK = "2024-04-04"
@@ -59,6 +60,22 @@ def archived_name(uri: ColumnOrName) -> Column:
     return F.substr(landing_order(uri), F.lit(_STAMP_DIGITS + 2))
 
 
+def publish_backlog(messages: DataFrame, folder: str, messages_per_file: int) -> MessageFolder:
+    """Write an archive as files whose age follows each partition's offsets, like a topic's log."""
+    ranked = ordered_scan(
+        messages.withColumn("_topic", F.lit(0)),
+        Order(["_topic"], "offset", ["partition"]),
+        _place=rows_before(),
+    )
+    filed = ranked.select(*messages.columns, floor_div("_place", messages_per_file).alias("file"))
+    filed, seen = observed(filed.repartition("file"), files=F.max("file") + 1)
+    filed.write.partitionBy("file").parquet(folder)
+    for number in range(seen.get["files"] or 0):
+        part = StoragePath(messages.sparkSession, f"{folder}/file={number}")
+        part.date_files(1000 * (number + 1))
+    return MessageFolder(f"{folder}/*", messages_per_file=messages_per_file)
+
+
 def split_at(rows: DataFrame, arrived_at: str, time: str) -> tuple[DataFrame, DataFrame]:
     """The rows of an archive that arrived before an ISO date or time, and the others."""
     early = is_before(arrived_at, time)

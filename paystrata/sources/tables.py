@@ -1,18 +1,49 @@
 """Lake tables: addressed by path, partitioned by day, and written by one job at a time."""
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    NullType,
+    StructField,
+    StructType,
+)
 
 from paystrata.functions.columns import ColumnOrName, column, is_one_of
+from paystrata.sources.changes import ChangedDays
 from paystrata.sources.filesystem import StoragePath
+from paystrata.sources.locks import exclusive
+
+# Well below the size of the files that a rewrite gives, so no day is rewritten over and over.
+SMALL_FILE_BYTES = 8 * 2**20
+
+# Stored 64-bit integers cannot be read as doubles, but as this type they can, and exactly.
+_ANY_NUMBER = DecimalType(38, 18)
 
 # Pairs of an incoming and a stored type where the first can be stored as the second.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double"), ("float", "double")}
+_WIDENINGS |= {(kind, _ANY_NUMBER.simpleString()) for kind in ("int", "bigint", "double")}
+
+# For a stored and an incoming type, the one that holds both and needs no file rewritten.
+_COMMON_TYPES = {
+    ("int", "bigint"): LongType(),
+    ("int", "double"): DoubleType(),
+    ("float", "double"): DoubleType(),
+    ("bigint", "double"): _ANY_NUMBER,
+}
+
+# Texts that a folder name would turn into null. They are stored with one more "~" at the end.
+_LOST_IN_FOLDER_NAMES = "^(?:|__HIVE_DEFAULT_PARTITION__)~*"
 
 
 class SchemaMismatch(ValueError):
@@ -29,8 +60,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def partition_of(value: ColumnOrName) -> Column:
-    """The partition that a value falls in, as text. Empty text shares its folder with null."""
-    return F.nullif(column(value).cast("string"), F.lit(""))
+    """The partition that a value falls in, as text."""
+    return column(value).cast("string")
 
 
 def partition_list(*values: ColumnOrName) -> Column:
@@ -61,6 +92,18 @@ def _misfits(incoming: StructType, stored: StructType) -> list[str]:
     ]
 
 
+def _widened(stored: DataType, incoming: DataType) -> DataType:
+    """The stored type with what it lacks of the incoming one, at any depth."""
+    if isinstance(stored, StructType) and isinstance(incoming, StructType):
+        types = {field.name: field.dataType for field in stored}
+        for field in incoming:
+            types[field.name] = _widened(types.get(field.name, field.dataType), field.dataType)
+        return StructType([StructField(name, kind) for name, kind in types.items()])
+    if isinstance(stored, ArrayType) and isinstance(incoming, ArrayType):
+        return ArrayType(_widened(stored.elementType, incoming.elementType))
+    return _COMMON_TYPES.get((stored.simpleString(), incoming.simpleString()), stored)
+
+
 @dataclass(frozen=True)
 class Table(ABC):
     """What the jobs need from a table, whatever its format. ``lake.open_table`` gives one."""
@@ -78,8 +121,11 @@ class Table(ABC):
         """Start an empty table unless there is one."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> int:
-        """Add rows that fit, creating the table if need be, and return their number."""
+    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> int:
+        """Add rows that fit, creating the table if need be, and return their number.
+
+        ``batch`` is a stream's id and batch number; a format with transactions takes each once.
+        """
 
     @abstractmethod
     def overwrite(self, rows: DataFrame) -> int:
@@ -92,6 +138,10 @@ class Table(ABC):
         The rows may be read from this table. The change is all or nothing.
         """
 
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """The stored rows and then those appended, as a stream; a rewrite repeats its rows."""
+
     @abstractmethod
     def _rows(self, schema: StructType) -> DataFrame:
         """The current rows of an existing table."""
@@ -107,6 +157,18 @@ class Table(ABC):
     def recover(self) -> None:
         """Complete a change that a stop left half done, in a format where that can happen."""
 
+    def insert(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """``append`` for rows whose keys the table lacks; a format with transactions makes sure."""
+        return self.append(rows)
+
+    def sole_writer(self) -> AbstractContextManager[None]:
+        """Wait for any other load that decides what to write by what the table holds."""
+        return exclusive(self.spark, self.path, wait=True)
+
+    @property
+    def changes(self) -> ChangedDays:
+        return ChangedDays(self.control_file("changes.json"))
+
     def exists(self) -> bool:
         return self.schema() is not None
 
@@ -115,16 +177,32 @@ class Table(ABC):
         schema = self.schema()
         if schema is None:
             raise MissingTable(f"there is no table at {self.path}")
-        rows = self._rows(schema)
+        rows = self._unescaped(self._rows(schema))
         return rows if partitions is None else rows.where(self.holds(partitions))
 
+    @contextmanager
+    def new_rows(self, reader: StoragePath, stamp: str) -> Iterator[DataFrame]:
+        """The rows written since a block with this bookmark last ended without an error.
+
+        Only changed days are opened, and ``stamp`` is the time of the load in them. The last load
+        is offered once more, because some of its files may have appeared after they were listed.
+        """
+        version, since = reader.read_json() or (None, None)
+        days, version = self.changes.since(version)
+        rows = self.read(days)
+        if since is not None:
+            rows = rows.where(F.col(stamp) >= F.timestamp_micros(F.lit(since)))
+        latest = rows.agg(F.max(F.unix_micros(stamp))).first()[0]
+        yield rows
+        reader.write_json([version, since if latest is None else latest])
+
     def holds(self, partitions: Iterable[str | None]) -> Column:
         """A filter for the rows of these partitions, which Spark applies to whole folders."""
         return is_one_of(partition_of(self.partition_by), partitions)
 
-    def files(self) -> DataFrame:
-        """Per partition, its ``row_count``, ``file_count`` and ``byte_count``; reads no column."""
-        return (
+    def files(self, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+        """Per partition, its ``row_count``, ``file_count`` and ``small_files``; reads no column."""
+        return self._unescaped(
             self._data_files()
             .groupBy(self.partition_by, "_metadata.file_path", "_metadata.file_size")
             .count()
@@ -132,16 +210,16 @@ class Table(ABC):
             .agg(
                 F.sum("count").alias("row_count"),
                 F.count("*").alias("file_count"),
-                F.sum("file_size").alias("byte_count"),
+                F.count_if(F.col("file_size") < small_file_bytes).alias("small_files"),
             )
         )
 
     def widen(self, schema: StructType) -> None:
-        """``create``, then add missing columns. Stored rows read null for them."""
+        """``create``, then add missing fields at any depth and widen numbers, rewriting no file."""
         self.create(schema)
         stored = self.schema()
-        if added := [field for field in schema if field.name not in stored.names]:
-            self._declare(StructType([*stored, *added]))
+        if (wider := _widened(stored, schema)).simpleString() != stored.simpleString():
+            self._declare(wider)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's shape, null where they lack a column; raises if they do not fit."""
@@ -161,3 +239,23 @@ class Table(ABC):
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
         """Gather a small day into one task, and split a huge one over many."""
         return rows.hint("rebalance", *self._layout)
+
+    def _escaped(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored, with a partition value that survives as a folder name."""
+        if (day := self.partition_by, "string") not in rows.dtypes:
+            return rows
+        return rows.withColumn(day, F.regexp_replace(day, rf"{_LOST_IN_FOLDER_NAMES}\z", "$0~"))
+
+    def _day(self, stored: DataFrame) -> Column:
+        """The true partition value of escaped rows."""
+        if (day := self.partition_by, "string") not in stored.dtypes:
+            return column(day)
+        return F.regexp_replace(day, rf"({_LOST_IN_FOLDER_NAMES})~\z", "$1")
+
+    def _unescaped(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumns({day: self._day(stored) for day in self._layout})
+
+    @staticmethod
+    def _folder_name(partition: str | None) -> str | None:
+        is_lost = partition is not None and re.fullmatch(_LOST_IN_FOLDER_NAMES, partition)
+        return f"{partition}~" if is_lost else partition

@@ -1,72 +1,120 @@
-"""Streams of first deliveries, from which the live summaries and alerts are computed."""
+"""First deliveries of the payments in a stream, on which live summaries and alerts rest."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from paystrata.functions.columns import nulls_last
-from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER, was_declined
-from paystrata.functions.times import HOUR, micros_between
+from paystrata.functions.columns import column
+from paystrata.functions.risk import was_declined
+from paystrata.functions.times import HOUR, MINUTE, micros_between
 from paystrata.layers.bronze import ARRIVAL_ORDER, decode_swipes
-from paystrata.layers.silver import (
-    TRIMMED_ID,
-    clean_swipes,
-    clean_transfers,
-    transfer_ties,
-    valid_swipes,
-    valid_transfers,
-)
+from paystrata.layers.silver import clean_swipes, valid_swipes
+from paystrata.sources.filesystem import StoragePath
+from paystrata.sources.lake import checkpoint_folder
+from paystrata.sources.messages import MessageSource
+from paystrata.sources.scratch import materialize
+from paystrata.streaming.relay import Relay
+from paystrata.streaming.runner import DRAIN, ON_TIMER, Batch, Trigger, run_batches
 
 # How far a timely swipe's event time may lie from its broker time, either way.
 TIMELY = HOUR
 
+# How far broker times may step back within one partition of the topic.
+_BROKER_DISORDER = 10 * MINUTE
+
+LIVE_SWIPE = """event_id string, event_time timestamp, card_token string, merchant_id string,
+    mcc string, country string, pos_entry_mode string, amount_usd double, fraud_score double,
+    declined boolean, kafka_timestamp timestamp, partition int, offset bigint"""
+
 
-def first_arrivals(rows: DataFrame, key: str, order: Column) -> DataFrame:
-    """In update mode, each key's first row by ``order``, emitted in the batch that brings it.
+def with_new_keys(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    """A stream of the rows, and of one more for each key in the batch that first brings it.
 
-    ``dropDuplicates`` would keep an arbitrary row of that batch. An aggregation is exact and
-    combines the copies of a key before the shuffle. It reports a key in every batch that has it,
-    and the key is new if all its rows so far share one batch time. Keys are never forgotten, but
-    a batch only looks up its own, so its cost does not grow with the history.
+    Spark's state holds only the keys. They are never forgotten, but a batch looks up only its own,
+    so its cost does not grow with the history. ``first_arrivals`` makes sense of a batch.
     """
-    stamped = rows.select(
-        F.col(key).alias("key"),
-        order.alias("order"),
-        F.struct(*rows.columns).alias("row"),
-        F.current_timestamp().alias("batch_time"),
-    )
-    seen = stamped.groupBy("key").agg(
-        F.min_by("row", "order").alias("row"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return seen.where("is_new").select("row.*")
-
-
-def new_swipes(messages: DataFrame, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
-    """The first valid delivery of each swipe, cut down to what the live card jobs use."""
-    swipes = clean_swipes(valid_swipes(decode_swipes(messages)), threshold).select(
-        "event_id",
-        "event_time",
-        "card_token",
-        "merchant_id",
-        "country",
-        was_declined().alias("declined"),
-        F.col("is_fraud_flagged").alias("flagged"),
-        (F.col("fraud_tier") == "HIGH").alias("high_risk"),
-        *ARRIVAL_ORDER,
+    deliveries = keyed_deliveries(rows, key, order)
+    return deliveries.unionByName(deliveries.select("key").distinct(), allowMissingColumns=True)
+
+
+def keyed_deliveries(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    """Each row as its ``key``, its ``order`` among the key's deliveries, and the whole ``row``."""
+    whole = F.struct(*map(column, rows.columns))
+    return rows.select(F.col(key).alias("key"), order.alias("order"), whole.alias("row"))
+
+
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """Of a batch of ``with_new_keys``, the first row by its order of each new key.
+
+    ``dropDuplicates`` alone would keep an arbitrary row of the batch.
+    """
+    keys = batch.groupBy("key").agg(
+        F.min_by("row", "order").alias("row"), F.bool_or(F.isnull("row")).alias("is_new")
     )
-    return first_arrivals(swipes, "event_id", F.struct(*ARRIVAL_ORDER))
+    return keys.where(F.col("is_new") & F.isnotnull("row")).select("row.*")
 
 
-def new_transfers(
-    records: DataFrame, file_order: Column, min_amount: float = MIN_TRANSFER
-) -> DataFrame:
-    """The silver row of each transfer, from the first file that holds a valid record of it."""
-    lineage = ("_source_file", "_landed_at")
-    valid = valid_transfers(records, min_amount)
-    order = nulls_last(file_order, *transfer_ties(valid.drop(*lineage)))
-    return clean_transfers(first_arrivals(valid, TRIMMED_ID, order).drop(*lineage))
+def live_swipes(bronze: DataFrame) -> DataFrame:
+    """The valid deliveries among bronze swipes, cleaned and cut down to ``LIVE_SWIPE``."""
+    cleaned = clean_swipes(valid_swipes(bronze)).withColumn("declined", was_declined())
+    return cleaned.select(StructType.fromDDL(LIVE_SWIPE).names)
 
 
 def is_timely() -> Column:
     """Whether a swipe's event time is close enough to its arrival to be used live."""
     return F.abs(micros_between("event_time", "kafka_timestamp")) <= TIMELY
+
+
+@dataclass(frozen=True)
+class FirstSwipes:
+    """The first valid delivery of each swipe, found once for all live card jobs under ``root``.
+
+    Each also has, as ``caught_up_to``, the broker time that the topic's slowest partition had
+    reached by the end of its batch.
+    """
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def relay(self) -> Relay:
+        columns = f"{LIVE_SWIPE}, caught_up_to timestamp"
+        return Relay(self.spark, f"{self.root}/first_swipes", columns)
+
+    def start(self, bronze: DataFrame, trigger: Trigger = ON_TIMER) -> StreamingQuery:
+        """Keep adding the new swipes of a stream of bronze rows."""
+        checkpoint = checkpoint_folder(self.root, "first_swipes")
+        progress = StoragePath(self.spark, f"{checkpoint}/partitions.json")
+
+        def write(batch: Batch) -> None:
+            rows, reached = materialize(batch.rows), dict(progress.read_json() or [])
+            partitions = rows.where(F.isnotnull("row")).groupBy("row.partition")
+            reached.update(partitions.agg(F.max(F.unix_micros("row.kafka_timestamp"))).collect())
+            slowest = F.timestamp_micros(F.lit(min(reached.values(), default=0)))
+            self.relay.publish(first_arrivals(rows).withColumn("caught_up_to", slowest), batch.id)
+            progress.write_json(list(reached.items()))
+
+        keyed = with_new_keys(live_swipes(bronze), "event_id", F.struct(*ARRIVAL_ORDER))
+        return run_batches(keyed, write, checkpoint, trigger)
+
+    def follow(self, source: MessageSource | None, trigger: Trigger) -> None:
+        """Catch up with a source and keep following it. Without one, another job does that."""
+        if source is not None:
+            for pace in dict.fromkeys([DRAIN, DRAIN if trigger.drain else trigger]):
+                self.start(decode_swipes(source.stream(self.spark)), pace)
+
+    def timely_stream(self) -> DataFrame:
+        """The timely swipes, with a watermark that none of them falls behind.
+
+        Spark goes by the least watermark of a plan. So beside the one on the swipes' own times,
+        which the fastest partition drives, a branch that passes no row has one on the slowest
+        partition's time. A partition may then lag by any time; results wait for it.
+        """
+        swipes = self.relay.stream()
+        timely = swipes.where(is_timely()).withWatermark("event_time", "0 seconds")
+        clock = swipes.withColumn("event_time", F.col("caught_up_to"))
+        clock = clock.withWatermark("event_time", f"{TIMELY + _BROKER_DISORDER} microseconds")
+        return timely.union(clock.where(F.col("event_time") > F.col("caught_up_to")))

@@ -1,27 +1,39 @@
 """What follows a declined swipe: more declines, or an approval."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from paystrata.functions.times import MINUTE, SECOND, micros_between, period_of
 from paystrata.layers.bronze import ARRIVAL_ORDER, MESSAGE_KEY
-from paystrata.operators.ordered import Order, ordered_scan, previous, rows_after
-from paystrata.operators.ranking import top_per_key
+from paystrata.operators.ordered import Order, ordered_scan, rows_after, rows_before
+from paystrata.operators.ranking import top_with_totals
+from paystrata.sources.lake import checkpoint_folder
 from paystrata.sources.scratch import materialize
-from paystrata.sources.tables import no_rows
 from paystrata.streaming.arrivals import is_timely
-from paystrata.streaming.monitor import Monitor, complete_before
+from paystrata.streaming.monitor import Monitor
+from paystrata.streaming.relay import Relay
+from paystrata.streaming.runner import Batch, Trigger, run_batches
+
+_STREAK_STEP = """card_token string, arrival long, partition int, offset long, event_id string,
+    merchant_id string, declined boolean, restarts boolean"""
+_STREAK_STATE = "declines int, first_event_id string, started_at long"
+_STREAK_ALERT = """event_id string, card_token string, merchant_id string, alerted_at long,
+    first_event_id string, started_at long"""
 
 
 @dataclass(frozen=True)
 class DeclineStreaks(Monitor):
     """One alert when a card's declines, in order of arrival, reach ``length`` in a row.
 
-    Only the first ``length`` declines of a running streak are carried: enough to raise its
-    alert, and to know later that it has been raised.
+    A card's state is kept by one task. So a first stream, which can split a busy card, thins each
+    batch to the swipes that can matter: a few for each alert, and for each end of the batch.
     """
 
     length: int = 3
@@ -29,107 +41,128 @@ class DeclineStreaks(Monitor):
     name = "decline_streaks"
     keys = ("event_id",)
     dated_by = "alerted_at"
-    result_columns = """
-        event_id string, card_token string, merchant_id string, alerted_at timestamp,
-        first_event_id string, started_at timestamp"""
-    carried_columns = """
-        event_id string, card_token string, merchant_id string, declined boolean,
-        kafka_timestamp timestamp, partition int, offset bigint"""
-
-    def advance(self, fresh: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
-        swipes = _with_carried(fresh.where(F.isnotnull("card_token")), carried)
+
+    def _watch(self, trigger: Trigger) -> StreamingQuery:
+        checkpoint = checkpoint_folder(self.root, "streak_steps")
+        steps = Relay(self.spark, f"{checkpoint}/steps", _STREAK_STEP)
+
+        def thin(batch: Batch) -> None:
+            steps.publish(self._steps(batch.rows), batch.id)
+
+        run_batches(self.swipes.relay.stream(), thin, checkpoint, trigger)
+        cards = steps.stream().groupBy("card_token")
+        alerts = cards.applyInPandasWithState(
+            _streak_follower(self.length), _STREAK_ALERT, _STREAK_STATE, "append", "NoTimeout"
+        )
+        times = {name: F.timestamp_micros(name) for name in ("alerted_at", "started_at")}
+        return self._store(alerts.withColumns(times), trigger)
+
+    def _steps(self, swipes: DataFrame) -> DataFrame:
+        """The first declines of runs that are long or touch an end, and a closing approval."""
         approved = ~F.col("declined")
+        timed = swipes.withColumn("arrival", F.unix_micros("kafka_timestamp"))
         placed = ordered_scan(
-            swipes.withColumn("arrival", F.unix_micros("kafka_timestamp")),
+            timed.where(F.isnotnull("card_token")),
             Order(["card_token"], "arrival", MESSAGE_KEY),
-            last_approval=previous(F.when(approved, F.col("event_id"))),
-            later_approvals=rows_after(approved),
+            run=rows_before(approved),
+            runs_left=rows_after(approved),
+            swipes_left=rows_after(),
         )
-        streak = ["card_token", "last_approval"]
-        heads = top_per_key(placed.where("declined"), streak, ARRIVAL_ORDER, self.length, "place")
-        heads = materialize(heads)
-        alerts = heads.groupBy(*streak).agg(
-            F.max_by("event_id", "place").alias("event_id"),
-            F.max_by("merchant_id", "place").alias("merchant_id"),
-            F.max("kafka_timestamp").alias("alerted_at"),
-            F.min_by("event_id", "place").alias("first_event_id"),
-            F.min("kafka_timestamp").alias("started_at"),
-            ((F.count("*") == self.length) & F.bool_or("is_fresh")).alias("is_due"),
+        placed, run = materialize(placed), ["card_token", "run"]
+        heads = top_with_totals(
+            placed.where("declined"), run, ARRIVAL_ORDER, self.length, "place", size=F.count("*")
         )
-        due = alerts.where("is_due").drop("last_approval", "is_due")
-        return due, heads.where(F.col("later_approvals") == 0)
-
-    def provisional(self, carried: DataFrame) -> DataFrame:
-        return no_rows(self.spark, StructType.fromDDL(self.result_columns))
+        heads = heads.where((F.col("size") >= self.length) | (F.least("run", "runs_left") == 0))
+        step = ("card_token", "arrival", *MESSAGE_KEY, "event_id", "merchant_id", "declined")
+        restarts = ((F.col("place") == 1) & (F.col("run") > 0)).alias("restarts")
+        closing = placed.where(approved & (F.col("swipes_left") == 0))
+        return heads.select(*step, restarts).union(closing.select(*step, F.lit(True)))
+
+
+def _streak_follower(length: int) -> Callable[..., Iterator[pd.DataFrame]]:
+    columns = StructType.fromDDL(_STREAK_ALERT).names
+
+    # Nested, so that it travels with the job and executors need no copy of this package.
+    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        declines, *first = state.get if state.exists else (0,)
+        steps, alerts = (step for frame in frames for step in frame.to_numpy().tolist()), []
+        for card, arrival, _, _, event_id, merchant_id, declined, restarts in sorted(steps):
+            declines = int(declined) if restarts else min(declines, length) + 1
+            if declines == 1:
+                first = event_id, arrival
+            if declines == length:
+                alerts.append((event_id, card, merchant_id, arrival, *first))
+        if declines:
+            state.update((declines, *first))
+        else:
+            state.remove()
+        if alerts:
+            yield pd.DataFrame(alerts, columns=columns)
+
+    return follow
 
 
 @dataclass(frozen=True)
 class DeclineRecoveries(Monitor):
     """Approvals that follow a decline at the same merchant ``within`` so many microseconds.
 
-    A match is written in the batch that completes it. A decline without one is written, with a
-    null approval, once no timely approval can arrive any more.
+    This is an outer join of two streams. The approvals of one card and merchant are spread by time
+    slot and over ``salts`` keys, and a copy of each decline waits under every key that could bring
+    one. A match is written in the batch that completes it. A decline without one is written, with
+    a null approval, when the watermark ends the wait of all its copies.
     """
 
     within: int = 10 * MINUTE
+    salts: int = 8
 
     name = "decline_recoveries"
     keys = ("declined_event_id", "approved_event_id")
     dated_by = "declined_at"
-    result_columns = """
-        declined_event_id string, approved_event_id string, card_token string,
-        merchant_id string, declined_at timestamp, wait_seconds double"""
-    carried_columns = """
-        event_id string, card_token string, merchant_id string, event_time timestamp,
-        declined boolean, recovered boolean"""
-
-    def advance(self, fresh: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
-        usable = fresh.where(is_timely()).dropna(subset=["card_token", "merchant_id"])
-        swipes = _with_carried(usable.withColumn("recovered", F.lit(False)), carried)
-        matches = materialize(self._matches(swipes))
-        matched = matches.groupBy(F.col("declined_event_id").alias("event_id")).count()
-        swipes = swipes.join(matched, "event_id", "left").withColumn(
-            "recovered", F.col("recovered") | F.isnotnull("count")
-        )
-        is_over = F.unix_micros("event_time") + self.within < complete_before(fresh)
-        return matches.unionByName(self.provisional(swipes.where(is_over))), swipes.where(~is_over)
 
-    def provisional(self, carried: DataFrame) -> DataFrame:
-        return carried.where(F.col("declined") & ~F.col("recovered")).select(
-            F.col("event_id").alias("declined_event_id"),
-            F.lit(None).cast("string").alias("approved_event_id"),
-            "card_token",
-            "merchant_id",
-            F.col("event_time").alias("declined_at"),
-            F.lit(None).cast("double").alias("wait_seconds"),
+    def _watch(self, trigger: Trigger) -> StreamingQuery:
+        swipes = self.swipes.timely_stream().dropna(subset=["card_token", "merchant_id"])
+        lowest = period_of("event_time", self.within) * self.salts
+
+        def side(name: str, belongs: Column, lanes: Column) -> DataFrame:
+            # A filter would move below the watermark, which only this side's swipes would advance.
+            return swipes.select(
+                "card_token",
+                "merchant_id",
+                F.explode(F.when(belongs, lanes)).alias("lane"),
+                F.col("event_id").alias(f"{name}_event_id"),
+                F.col("event_time").alias(f"{name}_at"),
+            )
+
+        own_lane = lowest + F.pmod(F.xxhash64("event_id"), F.lit(self.salts))
+        every_lane = F.sequence(lowest, lowest + 2 * self.salts - 1)
+        declines = side("declined", F.col("declined"), every_lane).alias("d")
+        approvals = side("approved", ~F.col("declined"), F.array(own_lane)).alias("a")
+        recovers = F.expr(f"""
+            d.card_token = a.card_token AND d.merchant_id = a.merchant_id AND d.lane = a.lane
+            AND approved_at > declined_at
+            AND approved_at <= declined_at + INTERVAL {self.within} MICROSECONDS""")
+        pairs = declines.join(approvals, recovers, "left").select(
+            *self.keys,
+            "d.card_token",
+            "d.merchant_id",
+            "declined_at",
+            (micros_between("declined_at", "approved_at") / SECOND).alias("wait_seconds"),
         )
+        return self._store(pairs, trigger, self._without_idle_copies)
 
-    def _matches(self, swipes: DataFrame) -> DataFrame:
-        """New pairs. A decline meets only the approvals of its own and the next time slot."""
-        slot = period_of("event_time", self.within)
-        declines = swipes.where("declined").select(
-            "card_token",
-            "merchant_id",
-            F.explode(F.array(slot, slot + 1)).alias("slot"),
+    def _without_idle_copies(self, pairs: DataFrame) -> DataFrame:
+        idle = pairs.where(F.isnull("approved_event_id")).groupBy(pairs.columns).count()
+        unrecovered = idle.where(F.col("count") == 2 * self.salts).drop("count")
+        return pairs.where(F.isnotnull("approved_event_id")).union(unrecovered)
+
+    def results(self) -> DataFrame:
+        settled = super().results()
+        declines = self.swipes.relay.read().where(is_timely() & F.col("declined"))
+        declines = declines.dropna(subset=["card_token", "merchant_id"]).select(
             F.col("event_id").alias("declined_event_id"),
-            F.col("event_time").alias("declined_at"),
-            F.col("is_fresh").alias("decline_is_fresh"),
-        )
-        approvals = swipes.where(~F.col("declined")).withColumn("slot", slot)
-        wait = micros_between("declined_at", "event_time")
-        pairs = declines.join(approvals, ["card_token", "merchant_id", "slot"]).where(
-            wait.between(1, self.within) & (F.col("is_fresh") | F.col("decline_is_fresh"))
-        )
-        return pairs.select(
-            "declined_event_id",
-            F.col("event_id").alias("approved_event_id"),
             "card_token",
             "merchant_id",
-            "declined_at",
-            (wait / SECOND).alias("wait_seconds"),
+            F.col("event_time").alias("declined_at"),
         )
-
-
-def _with_carried(fresh: DataFrame, carried: DataFrame) -> DataFrame:
-    new = fresh.select(*carried.columns, F.lit(True).alias("is_fresh"))
-    return new.unionByName(carried.withColumn("is_fresh", F.lit(False)))
+        waiting = declines.join(settled, "declined_event_id", "left_anti")
+        return settled.unionByName(waiting, allowMissingColumns=True)

@@ -1,8 +1,10 @@
-"""Streams into bronze and silver. They keep no state, so no row is ever too late."""
+"""Streams into bronze and silver. No row is ever too late for them."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,21 +14,25 @@ from paystrata.layers.bronze import (
     INGESTED_AT,
     bronze_transfers,
     decode_swipes,
+    run_time,
     with_stored_fields,
 )
 from paystrata.layers.dead_letters import split_dead_letters, triage
-from paystrata.layers.silver import refine_swipes
-from paystrata.operators.merge import append_remainder, insert_new_rows
+from paystrata.operators.merge import append_remainder
 from paystrata.schemas import SWIPE_PAYLOAD, TRANSFER_RECORD, amount_as_text
+from paystrata.sources.discovery import declared_records, discovered_records
+from paystrata.sources.erased import ErasedCards
+from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.lake import (
     checkpoint_folder,
     dead_letter_table,
     swipes_table,
     transfers_table,
 )
-from paystrata.sources.landing import stream_records
+from paystrata.sources.landing import stream_documents
 from paystrata.sources.messages import MessageSource
-from paystrata.streaming.runner import ON_TIMER, Batch, Trigger, run_batches
+from paystrata.streaming.runner import ON_TIMER, Batch, StreamRun, Trigger, run_batches
+from paystrata.streaming.silver import LiveSilver
 
 log = logging.getLogger(__name__)
 
@@ -37,17 +43,21 @@ def ingest_swipes(
     bronze: str,
     trigger: Trigger = ON_TIMER,
     schema: StructType = SWIPE_PAYLOAD,
+    report: Callable[[Batch, int], object] = lambda batch, stored: None,
 ) -> StreamingQuery:
     """Append every card message to bronze.
 
     A restart with a wider ``schema`` widens the table, and all later runs keep filling it.
+    ``report`` hears of each batch and of how many messages it stored.
     """
     table = swipes_table(spark, bronze)
     rows = decode_swipes(source.stream(spark), with_stored_fields(schema, table.schema()))
     table.widen(rows.schema)
 
-    def write(batch: Batch) -> None:
-        batch.append(table, batch.rows, ARRIVAL_ORDER)
+    def write(batch: Batch) -> int:
+        stored = batch.append(table, ErasedCards(spark, bronze).blank(batch.rows), ARRIVAL_ORDER)
+        report(batch, stored)
+        return stored
 
     return run_batches(rows, write, checkpoint_folder(bronze, "cc_stream"), trigger)
 
@@ -72,7 +82,7 @@ def ingest_swipes_with_dead_letters(
         decoded = batch.rows.persist()
         try:
             for table, part in zip(tables, split_dead_letters(decoded)):
-                batch.append(table, part, ARRIVAL_ORDER)
+                batch.append(table, ErasedCards(spark, bronze).blank(part), ARRIVAL_ORDER)
         finally:
             decoded.unpersist()
 
@@ -84,28 +94,48 @@ def ingest_new_transfer_files(
     landing: str,
     bronze: str,
     trigger: Trigger = ON_TIMER,
-    schema: StructType = TRANSFER_RECORD,
+    schema: StructType | None = None,
     files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Append each landed file to bronze once. ``records_loaded`` tells how many a run took."""
-    table = transfers_table(spark, bronze)
-    records = stream_records(spark, landing, amount_as_text(schema), files_per_batch)
-    rows = bronze_transfers(records.drop("_landed_at"), table.schema() or schema)
-    table.widen(rows.schema)
+    *,
+    widen: bool = False,
+) -> StreamRun:
+    """Append each landed file to bronze once. ``records_loaded`` tells how many a run took.
 
-    def write(batch: Batch) -> None:
+    It stores what ``plans.ingest.ingest_transfers`` would: without a ``schema``, every field that
+    a batch's files hold. A batch with a new field waits, unstored, for a run that may ``widen``.
+    """
+    table = transfers_table(spark, bronze)
+    documents = stream_documents(spark, landing, files_per_batch)
+    known = schema or amount_as_text(TRANSFER_RECORD)
+    least = bronze_transfers(declared_records(documents, known), table.schema() or known)
+    table.widen(least.schema)
+
+    def write(batch: Batch) -> int:
+        is_first = not StoragePath(spark, table.path).holds_data()
+        if schema is None:
+            records = discovered_records(batch.rows, None if is_first else table.schema())
+        else:
+            records = declared_records(batch.rows, schema)
+        began = batch.rows.select(F.unix_micros(INGESTED_AT)).first()
+        now = F.timestamp_micros(F.lit(began[0])) if began else None
+        rows = bronze_transfers(records, table.schema(), now)
+        if widen or is_first:
+            table.widen(rows.schema)
         if batch.replayed:
-            loaded = append_remainder(table, batch.rows, INGESTED_AT)
+            loaded = append_remainder(table, rows, INGESTED_AT)
         else:
-            loaded = table.append(batch.rows)
+            loaded = table.append(rows, (batch.stream_id, batch.id))
         log.info("loaded %d transfer records into %s", loaded, table.path)
+        return loaded
 
-    return run_batches(rows, write, checkpoint_folder(bronze, "upi_files"), trigger)
+    # Taken in the stream, the time is that of the batch, and a replay gets the same.
+    timed = documents.withColumn(INGESTED_AT, run_time(None))
+    return run_batches(timed, write, checkpoint_folder(bronze, "upi_files"), trigger)
 
 
-def records_loaded(query: StreamingQuery) -> int:
-    """The number of records that the recent batches of a run took in."""
-    return sum(progress.numInputRows for progress in query.recentProgress)
+def records_loaded(run: StreamRun) -> int:
+    """The number of records that all batches of a run have stored."""
+    return run.stored
 
 
 def refine_swipes_live(
@@ -117,14 +147,9 @@ def refine_swipes_live(
 ) -> StreamingQuery:
     """Insert new swipes into silver straight from the messages.
 
-    The table itself is the memory of what has been seen. So a redelivery is recognized however
-    late it comes, even of a swipe that the batch job loaded, and a replayed batch adds nothing.
+    A redelivery is recognized however late it comes, even of a swipe that the batch job loaded,
+    and a replayed batch adds nothing.
     """
-    rows = decode_swipes(source.stream(spark))
-    table = swipes_table(spark, silver)
-    table.create(refine_swipes(rows).schema)
-
-    def write(batch: Batch) -> None:
-        insert_new_rows(table, refine_swipes(batch.rows, threshold), ["event_id"])
-
-    return run_batches(rows, write, checkpoint_folder(silver, "cc_stream"), trigger)
+    table, checkpoint = swipes_table(spark, silver), checkpoint_folder(silver, "live_swipes")
+    live = LiveSilver(table, ErasedCards(spark, silver), checkpoint, threshold)
+    return live.start(decode_swipes(source.stream(spark)), trigger)

@@ -1,42 +1,26 @@
-"""The frame for live card jobs that must remember unfinished business between batches.
-
-Spark allows no second stateful step after the deduplication, and its per-key state would put a
-busy card in one task. So a monitor's memory is a DataFrame, and its logic is plain batch code.
-"""
+"""What the live card monitors share: where they read their swipes and write their results."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from paystrata.functions.risk import FRAUD_THRESHOLD
 from paystrata.functions.times import utc_date
-from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.lake import checkpoint_folder, open_table
 from paystrata.sources.messages import MessageSource
 from paystrata.sources.scratch import materialize_counted
-from paystrata.sources.tables import Table, no_rows
-from paystrata.streaming.arrivals import TIMELY, new_swipes
+from paystrata.sources.tables import Table
+from paystrata.streaming.arrivals import FirstSwipes
 from paystrata.streaming.runner import ON_TIMER, Batch, Trigger, run_batches
 
 
-def complete_before(fresh: DataFrame) -> int:
-    """The event time, in microseconds, before which no timely swipe can still arrive.
-
-    Broker times rise within a partition, and a partition with a backlog has rows in every
-    batch, so the partition that is furthest behind sets the clock.
-    """
-    clocks = fresh.groupBy("partition").agg(F.max(F.unix_micros("kafka_timestamp")).alias("time"))
-    return clocks.orderBy("time").first().time - TIMELY
-
-
 @dataclass(frozen=True)
 class Monitor(ABC):
-    """Appends settled results to the table ``name`` under ``root``, and carries the rest on."""
+    """Appends settled results to the table ``name`` under ``root``; Spark's state has the rest."""
 
     spark: SparkSession
     root: str
@@ -45,58 +29,41 @@ class Monitor(ABC):
     name: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
     dated_by: ClassVar[str]
-    result_columns: ClassVar[str]
-    carried_columns: ClassVar[str]
 
     @abstractmethod
-    def advance(self, fresh: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """From a batch's new swipes and the carried rows: what is settled, and what to carry."""
-
-    @abstractmethod
-    def provisional(self, carried: DataFrame) -> DataFrame:
-        """The results that the carried rows would give if the stream ended now."""
+    def _watch(self, trigger: Trigger) -> StreamingQuery:
+        """Start the monitor's own stream over the first swipes."""
 
     @property
     def table(self) -> Table:
         return open_table(self.spark, f"{self.root}/{self.name}", "day")
 
-    def start(self, source: MessageSource, trigger: Trigger = ON_TIMER) -> StreamingQuery:
-        self.table.create(StructType.fromDDL(f"{self.result_columns}, day date"))
-        swipes = new_swipes(source.stream(self.spark), self.threshold)
-        return run_batches(swipes, self._write, self._checkpoint, trigger, "update")
-
-    def results(self) -> DataFrame:
-        """The settled and the provisional results, as of the last finished batch."""
-        carried = self._carried(self._pointer.read_json())
-        return self.table.read().drop("day").unionByName(self.provisional(carried))
-
-    @property
-    def _checkpoint(self) -> str:
-        return checkpoint_folder(self.root, self.name)
-
     @property
-    def _pointer(self) -> StoragePath:
-        return StoragePath(self.spark, f"{self._checkpoint}/carried/current.json")
-
-    def _slot(self, number: int) -> str:
-        return f"{self._checkpoint}/carried/{number}"
+    def swipes(self) -> FirstSwipes:
+        return FirstSwipes(self.spark, self.root)
 
-    def _carried(self, pointer: dict | None) -> DataFrame:
-        schema = StructType.fromDDL(self.carried_columns)
-        if pointer is None:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._slot(pointer["slot"]))
+    def start(self, source: MessageSource | None, trigger: Trigger = ON_TIMER) -> StreamingQuery:
+        """Of the live card jobs under one root, only one is given the ``source``."""
+        self.swipes.follow(source, trigger)
+        return self._watch(trigger)
 
-    def _write(self, batch: Batch) -> None:
-        # Even a batch that is already done is read, so that Spark can commit its own state.
-        fresh, count = materialize_counted(batch.rows)
-        pointer = self._pointer.read_json()
-        if not count or (pointer and pointer["batch"] == batch.id):
-            return
-        settled, carried = self.advance(fresh, self._carried(pointer))
-        batch.append(self.table, settled.withColumn("day", utc_date(self.dated_by)), self.keys)
-        # Two slots take turns, so the rows that a replay starts from are never overwritten.
-        slot = 1 - pointer["slot"] if pointer else 0
-        carried = carried.to(StructType.fromDDL(self.carried_columns))
-        carried.write.mode("overwrite").parquet(self._slot(slot))
-        self._pointer.write_json({"batch": batch.id, "slot": slot})
+    def results(self) -> DataFrame:
+        """The settled results, and those that the open ones would be if the stream ended now."""
+        return self.table.read().drop("day")
+
+    def _store(
+        self,
+        stream: DataFrame,
+        trigger: Trigger,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> StreamingQuery:
+        def dated(rows: DataFrame) -> DataFrame:
+            return finish(rows).withColumn("day", utc_date(self.dated_by))
+
+        def write(batch: Batch) -> None:
+            rows, count = materialize_counted(batch.rows)
+            if count:
+                batch.append(self.table, dated(rows), self.keys)
+
+        self.table.create(dated(stream).schema)
+        return run_batches(stream, write, checkpoint_folder(self.root, self.name), trigger)

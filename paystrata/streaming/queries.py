@@ -4,19 +4,25 @@ Each function plays the extract's archived feed into a scratch lake, most of the
 restarting the job along the way, and returns what the lake then holds.
 """
 
+import math
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from paystrata.extracts import Extract
 from paystrata.layers.bronze import INGESTED_AT, MESSAGE_KEY
-from paystrata.schemas import SWIPE_PAYLOAD, with_fields
+from paystrata.models.queries import HOLD_OUT_FROM
+from paystrata.schemas import SWIPE_PAYLOAD, TRANSFER_RECORD, with_fields
 from paystrata.sources import replay
 from paystrata.sources.lake import dead_letter_table, swipes_table, transfers_table
 from paystrata.sources.replay import MIDWEEK, Rehearsal, split_at
 from paystrata.streaming import ingest, summaries
 from paystrata.streaming.declines import DeclineRecoveries, DeclineStreaks
 from paystrata.streaming.monitor import Monitor
-from paystrata.streaming.runner import DRAIN
+from paystrata.streaming.runner import DRAIN, Batch
+from paystrata.streaming.screening import Screening
 from paystrata.streaming.sessions import CardSessions
 
 
@@ -49,6 +55,41 @@ def bronze_card_stream_restart(
     return bronze.select(*MESSAGE_KEY, *columns, lake.run_of(INGESTED_AT).alias("ingested_in_run"))
 
 
+class _RehearsedStop(Exception):
+    """Ends a run between a batch's write and its checkpoint."""
+
+
+def bronze_card_catchup(
+    spark: SparkSession, data_dir: str, max_messages: int | None = None
+) -> DataFrame:
+    """Bronze after a backlog is worked off in batches of bounded size, with a stop in the middle.
+
+    A batch takes at most ``max_messages``, by default a sixth of the backlog. The second is stopped
+    after its rows are stored, and adds none when it is replayed. Each row has its ``batch_number``.
+    """
+    lake, messages = Rehearsal(spark), Extract(spark, data_dir).table("card_messages")
+    limit = max_messages or math.ceil(messages.count() / 6) or 1
+    per_file = max(limit // spark.sparkContext.defaultParallelism, 1)
+    backlog = replay.publish_backlog(messages, lake.topic.path, per_file).limited(limit)
+
+    def stop_in_the_second(batch: Batch, stored: int) -> None:
+        if batch.id == 1:
+            raise _RehearsedStop
+
+    try:
+        ingest.ingest_swipes(spark, backlog, lake.bronze, DRAIN, report=stop_in_the_second)
+    except StreamingQueryException as error:
+        if _RehearsedStop.__name__ not in str(error):
+            raise
+    ingest.ingest_swipes(spark, backlog, lake.bronze, DRAIN)
+
+    bronze, began = swipes_table(spark, lake.bronze).read(), F.unix_micros(INGESTED_AT)
+    batches = F.lit(sorted(bronze.agg(F.collect_set(began)).first()[0])).cast("array<long>")
+    number = F.array_position(batches, began).cast("int").alias("batch_number")
+    shown = ("event_id", "event_date", "amount", "kafka_timestamp")
+    return bronze.select(*MESSAGE_KEY, *shown, number)
+
+
 def bronze_card_schema_widening(
     spark: SparkSession, data_dir: str, stop_at: str = MIDWEEK
 ) -> DataFrame:
@@ -88,7 +129,7 @@ def bronze_upi_new_files(spark: SparkSession, data_dir: str, stop_at: str = MIDW
     for arrived in (early, None, late):
         if arrived is not None:
             lake.land(arrived)
-        ingest.ingest_new_transfer_files(spark, lake.landing, lake.bronze, DRAIN)
+        ingest.ingest_new_transfer_files(spark, lake.landing, lake.bronze, DRAIN, TRANSFER_RECORD)
         lake.end_run()
     bronze = transfers_table(spark, lake.bronze).read()
     return bronze.select(
@@ -192,3 +233,25 @@ def stream_decline_recoveries(
     lost sale.
     """
     return _monitored(DeclineRecoveries, spark, data_dir, stop_at)
+
+
+def stream_card_screening(
+    spark: SparkSession, data_dir: str, cutoff: str = HOLD_OUT_FROM, stop_at: str = "2024-03-28"
+) -> DataFrame:
+    """Each swipe from ``cutoff`` on, with a fraud probability and what was known of its card.
+
+    That is how many of the card's swipes had arrived, and whether one was reported as fraud. The
+    model learns from what came before the cut-off, and the job is restarted at ``stop_at``.
+    """
+    lake, extract = Rehearsal(spark), Extract(spark, data_dir)
+    swipes, disputes = extract.table("cc_swipes"), extract.table("card_disputes")
+    screening = Screening(spark, lake.gold, cutoff)
+    screening.train(swipes, disputes)
+    for run in range(2):
+        streams = []
+        for arrived_at, rows in (("kafka_timestamp", swipes), ("opened_at", disputes)):
+            folder = f"{lake.root}/by_{arrived_at}"
+            split_at(rows, arrived_at, stop_at)[run].write.mode("append").parquet(folder)
+            streams.append(spark.readStream.schema(rows.schema).parquet(folder))
+        screening.start(*streams, DRAIN)
+    return screening.table.read().drop("day")

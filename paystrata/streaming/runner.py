@@ -1,6 +1,7 @@
 """Starting a stream whose micro-batches are written to lake tables."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -39,41 +40,58 @@ class Batch:
     rows: DataFrame
     id: int
     replayed: bool
+    stream_id: str
 
     def append(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append rows with unique keys once. Only a replay pays for a look at the table."""
-        count = append_missing(table, rows, keys) if self.replayed else table.append(rows)
+        if self.replayed:
+            count = append_missing(table, rows, keys)
+        else:
+            count = table.append(rows, (self.stream_id, self.id))
         log.info("batch %d added %d rows to %s", self.id, count, table.path)
         return count
 
 
+class StreamRun(StreamingQuery):
+    """A started stream that knows how many rows its batches have ``stored`` since that start."""
+
+    def __init__(self, query: StreamingQuery, tally: Counter):
+        super().__init__(query._jsq)
+        self._tally = tally
+
+    @property
+    def stored(self) -> int:
+        return self._tally["rows"]
+
+
 def run_batches(
     stream: DataFrame,
-    write: Callable[[Batch], object],
+    write: Callable[[Batch], int | None],
     checkpoint: str,
     trigger: Trigger,
     output_mode: str = "append",
-) -> StreamingQuery:
-    """Start the stream and return its query; a draining one has finished by then."""
-    spark = stream.sparkSession
+) -> StreamRun:
+    """Start the stream; a draining one has finished on return. ``write`` may count its rows."""
+    spark, tally = stream.sparkSession, Counter()
     last_begun = StoragePath(spark, f"{checkpoint}/last_begun.json")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         replayed = last_begun.read_json() == batch_id
         last_begun.write_json(batch_id)
+        stream_id = StoragePath(spark, f"{checkpoint}/metadata").read_json()["id"]
         # A stateful stream switches adaptive execution off, but the batch's own plans need it.
         adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
         with overriding(rows.sparkSession, adaptive), scratch_scope():
-            write(Batch(rows, batch_id, replayed))
+            tally["rows"] += write(Batch(rows, batch_id, replayed, stream_id)) or 0
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.option("checkpointLocation", checkpoint)
     with preferring(spark, _stream_settings(spark)):
         if not trigger.drain:
-            return writer.trigger(processingTime=trigger.interval).start()
+            return StreamRun(writer.trigger(processingTime=trigger.interval).start(), tally)
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-    return query
+    return StreamRun(query, tally)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
@@ -82,6 +100,7 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         # Some streams remember every key, which would outgrow the heap of the default store.
         "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         # By default, each file of a batch is looked up by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
     }

@@ -2,24 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from paystrata.functions.times import MINUTE, micros_between, period_of
-from paystrata.sources.scratch import materialize
+from paystrata.functions.risk import is_fraud_flagged
+from paystrata.functions.times import MINUTE
+from paystrata.operators.skew import salted_join
 from paystrata.streaming.arrivals import is_timely
-from paystrata.streaming.monitor import Monitor, complete_before
-
-_SESSION = ("card_token", "first_swipe_at", "last_swipe_at")
-_COUNTS = ("txn_count", "declined_count", "flagged_count")
+from paystrata.streaming.monitor import Monitor
+from paystrata.streaming.runner import Trigger
 
 
 @dataclass(frozen=True)
 class CardSessions(Monitor):
     """Runs of a card's timely swipes that follow each other by at most ``gap`` microseconds.
 
-    An open session is carried as one row per merchant, so its merchants are counted exactly
-    without ever being gathered in one value.
+    Each task merges its own pieces of sessions first, so a busy card sends few rows to its state.
     """
 
     gap: int = 30 * MINUTE
@@ -27,52 +26,26 @@ class CardSessions(Monitor):
     name = "card_sessions"
     keys = ("card_token", "first_swipe_at")
     dated_by = "first_swipe_at"
-    result_columns = """
-        card_token string, first_swipe_at timestamp, last_swipe_at timestamp, txn_count bigint,
-        merchant_count bigint, declined_count bigint, flagged_count bigint"""
-    carried_columns = """
-        card_token string, first_swipe_at timestamp, last_swipe_at timestamp, merchant_id string,
-        txn_count bigint, declined_count bigint, flagged_count bigint"""
-
-    def advance(self, fresh: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
-        singles = fresh.where(is_timely() & F.isnotnull("card_token")).select(
-            "card_token",
-            F.col("event_time").alias("first_swipe_at"),
-            F.col("event_time").alias("last_swipe_at"),
-            "merchant_id",
-            F.lit(1).alias("txn_count"),
-            F.col("declined").cast("long").alias("declined_count"),
-            F.col("flagged").cast("long").alias("flagged_count"),
-        )
-        merged = materialize(self._merged(singles.unionByName(carried)))
-        is_over = F.unix_micros("last_swipe_at") + self.gap < complete_before(fresh)
-        return self.provisional(merged.where(is_over)), merged.where(~is_over)
-
-    def provisional(self, carried: DataFrame) -> DataFrame:
-        return carried.groupBy(*_SESSION).agg(
-            F.count("merchant_id").alias("merchant_count"),
-            *[F.sum(name).alias(name) for name in _COUNTS],
-        )
-
-    def _merged(self, pieces: DataFrame) -> DataFrame:
-        """Join up pieces of sessions that touch.
 
-        Pieces that start within one slot as long as the gap belong together. So only slots are
-        put in order, and their number depends on the time span alone, not on the card's swipes.
-        """
-        pieces = pieces.withColumn("slot", period_of("first_swipe_at", self.gap))
-        slots = pieces.groupBy("card_token", "slot").agg(
-            F.min("first_swipe_at").alias("first"), F.max("last_swipe_at").alias("last")
-        )
-        in_order = Window.partitionBy("card_token").orderBy("slot")
-        reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.coalesce(micros_between(reached, "first") > self.gap, F.lit(True))
-        sessions = (
-            slots.withColumn("opened_at", F.when(opens, F.col("first")))
-            .withColumn("first_swipe_at", F.max("opened_at").over(in_order))
-            .withColumn("last_swipe_at", F.max("last").over(Window.partitionBy(*self.keys)))
-        )
-        sums = [F.sum(name).alias(name) for name in _COUNTS]
-        counts = pieces.groupBy("card_token", "slot", "merchant_id").agg(*sums)
-        located = counts.join(sessions, ["card_token", "slot"])
-        return located.groupBy(*_SESSION, "merchant_id").agg(*sums)
+    def _watch(self, trigger: Trigger) -> StreamingQuery:
+        return self._store(self._sessions(self.swipes.timely_stream()), trigger)
+
+    def results(self) -> DataFrame:
+        closed, swipes = super().results(), self.swipes.relay.read().where(is_timely())
+        ends = closed.groupBy("card_token").agg(F.max("last_swipe_at").alias("closed_through"))
+        is_open = ~(F.col("event_time") <= F.col("closed_through")).eqNullSafe(True)
+        still_open = salted_join(swipes, ends, ["card_token"], "left").where(is_open)
+        return closed.unionByName(self._sessions(still_open))
+
+    def _sessions(self, swipes: DataFrame) -> DataFrame:
+        session = F.session_window("event_time", f"{self.gap} microseconds")
+        flagged = is_fraud_flagged("fraud_score", "declined", self.threshold)
+        sessions = swipes.where(F.isnotnull("card_token")).groupBy("card_token", session)
+        return sessions.agg(
+            F.min("event_time").alias("first_swipe_at"),
+            F.max("event_time").alias("last_swipe_at"),
+            F.count("*").alias("txn_count"),
+            F.size(F.collect_set("merchant_id")).cast("long").alias("merchant_count"),
+            F.count_if("declined").alias("declined_count"),
+            F.count_if(flagged).alias("flagged_count"),
+        ).drop("session_window")

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER
+from paystrata.functions.columns import nulls_last
+from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER, fraud_tier, is_fraud_flagged
 from paystrata.functions.times import utc_date
 from paystrata.layers.gold import UPI_DAILY_GRAIN, finish_upi_daily, upi_daily_counts
+from paystrata.layers.silver import TRIMMED_ID, clean_transfers, transfer_ties, valid_transfers
 from paystrata.operators.merge import add_counts
 from paystrata.schemas import TRANSFER_RECORD, amount_as_text, fields_through, with_fields
 from paystrata.sources.lake import checkpoint_folder, open_table
 from paystrata.sources.landing import stream_records
 from paystrata.sources.messages import MessageSource
-from paystrata.sources.scratch import materialize
 from paystrata.sources.tables import Table
-from paystrata.streaming.arrivals import is_timely, new_swipes, new_transfers
+from paystrata.streaming.arrivals import FirstSwipes, first_arrivals, is_timely, with_new_keys
 from paystrata.streaming.runner import ON_TIMER, Batch, Trigger, run_batches
 
 _WINDOW_KEYS = ("window_start", "window_end", "country", "window_date")
@@ -54,28 +55,29 @@ def maintain_upi_daily(
         file_order = F.struct("_landed_at", "_source_file")
     schema = amount_as_text(fields_through(TRANSFER_RECORD, "batch_date"))
     records = stream_records(spark, landing, schema, files_per_batch)
-    transfers = new_transfers(records, file_order, min_amount)
+    valid, lineage = valid_transfers(records, min_amount), ("_source_file", "_landed_at")
+    order = nulls_last(file_order, *transfer_ties(valid.drop(*lineage)))
     table = live_upi_daily_table(spark, gold)
-    table.create(_with_batch_id(finish_upi_daily(upi_daily_counts(transfers))))
+    table.create(_with_batch_id(finish_upi_daily(upi_daily_counts(clean_transfers(valid)))))
 
     def write(batch: Batch) -> None:
-        counts = upi_daily_counts(batch.rows)
+        counts = upi_daily_counts(clean_transfers(first_arrivals(batch.rows)))
         add_counts(
             table, counts, UPI_DAILY_GRAIN, batch.id, finish_upi_daily, replayed=batch.replayed
         )
 
     checkpoint = checkpoint_folder(gold, "live_upi_daily")
-    return run_batches(transfers, write, checkpoint, trigger, "update")
+    return run_batches(with_new_keys(valid, TRIMMED_ID, order), write, checkpoint, trigger)
 
 
-def risk_window_counts(swipes: DataFrame, length: str, step: str) -> DataFrame:
+def risk_window_counts(swipes: DataFrame, length: str, step: str, threshold: float) -> DataFrame:
     """Risk counts of timely swipes per sliding event-time window and country."""
     windows = swipes.where(is_timely()).groupBy(F.window("event_time", length, step), "country")
     counts = windows.agg(
         F.count("*").alias("txn_count"),
         F.count_if("declined").alias("declined_count"),
-        F.count_if("flagged").alias("flagged_count"),
-        F.count_if("high_risk").alias("high_risk_count"),
+        F.count_if(is_fraud_flagged("fraud_score", "declined", threshold)).alias("flagged_count"),
+        F.count_if(fraud_tier("fraud_score", threshold) == "HIGH").alias("high_risk_count"),
     )
     return counts.select(
         F.col("window.start").alias("window_start"),
@@ -87,7 +89,7 @@ def risk_window_counts(swipes: DataFrame, length: str, step: str) -> DataFrame:
 
 def maintain_risk_windows(
     spark: SparkSession,
-    source: MessageSource,
+    source: MessageSource | None,
     gold: str,
     trigger: Trigger = ON_TIMER,
     threshold: float = FRAUD_THRESHOLD,
@@ -96,17 +98,19 @@ def maintain_risk_windows(
 ) -> StreamingQuery:
     """Keep card risk figures per window and country current, open windows included.
 
-    A second table tells per batch how many swipes were left out as untimely or undated.
+    A second table tells per batch how many swipes were left out as untimely or undated. Of the
+    live card jobs under ``gold``, only one is given the ``source``.
     """
-    swipes = new_swipes(source.stream(spark), threshold)
+    first = FirstSwipes(spark, gold)
+    first.follow(source, trigger)
+    swipes = first.relay.stream()
     windows, skipped = risk_windows_table(spark, gold), skipped_swipes_table(spark, gold)
-    windows.create(_with_batch_id(risk_window_counts(swipes, length, step)))
+    windows.create(_with_batch_id(risk_window_counts(swipes, length, step, threshold)))
 
     def write(batch: Batch) -> None:
-        fresh = materialize(batch.rows)
-        counts = risk_window_counts(fresh, length, step)
+        counts = risk_window_counts(batch.rows, length, step, threshold)
         add_counts(windows, counts, _WINDOW_KEYS, batch.id, replayed=batch.replayed)
-        left_out = fresh.agg(
+        left_out = batch.rows.agg(
             F.lit(batch.id).cast("long").alias("batch_id"),
             F.count_if(~is_timely()).alias("untimely_count"),
             F.count_if(F.isnull("event_time")).alias("undated_count"),
@@ -114,4 +118,4 @@ def maintain_risk_windows(
         batch.append(skipped, left_out, ["batch_id"])
 
     checkpoint = checkpoint_folder(gold, "card_risk_windows")
-    return run_batches(swipes, write, checkpoint, trigger, "update")
+    return run_batches(swipes, write, checkpoint, trigger)
