@@ -14,7 +14,7 @@ from paystrata.session import overriding
 from paystrata.sources.database import Database
 from paystrata.sources.lake import Lake
 from tests.feeds import AwkwardFeeds, write_extract
-from tests.support import AS_IF_HUGE, records
+from tests.support import AS_IF_HUGE, Result, records
 
 # The tests run thousands of tiny jobs, which never repay a large heap or the optimizing compiler.
 # Hadoop also starts a process for every local file, so checksum files are left out.
@@ -27,6 +27,7 @@ _FOR_TINY_JOBS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
 }
@@ -54,16 +55,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Extracts(dict):
+    """Folders of tables by name. A test that needs supplied ones is skipped without them."""
+
+    def __missing__(self, name: str) -> Path:
+        pytest.skip(f"the {name} tables are in the folder that TEST_DATA_DIR must name")
+
+
 @pytest.fixture(scope="session")
 def extracts(tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
     """Two sizes of realistic tables, small ones full of odd rows, and ones without any row."""
-    supplied, made = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("extracts")
-    return {
-        "realistic": supplied / "sf0.01",
-        "large": supplied / "sf0.1",
-        "awkward": write_extract(made / "awkward", AwkwardFeeds(seed=1).tables()),
-        "empty": write_extract(made / "empty", {}),
-    }
+    made = tmp_path_factory.mktemp("extracts")
+    found = Extracts(
+        awkward=write_extract(made / "awkward", AwkwardFeeds(seed=1).tables()),
+        empty=write_extract(made / "empty", {}),
+    )
+    if supplied := os.environ.get("TEST_DATA_DIR"):
+        found.update(realistic=Path(supplied, "sf0.01"), large=Path(supplied, "sf0.1"))
+    return found
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +84,8 @@ def started_queries(
     def compute(query: str, data: str, scale: str) -> list[dict]:
         session = spark.newSession()
         with overriding(session, AS_IF_HUGE if scale == "as_if_huge" else {}):
-            return records(QUERIES[query](session, str(extracts[data])))
+            rows = QUERIES[query](session, str(extracts[data]))
+            return Result(records(rows), rows.dtypes)
 
     cases = [
         tuple(test.callspec.params[name] for name in ("query", "data", "scale"))

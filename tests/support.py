@@ -27,6 +27,14 @@ class Crash(Exception):
     """Stands for a process that is killed."""
 
 
+class Result(list):
+    """A query's ``records``, and its ``columns`` with their types."""
+
+    def __init__(self, rows: list[dict], dtypes: list[tuple[str, str]]):
+        super().__init__(rows)
+        self.columns = [" ".join(typed) for typed in dtypes]
+
+
 def running(queries: str | Sequence[str], *extracts: str, scale: str = "small"):
     """Repeat a test for each query and extract, and hand it the query's rows as ``result``."""
     names = [queries] if isinstance(queries, str) else queries

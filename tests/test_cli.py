@@ -10,7 +10,7 @@ from paystrata.cli import build_parser, main
 from paystrata.cli.options import source_of, trigger_of
 from paystrata.sources.messages import KafkaTopic
 from paystrata.streaming.runner import Trigger
-from tests.feeds import land, message, payload, record, send
+from tests.feeds import land, message, payload, record, send, write_extract
 from tests.support import tuples
 
 pytestmark = pytest.mark.slow
@@ -43,6 +43,15 @@ def test_options_override_the_environment_which_overrides_defaults(monkeypatch):
     assert trigger_of(given) == Trigger("30 seconds")
 
 
+def test_further_kafka_options_reach_the_source(monkeypatch):
+    # The login is made up for the test.
+    monkeypatch.setenv("PAYSTRATA_KAFKA_JAAS_CONFIG", "test-login")
+    line = "ingest-swipes --bronze b --kafka k --kafka-option a=b=c --max-messages 9"
+    source = source_of(build_parser().parse_args(line.split()))
+    expected = {"a": "b=c", "maxOffsetsPerTrigger": "9", "kafka.sasl.jaas.config": "test-login"}
+    assert source.overrides == expected and "test-login" not in repr(source)
+
+
 def test_folders_have_no_default(monkeypatch):
     monkeypatch.delenv("DELTA_BRONZE_PATH", raising=False)
     with pytest.raises(SystemExit):
@@ -95,6 +104,25 @@ def test_a_refreshed_lake_can_be_maintained_and_queried(spark, lake, run, tmp_pa
     assert tuples(positions, "bank", "net_amount") == [("BANK_A", -13), ("BANK_B", 13)]
 
 
+def test_a_lake_feeds_dashboards_and_investigators_and_can_shrink(spark, lake, run, tmp_path):
+    extract = write_extract(tmp_path / "extract", {})
+    disputes = f"--disputes {extract}/card_disputes.parque?"
+    run("refresh --lake {lake} --messages {topic} --incremental --widen")
+    # The salt is made up for the test.
+    with patch.dict("os.environ", PAYSTRATA_SALT="test-salt"):
+        run(f"build-star --categories {extract}/merchant_categories.parquet")
+    run(f"build-cases {disputes}")
+    run(f"screen {disputes} --cutoff 2024-04-01 --drain")
+    for table, rows in {"fact_swipes": 1, "fraud_cases": 0, "screened_swipes": 1}.items():
+        assert spark.read.parquet(f"{lake.gold}/{table}").count() == rows
+
+    (tmp_path / "bad.txt").write_text(lake.tables()["bronze_upi"].read().first()["_source_file"])
+    run(f"withdraw --lake {{lake}} --files {tmp_path}/bad.txt")
+    run(f"archive --lake {{lake}} --archive {tmp_path}/archive --before 9999-01-01")
+    run("check --lake {lake}")
+    assert [table.read().count() for table in lake.tables().values()] == [0, 0, 0, 1, 0, 1, 1]
+
+
 @pytest.mark.parametrize(
     "line, table",
     [

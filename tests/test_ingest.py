@@ -7,6 +7,7 @@ import pytest
 from paystrata.functions.text import file_name_of
 from paystrata.plans.ingest import ingest_fitting_files, ingest_transfers
 from paystrata.schemas import TRANSFER_RECORD, amount_as_text
+from paystrata.session import overriding
 from paystrata.sources.lake import transfers_table
 from paystrata.sources.landing import parse_records, read_files, read_records
 from paystrata.sources.tables import SchemaMismatch
@@ -81,7 +82,7 @@ def test_one_odd_file_holds_up_no_other(spark, lake, landing, bronze):
     land(landing, "d.json", "[{")
     assert tuples(ingest_fitting_files(read_files(spark, str(landing)), lake.bronze)) == [
         ("a.json", "accepted", None, 1),
-        ("b.json", "new_column", "tip", 0),
+        ("b.json", "new_column", "fee,tip", 0),
         ("c.json", "changed_type", "amount,note", 0),
         ("d.json", "unreadable", None, 0),
     ]
@@ -97,3 +98,49 @@ def test_the_streaming_load_takes_each_file_once(spark, lake, landing, bronze):
     land(landing, "b.json", [record("T1")])
     assert run() == 1
     assert bronze.read().count() == 3
+
+
+def test_a_run_counts_all_its_batches(spark, lake, landing):
+    for number in range(4):
+        land(landing, f"{number}.json", [record(), record()])
+    with overriding(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        run = ingest_new_transfer_files(spark, str(landing), lake.bronze, DRAIN, files_per_batch=1)
+    assert records_loaded(run) == 8
+
+
+def test_both_kinds_of_load_store_the_same_fields_and_values(spark, lake, landing, bronze):
+    def load_new(**options):
+        ingest_new_transfer_files(spark, str(landing), lake.bronze, DRAIN, **options)
+
+    land(landing, "a.json", [record("T1", amount="Rs 40", fee=1, app={"os": "x"})])
+    load_new()
+    land(landing, "b.json", [record("T2", fee=0.5, app={"v": 2}, tags=["rent"])])
+    with pytest.raises(Exception, match="no place for"):
+        load_new()
+    load_new(widen=True)
+    ingest_transfers(spark, str(landing), lake.silver)
+    whole = transfers_table(spark, lake.silver)
+    assert sorted(bronze.schema().names) == sorted(whole.schema().names)
+    for table in (bronze, whole):
+        assert tuples(table.read(), "txn_id", "amount", "fee", "app.os", "app.v", "tags") == [
+            ("T1", "Rs 40", 1, "x", None, None),
+            ("T2", "10.0", 0.5, None, 2, ["rent"]),
+        ]
+
+
+def test_only_decimal_text_reads_as_an_amount(spark, lake, landing, bronze):
+    amounts = {"40d": None, "12F": None, "0x1p4": None, "NaN": None, " 2.5e1 ": 25.0, "-.5": -0.5}
+    land(landing, "a.json", [record(text, amount=text) for text in amounts])
+    ingest_transfers(spark, str(landing), lake.bronze, TRANSFER_RECORD)
+    assert dict(tuples(bronze.read(), "txn_id", "amount")) == amounts
+
+
+def test_a_name_in_another_case_is_kept_under_one_of_its_own(spark, lake, landing, bronze):
+    land(landing, "a.json", [record(Amount=7, _layer="theirs", app={"os": "x", "OS": "y"})])
+    for _ in range(2):
+        ingest_transfers(spark, str(landing), lake.bronze)
+    row = bronze.read().first().asDict(recursive=True)
+    renamed = {name[:-9]: row[name] for name in row if name.startswith(("Amount_", "_layer_"))}
+    assert renamed == {"Amount": 7, "_layer": "theirs"}
+    assert (row["amount"], row["_layer"]) == ("10.0", "bronze")
+    assert sorted(row["app"].values()) == ["x", "y"]

@@ -1,5 +1,6 @@
 """The jobs that maintain stored tables, over several runs. All tokens and damage are made up."""
 
+import random
 from datetime import date
 from unittest.mock import patch
 
@@ -7,14 +8,17 @@ import pytest
 
 from paystrata.plans import compaction, publish, refine
 from paystrata.plans.erasure import erase_cards
+from paystrata.plans.retention import archive_expired
+from paystrata.plans.rollback import withdraw_files
 from paystrata.quality.deliveries import quarantine
 from paystrata.sources.database import Database, ExportMismatch
-from paystrata.sources.lake import dead_letter_table
+from paystrata.sources.lake import dead_letter_table, transfers_table
 from paystrata.sources.messages import MessageFolder
-from paystrata.streaming.ingest import ingest_swipes_with_dead_letters
+from paystrata.sources.parquet import ParquetTable
+from paystrata.streaming.ingest import ingest_swipes_with_dead_letters, refine_swipes_live
 from paystrata.streaming.runner import DRAIN
 from tests.feeds import frame, message, minutes, payload, send, swipe, transfer
-from tests.support import data_files, tuples
+from tests.support import Crash, data_files, tuples
 
 DAY = 24 * 60
 CARD_RISK = "gold_card_risk_daily"
@@ -76,7 +80,7 @@ def test_a_new_threshold_reaches_stored_days_only_by_a_rescore(spark, lake, tabl
     publish.rebuild_gold(spark, lake.silver, lake.gold, CARD_RISK)
     days = refine.rescore_swipes(spark, lake.silver, date(2024, 3, 1), date(2024, 3, 16), 0.6)
     assert days == ["2024-03-16"] and tiers() == ["MEDIUM", "LOW", "MEDIUM"]
-    publish.update_gold(spark, lake.silver, lake.gold, CARD_RISK, also=days)
+    assert publish.update_gold(spark, lake.silver, lake.gold, CARD_RISK) == days
     assert tuples(tables[CARD_RISK].read(days), "flagged_count") == [(1,)]
 
 
@@ -105,6 +109,68 @@ def test_compaction_drops_reloads_and_nothing_else(tables, deliver_transfers):
     assert data_files(bronze.path) == files
 
 
+def test_a_day_of_one_big_and_several_small_files_is_compacted(spark, tables):
+    bronze, long_note = tables["bronze_upi"], random.Random(0).randbytes(200_000).hex()
+    for note in (long_note, "short", "short"):
+        bronze.append(frame(spark, "upi_transactions", [transfer(note=note)]))
+    report = compaction.compact(bronze, small_file_bytes=20_000)
+    assert tuples(report, "files_before", "files_after", "rows_after") == [(3, 1, 3)]
+
+
+def test_gold_keeps_an_empty_batch_date_apart_from_none(spark, lake, tables, deliver_transfers):
+    deliver_transfers(0, transfer("A", batch_date=""), transfer("B", batch_date=None))
+    publish.update_gold(spark, lake.silver, lake.gold, "gold_upi_daily")
+    assert tuples(tables["gold_upi_daily"].read(), "batch_date") == [(None,), ("",)]
+
+
+@pytest.fixture
+def stop_before_bronze_changes(lake):
+    replace = ParquetTable.replace_partitions
+
+    def replace_or_die(table, *change):
+        if table.path.startswith(lake.bronze):
+            raise Crash
+        replace(table, *change)
+
+    def run(job):
+        with patch.object(ParquetTable, "replace_partitions", replace_or_die), pytest.raises(Crash):
+            job()
+        return job()
+
+    return run
+
+
+def test_a_stopped_archiving_loses_and_repeats_no_row(
+    spark, lake, tables, deliver_transfers, deliver_swipes, stop_before_bronze_changes
+):
+    deliver_swipes()
+    deliver_transfers(0, transfer("A"), transfer("A"), transfer(None))
+    deliver_transfers(DAY, transfer("young", batch_date="2024-03-17"))
+    bronze, archive = tables["bronze_upi"], f"{lake.root}/archive"
+    bronze.append(frame(spark, "upi_transactions", [transfer("unloaded")]))
+    untouched = data_files(f"{bronze.path}/batch_date=2024-03-17")
+    report = stop_before_bronze_changes(lambda: archive_expired(lake, archive, "2024-03-17"))
+    assert tuples(report) == [("UPI", "2024-03-16", 4, 3, 1, 1), ("UPI", "2024-03-17", 1, 0, 0, 1)]
+    assert tuples(transfers_table(spark, archive).read(), "txn_id") == [(None,), ("A",), ("A",)]
+    assert tuples(bronze.read(), "txn_id") == [("unloaded",), ("young",)]
+    assert untouched < data_files(bronze.path)
+
+
+def test_a_stopped_rollback_is_finished_by_a_rerun(
+    spark, lake, tables, deliver_transfers, stop_before_bronze_changes
+):
+    resent = {"_source_file": "file:/in/b.json", "batch_date": "2024-03-20"}
+    deliver_transfers(0, transfer("A"), transfer("B"))
+    deliver_transfers(1, transfer("B", amount=5.0, **resent))
+    publish.rebuild_gold(spark, lake.silver, lake.gold, "gold_upi_daily")
+    bad = spark.createDataFrame([("file:/in/a.json",)], "_source_file string")
+    stop_before_bronze_changes(lambda: withdraw_files(lake, bad))
+    assert tuples(tables["silver_upi"].read(), "txn_id", "batch_date") == [("B", "2024-03-20")]
+    assert tuples(tables["gold_upi_daily"].read(), "txn_count", "total_amount") == [(1, 5.0)]
+    files = data_files(lake.root)
+    assert withdraw_files(lake, bad).isEmpty() and data_files(lake.root) == files
+
+
 def test_a_quarantine_lies_beside_bronze(spark, lake, tables, deliver_swipes, deliver_transfers):
     deliver_transfers(0, transfer("A"), transfer(None, amount=None), transfer("B", amount=0.5))
     deliver_swipes(swipe("A", amount=float("nan")), swipe("B", amount=None))
@@ -144,6 +210,32 @@ def test_an_erased_card_is_in_no_file_but_still_in_the_figures(spark, lake, tabl
     assert not any(erase_cards(lake, cards).values())
 
 
+def test_an_erased_card_stays_erased_when_it_is_delivered_again(spark, lake, tables, topic):
+    def deliver(offset):
+        values = [payload(f"E{offset}"), payload(amount=-1), payload(amount="7")]
+        send(topic, [message(*numbered) for numbered in enumerate(values, offset)])
+        ingest_swipes_with_dead_letters(spark, MessageFolder(str(topic)), lake.bronze, DRAIN)
+        refine_swipes_live(spark, MessageFolder(str(topic)), lake.silver, DRAIN)
+
+    deliver(0)
+    quarantine(frame(spark, "upi_transactions", []), tables["bronze_cards"].read(), lake.root)
+    erase_cards(lake, spark.createDataFrame([("tok_1",)], "card_token string"))
+    deliver(3)
+    for table, rows in {"bronze/cc_swipes": 4, "silver/cc_swipes": 2, "cc_quarantine": 1}.items():
+        stored = spark.read.parquet(f"{lake.root}/{table}")
+        assert tuples(stored, "card_token", "cardholder_name") == [(None, None)] * rows
+    assert tuples(dead_letter_table(spark, lake.bronze).read(), "raw_value") == [(None,)] * 2
+
+
+def test_an_export_that_the_database_refuses_leaves_the_table_and_its_index(spark, database):
+    database.publish(spark.range(2), "numbers")
+    with database._transaction(spark) as connection:
+        connection.createStatement().execute('CREATE UNIQUE INDEX once ON numbers ("id")')
+    with pytest.raises(Exception, match="duplicate key"):
+        database.publish(spark.range(5).union(spark.range(1)), "numbers")
+    assert tuples(database.read(spark, "numbers")) == [(0,), (1,)]
+
+
 def test_an_export_replaces_the_table_and_changes_no_value(spark, database):
     rows = [(None, None, 0.0), (date(1999, 12, 31), " café\t🙂 ", 12345678901.23)]
     summary = spark.createDataFrame(rows, "day date, category string, total_amount double")

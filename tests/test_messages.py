@@ -1,6 +1,7 @@
 """Decoding, setting aside and repairing card messages. The broken ones are made up for the test."""
 
 import json
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -17,6 +18,11 @@ CASES = [
     (payload(trace={"hops": 3}), "E1", 10.0, None),
     (payload(event_id=7, event_time="soon"), "7", 10.0, None),
     (payload(amount="12.5"), "E1", None, "malformed"),
+    (payload(amount="NaN"), "E1", None, "malformed"),
+    (payload(fraud_score="Infinity"), "E1", 10.0, "malformed"),
+    (json.dumps(payload()).encode() + b" junk", None, None, "malformed"),
+    (json.dumps(payload()).encode() * 2, None, None, "malformed"),
+    (json.dumps(payload()).encode() + b" \n", "E1", 10.0, None),
     (payload(is_declined="true"), "E1", 10.0, "malformed"),
     (payload(network_latency_ms=1.5), "E1", 10.0, "malformed"),
     (json.dumps(payload())[:-1].encode(), None, None, "malformed"),
@@ -71,3 +77,12 @@ def test_a_topic_starts_at_its_end_and_goes_on_past_lost_offsets():
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "9",
     }
+
+
+def test_a_topic_hands_its_login_and_batch_limit_to_the_connector():
+    spark = MagicMock(**{"sparkContext.defaultParallelism": 40})
+    topic = KafkaTopic("broker:9092", overrides={"kafka.security.protocol": "SASL_SSL"})
+    topic.limited(500).stream(spark)
+    spark.readStream.format.assert_called_once_with("kafka")
+    asked = spark.readStream.format().options.call_args.kwargs
+    assert asked == topic.options() | {"maxOffsetsPerTrigger": "500", "minPartitions": "40"}

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from paystrata.extracts import Extract
 from paystrata.functions.times import is_before
-from paystrata.layers.silver import refine_swipes
+from paystrata.layers.silver import refine_swipes, refine_transfers
 from paystrata.models.anomalies import anomaly_scores
 from paystrata.models.card_fraud import fraud_probabilities
+from paystrata.models.fitting import NotConverged
 from paystrata.models.forecast import forecast_volume
 from paystrata.models.queries import HOLD_OUT_FROM
 from paystrata.models.transfer_failure import failure_probabilities
 from paystrata.session import overriding
-from paystrata.specs import spec
+from paystrata.specs import expand, spec
 from tests.brute_force import isotonic_fit, log_loss, roc_area
-from tests.feeds import frame, minutes, swipe
+from tests.feeds import frame, minutes, swipe, transfer
 from tests.support import AS_IF_HUGE, assert_same_rows, records, run_sql, running, tuples
 
 pytestmark = pytest.mark.slow
@@ -110,6 +111,30 @@ def test_the_forecast_uses_nothing_from_the_cut_off_on(awkward):
     assert full == forecast(awkward.transfers().where(is_before("event_timestamp", HOLD_OUT_FROM)))
 
 
+def test_the_forecast_learns_from_weeks_long_past(spark):
+    rows = [transfer(f"old {n}", sender_bank="OLD", timestamp="2024-01-10") for n in range(500)]
+    transfers = refine_transfers(frame(spark, "upi_transactions", [*rows, transfer("recent")]))
+    forecast = forecast_volume(transfers, HOLD_OUT_FROM).where("sender_bank = 'OLD'")
+    assert sum(count for (count,) in tuples(forecast, "forecast_count")) > 100
+
+
+def test_a_fit_that_does_not_settle_stores_no_model(awkward, tmp_path):
+    with patch("paystrata.models.fitting.RUNAWAY_STEPS", 2), pytest.raises(NotConverged):
+        failure_probabilities(awkward.transfers(), HOLD_OUT_FROM, str(tmp_path))
+    assert not (tmp_path / "model").exists()
+
+
+@running("stream_card_screening", "large")
+def test_screening_ranks_arriving_swipes_better_than_the_feed(result, extracts, data):
+    statement = "FROM $swipe_labels JOIN $swipes USING (event_id) WHERE txn_status = 'APPROVED'"
+    screened = dict(tuples(result, "event_id", "fraud_probability"))
+    approved = run_sql(expand(statement), extracts[data])
+    rows = [row for row in approved if row["event_id"] in screened]
+    labels = [row["is_fraud"] for row in rows]
+    feed = roc_area(labels, numpy.nan_to_num([row["fraud_score"] or 0.0 for row in rows]))
+    assert roc_area(labels, [screened[row["event_id"]] for row in rows]) > max(feed, 0.8)
+
+
 @running("card_anomaly_scores", "large")
 def test_reported_fraud_tends_to_be_anomalous(result, extracts, data):
     expected = run_sql(spec("swipe_labels"), extracts[data])

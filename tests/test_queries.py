@@ -1,10 +1,13 @@
-"""Every query that has a plain SQL statement returns the rows of that statement."""
+"""Every query has its documented shape, and the rows of its plain SQL statement if it has one."""
+
+import re
+from pathlib import Path
 
 import pytest
 
 from paystrata.catalog import QUERIES
 from paystrata.specs import has_spec, spec
-from tests.support import assert_same_rows, run_sql, running
+from tests.support import assert_same_rows, run_sql, running, tuples
 
 pytestmark = pytest.mark.slow
 
@@ -12,20 +15,26 @@ STATED = [name for name in QUERIES if has_spec(name)]
 
 # The queries that choose their plan by the size of a key or of a table.
 SIZE_AWARE = (
+    "bronze_retention",
     "card_amount_outliers",
     "card_country_hops",
     "card_data_erasure",
     "card_double_charges",
+    "card_fraud_cases",
     "card_offset_gaps",
     "card_velocity",
     "compromised_merchants",
+    "gold_card_star",
     "large_transfer_tracing",
     "latency_percentiles",
     "merchant_history",
     "redelivery_conflicts",
     "silver_upi_status_upsert",
+    "stream_card_screening",
     "stream_decline_streaks",
     "top_merchants",
+    "upi_load_rollback",
+    "upi_pass_through_accounts",
     "upi_retry_matching",
     "upi_round_trips",
     "upi_split_transfers",
@@ -40,3 +49,33 @@ def test_a_query_returns_the_rows_of_its_statement(result, extracts, query, data
 @running(SIZE_AWARE, "awkward", scale="as_if_huge")
 def test_so_does_its_plan_for_huge_tables(result, extracts, query, data):
     assert_same_rows(result, run_sql(spec(query), extracts[data]))
+
+
+@running(list(QUERIES), "awkward", "empty")
+def test_columns_types_and_keys_are_as_documented(result, query):
+    documented = (Path(__file__).parents[1] / "docs" / "results.md").read_text()
+    columns = re.search(rf"^\| `{query}` \| (.*) \|$", documented, re.MULTILINE)[1].split(", ")
+    assert sorted(result.columns) == sorted(column.strip("*") for column in columns)
+    if keys := [column.strip("*").split()[0] for column in columns if column.startswith("**")]:
+        assert len(set(tuples(result, *keys))) == len(result)
+
+
+@running("bronze_card_catchup", "realistic", "awkward")
+def test_a_backlog_is_drained_in_bounded_batches_in_offset_order(result):
+    numbers = [number for (number,) in tuples(result, "batch_number")]
+    assert set(numbers) == set(range(1, numbers[-1] + 1)) and numbers[-1] <= 12
+    assert max(map(numbers.count, set(numbers))) <= -(-len(result) // 6)
+    ordered = [(row[0], row[2]) for row in tuples(result, "partition", "offset", "batch_number")]
+    assert ordered == sorted(ordered)
+
+
+@running("silver_overlapping_loads", "awkward")
+def test_the_first_and_the_fullest_of_overlapping_loads_both_insert(result):
+    assert {1, 3} <= {row["loaded_by"] for row in result} <= {1, 2, 3}
+
+
+@running("gold_card_star", "realistic", "awkward")
+def test_a_merchant_key_stands_for_one_version(result):
+    links = set(tuples(result, "merchant_key", "merchant_id", "merchant_version"))
+    links = {link for link in links if link[0] is not None or link[2] is not None}
+    assert len(links) == len({link[0] for link in links}) == len({link[1:] for link in links})

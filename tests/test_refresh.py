@@ -1,19 +1,22 @@
 """A refresh retries, resumes, excludes other runs and reports success only after its tests."""
 
 import os
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from paystrata.plans.refine import rescore_swipes
 from paystrata.plans.refresh import STEPS, Refresh, table_sizes
-from paystrata.plans.runs import LakeBusy, RunRecord, exclusive
+from paystrata.plans.runs import RunRecord
 from paystrata.quality.checks import ChecksFailed
-from paystrata.sources.lake import dead_letter_table
+from paystrata.sources.lake import GOLD_TABLES, dead_letter_table
+from paystrata.sources.locks import LakeBusy, exclusive
 from paystrata.sources.messages import MessageFolder
 from tests.feeds import land, message, payload, record, send
-from tests.support import Crash, tuples
+from tests.support import Crash, data_files, tuples
 
 pytestmark = pytest.mark.slow
 
@@ -42,6 +45,36 @@ def test_a_second_run_adds_what_arrived(refresh, lake, landing, topic, increment
     assert payments(lake) == [landed_rows, 5, 2, 3, 2, 3, 5]
 
 
+def test_an_incremental_run_costs_only_the_days_that_changed(spark, refresh, lake, landing, topic):
+    def gold_files():
+        return {file for name in GOLD_TABLES for file in data_files(lake.tables()[name].path)}
+
+    refresh(incremental=True).run()
+    before = gold_files()
+    # Made-up damage, which would fail any run that opened an old day of bronze.
+    for file in data_files(lake.bronze):
+        file.write_bytes(b"not a Parquet file")
+    land(landing, "b.json", [record("T3", timestamp="2024-05-01", batch_date="2024-05-02")])
+    send(topic, [message(3, payload("E3", event_time="2024-05-03", fraud_score=0.7))])
+    assert refresh(incremental=True).run().is_complete
+    assert before < gold_files()
+
+    rescore_swipes(spark, lake.silver, date(2024, 5, 3), date(2024, 5, 3), 0.6)
+    refresh(incremental=True).run()
+    risk = lake.tables()["gold_card_risk_daily"].read()
+    assert tuples(risk, "fraud_tier", "txn_count") == [("LOW", 2), ("MEDIUM", 1)]
+    assert before < gold_files()
+
+
+def test_an_incremental_run_tests_new_keys_against_all_old_ones(refresh, lake):
+    refresh(incremental=True).run()
+    silver = lake.tables()["silver_upi"]
+    silver.append(silver.read().withColumn("batch_date", F.lit("2024-05-01")))
+    for _ in range(2):
+        with pytest.raises(ChecksFailed, match="silver_upi.txn_id unique: 2 rows"):
+            refresh(incremental=True).run()
+
+
 def test_dead_letters_can_be_kept_out_of_bronze(spark, refresh, lake):
     refresh(dead_letters=True).run(until="bronze")
     assert lake.tables()["bronze_cards"].read().count() == 2

@@ -3,12 +3,15 @@
 import time
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StringType
 
+from paystrata.operators.merge import unstored
+from paystrata.plans.refine import load_swipes
 from paystrata.schemas import SWIPE_PAYLOAD, with_fields
 from paystrata.sources.lake import dead_letter_table, swipes_table, transfers_table
 from paystrata.sources.messages import MessageFolder
@@ -19,17 +22,28 @@ from paystrata.streaming import ingest, summaries
 from paystrata.streaming.declines import DeclineRecoveries, DeclineStreaks
 from paystrata.streaming.runner import DRAIN, Trigger
 from paystrata.streaming.sessions import CardSessions
-from tests.feeds import APRIL, land, message, minutes, payload, record, send, write_extract
+from tests.feeds import (
+    APRIL,
+    frame,
+    land,
+    message,
+    minutes,
+    payload,
+    record,
+    send,
+    swipe,
+    write_extract,
+)
 from tests.support import Crash, assert_same_rows, records, run_sql, tuples
 
 pytestmark = pytest.mark.slow
 
 
-def swiped(offset, event_id, arrived, happened=None, **fields):
+def swiped(offset, event_id, arrived, happened=None, part=0, **fields):
     """A message, with its two times in minutes."""
     event_time = minutes(arrived if happened is None else happened, APRIL).isoformat()
     value = payload(event_id, event_time=event_time, **fields)
-    return message(offset, value, minutes(arrived, APRIL))
+    return message(offset, value, minutes(arrived, APRIL), part)
 
 
 # Made-up messages, two of them broken on purpose.
@@ -136,6 +150,54 @@ def test_monitors_remember_across_restarts(spark, lake, play, undisturbed, kind,
     assert monitor.table.read().count() == settled
 
 
+@pytest.mark.parametrize(
+    "kind, columns, expected",
+    [
+        (DeclineRecoveries, ["approved_event_id"], [("recovery",)]),
+        (CardSessions, ["txn_count"], [(1,), (1,), (1,), (1,), (2,)]),
+    ],
+)
+def test_a_lagging_partition_loses_nothing(spark, lake, topic, kind, columns, expected):
+    def ahead(offset):
+        return swiped(offset, f"ahead {offset}", 2000 * offset, card_token="tok_2")
+
+    batches = [
+        [ahead(0)],
+        [ahead(1), swiped(0, "decline", 10, part=1, is_declined=True)],
+        [ahead(2), swiped(1, "decline", 11, part=1, is_declined=True)],
+        [ahead(3), swiped(2, "recovery", 15, part=1)],
+    ]
+    monitor = kind(spark, lake.gold)
+    for batch in batches:
+        send(topic, batch)
+        monitor.start(MessageFolder(str(topic)), DRAIN)
+    assert tuples(monitor.results(), *columns) == expected
+
+
+def test_card_jobs_share_one_deduplication_that_remembers_only_keys(spark, lake, topic):
+    send(topic, EARLY + LATE)
+    summaries.maintain_risk_windows(spark, MessageFolder(str(topic)), lake.gold, DRAIN)
+    follower = DeclineStreaks(spark, lake.gold)
+    follower.start(None, DRAIN)
+    assert tuples(follower.results(), "event_id") == [("out of order",)]
+    (operator,) = Path(lake.gold, "checkpoints", "first_swipes", "state").glob("[0-9]*")
+    state = spark.read.format("statestore").load(str(operator.parents[1]))
+    assert state.select("key.*").columns == ["key"] and "card_token" not in state.schema.json()
+
+
+def test_live_silver_reads_its_table_only_after_a_load_of_another_job(spark, lake, topic):
+    def lookups(offset, event_id):
+        send(topic, [swiped(offset, event_id, 0)])
+        with patch("paystrata.streaming.silver.unstored", wraps=unstored) as lookup:
+            ingest.refine_swipes_live(spark, MessageFolder(str(topic)), lake.silver, DRAIN)
+        return lookup.call_count
+
+    assert lookups(0, "A") == 0
+    load_swipes(frame(spark, "cc_swipes", map(swipe, "BCD")), lake.silver)
+    assert [lookups(*sent) for sent in enumerate("BCDAE", 1)] == [1, 1, 0, 0, 0]
+    assert tuples(swipes_table(spark, lake.silver).read(), "event_id") == list(zip("ABCDE"))
+
+
 def test_a_field_that_was_added_once_keeps_being_filled(spark, lake, topic):
     wider = with_fields(SWIPE_PAYLOAD, wallet=StringType())
     for offset, schema in enumerate([SWIPE_PAYLOAD, wider, SWIPE_PAYLOAD]):

@@ -1,5 +1,6 @@
 """Lake tables guard their schema and survive a stop in the middle of a change."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock, patch
 
@@ -15,6 +16,7 @@ from paystrata.sources.lake import FORMAT_SETTING, open_table
 from paystrata.sources.parquet import ParquetTable
 from paystrata.sources.scratch import scratch_folder, scratch_scope
 from paystrata.sources.tables import MissingTable, SchemaMismatch
+from paystrata.streaming.runner import Batch
 from tests.feeds import minutes
 from tests.support import Crash, data_files, tuples
 
@@ -64,6 +66,43 @@ def test_widening_rewrites_no_file(table, rows):
     assert files < data_files(table.path)
 
 
+def test_widening_reaches_nested_fields_and_fractions(table, rows):
+    table.append(rows(A).withColumn("app", F.expr("array(named_struct('os', 'x'))")))
+    app = F.expr("array(named_struct('v', 2))")
+    wider = rows(B).withColumns({"amount": F.lit(0.5), "app": app})
+    table.widen(wider.schema)
+    table.append(wider)
+    found = tuples(table.read(), "key", "amount", "app.os", "app.v")
+    assert found == [("A", 10, ["x"], [None]), ("B", 0.5, [None], [2])]
+
+
+def test_an_empty_day_is_not_a_null_one(table, rows):
+    days = [None, "", "__HIVE_DEFAULT_PARTITION__", "~"]
+    table.append(rows(*[("A", day, 1) for day in days]))
+    assert tuples(table.read(), "day") == tuples(table.files(), "day") == [(day,) for day in days]
+    table.replace_partitions(rows(("B", "~", 2)), ["", "~"])
+    assert tuples(table.read([None, "", "~"])) == [("A", None, 1), ("B", "~", 2)]
+
+
+def test_a_table_tells_which_days_changed_and_owns_up_to_a_broken_write(table, rows):
+    table.append(rows(A))
+    days, version = table.changes.since(None)
+    assert days is None and table.changes.since(version)[0] == []
+    table.append(rows(B))
+    table.replace_partitions(rows(), [None])
+    assert table.changes.since(version)[0] == ["2024-03-02", None]
+    with patch.object(ParquetTable, "_write", side_effect=Crash), pytest.raises(Crash):
+        table.append(rows(A))
+    table.append(rows(B))
+    assert table.changes.since(version)[0] is None
+
+
+def test_overlapping_loads_store_each_key_once(table, rows):
+    with ThreadPoolExecutor(4) as pool:
+        counts = pool.map(lambda load: insert_new_rows(table, load, ["key"]), [rows(A, B)] * 4)
+    assert sorted(counts) == [0, 0, 0, 2] and tuples(table.read()) == [A, B]
+
+
 def test_overwriting_replaces_every_day_even_in_a_dynamic_session(spark, table, rows):
     table.append(rows(A))
     with overriding(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -170,9 +209,11 @@ def test_a_delta_table_asks_its_connector_for_one_transaction_per_change(spark,
         assert (table_format, layout) == ("delta", ["day"])
         asked.append((mode, options))
 
-    def history(_):
-        commit = Row(version=len(asked), operationMetrics={"numOutputRows": "1"})
-        return Mock(first=lambda: commit)
+    def history(statement, **_):
+        if statement.startswith("MERGE"):
+            asked.append(("merge", statement.partition(" ON ")[2]))
+        metrics = {"numOutputRows": "1", "numTargetRowsInserted": "2"}
+        return Mock(first=lambda: Row(version=len(asked), operationMetrics=metrics))
 
     with (
         patch.object(DataFrameWriter, "save", save),
@@ -183,11 +224,15 @@ def test_a_delta_table_asks_its_connector_for_one_transaction_per_change(spark,
         table.replace_partitions(table.read(), ["2024-03-01"])
         table.replace_partitions(rows(), [])
         table.overwrite(rows(B))
+        assert insert_new_rows(table, rows(A, B, C), ["key"]) == 2
+        Batch(rows(B), 7, replayed=False, stream_id="s").append(table, rows(B), ["key"])
     assert asked == [
         ("append", {"mergeSchema": "true"}),
         ("append", {}),
         ("overwrite", {"replaceWhere": "`day` = '2024-03-01'"}),
         ("overwrite", {"overwriteSchema": "true", "partitionOverwriteMode": "static"}),
+        ("merge", "stored.`key` <=> offered.`key` WHEN NOT MATCHED THEN INSERT *"),
+        ("append", {"txnAppId": "s", "txnVersion": "7"}),
     ]
 
 
