@@ -44,7 +44,8 @@ def pack_documents(docs: DataFrame, encoding: Encoding, capacity: int = CAPACITY
     spark = docs.sparkSession
     ship_package(spark)
     pieces = ids_and_texts(docs).mapInArrow(partial(_cut, encoding, capacity), _PIECES)
-    pieces = materialize(pieces.withColumn("task", F.spark_partition_id()), compression="zstd")
+    pieces = pieces.withColumns({"ids_crc32": F.crc32("ids"), "task": F.spark_partition_id()})
+    pieces = materialize(pieces, compression="zstd")
 
     counts = pieces.groupBy("length", "task").count()
     histogram = np.zeros(capacity + 1, np.int64)
@@ -57,8 +58,7 @@ def pack_documents(docs: DataFrame, encoding: Encoding, capacity: int = CAPACITY
     firsts = counts.select("length", "task", (shorter + through - F.col("count")).alias("first"))
     numbered = join_lookup(pieces, firsts, ["length", "task"])
     placed = numbered.withColumn("place", locate(F.col("first") + F.col("turn")))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return placed.select("doc_id", "piece", "start", "length", checksum, "place.*", "ids")
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "place.*", "ids")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
