@@ -14,20 +14,19 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from paystrata.llm.arrays import bounds_of, from_binary, run_bounds, to_binary
+from paystrata.llm.memo import Memo
 
 TOKEN_ID = np.dtype("<u4")
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# A task encodes this much text at a time, and its worker remembers pieces up to the other size.
+# A task encodes this much text at a time.
 PORTION_BYTES = 2 * 2**20
-_MEMORY_BYTES = 160 * 2**20
-_BYTES_PER_ENTRY = 130
 
 _WHITE_SPACE = b" \n"
 _PUNCTUATION = b".,;:!?#$%&*"
-_PROBE = "He said: it's  2 o'clock,\n\n \tand Café né. ΟΔΟΣ x=1.5; ok!? a\u00a0 b##c $3 e\u0301 \n"
+_PROBE = "So: it's  2 o'clock,\n\n \tand Café né. ΟΔΟΣ x=1.5; ok!? a\u00a0 b##c $3 e\u0301 \n"
 
 
 def _members(values: bytes | range) -> bytes:
@@ -58,7 +57,7 @@ class Encoding:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id and by nothing else, and their bounds."""
+        """The ids of all texts, each followed by just the end id, and their bounds."""
         ids, bounds = _encoder(self.definition).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
@@ -78,8 +77,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._ids_of = Memo(self._encode_pieces)
         # A tokenizer whose ids change when the probe is cut gets whole texts as its pieces.
         self._cuts = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -93,26 +91,15 @@ class _Encoder:
             begins[_safe_cuts(content)] = True
         cuts = run_bounds(begins)
         pieces = to_binary(content, cuts).dictionary_encode()
-        distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False))
+        distinct = self._ids_of(pieces.dictionary)
         ids, piece_bounds = from_binary(distinct.take(pieces.indices), TOKEN_ID)
         return ids, piece_bounds[np.searchsorted(cuts, bounds)]
 
-    def _ids_of(self, pieces: np.ndarray) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        encoded = self._tokenizer.encode(
-            [piece.decode(errors="replace") for piece in pieces[new]],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
-        learnt = to_binary(np.array(encoded.ids, TOKEN_ID), bounds_of(counts))
-        for at, ids in zip(new, learnt.to_numpy(zero_copy_only=False)):
-            found[at] = self._known[pieces[at]] = ids
-        self._known_bytes += sum(map(len, pieces[new])) + learnt.nbytes + _BYTES_PER_ENTRY * len(new)
-        return pa.array(found, pa.large_binary())
+    def _encode_pieces(self, pieces: np.ndarray) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
+        return to_binary(np.array(encoded.ids, TOKEN_ID), bounds_of(counts))
 
 
 @lru_cache(maxsize=1)
