@@ -1,15 +1,18 @@
 """Column expressions over whole texts, in time that stays near linear in a text's length."""
 
 import json
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word runs up to ASCII white space, or up to any ASCII character that is no letter or digit.
+# A word that runs up to ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+# A word that runs up to any ASCII character that is no letter or digit. Java looks characters up
+# in one table if they are listed one by one, which is twice as fast as testing several ranges.
+_NOT_ALPHANUMERIC = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+ALPHANUMERIC_WORD = f"[^{_NOT_ALPHANUMERIC}]+"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -35,11 +38,6 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def find_all(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.expressions import (
     ALPHANUMERIC_WORD,
-    ascii_lower,
     bind,
     constant,
     find_all,
@@ -33,6 +32,9 @@ RARE_WORDS_PER_TEMPLATE = 4
 # How many words a further key phrase may stand from its place, as words get added or left out.
 PHRASE_SLACK = 6
 
+# The only letters beyond A to Z whose lower case holds an ASCII letter.
+_LOWER_TO_ASCII = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+
 _POSTINGS = "map<string, array<struct<template: int, at: int>>>"
 _CATALOGUE = """array<struct<
     label: string, base: boolean, unless_next: array<string>,
@@ -41,11 +43,14 @@ _CATALOGUE = """array<struct<
 
 
 def _words_of(text: str) -> list[str]:
-    return re.findall(ALPHANUMERIC_WORD, text.encode().lower().decode())
+    return re.findall(ALPHANUMERIC_WORD, text.lower())
 
 
 def _document_words() -> Column:
-    return find_all(ascii_lower(whole_text()), ALPHANUMERIC_WORD)
+    text = whole_text()
+    for letter in _LOWER_TO_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return find_all(F.lower(text), ALPHANUMERIC_WORD)
 
 
 def _key_phrases(template: Template) -> list[range]:
@@ -62,9 +67,9 @@ def _key_phrases(template: Template) -> list[range]:
 def word_rarity(docs: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
     """The smoothed inverse document frequency, over all documents, of the templates' words."""
     vocabulary = sorted({word for template in templates for word in _words_of(template.text)})
-    present = F.filter(_document_words(), lambda word: word.isin(vocabulary))
+    present = F.array_intersect(_document_words(), constant(vocabulary, "array<string>"))
     # No word is empty, so the empty one can count the documents.
-    words = F.explode(F.array_append(F.array_distinct(present), "")).alias("word")
+    words = F.explode(F.concat(present, F.lit([""]))).alias("word")
     counts = dict(docs.select(words).groupBy("word").count().collect())
     total = counts.get("", 0)
     return {word: 1 + math.log((1 + total) / (1 + counts.get(word, 0))) for word in vocabulary}
@@ -151,8 +156,8 @@ def find_licences(
     """Per row: ``doc_id``, ``n_words`` and the ``matches`` of templates in its text, in order.
 
     A match has a ``start`` and ``end`` in words, the template's ``label`` and ``base``, and as
-    ``score`` the IDF-weighted share of the template's words that stand in their places. Case in
-    A to Z and ASCII punctuation do not matter. Matches that overlap or tie are all reported.
+    ``score`` the IDF-weighted share of the template's words that stand in their places. Case and
+    ASCII punctuation do not matter. Matches that overlap or tie are all reported.
 
     A null or empty text has no words. Repeated rows and null ids are rows like any other. Other
     columns are ignored, and no rows give no rows.
