@@ -24,8 +24,10 @@ _TERM = re.compile(
 _JOINER = re.compile(r"[ \t]*+\+[ \t]*+")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
 
-# A constant that is built from more literals is a text, and is not passed on to other names.
-MAX_LITERALS_PER_CONSTANT = 64
+# A value that is longer, or written in more parts, is a text and no credential. It is judged under
+# its own name, but other names do not inherit it.
+MAX_CONSTANT_CHARS = 2**14
+MAX_CONSTANT_PARTS = 128
 
 
 class Literal(NamedTuple):
@@ -59,7 +61,9 @@ def lex_assignments(text: str) -> Iterator[Assignment]:
             # Quotes may hold further assignments, as in a connection string; a bare value not.
             unquoted_until = max((term.end("bare") for term in terms), default=0)
         name = target["tag"] or target["name"]
-        constants[name] = literals if len(literals) <= MAX_LITERALS_PER_CONSTANT else []
+        length = sum(literal.end - literal.start for literal in literals)
+        is_text = length > MAX_CONSTANT_CHARS or len(literals) > MAX_CONSTANT_PARTS
+        constants[name] = [] if is_text else literals
         if literals:
             yield Assignment(name, literals)
 

@@ -104,7 +104,7 @@ _DIGIT_RUN = r"[0-9](?:[\x20-]?[0-9])++"
 _DIALLED_RUN = r"\+[0-9][\x20().0-9-]+[0-9]"
 # These know a number's usual grouping, and so also find one that stands next to other digits.
 _GROUPED_CARD = (
-    r"[2-6](?<![0-9-].)[0-9]{3}"
+    r"[0-9](?<![0-9-].)[0-9]{3}"
     r"(?:[0-9]{9,15}|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|([ -])[0-9]{6}\2[0-9]{5})(?![0-9])"
 )
 _TEN_DIGITS = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.llm import varbyte
@@ -31,6 +31,7 @@ from paystrata.llm.arrays import bounds_of, from_binary, portions, ranges, to_bi
 from paystrata.llm.corpus import ids_and_texts
 from paystrata.llm.tokenization import PORTION_BYTES, TOKEN_ID, Encoding
 from paystrata.llm.workers import Batches, ship_package
+from paystrata.operators.ordered import Order, ordered_scan, rows_before
 from paystrata.sources.filesystem import StoragePath
 from paystrata.sources.scratch import materialize, scratch_scope
 
@@ -90,9 +91,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     ship_package(spark)
     shards = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    # This window sees one row for each file.
-    through = F.sum("n_tokens").over(Window.orderBy("part", "number"))
-    placed = shards.select("file", (through - F.col("n_tokens")).alias("start"))
+    order, start = Order(["corpus"], "part", ["number"]), rows_before(F.col("n_tokens"))
+    placed = ordered_scan(shards.withColumn("corpus", F.lit(0)), order, start=start)
     tasks = max(spark.sparkContext.defaultParallelism, shards.count() // 8)
     return placed.repartition(tasks, "file").mapInArrow(
         partial(_read_shards, StoragePath(spark, folder).uri()),

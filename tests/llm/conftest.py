@@ -1,5 +1,7 @@
 """The corpora and tokenizers that several tests share."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,11 +21,17 @@ def corpus_rows(corpus: str) -> list[Row]:
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+def _encoding(name: str) -> Encoding:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip(f"{name} is in the folder that TOKENIZER_DIR must name")
+    return Encoding.from_file(tokenizer_file(name))
+
+
 @pytest.fixture(scope="session")
 def byte_encoding() -> Encoding:
-    return Encoding.from_file(tokenizer_file(BYTE_TOKENIZER))
+    return _encoding(BYTE_TOKENIZER)
 
 
 @pytest.fixture(scope="session")
 def word_encoding() -> Encoding:
-    return Encoding.from_file(tokenizer_file(WORD_TOKENIZER))
+    return _encoding(WORD_TOKENIZER)
