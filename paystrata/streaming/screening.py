@@ -36,6 +36,11 @@ def _arrival() -> Column:
     return F.struct(F.unix_micros("kafka_timestamp").alias("time"), *MESSAGE_KEY)
 
 
+def _country() -> Column:
+    """The country as a text that is neither null nor empty, which is the scope of a whole card."""
+    return F.to_json(F.struct("country"))
+
+
 def _log_amount() -> Column:
     return F.floor(F.when(is_finite("amount_usd"), F.log1p("amount_usd")) * _SCALE)
 
@@ -55,7 +60,7 @@ def _reports(swipes: DataFrame, disputes: DataFrame) -> DataFrame:
 
 def _card_totals(events: DataFrame) -> DataFrame:
     """Over swipes and reports: the ``totals`` of each card, and of each card in each country."""
-    abroad = F.when(F.isnotnull("event_id"), F.to_json(F.struct("country")))
+    abroad = F.when(F.isnotnull("event_id"), _country())
     scoped = events.withColumn("scope", F.explode(F.array_compact(F.array(F.lit(""), abroad))))
     totals = F.struct(
         F.count("event_id").alias("swipes"),
@@ -72,14 +77,15 @@ def _with_history(swipes: DataFrame, totals: DataFrame) -> DataFrame:
     one, amount = F.lit(1), F.coalesce(_log_amount(), F.lit(0))
     own = {"swipes": one, "priced": F.isnotnull(_log_amount()).cast("int"), "amounts": amount}
     rows = ordered_scan(
-        swipes.withColumns({"at": _arrival()["time"], "scope": F.to_json(F.struct("country"))}),
+        swipes.withColumns({"at": _arrival()["time"], "scope": _country()}),
         Order(["card_token"], "at", MESSAGE_KEY),
         later_here=rows_after().with_same("scope"),
         **{f"later_{name}": rows_after(value) for name, value in own.items()},
     )
     cards = totals.where(F.col("scope") == "").select("card_token", F.col("totals").alias("card"))
-    rows = salted_join(rows, cards, ["card_token"], "left", find_hot_keys(swipes, ["card_token"]))
-    rows = rows.join(totals, ["card_token", "scope"], "left")
+    keyed = swipes.withColumn("scope", _country())
+    for lookup, keys in ((cards, ["card_token"]), (totals, ["card_token", "scope"])):
+        rows = salted_join(rows, lookup, keys, "left", find_hot_keys(keyed, keys))
     past = {name: F.col("card")[name] - F.col(f"later_{name}") - own[name] for name in own}
     return rows.withColumns(
         {

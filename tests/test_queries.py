@@ -69,7 +69,7 @@ def test_a_backlog_is_drained_in_bounded_batches_in_offset_order(result):
     assert ordered == sorted(ordered)
 
 
-@running("silver_overlapping_loads", "awkward")
+@running("silver_overlapping_loads", "realistic")
 def test_the_first_and_the_fullest_of_overlapping_loads_both_insert(result):
     assert {1, 3} <= {row["loaded_by"] for row in result} <= {1, 2, 3}
 
