@@ -93,7 +93,7 @@ def started_queries(
         if test.parent is request.node and "result" in test.fixturenames
     ]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compute, *case) for case in cases}
+    yield {case: pool.submit(compute, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
