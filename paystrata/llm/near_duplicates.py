@@ -100,13 +100,14 @@ def _grouped(docs: DataFrame, similarity: Similarity, cell_bytes: int) -> DataFr
     wanted = narrow_to(texts, candidates, ["fingerprint"], count).select("fingerprint", "text")
     members = candidates.join(wanted.dropDuplicates(["fingerprint"]), "fingerprint")
     members = materialize(members.withColumn("bytes", F.octet_length("text")).drop("fingerprint"))
-    groups = _Comparison(count, similarity, cell_bytes).groups(members)
+    groups = _Comparison(similarity, cell_bytes).groups(members)
 
     nodes = nodes.drop("retained").join(groups, "node", "left")
     nodes = materialize(nodes.withColumn("group", F.coalesce("group", "node")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "fingerprint")).alias("first")
     firsts = nodes.groupBy("group").agg(first)
-    named = salted_join(nodes, firsts, ["group"], hot=find_hot_keys(nodes, ["group"], size))
+    hot = find_hot_keys(nodes, ["group"], size)
+    named = salted_join(nodes, materialize(firsts), ["group"], hot=hot)
 
     rows = sketched.drop("retained")
     hot = find_hot_keys(rows, ["fingerprint"], size)
@@ -128,9 +129,9 @@ def _candidates(nodes: DataFrame, similarity: Similarity, size: int) -> DataFram
     postings = nodes.select("node", F.size("retained"), F.explode("retained"))
     postings = postings.toDF("node", "size", "value")
     lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("node").alias("head"))
-    lists, count = materialize_counted(lists.where(F.col("length") > 1))
+    lists = materialize(lists.where(F.col("length") > 1))
     hot = find_hot_keys(postings, ["value"], size * similarity.sketch_size)
-    shared = salted_join(narrow_to(postings, lists, ["value"], count), lists, ["value"], hot=hot)
+    shared = salted_join(postings, lists, ["value"], hot=hot)
     entries = F.sort_array(F.collect_list(F.struct("length", "value", "head"))).alias("entries")
     by_node = shared.groupBy("node", "size").agg(entries, F.sum("length").alias("typical"))
 
@@ -149,10 +150,9 @@ def _candidates(nodes: DataFrame, similarity: Similarity, size: int) -> DataFram
 
 
 class _Comparison:
-    """The two passes of tiles over ``count`` candidates, which have their ``text`` with them."""
+    """The two passes of tiles over the candidates, which have their ``text`` with them."""
 
-    def __init__(self, count: int, similarity: Similarity, cell_bytes: int):
-        self._count = count
+    def __init__(self, similarity: Similarity, cell_bytes: int):
         self._compare = partial(_spanning_links, similarity)
         filled = F.least(F.greatest("bytes", F.lit(_MIN_TEXT_BYTES)), F.lit(cell_bytes))
         self._cells = F.ceil(F.sum(filled) / cell_bytes).alias("cells")
@@ -162,14 +162,11 @@ class _Comparison:
         members = materialize(self._clans(members))
         components = materialize(connected_components(self._links(self._clan_tiles(members))))
         least = components.groupBy("component").agg(F.min("node").alias("group"))
-        named = self._join(components, least, "component").select("node", "group")
+        named = join_lookup(components, least, ["component"]).select("node", "group")
         labels = members.select("node", "label")
-        labelled = self._join(labels, named.toDF("label", "group"), "label", "left")
+        labelled = join_lookup(labels, named.toDF("label", "group"), ["label"], "left")
         return labelled.select("node", F.coalesce("group", "label").alias("group"))
 
-    def _join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        return salted_join(rows, lookup, [key], how, find_hot_keys(rows, [key], self._count))
-
     def _links(self, tiles: DataFrame) -> DataFrame:
         tiles = tiles.select("tile", "side", "label", "text")
         return per_group(tiles, "tile", self._compare, "a long, b long")
@@ -180,7 +177,8 @@ class _Comparison:
         The linked clan of a family has an odd number, and the other an even one.
         """
         centre = F.max_by("node", F.struct("typical", "node")).alias("centre")
-        members = self._join(members, members.groupBy("family").agg(centre, self._cells), "family")
+        families = members.groupBy("family").agg(centre, self._cells)
+        members = join_lookup(members, families, ["family"])
         is_centre = F.col("node") == F.col("centre")
         cells = F.when(is_centre, _every_cell("cells")).otherwise(F.array(_own_cell()))
         place = {
@@ -200,7 +198,7 @@ class _Comparison:
         """The members of clans that meet, each once for every cell of its partner."""
         sizes = members.groupBy("clan").agg(self._cells)
         duties = _partners(members).join(sizes.toDF("partner", "partner_cells"), "partner")
-        rows = self._join(members, duties.join(sizes, "clan"), "clan")
+        rows = join_lookup(members, duties.join(sizes, "clan"), ["clan"])
         here = record(clan=F.col("clan"), cell=_own_cell())
         there = record(clan=F.col("partner"), cell=F.col("facing"))
         place = {
