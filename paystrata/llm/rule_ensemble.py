@@ -10,25 +10,24 @@ import json
 import math
 import operator
 import re
-import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import pyarrow.compute as pc
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.expressions import whole_text
+from paystrata.llm.lasso import fit_lasso_logistic
 from paystrata.llm.statistics import text_features
 from paystrata.operators.skew import join_lookup
 from paystrata.sources.scratch import materialize_measured, scratch_scope
 
 _ROWS_PER_TASK = 50_000
-_TOLERANCE = 1e-5
-_MAX_STEPS = 2000
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -119,11 +118,6 @@ def fit_rule_ensemble(
         examples.unpersist()
 
 
-def _as_input(examples: DataFrame, values: Sequence[Column]) -> DataFrame:
-    vector = array_to_vector(F.array(*values).cast("array<double>"))
-    return examples.select("label", vector.alias("features"))
-
-
 def _grow_rules(examples: DataFrame, training: Training) -> list[Rule]:
     names = examples.schema["features"].dataType.names
     forest = RandomForestClassifier(
@@ -133,7 +127,7 @@ def _grow_rules(examples: DataFrame, training: Training) -> list[Rule]:
         minInstancesPerNode=2,
         featureSubsetStrategy="0.5",
         seed=training.seed,
-    ).fit(_as_input(examples, [F.col("features")[name] for name in names]))
+    ).fit(examples.select("label", array_to_vector(F.array("features.*")).alias("features")))
     return sorted(set(tree_paths(forest.toDebugString, names)))
 
 
@@ -148,20 +142,13 @@ def tree_paths(printed_trees: str, names: Sequence[str]) -> Iterator[Rule]:
 
 
 def _weigh_rules(examples: DataFrame, rules: Sequence[Rule], penalty: float) -> RuleEnsemble:
-    # Unstandardized, the penalty falls hardest on rules that few examples meet.
-    lasso = LogisticRegression(
-        elasticNetParam=1.0,
-        regParam=penalty,
-        standardization=False,
-        tol=_TOLERANCE,
-        maxIter=_MAX_STEPS,
-    )
-    met = [holds(rule, F.col("features")) for rule in rules] or [F.lit(False)]
-    model = lasso.fit(_as_input(examples, met))
-    if model.summary.totalIterations >= _MAX_STEPS:
-        warnings.warn(f"the rule weights did not converge in {_MAX_STEPS} steps", stacklevel=2)
-    weights = zip(rules, model.coefficients.toArray().tolist())
-    return RuleEnsemble(model.intercept, {rule: weight for rule, weight in weights if weight})
+    """Examples that meet the same rules are counted first, which leaves at most one row a label."""
+    met = F.array(*[holds(rule, F.col("features")) for rule in rules]).cast("array<boolean>")
+    counts = examples.groupBy(met.alias("met")).agg(F.sum("label"), F.count("*"))
+    patterns, positives, sizes = counts.orderBy("met").toArrow().columns
+    inputs = pc.list_flatten(patterns).to_numpy().reshape(len(patterns), len(rules))
+    intercept, weights = fit_lasso_logistic(inputs, positives.to_numpy(), sizes.to_numpy(), penalty)
+    return RuleEnsemble(intercept, {rule: w for rule, w in zip(rules, weights.tolist()) if w})
 
 
 def score_documents(docs: DataFrame, model: RuleEnsemble) -> DataFrame:

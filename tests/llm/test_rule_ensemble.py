@@ -2,11 +2,13 @@
 
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paystrata.llm import queries
 from paystrata.llm.corpus import read_table
+from paystrata.llm.lasso import fit_lasso_logistic
 from paystrata.llm.rule_ensemble import (
     Condition,
     RuleEnsemble,
@@ -45,6 +47,19 @@ def test_every_node_of_a_tree_is_a_rule():
     assert rules == ["x <= 2", "x <= 0.0001", "x <= 2 and x > 0.0001", "x > 2"]
 
 
+def test_the_lasso_meets_the_conditions_of_its_optimum_and_ignores_noise():
+    lots = np.random.default_rng(0)
+    inputs = (lots.random((3000, 12)) < 0.4).astype(float)
+    inputs[:, 2] = inputs[:, 0]
+    examples = lots.integers(1, 5, len(inputs))
+    positives = lots.binomial(examples, 1 / (1 + np.exp(1 - 3 * inputs[:, 0] + 2 * inputs[:, 1])))
+    intercept, weights = fit_lasso_logistic(inputs, positives, examples, penalty=0.01)
+    misfit = positives - examples / (1 + np.exp(-intercept - inputs @ weights))
+    pull = misfit @ inputs / examples.sum()
+    assert np.flatnonzero(weights).tolist() == [0, 1]
+    assert pull[:2] == pytest.approx([0.01, -0.01], abs=5e-4) and np.abs(pull[3:]).max() < 0.01
+
+
 def test_a_model_worked_by_hand_scores_odd_rows_without_python(spark, either_mode):
     rule = (Condition("log_words", True, 3.0), Condition("repeated_pairs", False, 0.9))
     model = RuleEnsemble(-1.0, {rule: 3.0})
@@ -66,7 +81,9 @@ def test_a_few_rules_tell_unseen_junk_from_prose(spark):
     assert [score >= 0.7 for _, score in unseen] == [number % 3 > 0 for number, _ in unseen]
 
 
-@pytest.mark.parametrize("known, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (2, 1)], 0.5)])
+@pytest.mark.parametrize(
+    "known, score", [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (2, 1)], 0.5)]
+)
 def test_with_nothing_to_learn_the_score_is_the_share_of_good_labels(spark, known, score):
     docs = documents(spark, [(1, "same"), (2, "same")])
     model = fit_rule_ensemble(docs, labels(spark, known))
