@@ -1,6 +1,7 @@
 """Spans of a text, as arrays of structs with a ``start`` and an exclusive ``end`` from 0."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,29 +14,36 @@ _UTF32_BYTES = 4
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
+def _widened(text: Column) -> Column:
+    """With a fixed width, a part is cut out without counting the characters before it."""
+    return F.encode(text, "UTF-32")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    part = F.substring(wide, start * _UTF32_BYTES + 1, (end - start) * _UTF32_BYTES)
+    return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), part), "UTF-32")
+
+
 def match_spans(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches the empty text.
 
-    Each has its ``start`` and ``end`` in code points, its ``value``, and as ``context`` what
-    stands just before and after it, up to the neighbouring matches.
+    Each has its ``start`` and ``end`` in code points, its ``value``, and as ``context`` the
+    ``CONTEXT_CHARS`` on either side of it.
     """
 
-    def located(values: Column, gaps: Column) -> Column:
+    def located(values: Column, gaps: Column, wide: Column) -> Column:
+        def span(end: Column, at: Column) -> Column:
+            start = end - F.length(values[at])
+            before = _between(wide, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+            context = F.concat_ws(" ", before, _between(wide, end, end + CONTEXT_CHARS))
+            return record(start=start, end=end, value=values[at], context=context)
+
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        near = F.lit(CONTEXT_CHARS)
-        return F.transform(
-            running(steps, lambda before, step: before + step),
-            lambda end, at: record(
-                start=end - F.length(values[at]),
-                end=end,
-                value=values[at],
-                context=F.concat_ws(" ", F.right(gaps[at], near), F.left(gaps[at + 1], near)),
-            ),
-        )
+        return F.transform(running(steps, lambda before, step: before + step), span)
 
     def spans(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, pattern))
-        return bind(gaps, lambda gaps: located(values, gaps))
+        rest = F.when(F.size(values) > 0, record(gaps=F.split(text, pattern), wide=_widened(text)))
+        return bind(rest, lambda rest: located(values, rest.gaps, rest.wide))
 
     return bind(find_all(text, pattern), spans)
 
@@ -83,10 +91,7 @@ def mask_spans(text: Column, spans: Column) -> Column:
     """Replace each span by its ``[KIND]``; spans that overlap go as one, named after the first."""
 
     def rebuilt(wide: Column, ordered: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            part = F.substring(wide, start * _UTF32_BYTES + 1, (end - start) * _UTF32_BYTES)
-            return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), part), "UTF-32")
-
+        between = partial(_between, wide)
         parts = F.transform(
             ordered,
             lambda span, at: F.when(
@@ -97,8 +102,7 @@ def mask_spans(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(parts, ""), between(F.array_max(reach), F.length(text)))
 
     def masked(ordered: Column, reach: Column) -> Column:
-        # With a fixed width, a part is cut out without counting the characters before it.
-        changed = bind(F.encode(text, "UTF-32"), lambda wide: rebuilt(wide, ordered, reach))
+        changed = bind(_widened(text), lambda wide: rebuilt(wide, ordered, reach))
         return F.when(F.size(ordered) > 0, changed).otherwise(text)
 
     return _sweep(spans, masked)
