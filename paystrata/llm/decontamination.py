@@ -42,7 +42,10 @@ _FOUND = pa.struct({"n_words": pa.int64(), "hits": pa.list_(_MATCH), "quotes": p
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, its ``hits``, and its ``longest`` verbatim match.
 
@@ -62,14 +65,16 @@ def find_contamination(
     return found.select("document.doc_id", "found.n_words", "found.hits", longest)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows in which ``find_contamination`` finds no hit, with all their columns."""
     found = _searched(docs, benchmark, window, BLOCK_BYTES)
     return found.where(F.size("found.hits") == 0).select("document.*")
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """Each row as the struct ``document``, with what all blocks of the benchmark ``found`` in it."""
+    """Each row as the struct ``document``, with what the benchmark's blocks ``found`` in it."""
     rows = docs.select(as_document(docs.columns))
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         search = batch_function(docs.sparkSession, _TestSet(items, window).search, _FOUND)

@@ -27,6 +27,11 @@ class Runs(NamedTuple):
     anchor: np.ndarray
 
 
+def word_offsets(width: int) -> list[int]:
+    """Where words of eight bytes begin that together cover a window exactly."""
+    return [*range(0, width - WORD_BYTES, WORD_BYTES), width - WORD_BYTES]
+
+
 def _words(text: np.ndarray) -> np.ndarray:
     return np.ndarray(max(len(text) - WORD_BYTES + 1, 0), "<u8", text, strides=1)
 
@@ -78,7 +83,7 @@ def single_windows(fragments: pa.Table, width: int) -> pa.Table:
     windows = fragments["windows"].to_numpy()
     starts = ranges(bounds[:-1], windows)
     anchor = np.zeros(len(starts), np.uint64)
-    for offset in [*range(0, width - WORD_BYTES, WORD_BYTES), width - WORD_BYTES]:
+    for offset in word_offsets(width):
         anchor = mix(anchor + _words(text)[starts + offset])
     return pa.table(
         {

@@ -107,9 +107,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Every row counts and gets a result, also a repeated one or one with a null id. A value exactly
     at a limit passes. Other columns are ignored, and no rows give no rows.
     """
-    return _judged(docs, ["doc_id"], rules).select(
-        "document.*", "counts.*", "failed_rules", "host", "host_failure_rate", "host_blocked", "kept"
-    )
+    verdict = ("failed_rules", "host", "host_failure_rate", "host_blocked", "kept")
+    return _judged(docs, ["doc_id"], rules).select("document.*", "counts.*", *verdict)
 
 
 def drop_rejected(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:

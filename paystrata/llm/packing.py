@@ -104,9 +104,10 @@ class _Slots:
     """A plan's places in order of length: each is one offset in a run of equal sequences."""
 
     def __init__(self, plan: Plan):
+        firsts = accumulate(plan.values(), initial=0)
         slots = sorted(
             (length, sequence, offset, count)
-            for (pattern, count), sequence in zip(plan.items(), accumulate(plan.values(), initial=0))
+            for (pattern, count), sequence in zip(plan.items(), firsts)
             for length, offset in zip(pattern, accumulate(pattern, initial=0))
         )
         _, self._sequences, self._offsets, counts = np.array(slots, np.int64).reshape(-1, 4).T

@@ -118,7 +118,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document quote the benchmark, which items, and the longest quote."""
-    found = find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    benchmark = read_table(spark, folder, "benchmark")
+    found = find_contamination(read_documents(spark, folder), benchmark)
     items = F.sort_array(F.array_distinct(F.array_compact("hits.item_id")))
     return found.select(
         "doc_id",

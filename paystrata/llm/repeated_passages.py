@@ -44,6 +44,7 @@ from paystrata.llm.fragments import (
     merge_ranges,
     single_windows,
     split_off_copies,
+    word_offsets,
 )
 from paystrata.llm.suffixes import WORD_BYTES, CoverSorter
 from paystrata.llm.workers import Batches, per_cogroup, per_group, per_group_in_batches
@@ -122,7 +123,9 @@ class _Steps:
         """The block in the upper half, and in the lower what tells its anchors apart."""
         return ((anchors >> 32) * self.blocks & 0xFFFFFFFF00000000) | (anchors & 0xFFFFFFFF)
 
-    def _spans(self, places: np.ndarray, windows: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    def _spans(
+        self, places: np.ndarray, windows: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray]:
         return merge_ranges(places, places + windows + self.width - 1)
 
     def list_anchors(self, docs: pa.Table) -> pa.Table:
@@ -180,6 +183,7 @@ class _Steps:
         rows = run_bounds(changes(block))
         text, bounds = from_binary(fragments["text"])
         compress = zstandard.ZstdCompressor(level=1).compress
+        packed = [compress(text[first:stop]) for first, stop in pairwise(bounds[rows])]
         start, end = self._spans(copies["place"].to_numpy(), copies["windows"].to_numpy())
         shares = np.linspace(0, len(start), len(rows), dtype=np.int64)
         listed = ("owner", "place", "windows")
@@ -188,7 +192,7 @@ class _Steps:
                 "block": block[rows[:-1]],
                 "chunk": pa.repeat(chunk, len(rows) - 1),
                 **{name: to_lists(fragments[name].to_numpy(), rows) for name in listed},
-                "text": pa.array([compress(text[a:b]) for a, b in pairwise(bounds[rows])], "binary"),
+                "text": pa.array(packed, pa.binary()),
                 "settled": to_lists(to_structs(start=start, end=end), shares),
             }
         )
@@ -198,12 +202,13 @@ class _Steps:
         chunk = np.repeat(rows["chunk"].to_numpy(), pc.list_value_length(rows["place"]).to_numpy())
         windows = _flat(rows["windows"]).astype(np.int32)
         text = b"".join(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist()))
+        bounds = bounds_of(windows + self.width - 1)
         return pa.table(
             {
                 "place": chunk.astype(np.int64) << 32 | _flat(rows["place"]),
                 "windows": windows,
                 "owner": _flat(rows["owner"]),
-                "text": to_binary(np.frombuffer(text, np.uint8), bounds_of(windows + self.width - 1)),
+                "text": to_binary(np.frombuffer(text, np.uint8), bounds),
             }
         )
 
@@ -222,10 +227,10 @@ class _Steps:
         text, bounds = from_binary(fragments["text"])
         place, windows, owner = (fragments[n].to_numpy() for n in ("place", "windows", "owner"))
         fragment_at = np.repeat(np.arange(len(place), dtype=np.int32), np.diff(bounds))
-        sorter, later = CoverSorter(text), []
-        for order in sorter.sorted_buckets(ranges(bounds[:-1], windows), self.sizes.bucket_suffixes):
+        sorter, starts, later = CoverSorter(text), ranges(bounds[:-1], windows), []
+        for order in sorter.sorted_buckets(starts, self.sizes.bucket_suffixes):
             new_window = np.zeros(len(order), bool)
-            for offset in [*range(0, self.width - WORD_BYTES, WORD_BYTES), self.width - WORD_BYTES]:
+            for offset in word_offsets(self.width):
                 new_window |= changes(sorter.word_at(order + offset))
             source = fragment_at[order]
             is_later = owner[source] > least_per_group(owner[source], np.cumsum(new_window) - 1)

@@ -110,7 +110,7 @@ def _overlaps(sets: list[np.ndarray], shape: tuple[int, int]) -> np.ndarray:
 
 
 class _Shingles:
-    """The windows of words in some texts; one with too few words is filled up to a single window."""
+    """The windows of words in some texts; one with too few words is filled up to one window."""
 
     def __init__(self, texts: pa.Array, width: int):
         words, bounds = split_words(texts, SPACED_WORD)

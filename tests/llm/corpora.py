@@ -53,7 +53,7 @@ def odd_rows() -> list[Row]:
         (1003, " \t\r\n\x0b\x0c"),
         (1004, "one"),
         (1005, "ONE"),
-        (1006, "Two words \x00 and 😀 İKK﻿  <|endoftext|>."),
+        (1006, "Two\u00a0words \x00 and 😀 \u0130K\u212a\ufeff\u2028 <|endoftext|>."),
         (1007, prose(1007, 40_000)),
         (1008, "la " * 20_000),
         (1009, "7" * 30_000),

@@ -59,12 +59,18 @@ def test_odd_rows_and_items_are_hit_as_by_brute_force(spark, block_bytes):
         (
             row["doc_id"],
             row["n_words"],
-            frozenset((h["item_id"], at) for h in row["hits"] for at in range(h["start"], h["end"])),
+            frozenset(
+                (h["item_id"], at) for h in row["hits"] for at in range(h["start"], h["end"])
+            ),
         )
         for row in records(find_contamination(docs, benchmark(spark, items), 10, block_bytes))
     ]
     expected = [
-        (n, len(brute_force.plain_words(text)), frozenset(brute_force.quoted_words(text, items, 10)))
+        (
+            n,
+            len(brute_force.plain_words(text)),
+            frozenset(brute_force.quoted_words(text, items, 10)),
+        )
         for n, text in rows
     ]
     assert Counter(found) == Counter(expected)
@@ -83,8 +89,12 @@ def test_empty_tables_on_either_side(spark):
 
 
 def test_the_query_counts_hit_words_and_digests_the_items(spark, corpus, corpus_rows):
-    items = [tuple(row.values()) for row in pq.read_table(f"{corpus}/benchmark.parquet").to_pylist()]
-    vocabularies = [set(brute_force.windows(tuple(brute_force.plain_words(t)), 4)) for _, t in items]
+    items = [
+        tuple(row.values()) for row in pq.read_table(f"{corpus}/benchmark.parquet").to_pylist()
+    ]
+    vocabularies = [
+        set(brute_force.windows(tuple(brute_force.plain_words(t)), 4)) for _, t in items
+    ]
 
     def report(text):
         own = set(brute_force.windows(tuple(brute_force.plain_words(text)), 4))

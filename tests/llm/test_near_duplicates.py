@@ -34,7 +34,12 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
 
     rows = [(1, text("a", 100)), (2, text("A", 85)), (3, text("b", 100)), (4, text("b", 84))]
     found = find_near_duplicates(documents(spark, rows), Similarity(3, 85))
-    assert tuples(found) == [(1, 100, 1, True), (2, 85, 1, False), (3, 100, 3, True), (4, 84, 4, True)]
+    assert tuples(found) == [
+        (1, 100, 1, True),
+        (2, 85, 1, False),
+        (3, 100, 3, True),
+        (4, 84, 4, True),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from tests.support import plan_of, records, tuples
 MASKED = {
     "😀é write to ann.lee@mail.example.com.": "😀é write to [EMAIL].",
     "a@b.example_c@d.example": "[EMAIL][EMAIL]",
-    "﻿from 192.0.2.255﻿, not 192.0.2.256": "﻿from [IP]﻿, not 192.0.2.256",
+    "\ufefffrom 192.0.2.255\ufeff, not 192.0.2.256": "\ufefffrom [IP]\ufeff, not 192.0.2.256",
     "4111 1111 1111 1111 and 4111111111111112": "[CARD] and 4111111111111112",
     "1234567890123456 4111111111111111": "1234567890123456 [CARD]",
     "order 1234567890123456 4111111111111111": "order 1234567890123456 4111111111111111",
@@ -32,7 +32,7 @@ MASKED = {
 
 
 def noise(seed: int) -> str:
-    parts = ["4111111111111111", "0", "25", "256", "007", ".", ".1", "-", " ", "+", "(", "@", "a", "😀"]
+    parts = ["4111111111111111", "0", "25", "256", "007", ".", ".1", *"- +(@a😀"]
     return "".join(random.Random(seed).choices(parts, k=150))
 
 

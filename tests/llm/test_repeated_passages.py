@@ -10,15 +10,15 @@ from paystrata.llm import queries
 from paystrata.llm.repeated_passages import Sizes, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
-from tests.support import records, tuples
+from tests.support import tuples
 
 TINY = Sizes(chunk_bytes=30_000, block_bytes=20_000, bucket_suffixes=1024, hot_uses=20)
 
 
 def removed(docs, *settings) -> Counter:
     return Counter(
-        (row["doc_id"], row["n_bytes"], tuple((s["start"], s["end"]) for s in row["removed"]), row["kept"])
-        for row in records(remove_repeated_passages(docs, *settings))
+        (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept))
+        for row in remove_repeated_passages(docs, *settings).collect()
     )
 
 
@@ -32,7 +32,8 @@ def patchwork(count: int) -> list[tuple[int, str]]:
 
 def test_cases_worked_by_hand(spark):
     a, b, c = ("".join(f"{mark}{n:04}" for n in range(10)) for mark in "abc")
-    rows = [(1, a), (2, b + b), (3, f"<{a[:49]}>"), (4, f"<{b}{a}>"), (5, c[:25]), (6, c[25:]), (7, c)]
+    rows = [(1, a), (2, b + b), (3, f"<{a[:49]}>"), (4, f"<{b}{a}>")]
+    rows += [(5, c[:25]), (6, c[25:]), (7, c)]
     spans = {doc_id: spans for doc_id, _, spans, _ in removed(documents(spark, rows))}
     assert spans == {1: (), 2: (), 3: (), 4: ((1, 101),), 5: (), 6: (), 7: ()}
 
@@ -49,7 +50,8 @@ def test_odd_and_overlapping_rows_lose_what_brute_force_finds(spark, width, size
 def test_a_block_that_fills_with_copies_sheds_them(spark):
     rows = [(n, "z" * 60) for n in range(40)]
     sizes = Sizes(chunk_bytes=100, block_bytes=100)
-    assert removed(documents(spark, rows), 50, sizes) == Counter(brute_force.without_repeats(rows, 50))
+    found = removed(documents(spark, rows), 50, sizes)
+    assert found == Counter(brute_force.without_repeats(rows, 50))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, "short")]])

@@ -61,11 +61,23 @@ def test_of_names_that_tie_the_first_is_the_target(spark):
 
 
 def test_base_spans_are_those_of_plain_patterns(spark):
-    parts = ["Token", "API_KEY", "toKen", "=", ":", " ", '"', "abc123def0", "AKIA", "ZZZZ99", "😀"]
+    parts = [
+        "Token",
+        "API_KEY",
+        "to\u212aen",
+        "=",
+        ":",
+        " ",
+        '"',
+        "abc123def0",
+        "AKIA",
+        "ZZZZ99",
+        "😀",
+    ]
     noise = [(seed, "".join(random.Random(seed).choices(parts, k=200))) for seed in range(300)]
     rows = [*odd_rows(), *noise, (300, "token=abc123 " * 3000), (301, "a=" * 20_000)]
     found = [
-        (row["doc_id"], *[(s["kind"], s["start"], s["end"]) for s in row["spans"] if not s["target"]])
+        (row["doc_id"], *[tuple(span.values())[:3] for span in row["spans"] if not span["target"]])
         for row in records(find_secrets(with_clashing_columns(documents(spark, rows))))
     ]
     assert Counter(found) == Counter((n, *brute_force.base_secrets(text)) for n, text in rows)
@@ -73,7 +85,8 @@ def test_base_spans_are_those_of_plain_patterns(spark):
 
 def test_masking_leaves_the_rest_of_a_text(spark):
     docs = documents(spark, [(1, 'x = "Xk29fjQ7"; pwd = x'), (2, None)])
-    assert tuples(mask_secrets(docs), "doc_id", "text") == [(1, 'x = "[LITERAL]"; pwd = x'), (2, None)]
+    masked = tuples(mask_secrets(docs), "doc_id", "text")
+    assert masked == [(1, 'x = "[LITERAL]"; pwd = x'), (2, None)]
 
 
 def test_no_rows_give_no_rows(spark):

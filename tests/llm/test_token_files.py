@@ -18,7 +18,7 @@ from paystrata.llm.tokenization import TOKEN_ID, Encoding
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import tuples
 
-PARTS = [*"aZé😀 \n\t  \u0085́.,!'#5Σ", "'s", "  ", "the", "<|endoftext|>"]
+PARTS = [*"aZé😀 \n\t\u00a0\u2003\u0085\u0301.,!'#5Σ", "'s", "  ", "the", "<|endoftext|>"]
 
 
 def encoded(encoding: Encoding, texts: list[str | None]) -> list[bytes]:
