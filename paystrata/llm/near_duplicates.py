@@ -7,7 +7,8 @@
    typical member. Those that are linked to it form one *clan*, and the rest another. So the work
    for a group of near copies grows with its size, and not with the square of it.
 4. Clans that meet in the inverted lists are compared, and so are the unlinked nodes of a family
-   among themselves. That finds every link that could still join two groups.
+   among themselves. That finds every link that could still join two groups. Where a clan is
+   large, the nodes that ``crowds`` proves to have no such link stay out of the comparison.
 
 Comparisons run in tiles of two cells of bounded size, where ``Similarity.links`` estimates each
 pair from the sketch of its union and verifies the likely ones. A tile returns a spanning forest
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.corpus import as_document, ids_and_texts
+from paystrata.llm.crowds import contenders
 from paystrata.llm.expressions import record, whole_text
 from paystrata.llm.sketches import SKETCH, Similarity
 from paystrata.llm.workers import batch_function, per_group
@@ -38,6 +40,7 @@ _MIN_TEXT_BYTES = 2048
 _MEETINGS = 6
 
 _ROW, _COLUMN, _BOTH = range(3)
+_PAIR = ["clan", "partner"]
 
 
 def find_near_duplicates(
@@ -91,18 +94,18 @@ def _grouped(docs: DataFrame, similarity: Similarity, cell_bytes: int) -> DataFr
     sketch = batch_function(docs.sparkSession, similarity.sketch, SKETCH)
     sketched = texts.withColumn("sketch", sketch("text"))
     sketched, size = materialize_counted(sketched.select("doc_id", "fingerprint", "sketch.*"))
-    nodes = sketched.where(F.col("n_shingles") > 0).groupBy("fingerprint")
+    nodes = sketched.where(F.col("n_shingles") > 0).groupBy("fingerprint", "n_shingles")
     nodes = nodes.agg(F.min("doc_id").alias("doc_id"), F.first("retained").alias("retained"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     candidates, count = materialize_counted(_candidates(nodes, similarity, size))
-    candidates = candidates.join(nodes.select("node", "fingerprint"), "node")
+    candidates = candidates.join(nodes.select("node", "fingerprint", "n_shingles"), "node")
     wanted = narrow_to(texts, candidates, ["fingerprint"], count).select("fingerprint", "text")
     members = candidates.join(wanted.dropDuplicates(["fingerprint"]), "fingerprint")
     members = materialize(members.withColumn("bytes", F.octet_length("text")).drop("fingerprint"))
     groups = _Comparison(similarity, cell_bytes).groups(members)
 
-    nodes = nodes.drop("retained").join(groups, "node", "left")
+    nodes = nodes.drop("retained", "n_shingles").join(groups, "node", "left")
     nodes = materialize(nodes.withColumn("group", F.coalesce("group", "node")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "fingerprint")).alias("first")
     firsts = nodes.groupBy("group").agg(first)
@@ -153,6 +156,7 @@ class _Comparison:
     """The two passes of tiles over the candidates, which have their ``text`` with them."""
 
     def __init__(self, similarity: Similarity, cell_bytes: int):
+        self._similarity = similarity
         self._compare = partial(_spanning_links, similarity)
         filled = F.least(F.greatest("bytes", F.lit(_MIN_TEXT_BYTES)), F.lit(cell_bytes))
         self._cells = F.ceil(F.sum(filled) / cell_bytes).alias("cells")
@@ -192,13 +196,28 @@ class _Comparison:
         label = F.when(linked, F.col("centre")).otherwise(F.col("node")).alias("label")
         clan = (2 * F.col("family") + linked.cast("int")).alias("clan")
         members = members.join(ends, "node", "left")
-        return members.select("node", "rare", "meetings", "bytes", "text", clan, label)
+        carried = ("node", "rare", "meetings", "n_shingles", "bytes", "text")
+        return members.select(*carried, clan, label)
 
-    def _clan_tiles(self, members: DataFrame) -> DataFrame:
-        """The members of clans that meet, each once for every cell of its partner."""
+    def _entrants(self, members: DataFrame) -> DataFrame:
+        """Each member once for every ``partner`` to compare it with, and both sides' cells."""
         sizes = members.groupBy("clan").agg(self._cells)
         duties = _partners(members).join(sizes.toDF("partner", "partner_cells"), "partner")
-        rows = join_lookup(members, duties.join(sizes, "clan"), ["clan"])
+        crowded = F.greatest("cells", "partner_cells") > 1
+        duties, seen = materialize_measured(duties.join(sizes, "clan"), crowded=F.count_if(crowded))
+        few = join_lookup(members, duties.where(~crowded), ["clan"])
+        if not seen["crowded"]:
+            return few
+        pairs = duties.where(crowded).select(*_PAIR)
+        seats = contenders(members, pairs, self._similarity)
+        seated = join_lookup(members, seats, ["node"])
+        sizes = seated.groupBy(*_PAIR).agg(self._cells)
+        sizes = sizes.join(sizes.toDF("partner", "clan", "partner_cells"), _PAIR)
+        return few.unionByName(join_lookup(seated, sizes, _PAIR))
+
+    def _clan_tiles(self, members: DataFrame) -> DataFrame:
+        """The members of clans that meet, each once for every cell of its partner."""
+        rows = self._entrants(members)
         here = record(clan=F.col("clan"), cell=_own_cell())
         there = record(clan=F.col("partner"), cell=F.col("facing"))
         place = {

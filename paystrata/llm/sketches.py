@@ -25,7 +25,9 @@ from paystrata.llm.expressions import SPACED_WORD
 
 SKETCH = pa.struct({"n_shingles": pa.int64(), "retained": pa.list_(pa.int64())})
 
-_PORTION_BYTES = 2 * 2**20
+# A task shingles this much text at a time.
+PORTION_BYTES = 2 * 2**20
+
 _LISTS_AT_A_TIME = 4096
 
 
@@ -49,11 +51,15 @@ class Similarity:
         chances = (math.comb(size, n) * share**n * (1 - share) ** (size - n) for n in range(size))
         return max(sum(tail <= self.miss_chance for tail in accumulate(chances)), 1)
 
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each text, the distinct 64-bit hashes of its shingles in order."""
+        return _Shingles(texts, self.shingle_words).hashed_sets()
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's number of distinct shingles and its retained values."""
         sizes, retained = [], [np.empty(0, np.int64)]
-        for rows in portions(texts, _PORTION_BYTES):
-            for values in _Shingles(texts[rows], self.shingle_words).hashed_sets():
+        for rows in portions(texts, PORTION_BYTES):
+            for values in self.hashed_sets(texts[rows]):
                 sizes.append(len(values))
                 retained.append(values[: self.sketch_size].copy())
         sizes = np.array(sizes, np.int64)

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from paystrata.llm import queries
+from paystrata.llm.crowds import contenders
 from paystrata.llm.near_duplicates import CELL_BYTES, drop_near_duplicates, find_near_duplicates
 from paystrata.llm.sketches import Similarity
 from paystrata.session import overriding
@@ -53,6 +54,31 @@ def test_groups_are_those_of_brute_force(spark, width, percent, cell_bytes, sett
     assert Counter(found) == Counter(brute_force.near_duplicate_groups(rows, width, percent))
 
 
+def templated(mark: object, own_words: int) -> str:
+    """A template of 80 five-word shingles, and a further shingle for each word of its own."""
+    return " ".join([*(f"t{n}" for n in range(84)), *(f"{mark}x{n}" for n in range(own_words))])
+
+
+def test_only_pages_that_could_reach_the_threshold_contend(spark):
+    # Pages 0 and 1 are exactly at 80 / (80 + 8 + 12); page 2 has one word too many for that.
+    own_words = [8, 12, 13, *range(14, 60)]
+    pages = [(n, 0, 80 + own, templated(n, own)) for n, own in enumerate(own_words)]
+    twins = [(100 + n, 0, 150 + n, templated("twin", 70 + n)) for n in range(2)]
+    schema = "node long, clan long, n_shingles long, text string"
+    members = spark.createDataFrame([*pages, *twins], schema).repartition(3)
+    pairs = spark.createDataFrame([(0, 0)], "clan long, partner long")
+    assert tuples(contenders(members, pairs, Similarity())) == [(0, 0), (1, 0), (100, 0), (101, 0)]
+
+
+def test_a_crowd_of_templated_pages_keeps_its_few_links(spark):
+    texts = [templated(n, 11 + n % 30) for n in range(150)]
+    texts += [templated("a", 10), templated("b", 10), templated(29, 39), templated(58, 45)]
+    rows = list(enumerate(texts))
+    found = tuples(find_near_duplicates(documents(spark, rows), cell_bytes=20_000))
+    assert found == sorted(brute_force.near_duplicate_groups(rows, 5, 80))
+    assert {row[0]: row[2] for row in found if not row[3]} == {151: 150, 152: 29, 153: 58}
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(5, 200)
     rows = [*odd_rows(), (3, text), (2, edited(text, 1, 1)), (2, edited(text, 2, 1))]
