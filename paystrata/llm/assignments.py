@@ -7,6 +7,7 @@ A value is a literal, an earlier name, or several of these joined by ``+``.
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
@@ -24,11 +25,6 @@ _TERM = re.compile(
 _JOINER = re.compile(r"[ \t]*+\+[ \t]*+")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
 
-# A value that is longer, or written in more parts, is a text and no credential. It is judged under
-# its own name, but other names do not inherit it.
-MAX_CONSTANT_CHARS = 2**14
-MAX_CONSTANT_PARTS = 128
-
 
 class Literal(NamedTuple):
     """A value as it is written at ``start`` to ``end`` of the text, without its quotes."""
@@ -39,33 +35,52 @@ class Literal(NamedTuple):
     quoted: bool
 
 
-class Assignment(NamedTuple):
-    """A name and the literals that make up its value, wherever those were written."""
+@dataclass(frozen=True, eq=False)
+class Value:
+    """Literals and earlier values, joined. Those are not copied, so any chain takes linear room."""
+
+    parts: list["Literal | Value"]
+
+    def __iter__(self) -> Iterator[Literal]:
+        """The distinct literals in order, wherever they were written."""
+        return self.new_literals(set())
 
+    def new_literals(self, seen: set["Literal | Value"]) -> Iterator[Literal]:
+        """The literals that lie in no part that was ``seen``, to which the parts are added."""
+        waiting = [self]
+        while waiting:
+            if (part := waiting.pop()) in seen:
+                continue
+            seen.add(part)
+            if isinstance(part, Value):
+                waiting.extend(reversed(part.parts))
+            else:
+                yield part
+
+
+class Assignment(NamedTuple):
     name: str
-    literals: list[Literal]
+    value: Value
 
 
 def lex_assignments(text: str) -> Iterator[Assignment]:
     """The assignments of a text in order, with each name replaced by its latest value."""
-    constants: dict[str, list[Literal]] = {}
+    constants: dict[str, list[Value]] = {}
     unquoted_until = 0
     for target in _TARGET.finditer(text):
         if target.start() < unquoted_until:
             continue
         if target["tag"]:
-            literals = [Literal(*target.span("content"), target["content"], True)]
+            parts = [Literal(*target.span("content"), target["content"], True)]
         else:
             terms = list(_terms(text, target.end()))
-            literals = list(dict.fromkeys(one for t in terms for one in _resolve(t, constants)))
+            parts = [part for term in terms for part in _resolve(term, constants)]
             # Quotes may hold further assignments, as in a connection string; a bare value not.
             unquoted_until = max((term.end("bare") for term in terms), default=0)
         name = target["tag"] or target["name"]
-        length = sum(literal.end - literal.start for literal in literals)
-        is_text = length > MAX_CONSTANT_CHARS or len(literals) > MAX_CONSTANT_PARTS
-        constants[name] = [] if is_text else literals
-        if literals:
-            yield Assignment(name, literals)
+        constants[name] = [Value(parts)] if parts else []
+        if parts:
+            yield Assignment(name, *constants[name])
 
 
 def _terms(text: str, at: int) -> Iterator[re.Match]:
@@ -76,12 +91,12 @@ def _terms(text: str, at: int) -> Iterator[re.Match]:
         at = joiner.end()
 
 
-def _resolve(term: re.Match, constants: dict[str, list[Literal]]) -> list[Literal]:
+def _resolve(term: re.Match, constants: dict[str, list[Value]]) -> list[Literal | Value]:
     if term["quote"]:
         value = term["quoted"]
         names = [braced or plain for braced, plain in _INTERPOLATION.findall(value)]
         own = [Literal(*term.span("quoted"), value, True)] if _INTERPOLATION.sub("", value) else []
-        return own + [literal for name in names for literal in constants.get(name, [])]
+        return own + [known for name in names for known in constants.get(name, [])]
     if term["call"]:
         return []
     name = term["reference"] or term["bare"].removeprefix("$")

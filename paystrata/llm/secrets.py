@@ -13,27 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.assignments import lex_assignments
 from paystrata.llm.corpus import replace_text
-from paystrata.llm.expressions import bind, record, whole_text
+from paystrata.llm.expressions import record, whole_text
+from paystrata.llm.literal_scores import MIN_SECRET_CHARS, score_literals
 from paystrata.llm.spans import first_per_key, mask_spans, match_spans
 from paystrata.llm.workers import batch_function
 
 MIN_SCORE = 0.5
-MIN_SECRET_CHARS = 6
-
-# How strongly a name, in lower case and without separators, says that it holds a secret.
-NAME_WEIGHTS = (
-    (r"(file|path|dir|url|uri|name|type|id|length|count|label|prompt|field|izer)s?$|^public", 0.0),
-    (r"passw(or)?d|passphrase|secret|(api|access|private|signing|encryption)key", 1.0),
-    (r"token$|credential|authorization|bearer|pwd$|(db|user|admin|smtp)pass$", 0.9),
-    (r"(key|auth|salt|cookie|signature)$", 0.5),
-)
-
-# Values that stand where a secret would, but are none.
-PLACEHOLDER = r"(?i)^(?:<.*>|\{\{.*\}\}|%.*%|[x*.]+)$|change.?me|example|placeholder|redacted|^your"
 
-_CHARACTER_CLASSES = ("[a-z]", "(?<!^)[A-Z]", "[0-9]", r"[!#$%&*+/=?@^~]\w")
 _KEYWORD = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
 
 # The base: each kind's pattern, and the test that a match must pass.
@@ -48,32 +35,15 @@ _BASE: dict[str, tuple[str, Callable[[Column], Column]]] = {
 BASE_KINDS = tuple(_BASE)
 LEXED_KIND = "literal"
 
-_LITERAL = pa.struct(
-    {"start": pa.int32(), "end": pa.int32(), "value": pa.string(), "quoted": pa.bool_()}
+_LITERALS = pa.list_(
+    pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64(), "target": pa.utf8()})
 )
-_ASSIGNMENTS = pa.list_(pa.struct({"name": pa.string(), "literals": pa.list_(_LITERAL)}))
 
 
 def _lex(texts: pa.Array) -> pa.Array:
     assigns = pc.match_substring_regex(texts, "[:=]|</")
     worth_lexing = pc.if_else(assigns, texts, "").to_pylist()
-    return pa.array([list(lex_assignments(text)) for text in worth_lexing], _ASSIGNMENTS)
-
-
-def name_sensitivity(name: Column) -> Column:
-    """From 0 to 1, by the first of ``NAME_WEIGHTS`` that fits."""
-    plain = F.regexp_replace(F.lower(name), "[^a-z]+", "")
-    weights = [F.when(plain.rlike(pattern), weight) for pattern, weight in NAME_WEIGHTS]
-    return F.coalesce(*weights, F.lit(0.0))
-
-
-def value_plausibility(value: Column, quoted: Column) -> Column:
-    """From 0 to 1: higher for a value that is quoted, long, and mixes kinds of characters."""
-    classes = sum(value.rlike(pattern).cast("int") for pattern in _CHARACTER_CLASSES)
-    evidence = 0.1 + 0.2 * (classes + quoted.cast("int") + (F.length(value) >= 20).cast("int"))
-    is_sentence = F.regexp_count(value, F.lit(" ")) > 3
-    ruled_out = (F.length(value) < MIN_SECRET_CHARS) | value.rlike(PLACEHOLDER) | is_sentence
-    return F.when(ruled_out, 0.0).otherwise(F.least(evidence, F.lit(1.0)))
+    return pa.array([list(score_literals(text)) for text in worth_lexing], _LITERALS)
 
 
 def _span(kind: str, place: Column, score: Column, target: Column) -> Column:
@@ -86,21 +56,10 @@ def _base_spans(text: Column, kind: str) -> Column:
     return F.transform(matches, lambda at: _span(kind, at, F.lit(1.0), F.lit(None).cast("string")))
 
 
-def _literal_spans(assignment: Column) -> Column:
-    """A span for each literal of an assignment, with the score of the whole value."""
-    name, literals = assignment["name"], assignment.literals
-    value = F.array_join(literals["value"], "")
-    score = name_sensitivity(name) * value_plausibility(value, F.array_max(literals["quoted"]))
-    return bind(
-        F.round(score, 2),
-        lambda score: F.transform(literals, lambda at: _span(LEXED_KIND, at, score, name)),
-    )
-
-
 def _secret_spans(docs: DataFrame, min_score: float) -> Column:
     text, kinds = whole_text(), F.lit([*BASE_KINDS, LEXED_KIND])
-    assignments = batch_function(docs.sparkSession, _lex, _ASSIGNMENTS)(text)
-    literals = F.flatten(F.transform(assignments, _literal_spans))
+    lexed = batch_function(docs.sparkSession, _lex, _LITERALS)(text)
+    literals = F.transform(lexed, lambda one: _span(LEXED_KIND, one, one.score, one.target))
     found = F.concat(
         *[_base_spans(text, kind) for kind in BASE_KINDS],
         F.filter(literals, lambda span: span.score >= min_score),

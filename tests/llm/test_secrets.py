@@ -8,6 +8,7 @@ import pytest
 
 from paystrata.llm import queries
 from paystrata.llm.assignments import lex_assignments
+from paystrata.llm.literal_scores import score_literals
 from paystrata.llm.secrets import LEXED_KIND, find_secrets, mask_secrets
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
@@ -60,6 +61,19 @@ def test_of_names_that_tie_the_first_is_the_target(spark):
     assert [span.target for span in spans if span.kind == LEXED_KIND] == ["password"]
 
 
+@pytest.mark.parametrize(
+    "text, literals",
+    [
+        pytest.param(f'a = "{"Xk29fjQ7" * 10_000}"', 1, id="very long"),
+        pytest.param('a = "Xk29"' + '\na = a + "fjQ7"' * 20_000, 20_001, id="very many parts"),
+        pytest.param('a = "Xk29"' + "\na = a + a" * 20_000, 1, id="doubled again and again"),
+    ],
+)
+def test_a_constant_of_any_size_is_followed_to_its_target(text, literals):
+    found = score_literals(f"{text}\nprivate_key = a")
+    assert [one["target"] for one in found] == ["private_key"] * literals
+
+
 def test_base_spans_are_those_of_plain_patterns(spark):
     parts = [
         "Token",
