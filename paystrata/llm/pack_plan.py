@@ -12,7 +12,8 @@ from collections import Counter
 
 import numpy as np
 
-MAX_PATTERNS = 40_000
+# This bounds the fit's memory. A capacity of 2,048 has 350,550 patterns, so all of them are used.
+MAX_PATTERNS = 400_000
 
 # The fit ends when ten steps change it by less than this share of the histogram.
 _TOLERANCE = 1e-4
@@ -22,18 +23,20 @@ _STEPS_BETWEEN_CHECKS = 10
 Plan = Counter[tuple[int, ...]]
 
 
-def plan_packing(histogram: np.ndarray, capacity: int) -> Plan:
+def plan_packing(histogram: np.ndarray, capacity: int, max_patterns: int = MAX_PATTERNS) -> Plan:
     """Sequences that hold exactly ``histogram[n]`` pieces of each length n up to the capacity."""
-    patterns = exact_patterns(histogram, capacity)
+    patterns = exact_patterns(histogram, capacity, max_patterns)
     plan, left = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
     return plan + best_fit(left, capacity)
 
 
-def exact_patterns(histogram: np.ndarray, capacity: int) -> np.ndarray:
+def exact_patterns(
+    histogram: np.ndarray, capacity: int, max_patterns: int = MAX_PATTERNS
+) -> np.ndarray:
     """Rows of three falling lengths that occur and add up to the capacity; 0 is no piece.
 
-    If there are over ``MAX_PATTERNS``, those of three pieces are thinned evenly. That leaves
-    every length dozens of patterns, and only narrows the choice.
+    If there are over ``max_patterns``, those of three pieces are thinned evenly. That only narrows
+    the choice: a piece that no pattern takes is packed best-fit.
     """
     occurs = histogram > 0
     occurs[0] = True
@@ -45,7 +48,7 @@ def exact_patterns(histogram: np.ndarray, capacity: int) -> np.ndarray:
         return np.column_stack([np.full(len(middle), longest), middle, rest - middle])
 
     lengths = np.flatnonzero(histogram)
-    share = MAX_PATTERNS / max(sum(len(led_by(longest)) for longest in lengths), 1)
+    share = max_patterns / max(sum(len(led_by(longest)) for longest in lengths), 1)
     lots = np.random.default_rng(0)
     kept = [
         patterns[(patterns[:, 2] == 0) | (lots.random(len(patterns)) < share)]

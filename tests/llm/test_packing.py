@@ -35,6 +35,19 @@ def test_least_squares_finds_the_packing_that_best_fit_misses():
     assert best_fit(histogram, 100).total() == 117
 
 
+def test_every_pattern_of_the_usual_capacity_is_offered_to_the_fit():
+    patterns = exact_patterns(histogram_of(dict.fromkeys(range(1, 2049), 1), 2048), 2048)
+    # The number of ways to write n as a sum of at most three parts is nearest to (n + 3)² / 12.
+    assert len(np.unique(patterns, axis=0)) == round((2048 + 3) ** 2 / 12)
+    assert set(patterns.sum(axis=1)) == {2048}
+
+
+def test_thinned_patterns_lose_no_piece():
+    counts = dict.fromkeys(range(1, 101), 7)
+    plan = plan_packing(histogram_of(counts, 100), 100, max_patterns=60)
+    assert Counter(length for pattern in plan.elements() for length in pattern) == counts
+
+
 def test_the_fit_reproduces_a_histogram_that_patterns_can_make():
     patterns = exact_patterns(np.ones(65, np.int64), 64)
     truth = np.random.default_rng(0).integers(0, 1000, len(patterns))
