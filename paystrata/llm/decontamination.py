@@ -130,14 +130,20 @@ class _Shard:
         self.order = suffix_array(self.symbols)
 
     def matches(self, test: np.ndarray, suffix: np.ndarray) -> Iterator[_Matches]:
-        """Narrow the range of each test suffix word by word, for as long as it has one."""
+        """Narrow the range of each test suffix word by word, for as long as it has one.
+
+        The suffixes come sorted, so those that begin alike are neighbours and share one search.
+        """
         low, high = np.zeros_like(suffix), np.full_like(suffix, len(self.order))
         for length in count():
             if not len(suffix):
                 return
             wanted = test[suffix + length]
-            first = self._first_at_least(wanted, length, low, high)
-            stop = self._first_at_least(wanted + 1, length, first, high)
+            alike = run_bounds(changes(low) | changes(wanted))
+            lead = alike[:-1]
+            first = self._first_at_least(wanted[lead], length, low[lead], high[lead])
+            stop = self._first_at_least(wanted[lead] + 1, length, first, high[lead])
+            first, stop = (np.repeat(edge, np.diff(alike)) for edge in (first, stop))
             yield _Matches(length, suffix, low, high, stop - first < high - low)
             suffix, low, high = (values[first < stop] for values in (suffix, first, stop))
 
@@ -170,6 +176,7 @@ class _TestSet:
         self._item_ids = items["item_id"].combine_chunks().cast(pa.string())
         self._vocabulary = coded.dictionary
         self._symbols = np.insert(coded.indices.to_numpy(), bounds[1:], len(coded.dictionary))
+        self._suffixes = suffix_array(self._symbols)
         self._item = owners(bounds + np.arange(len(bounds)))
         self._window = np.clip(np.diff(bounds), 1, window)
 
@@ -181,12 +188,13 @@ class _TestSet:
         size = len(shard.order)
         windows = [np.empty(0, np.int64)]
         longest, source = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        for found in shard.matches(self._symbols, np.arange(len(self._symbols))):
+        for found in shard.matches(self._symbols, self._suffixes):
             item = self._item[found.suffix]
             # Equal suffixes have the same range, which is listed only once.
             whole = np.flatnonzero(found.length == self._window[item])
             whole = whole[np.unique((item * size + found.low)[whole], return_index=True)[1]]
             ended = np.flatnonzero((found.length >= self._window[item]) & found.ends_somewhere)
+            ended = ended[np.argsort(found.suffix[ended])]
             ended = ended[np.unique(found.low[ended], return_index=True)[1]]
             counts = found.high - found.low
             at = shard.order[ranges(found.low[whole], counts[whole])]
