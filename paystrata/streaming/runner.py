@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -86,11 +90,14 @@ def run_batches(
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.option("checkpointLocation", checkpoint)
-    with preferring(spark, _stream_settings(spark)):
-        if not trigger.drain:
-            return StreamRun(writer.trigger(processingTime=trigger.interval).start(), tally)
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+    pace = {"availableNow": True} if trigger.drain else {"processingTime": trigger.interval}
+    # By default, each file of a batch is looked up by a task of its own.
+    with preferring(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
+        # A stream copies its settings as it starts; no other start may take them back meanwhile.
+        with _starting, preferring(spark, _stream_settings(spark)):
+            query = writer.trigger(**pace).start()
+        if trigger.drain:
+            query.awaitTermination()
     return StreamRun(query, tally)
 
 
@@ -101,8 +108,6 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # By default, each file of a batch is looked up by a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
     }
     if context.master.startswith("local"):
         # State is never coalesced, so by default one machine would commit 200 stores per batch.

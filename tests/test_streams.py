@@ -20,7 +20,7 @@ from paystrata.sources.scratch import scratch_scope
 from paystrata.specs import spec
 from paystrata.streaming import ingest, summaries
 from paystrata.streaming.declines import DeclineRecoveries, DeclineStreaks
-from paystrata.streaming.runner import DRAIN, Trigger
+from paystrata.streaming.runner import DRAIN, Trigger, run_batches
 from paystrata.streaming.sessions import CardSessions
 from tests.feeds import (
     APRIL,
@@ -247,3 +247,15 @@ def test_on_a_timer_the_ingest_keeps_running(spark, lake, topic):
         assert query.isActive and bronze.read().count() == len(EARLY + LATE)
     finally:
         query.stop()
+
+
+def test_a_running_stream_keeps_its_state_settings_to_itself(spark, topic, tmp_path):
+    setting, seen = "spark.sql.streaming.stateStore.providerClass", []
+
+    def look(batch):
+        seen.append([one.conf.get(setting, None) for one in (batch.rows.sparkSession, spark)])
+
+    send(topic, EARLY)
+    run_batches(MessageFolder(str(topic)).stream(spark), look, str(tmp_path / "checkpoint"), DRAIN)
+    [(own, callers)] = seen
+    assert own.endswith("RocksDBStateStoreProvider") and callers is None
