@@ -48,10 +48,12 @@ from paystrata.llm.fragments import (
 )
 from paystrata.llm.suffixes import WORD_BYTES, CoverSorter
 from paystrata.llm.workers import Batches, per_cogroup, per_group, per_group_in_batches
+from paystrata.sources.scratch import materialize
 
 MIN_BYTES = 50
 
 _ROW_OVERHEAD_BYTES = 16
+_COPIES_AT_A_TIME = 4096
 _UNIQUE, _SHARED, _HOT = range(3)
 
 _ANCHORS = "block int, chunk int, anchors array<int>, uses array<int>"
@@ -59,7 +61,8 @@ _CENSUS = "block int, chunk int, kinds binary"
 _FRAGMENTS = """block int, chunk int, owner array<long>, place array<int>, windows array<byte>,
     text binary, settled array<struct<start: int, end: int>>"""
 _REPEATS = "chunk int, spans array<struct<start: int, end: int>>"
-_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_RESULT = """doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary,
+    copies long"""
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,27 @@ def remove_repeated_passages(
     if min_bytes < WORD_BYTES:
         raise ValueError(f"min_bytes must be at least {WORD_BYTES}")
     texts = ids_and_texts(docs)
-    size = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
+    row = F.octet_length("text") + _ROW_OVERHEAD_BYTES
+    by_id = texts.groupBy("doc_id").agg(F.sum(row).alias("total"), F.max(row).alias("longest"))
+    size, surplus = by_id.agg(F.sum("total"), F.max(F.col("total") - F.col("longest"))).first()
+    if (surplus or 0) <= sizes.chunk_bytes:
+        single = texts.withColumn("copies", F.lit(1).cast("long"))
+        return _without_repeats(single, size or 1, min_bytes, sizes).drop("copies")
+    # Equal rows would overfill the chunk that they share, so one of them stands for all.
+    counted = materialize(texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies")))
+    return _written_out(_without_repeats(counted, size, min_bytes, sizes))
+
+
+def _written_out(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say; many tasks share a large number."""
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_A_TIME))
+    shares = rows.withColumn("first", F.explode(firsts)).repartition("doc_id", "first")
+    count = F.least(F.col("copies") - F.col("first"), F.lit(_COPIES_AT_A_TIME)).cast("int")
+    each = shares.withColumn("first", F.explode(F.array_repeat("first", count)))
+    return each.drop("first", "copies")
+
+
+def _without_repeats(texts: DataFrame, size: int, min_bytes: int, sizes: Sizes) -> DataFrame:
     steps = _Steps(min_bytes, math.ceil(size / sizes.block_bytes), sizes)
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / sizes.chunk_bytes)))
     # The three uses of the chunks have the same plan, so the documents are shuffled only once.
@@ -264,5 +287,6 @@ class _Steps:
                 "n_bytes": np.diff(bounds),
                 "removed": to_lists(to_structs(start=start - origin, end=end - origin), rows),
                 "kept": to_binary(text[stays], bounds - bounds_of(end - start)[rows]),
+                "copies": docs["copies"],
             }
         )

@@ -54,6 +54,13 @@ def test_a_block_that_fills_with_copies_sheds_them(spark):
     assert found == Counter(brute_force.without_repeats(rows, 50))
 
 
+def test_rows_repeated_beyond_the_size_of_a_chunk_each_get_their_result(spark):
+    text = prose(4, 20)
+    rows = [(1, text[:70]), *[(5, text)] * 5000, (5, text[30:]), *[(None, text)] * 4096, (9, None)]
+    found = removed(documents(spark, rows), 50, TINY)
+    assert found == Counter(brute_force.without_repeats(rows, 50))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, "short")]])
 def test_tables_without_a_single_window(spark, rows):
     assert removed(documents(spark, rows)) == Counter(brute_force.without_repeats(rows, 50))
