@@ -5,20 +5,27 @@ comparing them all takes quadratic time. But a shingle that only one text of the
 none of that text's intersections. With ``shared`` others among its ``size`` shingles, it reaches
 a similarity ``t`` with a text of ``n`` shingles only if ``shared >= t * (size + n - shared)``.
 That bounds the size of its partners, and one grouped count finds the bound for every text.
+
+A page that has a near copy keeps no shingle to itself, and slips through that bound. Such a crowd
+is split into *circles* by prefix filtering, after Xiao, Wang, Lin and Yu (2008): linked texts share
+one of their rarest shingles, and a template's shingles are the last to count as rare.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import portions
 from paystrata.llm.sketches import PORTION_BYTES, Similarity
 from paystrata.llm.workers import Batches, ship_package
-from paystrata.operators.skew import join_lookup
-from paystrata.sources.scratch import materialize
+from paystrata.operators.graphs import connected_components
+from paystrata.operators.skew import find_hot_keys, join_lookup, salted_join
+from paystrata.sources.scratch import materialize, materialize_counted
+
+_POSTINGS = "shingle long, node long"
 
 
 def contenders(members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -43,23 +50,56 @@ def contenders(members: DataFrame, pairs: DataFrame, similarity: Similarity) ->
     return facing.where(fits).select("node", "partner")
 
 
+def circles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """A ``circle`` for each ``node`` that could have a link; no link leads out of a circle.
+
+    The nodes come with their ``n_shingles`` and ``text``. Counted from a text's commonest shingle,
+    the rarest one that two linked texts share has a rank of at least their overlap. The threshold
+    bounds that overlap for both, and more tightly for the smaller. Each node is tied to just one
+    other for each shingle of such a rank, so the work is linear in the size of the crowd.
+    """
+    ship_package(crowd.sparkSession)
+    texts = crowd.select("node", "text")
+    postings, count = materialize_counted(texts.mapInArrow(partial(_post, similarity), _POSTINGS))
+    hot = find_hot_keys(postings, ["shingle"], count)
+    uses = postings.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = salted_join(postings, uses, ["shingle"], hot=hot)
+    shared = shared.join(crowd.select("node", "n_shingles"), "node")
+
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    ranked = shared.withColumn("rank", F.row_number().over(commonest_first).cast("long"))
+    rank, size, percent = F.col("rank"), F.col("n_shingles"), similarity.percent
+    as_smaller = ((100 + percent) * rank >= 2 * percent * size).alias("as_smaller")
+    rare = ranked.where(100 * rank >= percent * size).select("node", "shingle", as_smaller)
+    rare = materialize(rare)
+    heads = rare.where("as_smaller").groupBy("shingle").agg(F.min("node").alias("head"))
+    ties = salted_join(rare, heads, ["shingle"], hot=hot).select("node", "head")
+    return connected_components(ties.toDF("a", "b")).toDF("node", "circle")
+
+
 def _private_counts(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``node`` that has any, the number ``n_private`` of shingles that no other has."""
     ship_package(crowd.sparkSession)
     texts = crowd.select("node", "text")
-    listed = texts.mapInArrow(partial(_list_shingles, similarity), "shingle long, node long")
+    listed = texts.mapInArrow(partial(_list_shingles, similarity), _POSTINGS)
     met = listed.groupBy("shingle").agg(F.count("*").alias("portions"), F.max("node").alias("node"))
     private = met.where((F.col("portions") == 1) & F.isnotnull("node"))
     return private.groupBy("node").agg(F.count("*").alias("n_private"))
 
 
-def _list_shingles(similarity: Similarity, batches: Batches) -> Batches:
-    """The distinct shingles of each portion of texts, with a ``node`` if just one there has it."""
+def _post(similarity: Similarity, batches: Batches) -> Batches:
+    """Each distinct ``shingle`` of each ``node``, in one batch for each portion of texts."""
     for batch in batches:
         for rows in portions(batch["text"], PORTION_BYTES):
             sets = similarity.hashed_sets(batch["text"][rows])
             nodes = np.repeat(batch["node"][rows].to_numpy(), [len(one) for one in sets])
-            values = np.concatenate(sets)
-            shingles, first, holders = np.unique(values, return_index=True, return_counts=True)
-            node = pa.array(nodes[first], mask=holders > 1)
-            yield pa.record_batch({"shingle": shingles, "node": node})
+            yield pa.record_batch({"shingle": np.concatenate(sets), "node": nodes})
+
+
+def _list_shingles(similarity: Similarity, batches: Batches) -> Batches:
+    """The distinct shingles of each portion of texts, with a ``node`` if just one there has it."""
+    for postings in _post(similarity, batches):
+        values, nodes = (column.to_numpy() for column in postings.columns)
+        shingles, first, holders = np.unique(values, return_index=True, return_counts=True)
+        node = pa.array(nodes[first], mask=holders > 1)
+        yield pa.record_batch({"shingle": shingles, "node": node})

@@ -8,7 +8,8 @@
    for a group of near copies grows with its size, and not with the square of it.
 4. Clans that meet in the inverted lists are compared, and so are the unlinked nodes of a family
    among themselves. That finds every link that could still join two groups. Where a clan is
-   large, the nodes that ``crowds`` proves to have no such link stay out of the comparison.
+   large, the nodes that ``crowds`` proves to have no such link stay out of the comparison. If
+   both sides are large even then, they are split into circles that no link leaves.
 
 Comparisons run in tiles of two cells of bounded size, where ``Similarity.links`` estimates each
 pair from the sketch of its union and verifies the likely ones. A tile returns a spanning forest
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.corpus import as_document, ids_and_texts
-from paystrata.llm.crowds import contenders
+from paystrata.llm.crowds import circles, contenders
 from paystrata.llm.expressions import record, whole_text
 from paystrata.llm.sketches import SKETCH, Similarity
 from paystrata.llm.workers import batch_function, per_group
@@ -39,8 +40,16 @@ _MIN_TEXT_BYTES = 2048
 # Each node lists so many rare values that linked nodes meet in at least this many lists.
 _MEETINGS = 6
 
+# Up to this many cells on the smaller side, comparing two clans costs less than splitting them.
+_UNSPLIT_CELLS = 8
+
+# Circles are pooled to about this many nodes, as a tile for each pair would be mostly overhead.
+_POOLED_NODES = 32
+
 _ROW, _COLUMN, _BOTH = range(3)
+_WHOLE_CLAN = -1
 _PAIR = ["clan", "partner"]
+_SIDE = [*_PAIR, "circle"]
 
 
 def find_near_duplicates(
@@ -200,7 +209,8 @@ class _Comparison:
         return members.select(*carried, clan, label)
 
     def _entrants(self, members: DataFrame) -> DataFrame:
-        """Each member once for every ``partner`` to compare it with, and both sides' cells."""
+        """Each member once for every ``partner``, with its ``circle`` and both sides' cells."""
+        members = members.withColumn("circle", F.lit(_WHOLE_CLAN).cast("long"))
         sizes = members.groupBy("clan").agg(self._cells)
         duties = _partners(members).join(sizes.toDF("partner", "partner_cells"), "partner")
         crowded = F.greatest("cells", "partner_cells") > 1
@@ -211,17 +221,36 @@ class _Comparison:
         pairs = duties.where(crowded).select(*_PAIR)
         seats = contenders(members, pairs, self._similarity)
         seated = join_lookup(members, seats, ["node"])
-        sizes = seated.groupBy(*_PAIR).agg(self._cells)
-        sizes = sizes.join(sizes.toDF("partner", "clan", "partner_cells"), _PAIR)
-        return few.unionByName(join_lookup(seated, sizes, _PAIR))
+        vast = F.least("cells", "partner_cells") > _UNSPLIT_CELLS
+        sides, seen = materialize_measured(self._sides(seated), vast=F.count_if(vast))
+        entrants = few.unionByName(join_lookup(seated, sides.where(~vast), _SIDE))
+        if not seen["vast"]:
+            return entrants
+        seated = join_lookup(seated, sides.where(vast).select(*_PAIR), _PAIR, "left_semi")
+        return entrants.unionByName(self._in_circles(materialize(seated.drop("circle"))))
+
+    def _in_circles(self, seated: DataFrame) -> DataFrame:
+        """The entrants of crowds, each facing only its own ``circle`` of the partner."""
+        crowd = seated.select("node", "n_shingles", "text").repartition("node")
+        found = circles(materialize(crowd.dropDuplicates(["node"])), self._similarity)
+        found, count = materialize_counted(found)
+        pool = F.pmod(F.xxhash64("circle"), F.lit(count // _POOLED_NODES + 1))
+        seated = join_lookup(seated, found.withColumn("circle", pool), ["node"])
+        return join_lookup(seated, self._sides(seated), _SIDE)
+
+    def _sides(self, seated: DataFrame) -> DataFrame:
+        """The ``cells`` and ``partner_cells`` wherever both clans have someone seated."""
+        sizes = seated.groupBy(*_SIDE).agg(self._cells)
+        return sizes.join(sizes.toDF("partner", "clan", "circle", "partner_cells"), _SIDE)
 
     def _clan_tiles(self, members: DataFrame) -> DataFrame:
         """The members of clans that meet, each once for every cell of its partner."""
         rows = self._entrants(members)
         here = record(clan=F.col("clan"), cell=_own_cell())
         there = record(clan=F.col("partner"), cell=F.col("facing"))
+        row, column = F.least(here, there), F.greatest(here, there)
         place = {
-            "tile": record(row=F.least(here, there), column=F.greatest(here, there)),
+            "tile": record(circle=F.col("circle"), row=row, column=column),
             "side": F.when(here < there, _ROW).when(here > there, _COLUMN).otherwise(_BOTH),
         }
         return rows.withColumn("facing", F.explode(_every_cell("partner_cells"))).withColumns(place)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from paystrata.llm import queries
-from paystrata.llm.crowds import contenders
+from paystrata.llm.crowds import circles, contenders
 from paystrata.llm.near_duplicates import CELL_BYTES, drop_near_duplicates, find_near_duplicates
 from paystrata.llm.sketches import Similarity
 from paystrata.session import overriding
@@ -79,6 +79,29 @@ def test_a_crowd_of_templated_pages_keeps_its_few_links(spark):
     assert {row[0]: row[2] for row in found if not row[3]} == {151: 150, 152: 29, 153: 58}
 
 
+def test_circles_part_the_pages_of_a_template_but_not_their_copies(spark):
+    pages = [(n, templated(n // 3, 40 + n % 3)) for n in range(60)]
+    # Both pairs are exactly at the threshold: one text within another, and two of equal size.
+    plain = [f"p{n}" for n in range(104)]
+    shifted = [f"s{n}" for n in range(104)]
+    edge_cases = [plain, plain[:84], shifted[:94], shifted[10:]]
+    pages += [(n, " ".join(words)) for n, words in zip([60, 61, 63, 64], edge_cases)]
+    pages += [(99, templated("alone", 50))]
+    sized = [(n, len(brute_force.shingles(text, 5)), text) for n, text in pages]
+    crowd = spark.createDataFrame(sized, "node long, n_shingles long, text string")
+    found = dict(tuples(circles(crowd, Similarity())))
+    assert found.keys() == {n for n, _ in pages} - {99}
+    assert all(circle // 3 == node // 3 for node, circle in found.items())
+    assert len(set(found.values())) == 22
+
+
+def test_a_crowd_of_templated_pages_with_copies_keeps_its_links(spark, either_scale):
+    texts = [templated(n // 2, 9 + n // 2 % 40 + n % 2) for n in range(240)]
+    rows = list(enumerate([*texts, *[templated("often", own) for own in range(60, 90)]]))
+    found = tuples(find_near_duplicates(documents(spark, rows), cell_bytes=16_000))
+    assert found == sorted(brute_force.near_duplicate_groups(rows, 5, 80))
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(5, 200)
     rows = [*odd_rows(), (3, text), (2, edited(text, 1, 1)), (2, edited(text, 2, 1))]
