@@ -21,6 +21,28 @@ CONTEXT_WEIGHT = 0.3
 # Words that suggest that a number names a thing and not a person.
 IMPERSONAL_WORDS = ("invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
+# For each length of an international bank account number, the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
@@ -55,6 +77,12 @@ def is_ip_address(value: Column) -> Column:
     return F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def is_ipv6_address(value: Column) -> Column:
+    """Whether the value has eight groups, or fewer and just one ``::`` in place of the others."""
+    groups, gaps = F.size(F.split(value, ":+")), F.regexp_count(value, F.lit("::"))
+    return F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & (groups < 8))
+
+
 def is_phone_number(value: Column) -> Column:
     """Whether the value has 9 to 15 digits."""
     return F.length(_digits(value)).between(9, 15)
@@ -108,17 +136,28 @@ _GROUPED_CARD = (
     r"(?:[0-9]{9,15}|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|([ -])[0-9]{6}\2[0-9]{5})(?![0-9])"
 )
 _TEN_DIGITS = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-_IBAN = r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+# Only its country's length tells an account number from the capitals or digits that follow it.
+_ACCOUNTS = [
+    *(f"(?<=(?:{codes})..)(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_COUNTRIES.items()),
+    "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+]
+_IBAN = rf"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{{2}}(?:{'|'.join(_ACCOUNTS)})(?!\w)"
+# Global, private and link-local addresses, of at least three groups.
+_IPV6_ADDRESS = (
+    r"(?i)[23f](?<!\w.)[0-9a-f]{3}(?<=[23]...|f[cd]..|fe80)(?:::?[0-9a-f]{1,4}+){2,8}+(?!\w)"
+)
 _SOCIAL_SECURITY = r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
+_IP_WORDS = ("address", "client", "ip")
 _CARD_WORDS = ("amex", "card", "credit", "debit", "mastercard", "visa")
 _PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telephone")
 
 RECOGNIZERS = (
     Recognizer("email", _EMAIL, F.isnotnull, 0.9, ("contact", "email", "mail"), base=True),
-    Recognizer("ip", _IP_ADDRESS, is_ip_address, 0.6, ("address", "client", "ip"), base=True),
+    Recognizer("ip", _IP_ADDRESS, is_ip_address, 0.6, _IP_WORDS, base=True),
     Recognizer("card", _DIGIT_RUN, is_card_number, 0.7, _CARD_WORDS, base=True),
     Recognizer("phone", _DIALLED_RUN, is_phone_number, 0.6, _PHONE_WORDS, base=True),
+    Recognizer("ip", _IPV6_ADDRESS, is_ipv6_address, 0.6, _IP_WORDS),
     Recognizer("card", _GROUPED_CARD, is_card_number, 0.7, _CARD_WORDS),
     Recognizer("phone", rf"\+[0-9]{{1,3}}[ .-]?{_TEN_DIGITS}", is_phone_number, 0.6, _PHONE_WORDS),
     Recognizer("phone", rf"(?=[(0-9])(?<![0-9]){_TEN_DIGITS}", is_phone_number, 0.3, _PHONE_WORDS),

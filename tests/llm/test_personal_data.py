@@ -23,6 +23,12 @@ MASKED = {
     "call 202-555-0100": "call [PHONE]",
     "part 202-555-0100": "part 202-555-0100",
     "GB82 WEST 1234 5698 7654 32, GB83WEST12345698765432": "[IBAN], GB83WEST12345698765432",
+    "BE68 5390 0754 7034 BIC ABCDBEBB": "[IBAN] BIC ABCDBEBB",
+    "ES91 2100 0418 4502 0005 1332 EUR 20": "[IBAN] EUR 20",
+    "BE68539007547034 2024, BE68 5390 0754 70345": "[IBAN] 2024, BE68 5390 0754 70345",
+    "from 2001:db8::8a2e:370:7334.": "from [IP].",
+    "[2001:DB8:0:0:0:0:0:1]:443": "[[IP]]:443",
+    "2001:db8::1::2 x[2000::2] 2024:01:02:10": "2001:db8::1::2 x[2000::2] 2024:01:02:10",
     "SSN 123-45-6789, SSN 000-45-6789": "SSN [SSN], SSN 000-45-6789",
     "item 123-45-6789": "item 123-45-6789",
     "to root@192.0.2.1 100%": "to [EMAIL] 100%",
@@ -53,6 +59,7 @@ def test_context_words_move_the_score(spark):
 
 def test_base_spans_are_those_of_plain_patterns(spark):
     crowded = [(1, "192.0.2.1 a@b.example " * 3000), (2, "a@b" + ".c" * 20_000)]
+    crowded += [(300, "2001:" * 20_000 + "2001x")]
     rows = [*odd_rows(), *crowded, *[(seed, noise(seed)) for seed in range(3, 300)]]
     found = [
         (row["doc_id"], *[(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["base"]])
