@@ -2,6 +2,8 @@
 
 It reads ``name = value``, ``"name": value``, ``name := value``, ``name => value``,
 ``name: type = value``, ``table["name"] = value``, ``--name=value`` and ``<name>value</name>``.
+It also reads entries such as ``key="name" value="value"``, calls such as ``define("name", value)``
+and ``setName(value)``, and the directives ``#define name value`` and ``ENV name value``.
 A value is a literal, an earlier name, or several of these joined by ``+``.
 """
 
@@ -10,15 +12,26 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+# Every assignment holds one of these, so a text without any need not be lexed.
+MARKS = r"[:=]|</|\w\(|#define|ENV"
+
 _NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
 _TYPE = r"[ \t]*+:[ \t]*+&?(?:[Ss]tr(?:ing)?|bytes|Final)(?=[ \t]*+=)"
+_GIVES = r"[\"']?[ \t]*+[:=][ \t]*+"
+_CALLEE = "define|put|(?:get|set)(?:Property)?|(?i:(?:get|put|set)env)|setdefault"
+_NAMED_BY = ("tag", "entry", "argument", "property", "macro", "name")
 _TARGET = re.compile(
     rf"<(?P<tag>{_NAME})>(?P<content>[^<>\n]++)</(?P=tag)>"
+    rf"|\b(?:(?:name|key){_GIVES}[\"']?(?P<entry>{_NAME})[\"']?[\s,]++[\"']?value{_GIVES}"
+    rf"|(?:{_CALLEE})\([ \t]*+[\"'](?P<argument>{_NAME})[\"'][ \t]*+,[ \t]*+"
+    r"|(?:set|with)(?P<property>[A-Z_]\w*+)\([ \t]*+(?=[\"']|[\w$]++\))"
+    rf"|(?:(?<=#)define|(?<![^\n])ENV)[ \t]++(?P<macro>{_NAME})[ \t]++(?!=))"
     rf"|(?<![A-Za-z0-9_.-])[.-]*+(?P<name>{_NAME})[\"']?\]?(?:{_TYPE})?"
     r"[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+"
 )
 _TERM = re.compile(
-    r"""[bfru]?(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)"""
+    r"""[bfru]?(?P<quote>(?P<triple>"{3}|'{3})|["'`])"""
+    r"(?P<quoted>(?:\\(?s:.)|(?!(?P=quote))(?(triple)[^\\]|[^\\\n]))*+)(?P=quote)"
     rf"|\$\{{(?P<reference>{_NAME})\}}"
     r"""|(?P<bare>[^\s"'`,;&(){}\[\]<>]++)(?P<call>[(\[])?"""
 )
@@ -77,7 +90,7 @@ def lex_assignments(text: str) -> Iterator[Assignment]:
             parts = [part for term in terms for part in _resolve(term, constants)]
             # Quotes may hold further assignments, as in a connection string; a bare value not.
             unquoted_until = max((term.end("bare") for term in terms), default=0)
-        name = target["tag"] or target["name"]
+        name = next(filter(None, target.group(*_NAMED_BY)))
         constants[name] = [Value(parts)] if parts else []
         if parts:
             yield Assignment(name, *constants[name])

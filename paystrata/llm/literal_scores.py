@@ -21,6 +21,9 @@ NAME_WEIGHTS = (
 # Values that stand where a secret would, but are none.
 PLACEHOLDER = r"(?i)^(?:<.*>|\{\{.*\}\}|%.*%|[x*.]+)$|change.?me|example|placeholder|redacted|^your"
 
+# The lines around a PEM key, and the indentation of a long value, do not make it a sentence.
+_LAYOUT = r"-----(?:BEGIN|END) [A-Z ]++-----|\n ++"
+
 _CHARACTER_CLASSES = ("[a-z]", "(?<!^)[A-Z]", "[0-9]", "[!#$%&*+/=?@^~][A-Za-z0-9_]")
 
 
@@ -37,7 +40,7 @@ class _Traits(NamedTuple):
             return cls()
         classes = [pattern for pattern in _CHARACTER_CLASSES if re.search(pattern, literal.value)]
         signs = frozenset([*classes, "quoted"] if literal.quoted else classes)
-        return cls(len(literal.value), literal.value.count(" "), signs)
+        return cls(len(literal.value), re.sub(_LAYOUT, "", literal.value).count(" "), signs)
 
     @classmethod
     def joined(cls, parts: Sequence[Self]) -> Self:

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.llm.assignments import MARKS
 from paystrata.llm.corpus import replace_text
 from paystrata.llm.expressions import record, whole_text
 from paystrata.llm.literal_scores import MIN_SECRET_CHARS, score_literals
@@ -41,7 +42,7 @@ _LITERALS = pa.list_(
 
 
 def _lex(texts: pa.Array) -> pa.Array:
-    assigns = pc.match_substring_regex(texts, "[:=]|</")
+    assigns = pc.match_substring_regex(texts, MARKS)
     worth_lexing = pc.if_else(assigns, texts, "").to_pylist()
     return pa.array([list(score_literals(text)) for text in worth_lexing], _LITERALS)
 

@@ -14,7 +14,15 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from tests.support import records, tuples
 
+PEM = "-----BEGIN TEST KEY-----\n    Xk29fjQ7\n    -----END TEST KEY-----"
+
 LITERALS = {
+    f'private_key = """{PEM}"""': [PEM],
+    "define('DB_PASSWORD', 'Xk29fjQ7');": ["Xk29fjQ7"],
+    '#define API_KEY "Xk29fjQ7"': ["Xk29fjQ7"],
+    "FROM base\nENV DB_PASSWORD Xk29fjQ7": ["Xk29fjQ7"],
+    'db.setPassword("Xk29fjQ7").setTitle("Xk29fjQ8")': ["Xk29fjQ7"],
+    'columns("password", "lastLogin1")': [],
     'é😀 tmp = "Xk29fjQ7"\nother = tmp\ndb_password = other': ["Xk29fjQ7"],
     'a = "Xk2"\nclient_secret = a + "9fjQ7"': ["Xk2", "9fjQ7"],
     'tmp = "Xk29fjQ7"\ntmp = read()\npassword = tmp': [],
@@ -37,6 +45,12 @@ LITERALS = {
         ('A=x\nB="${A}"\nC=$B\nD=$UNSET', [("A", ["x"]), ("B", ["x"]), ("C", ["x"])]),
         ("a == b; see http://example.org; c = env['d']", []),
         ('a = "never closed', []),
+        ('a = """x\n"y"\n"""; b = a', [("a", ['x\n"y"\n']), ("b", ['x\n"y"\n'])]),
+        ("- name: A\n  value: x\n- name: B", [("A", ["x"]), ("name", ["B"])]),
+        ('<add key="a" value="x"/> {"name": "b", "value": "y"}', [("a", ["x"]), ("b", ["y"])]),
+        ('a = "x"; os.getenv("B", a); c.setD(a)', [("a", ["x"]), ("B", ["x"]), ("D", ["x"])]),
+        ('set_login(user="x", pwd="y")', [("user", ["x"]), ("pwd", ["y"])]),
+        ("We define terms here, and ENV too.", []),
     ],
 )
 def test_the_lexer_reads_names_and_follows_constants(text, expected):
