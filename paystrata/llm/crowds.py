@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import portions
 from paystrata.llm.sketches import PORTION_BYTES, Similarity
-from paystrata.llm.workers import Batches, ship_package
+from paystrata.llm.workers import Batches, ship_package, working_memory
 from paystrata.operators.graphs import connected_components
 from paystrata.operators.skew import find_hot_keys, join_lookup, salted_join
 from paystrata.sources.scratch import materialize, materialize_counted
@@ -90,10 +90,11 @@ def _private_counts(crowd: DataFrame, similarity: Similarity) -> DataFrame:
 def _post(similarity: Similarity, batches: Batches) -> Batches:
     """Each distinct ``shingle`` of each ``node``, in one batch for each portion of texts."""
     for batch in batches:
-        for rows in portions(batch["text"], PORTION_BYTES):
-            sets = similarity.hashed_sets(batch["text"][rows])
-            nodes = np.repeat(batch["node"][rows].to_numpy(), [len(one) for one in sets])
-            yield pa.record_batch({"shingle": np.concatenate(sets), "node": nodes})
+        with working_memory(batch.get_total_buffer_size()):
+            for rows in portions(batch["text"], PORTION_BYTES):
+                sets = similarity.hashed_sets(batch["text"][rows])
+                nodes = np.repeat(batch["node"][rows].to_numpy(), [len(one) for one in sets])
+                yield pa.record_batch({"shingle": np.concatenate(sets), "node": nodes})
 
 
 def _list_shingles(similarity: Similarity, batches: Batches) -> Batches:

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -20,6 +21,9 @@ Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 
+# Smaller inputs leave too little behind to be worth handing back.
+_RELEASE_FROM_BYTES = 2**18
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
@@ -44,6 +48,20 @@ def ship_package(spark: SparkSession) -> None:
             _shipped_to.add(context)
 
 
+@contextmanager
+def working_memory(input_bytes: int) -> Iterator[None]:
+    """In a worker, hand the memory that the block has freed back to the operating system.
+
+    A worker outlives its task, and what it keeps counts against its executor in all later stages.
+    With the system's allocator, Arrow also reuses what numpy has freed, and the other way round.
+    """
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
+    yield
+    if input_bytes >= _RELEASE_FROM_BYTES:
+        pool.release_unused()
+
+
 def batch_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: pa.DataType
 ) -> Callable[[Column], Column]:
@@ -54,7 +72,8 @@ def batch_function(
     ship_package(spark)
 
     def apply(values: pa.Array) -> pa.Array:
-        return function(values)
+        with working_memory(values.get_total_buffer_size()):
+            return function(values)
 
     return F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()
 
@@ -66,7 +85,8 @@ def per_group(
     ship_package(rows.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
-        return function(group)
+        with working_memory(group.get_total_buffer_size()):
+            return function(group)
 
     return rows.groupBy(key).applyInArrow(apply, schema)
 
