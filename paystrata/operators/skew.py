@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.columns import ColumnOrName, column
-from paystrata.sources.scratch import materialize_measured
+from paystrata.sources.scratch import materialize, materialize_measured
 
 # A key with fewer rows than this setting is never split.
 HOT_KEY_ROWS_SETTING = "spark.paystrata.hotKeyRows"
@@ -20,6 +20,7 @@ BROADCAST_BYTES_SETTING = "spark.paystrata.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 _HASH_BYTES = 8
+_BITMAP_WORD_BYTES = 16
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _PIECES_PER_TASK = 8
 
@@ -32,8 +33,12 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _may_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= _broadcast_bytes(spark)
 
 
 @dataclass(frozen=True)
@@ -118,13 +123,57 @@ def join_lookup(
 
     The lookup is measured first. It is broadcast if it proves small, and salted otherwise.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    lookup, measured = materialize_measured(lookup, size=size)
-    if _may_broadcast(rows.sparkSession, measured["size"] or 0):
+    lookup, _, is_small = _measured(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
+def join_in_place(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], home: str) -> DataFrame:
+    """A left ``join_lookup`` that keeps together the rows that agree on ``home``, such as a day.
+
+    Even with a huge lookup, only the rows that may match are shuffled, and then gathered again.
+    """
+    lookup, count, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    hashed = F.xxhash64(*keys)
+    likely, others = split_by_hash(rows, hashed, lookup.select(hashed), count)
+    joined = salted_join(likely, lookup, keys, "left").hint("rebalance", home)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def _measured(lookup: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The stored lookup, its number of rows, and whether it may be broadcast."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    lookup, seen = materialize_measured(lookup, size=size, count=F.count("*"))
+    return lookup, seen["count"], _may_broadcast(lookup.sparkSession, seen["size"] or 0)
+
+
+def split_by_hash(
+    rows: DataFrame, hashed: Column, hashes: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose hash may be among about ``count`` hashes, and the others.
+
+    The hashes are folded into a bitmap that always fits a broadcast. The fuller it is, the more
+    rows are in the first part needlessly; none is ever in the second part wrongly.
+    """
+    words = max(min(count, _broadcast_bytes(rows.sparkSession) // _BITMAP_WORD_BYTES), 1)
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(words))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+
+    listed = F.col("_hash")
+    bitmap = hashes.toDF("_hash").groupBy(word(listed).alias("_word"))
+    bitmap = materialize(bitmap.agg(F.bit_or(bit(listed)).alias("_bits")))
+    marked = rows.join(F.broadcast(bitmap), word(hashed) == F.col("_word"), "left")
+    is_set = (F.col("_bits").bitwiseAND(bit(hashed)) != 0).eqNullSafe(True)
+    return marked.where(is_set).drop("_word", "_bits"), marked.where(~is_set).drop("_word", "_bits")
+
+
 def narrow_to(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -478,8 +478,9 @@ def bronze_retention(
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     loads = {"bronze_upi": refine.load_transfers, "bronze_cards": refine.load_swipes}
     for (name, load), source in zip(loads.items(), ("upi_transactions", "cc_swipes")):
-        lake.tables()[name].append(extract.table(source))
-        load(extract.table(source).where(is_before(INGESTED_AT, loaded_until)), lake.silver)
+        rows = extract.table(source)
+        lake.tables()[name].fed_by(rows).append(rows)
+        load(rows.where(is_before(INGESTED_AT, loaded_until)), lake.silver)
     report = retention.archive_expired(lake, f"{lake.root}/archive", cutoff)
     for name, load in loads.items():
         load(lake.tables()[name].read(), lake.silver)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.columns import column, nulls_last
 from paystrata.functions.risk import FRAUD_THRESHOLD, MIN_TRANSFER, was_declined
+from paystrata.functions.text import clean_key
 from paystrata.layers import silver as rules
 from paystrata.layers.bronze import INGESTED_AT, MESSAGE_KEY, first_loads
 from paystrata.layers.dead_letters import repair
@@ -20,7 +22,7 @@ from paystrata.operators.merge import (
     upsert,
     without_keys,
 )
-from paystrata.operators.skew import narrow_to
+from paystrata.operators.skew import hot_key_rows, narrow_to, split_by_hash
 from paystrata.sources.lake import dead_letter_table, open_table, swipes_table, transfers_table
 from paystrata.sources.scratch import (
     materialize,
@@ -37,22 +39,39 @@ _FIRST_INGESTED_AT = "first_ingested_at"
 _Refine = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Feed:
+    """How a feed enters silver. ``offered`` is the ``key`` as a bronze row gives it.
+
+    ``refine`` is ``valid``, then the choice of each key's first delivery, then ``finish``.
+    """
+
+    key: str
+    offered: Column
+    valid: _Refine
+    finish: _Refine
+    refine: _Refine
+
+
 def _ingested_since(bronze: DataFrame, micros: int) -> DataFrame:
     return bronze.where(F.col(INGESTED_AT) >= F.timestamp_micros(F.lit(micros)))
 
 
 @scratch_scope()
-def _load(table: Table, key: str, bronze: DataFrame, offers: DataFrame, refine: _Refine) -> int:
+def _load(table: Table, bronze: DataFrame, feed: _Feed) -> int:
     """Insert the keys that the table lacks, and return their number.
 
     All of bronze is offered on every run, so that late rows and relaxed filters are picked up,
-    but nearly all of it is stored already. So the ``offers``, which hold just the key and the
+    but nearly all of it is stored already. So the offers, which hold just the key and the
     ingestion time of each valid delivery, are compared first. Whole rows are then read, and
     shuffled, only from the first load on that brought a new key. Loads that overlap take turns.
     """
+    key = feed.key
+    offers = feed.valid(bronze).select(feed.offered.alias(key), INGESTED_AT)
     with table.sole_writer():
         if not table.exists():
-            count = table.append(refine(bronze))
+            target, rows = _refined(table, bronze, feed, bronze.count())
+            count = target.append(rows)
         else:
             offered = offers.groupBy(key).agg(F.min(F.unix_micros(INGESTED_AT)).alias("since"))
             new, seen = materialize_measured(
@@ -60,11 +79,37 @@ def _load(table: Table, key: str, bronze: DataFrame, offers: DataFrame, refine:
             )
             if count := seen["count"]:
                 recent = _ingested_since(bronze, seen["since"])
-                insert_known_columns(table, refine(recent).join(new.select(key), key), [key])
+                insert_known_columns(*_refined(table, recent, feed, count, new.select(key)), [key])
     log.info("inserted %d rows into %s", count, table.path)
     return count
 
 
+def _refined(
+    table: Table, bronze: DataFrame, feed: _Feed, count: int, new: DataFrame | None = None
+) -> tuple[Table, DataFrame]:
+    """The table to write to, and about ``count`` silver rows: of all keys, or of the ``new`` ones.
+
+    In a large load, most keys come once and are not stored yet. Their hashes show that, so only the
+    deliveries of the other keys are shuffled to be compared.
+    """
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return feed.refine(rows) if new is None else feed.refine(rows).join(new, feed.key)
+
+    if count < hot_key_rows(table.spark):
+        return table, compared(bronze)
+    hashed = F.xxhash64(feed.offered.cast("string"))
+    hashes = feed.valid(bronze).select(hashed.alias("hash"))
+    if new is not None:
+        hashes = hashes.union(table.read().select(F.xxhash64(F.col(feed.key).cast("string"))))
+    repeated = hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    rivals, single = split_by_hash(bronze, hashed, repeated, count)
+    target, firsts = table.fed_by(bronze), compared(rivals)
+    if not target.gathers_days:
+        firsts = firsts.hint("rebalance", table.partition_by)
+    return target, feed.finish(feed.valid(single)).unionByName(firsts)
+
+
 def _load_increment(table: Table, key: str, bronze: Table, refine: _Refine) -> int:
     """``_load`` for just the bronze rows that are new since the last such run."""
     with bronze.new_rows(table.control_file("bronze_bookmark.json"), INGESTED_AT) as recent:
@@ -77,19 +122,28 @@ def load_transfers(
     bronze: DataFrame, silver: str, min_amount: float = MIN_TRANSFER, now: datetime | None = None
 ) -> int:
     """Refine bronze transfers and insert the new ones into silver; return their number."""
-    valid = rules.valid_transfers(bronze, min_amount)
-    offers = valid.select(F.col(rules.TRIMMED_ID).alias("txn_id"), INGESTED_AT)
-    refine = partial(rules.refine_transfers, min_amount=min_amount, now=now)
-    return _load(transfers_table(bronze.sparkSession, silver), "txn_id", bronze, offers, refine)
+    feed = _Feed(
+        key="txn_id",
+        offered=clean_key("txn_id"),
+        valid=partial(rules.valid_transfers, min_amount=min_amount),
+        finish=partial(rules.clean_transfers, now=now),
+        refine=partial(rules.refine_transfers, min_amount=min_amount, now=now),
+    )
+    return _load(transfers_table(bronze.sparkSession, silver), bronze, feed)
 
 
 def load_swipes(
     bronze: DataFrame, silver: str, threshold: float = FRAUD_THRESHOLD, now: datetime | None = None
 ) -> int:
     """Refine bronze swipes and insert the new ones into silver; return their number."""
-    offers = rules.valid_swipes(bronze).select("event_id", INGESTED_AT)
-    refine = partial(rules.refine_swipes, threshold=threshold, now=now)
-    return _load(swipes_table(bronze.sparkSession, silver), "event_id", bronze, offers, refine)
+    feed = _Feed(
+        key="event_id",
+        offered=F.col("event_id"),
+        valid=rules.valid_swipes,
+        finish=partial(rules.finish_swipes, threshold=threshold, now=now),
+        refine=partial(rules.refine_swipes, threshold=threshold, now=now),
+    )
+    return _load(swipes_table(bronze.sparkSession, silver), bronze, feed)
 
 
 def refine_transfer_table(

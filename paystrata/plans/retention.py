@@ -12,7 +12,7 @@ from paystrata.functions.times import is_before
 from paystrata.layers import silver as rules
 from paystrata.layers.bronze import INGESTED_AT
 from paystrata.operators.merge import without_keys
-from paystrata.operators.skew import join_lookup, salted_join
+from paystrata.operators.skew import join_in_place
 from paystrata.sources.lake import Lake, swipes_table, transfers_table
 from paystrata.sources.scratch import materialize
 from paystrata.sources.tables import Table, partition_of, partitions_of
@@ -45,10 +45,11 @@ def _archive(
     unloaded = rows.select("_key").dropna().distinct()
     if silver.exists():
         unloaded = without_keys(unloaded, silver.read().select(F.col(key).alias("_key")), ["_key"])
-    rows = join_lookup(rows, unloaded.withColumn("_held", F.lit(True)), ["_key"], "left")
+    day = bronze.partition_by
+    rows = join_in_place(rows, unloaded.withColumn("_held", F.lit(True)), ["_key"], day)
     leaves = expired & F.isnull("_held")
 
-    counts = rows.groupBy(partition_of(bronze.partition_by).alias("day")).agg(
+    counts = rows.groupBy(partition_of(day).alias("day")).agg(
         F.count("*").alias("rows_before"),
         F.count_if(leaves).alias("rows_archived"),
         F.count("_held").alias("rows_held"),
@@ -61,10 +62,13 @@ def _archive(
     # The archive is written first. Equal rows always leave together, so after a stop the ones
     # that it has already are recognized by their content.
     archive.widen(bronze.schema())
-    content = fingerprint(archive.schema()).alias("_content")
-    leaving = archive.conform(rows.where(leaves).drop("_key", "_held")).select("*", content)
-    stored = archive.read(days)
-    new = salted_join(leaving, stored.select(content).distinct(), ["_content"], "left_anti")
-    archive.replace_partitions(stored.unionByName(new.drop("_content")), days)
-    bronze.replace_partitions(rows.where(~leaves).drop("_key", "_held"), days)
+    new = archive.conform(rows.where(leaves).drop("_key", "_held"))
+    stored, source = archive.read(days), bronze.read(days)
+    if not stored.isEmpty():
+        content = fingerprint(archive.schema()).alias("_content")
+        known = stored.select(content).distinct().withColumn("_known", F.lit(True))
+        new = join_in_place(new.select("*", content), known, ["_content"], day)
+        new = new.where(F.isnull("_known")).drop("_content", "_known")
+    archive.fed_by(source).replace_partitions(stored.unionByName(new), days)
+    bronze.fed_by(source).replace_partitions(rows.where(~leaves).drop("_key", "_held"), days)
     return report

@@ -69,7 +69,7 @@ class ParquetTable(Table):
         folder = f"staged/{uuid.uuid4().hex}"
         stage = self.control_file(folder)
         stage.make_folder()
-        self._escaped(rows).write.mode("append").parquet(stage.location)
+        self._escaped(rows).write.parquet(stage.location, "append", compression=self._compression)
         filled = seen.get["filled"]
         if strays := set(filled) - set(partitions):
             stage.discard()
@@ -109,6 +109,11 @@ class ParquetTable(Table):
     def _declare(self, schema: StructType) -> None:
         self._schema_note.write_json(schema.toNullable().jsonValue())
 
+    @property
+    def _compression(self) -> str:
+        """The session's own codec, or else one that packs ids and tokens better than Spark's."""
+        return self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
     @property
     def _schema_note(self) -> StoragePath:
         return self.control_file("schema.json")
@@ -134,7 +139,8 @@ class ParquetTable(Table):
         rows, seen = observed(self._in_even_files(rows), rows=F.count("*"), days=days)
         # Under a shared attempt number, a commit also adopts the files of a killed earlier job.
         options["mapreduce.job.application.attempt.id"] = str(random.SystemRandom().getrandbits(31))
-        rows.write.mode(mode).options(**options).partitionBy(self._layout).parquet(self.path)
+        writer = rows.write.mode(mode).options(**options).partitionBy(self._layout)
+        writer.parquet(self.path, compression=self._compression)
         return seen.get
 
     def _empty_partition(self, partition: str | None) -> None:

@@ -4,7 +4,8 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ from paystrata.sources.locks import exclusive
 # Well below the size of the files that a rewrite gives, so no day is rewritten over and over.
 SMALL_FILE_BYTES = 8 * 2**20
 
+# Stored rows are copied without a shuffle if the average file then gets as many as this setting.
+FILE_ROWS_SETTING = "spark.paystrata.fileRows"
+DEFAULT_FILE_ROWS = 10_000
+
 # Stored 64-bit integers cannot be read as doubles, but as this type they can, and exactly.
 _ANY_NUMBER = DecimalType(38, 18)
 
@@ -111,6 +116,7 @@ class Table(ABC):
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    gathers_days: bool = True
 
     @abstractmethod
     def schema(self) -> StructType | None:
@@ -161,6 +167,17 @@ class Table(ABC):
         """``append`` for rows whose keys the table lacks; a format with transactions makes sure."""
         return self.append(rows)
 
+    def fed_by(self, scan: DataFrame) -> Self:
+        """This table, for a write of rows that stay in the tasks that read them from ``scan``.
+
+        Only the scan's days are read. If its tasks hold them in large pieces, the write does not
+        shuffle the rows; if it would leave many tiny files, it gathers the days as usual.
+        """
+        placed = scan.select(F.spark_partition_id().alias("_task"), *self._layout)
+        usual = placed.groupBy(placed.columns).count().agg(F.avg("count")).first()[0] or 0
+        enough = int(self.spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS)))
+        return replace(self, gathers_days=usual < enough)
+
     def sole_writer(self) -> AbstractContextManager[None]:
         """Wait for any other load that decides what to write by what the table holds."""
         return exclusive(self.spark, self.path, wait=True)
@@ -238,7 +255,7 @@ class Table(ABC):
 
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
         """Gather a small day into one task, and split a huge one over many."""
-        return rows.hint("rebalance", *self._layout)
+        return rows.hint("rebalance", *self._layout) if self.gathers_days else rows
 
     def _escaped(self, rows: DataFrame) -> DataFrame:
         """The rows as they are stored, with a partition value that survives as a folder name."""
