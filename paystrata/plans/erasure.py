@@ -38,6 +38,9 @@ def erase_cards(
 
 
 def _blank(table: Table, erased: ErasedCards) -> list[str | None]:
-    days = partitions_of(erased.mark(table.read()).where("_erased"), table.partition_by)
-    table.replace_partitions(erased.blank(table.read(days)), days)
+    day = table.partition_by
+    days = partitions_of(erased.mark(table.read(), day).where("_erased"), day)
+    if days:
+        rows = table.read(days)
+        table.fed_by(rows).replace_partitions(erased.blank(rows, day), days)
     return days

@@ -280,7 +280,8 @@ def card_data_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, extract = Rehearsal(spark), Extract(spark, data_dir)
     bronze, silver = swipes_table(spark, lake.bronze), swipes_table(spark, lake.silver)
-    bronze.append(extract.table("cc_swipes"))
+    swipes = extract.table("cc_swipes")
+    bronze.fed_by(swipes).append(swipes)
     refine.refine_swipe_table(spark, lake.bronze, lake.silver)
     reported = fraud_reports(extract.table("card_disputes")).select("event_id").distinct()
     erasure.erase_cards(lake, silver.read().join(reported, "event_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.operators.merge import insert_new_rows
-from paystrata.operators.skew import join_lookup
+from paystrata.operators.skew import join_in_place, join_lookup
 from paystrata.schemas import PERSONAL_COLUMNS
 from paystrata.sources.lake import open_table
 from paystrata.sources.tables import Table
@@ -37,16 +37,21 @@ class ErasedCards:
         hashes = cards.select(_card_hash(cards).alias("_card_hash")).dropna().distinct()
         insert_new_rows(self._table, hashes, ["_card_hash"])
 
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add ``_erased``, which is true for the rows of listed cards and null for the others."""
+    def mark(self, rows: DataFrame, day: str | None = None) -> DataFrame:
+        """Add ``_erased``, which is true for the rows of listed cards and null for the others.
+
+        Rows that lie together by a ``day`` column stay so, however long the list is.
+        """
         listed = self._table.read().withColumn("_erased", F.lit(True))
         keyed = rows.withColumn("_card_hash", _card_hash(rows))
+        if day:
+            return join_in_place(keyed, listed, ["_card_hash"], day).drop("_card_hash")
         return join_lookup(keyed, listed, ["_card_hash"], "left").drop("_card_hash")
 
-    def blank(self, rows: DataFrame) -> DataFrame:
-        """The rows, without the personal data of listed cards."""
+    def blank(self, rows: DataFrame, day: str | None = None) -> DataFrame:
+        """The rows, without the personal data of listed cards; ``day`` is as for ``mark``."""
         if not self._table.exists():
             return rows
         personal = [name for name in (*PERSONAL_COLUMNS, "raw_value") if name in rows.columns]
         blanks = {name: F.when(F.isnull("_erased"), F.col(name)) for name in personal}
-        return self.mark(rows).withColumns(blanks).drop("_erased")
+        return self.mark(rows, day).withColumns(blanks).drop("_erased")

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from paystrata.layers import silver
 from paystrata.operators import skew
 from paystrata.plans import refine
+from paystrata.plans.erasure import erase_cards
 from paystrata.plans.retention import archive_expired
 from paystrata.session import overriding
+from paystrata.sources import parquet
 from paystrata.sources.lake import swipes_table
 from paystrata.sources.tables import FILE_ROWS_SETTING
 from tests.feeds import MARCH, frame, minutes, swipe, transfer
-from tests.support import assert_same_rows, data_files, records, tuples
+from tests.support import assert_same_rows, data_files, plan_of, records, tuples
 
 SWIPES = [swipe(f"E{n}", card_token=f"tok_{n}", offset=n) for n in range(200)]
 
@@ -69,3 +71,17 @@ def test_days_that_are_scattered_over_the_tasks_are_still_gathered(spark, lake):
     table = lake.tables()["bronze_upi"]
     assert table.fed_by(rows).append(rows) == 40 and len(data_files(table.path)) == 5
     assert not table.fed_by(rows.withColumn("batch_date", F.lit("0"))).gathers_days
+
+
+def test_erasing_shuffles_only_the_rows_of_cards_that_may_be_listed(spark, lake):
+    bronze = lake.tables()["bronze_cards"]
+    bronze.append(frame(spark, "cc_swipes", [*SWIPES, swipe(card_token=None, offset=200)]))
+    with (
+        rows_given_to(skew, "salted_join") as joined,
+        patch.object(parquet, "observed", wraps=parquet.observed) as written,
+    ):
+        erase_cards(lake, frame(spark, "cc_swipes", SWIPES[:10]))
+    names = [(n, None if n < 10 else "Test Holder") for n in range(201)]
+    assert tuples(bronze.read(), "offset", "cardholder_name") == names
+    assert max(joined) < 30
+    assert "Exchange" not in plan_of(written.call_args.args[0])
