@@ -23,7 +23,8 @@ from paystrata.streaming.runner import Batch, Trigger, run_batches
 
 _STREAK_STEP = """card_token string, arrival long, partition int, offset long, event_id string,
     merchant_id string, declined boolean, restarts boolean"""
-_STREAK_STATE = "declines int, first_event_id string, started_at long"
+_STREAK_STATE = """card_tokens array<string>, declines array<int>, first_event_ids array<string>,
+    started_at array<long>"""
 _STREAK_ALERT = """event_id string, card_token string, merchant_id string, alerted_at long,
     first_event_id string, started_at long"""
 
@@ -34,9 +35,14 @@ class DeclineStreaks(Monitor):
 
     A card's state is kept by one task. So a first stream, which can split a busy card, thins each
     batch to the swipes that can matter: a few for each alert, and for each end of the batch.
+
+    A call into Python costs far more than a card's few steps. So cards are hashed into ``buckets``,
+    each with one call and one state for its running streaks. A checkpoint needs the same number of
+    buckets on every start.
     """
 
     length: int = 3
+    buckets: int = 1024
 
     name = "decline_streaks"
     keys = ("event_id",)
@@ -50,7 +56,8 @@ class DeclineStreaks(Monitor):
             steps.publish(self._steps(batch.rows), batch.id)
 
         run_batches(self.swipes.relay.stream(), thin, checkpoint, trigger)
-        cards = steps.stream().groupBy("card_token")
+        bucket = F.pmod(F.xxhash64("card_token"), F.lit(self.buckets))
+        cards = steps.stream().withColumn("bucket", bucket).groupBy("bucket")
         alerts = cards.applyInPandasWithState(
             _streak_follower(self.length), _STREAK_ALERT, _STREAK_STATE, "append", "NoTimeout"
         )
@@ -80,20 +87,23 @@ class DeclineStreaks(Monitor):
 
 
 def _streak_follower(length: int) -> Callable[..., Iterator[pd.DataFrame]]:
-    columns = StructType.fromDDL(_STREAK_ALERT).names
+    fields, columns = (StructType.fromDDL(ddl).names for ddl in (_STREAK_STEP, _STREAK_ALERT))
 
     # Nested, so that it travels with the job and executors need no copy of this package.
     def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        declines, *first = state.get if state.exists else (0,)
-        steps, alerts = (step for frame in frames for step in frame.to_numpy().tolist()), []
+        running = {card: streak for card, *streak in zip(*state.get)} if state.exists else {}
+        steps, alerts = (step for frame in frames for step in frame[fields].to_numpy().tolist()), []
         for card, arrival, _, _, event_id, merchant_id, declined, restarts in sorted(steps):
+            declines, *first = running.pop(card, (0,))
             declines = int(declined) if restarts else min(declines, length) + 1
             if declines == 1:
                 first = event_id, arrival
             if declines == length:
                 alerts.append((event_id, card, merchant_id, arrival, *first))
-        if declines:
-            state.update((declines, *first))
+            if declines:
+                running[card] = declines, *first
+        if running:
+            state.update((list(running), *map(list, zip(*running.values()))))
         else:
             state.remove()
         if alerts:

@@ -185,6 +185,25 @@ def test_card_jobs_share_one_deduplication_that_remembers_only_keys(spark, lake,
     assert state.select("key.*").columns == ["key"] and "card_token" not in state.schema.json()
 
 
+def test_cards_that_share_a_state_keep_their_streaks_apart(spark, lake, topic):
+    # Every run of five declines and approvals, each on a card of its own.
+    cards = [f"{number:05b}" for number in range(32)]
+    monitor = DeclineStreaks(spark, lake.gold, buckets=2)
+    for turns in (range(2), range(2, 5)):
+        sent = [
+            swiped(32 * at + n, f"{card}:{at}", at, card_token=card, is_declined=card[at] == "1")
+            for at in turns
+            for n, card in enumerate(cards)
+        ]
+        send(topic, sent)
+        monitor.start(MessageFolder(str(topic)), DRAIN)
+    starts = {card: card.index("111") for card in cards if "111" in card}
+    expected = [(f"{card}:{at}", f"{card}:{at + 2}") for card, at in starts.items()]
+    assert tuples(monitor.results(), "first_event_id", "event_id") == expected
+    state = spark.read.format("statestore").load(f"{lake.gold}/checkpoints/decline_streaks")
+    assert state.count() == 2
+
+
 def test_live_silver_reads_its_table_only_after_a_load_of_another_job(spark, lake, topic):
     def lookups(offset, event_id):
         send(topic, [swiped(offset, event_id, 0)])
